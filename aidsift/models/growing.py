@@ -1,0 +1,193 @@
+"""Growing the random forests of all labels together, one level per pass over the data.
+
+MLlib fits one label at a time, stores every row densely and has no smallest splittable node.
+Here the rows stay sparse and where they are, and the number of passes depends on neither the
+number of labels nor the number of trees. In each pass every task counts its own rows per open
+node and candidate test; the counts are shuffled by label and summed, and the best splits are
+chosen there. What is shuffled or collected grows with the model, never with the data.
+
+Each tree sees a random half of the rows, chosen by a hash of the row key, and all counts are
+integers, so the forests do not depend on partitioning, row order or retried tasks.
+"""
+
+import zlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from aidsift.cluster import core_count, shuffle_partitions
+from aidsift.models import trees
+from aidsift.models.screening import Target, carrier_flags, screen_features
+from aidsift.models.trees import ALWAYS, NODE, Forest, Pruning
+
+# A further test joins a node's split only if it gains this share of what the best one does.
+_MIN_SHARE_OF_BEST_GAIN = 0.25
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size and randomness of each label's forest.
+
+    A node chooses among ``candidates`` tests drawn from its label's screened ``pool``. On each of
+    the ``depth`` levels, a tree takes on the ``tests_per_level`` tests that gain most.
+    """
+
+    trees: int = 50
+    min_split: int = 3
+    depth: int = 4
+    tests_per_level: int = 8
+    pool: int = 128
+    candidates: int = 32
+    seed: int = 42
+
+    def __post_init__(self):
+        if not 1 <= self.trees <= trees.MAX_TREES:
+            raise ValueError(f"A forest has 1 to {trees.MAX_TREES} trees, not {self.trees}.")
+
+    @property
+    def pruning(self) -> Pruning:
+        """The part of the settings that can still be tightened on a fitted forest."""
+        return Pruning(self.trees, self.min_split)
+
+
+@dataclass(frozen=True)
+class _Frontier:
+    """The nodes of a forest's deepest level with their candidate tests, by slot and node.
+
+    Slot 0 holds ``ALWAYS``, which counts the node itself.
+    """
+
+    target: Target
+    forest: Forest
+    nodes: np.ndarray
+    tests: np.ndarray
+
+
+def grow_forests(
+    examples: DataFrame, targets: Sequence[Target], scale: float, settings: ForestSettings
+) -> list[Forest]:
+    """Fit one forest per target on rows with ``labels``, ``features`` and a hash ``draw``.
+
+    ``scale`` is the length of the text vector. ``examples`` is read once per level.
+    """
+    if not targets:
+        return []
+    pools = screen_features(examples, targets, scale, settings.pool)
+    forests = [Forest.of_roots(target.label, settings.trees) for target in targets]
+    spark = examples.sparkSession
+    # Every task emits counts for the whole frontier, so there should not be needlessly many.
+    examples = examples.coalesce(max(core_count(spark), shuffle_partitions(spark)))
+    for depth in range(settings.depth + 1):
+        frontiers = [_open_level(*parts, depth, settings) for parts in zip(targets, forests, pools)]
+        forests = _grow_level(examples, frontiers, scale, settings)
+    return [forest.pruned(settings.pruning) for forest in forests]
+
+
+def _open_level(
+    target: Target, forest: Forest, pool: np.ndarray, depth: int, settings: ForestSettings
+) -> _Frontier:
+    """Candidates are drawn tree by tree, so that a smaller forest is the start of a larger one."""
+    nodes = np.flatnonzero(forest.nodes["depth"] == depth)
+    nodes = nodes[np.argsort(forest.nodes["tree"][nodes], kind="stable")]
+    tests = np.full((1, len(nodes)), ALWAYS)
+    if depth < settings.depth:
+        random = np.random.default_rng([settings.seed, zlib.crc32(target.label.encode()), depth])
+        drawn = random.permuted(np.tile(pool, (len(nodes), 1)), axis=1)
+        tests = np.vstack([tests, drawn[:, : settings.candidates].T])
+    return _Frontier(target, forest, nodes, tests)
+
+
+def _grow_level(
+    examples: DataFrame, frontiers: Sequence[_Frontier], scale: float, settings: ForestSettings
+) -> list[Forest]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _count_partition(batches, frontiers, scale, settings)
+        counts = pa.array([total.tobytes() for total in totals], pa.binary())
+        yield pa.record_batch({"forest": np.arange(len(totals)), "counts": counts})
+
+    def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frontier = frontiers[key[0].as_py()]
+        totals = np.zeros((2, *frontier.tests.shape), np.int64)
+        for batch in batches:
+            for counts in batch["counts"]:
+                totals += np.frombuffer(counts.as_py(), np.uint32).reshape(totals.shape)
+        nodes = _split_frontier(frontier, totals, settings.tests_per_level)
+        yield pa.record_batch({"forest": [key[0]], "nodes": [nodes.tobytes()]})
+
+    grown = dict(
+        examples.mapInArrow(count, "forest bigint, counts binary")
+        .groupBy("forest")
+        .applyInArrow(split, "forest bigint, nodes binary")
+        .collect()
+    )
+    return [
+        Forest(f.target.label, np.frombuffer(grown[at], NODE)) if at in grown else f.forest
+        for at, f in enumerate(frontiers)
+    ]
+
+
+def _count_partition(
+    batches: Iterator[pa.RecordBatch],
+    frontiers: Sequence[_Frontier],
+    scale: float,
+    settings: ForestSettings,
+) -> list[np.ndarray]:
+    """For each frontier, the passing rows and the carriers among them, by slot and node."""
+    codes = trees.distinct_tests(np.append(f.tests, f.forest.nodes["test"]) for f in frontiers)
+    mixers = np.random.default_rng(settings.seed).bit_generator.random_raw(settings.trees) | 1
+    totals = [np.zeros((2, *frontier.tests.shape), np.uint32) for frontier in frontiers]
+    for batch in batches:
+        passing = trees.PassingRows(batch["features"], codes, scale)
+        # Multiply-shift hashing: the sign of the product puts a row in or out of a tree's half.
+        bags = trees.pack(np.outer(mixers.view(np.int64), batch["draw"].to_numpy()) < 0)
+        carriers = trees.pack(carrier_flags(batch["labels"], [f.target for f in frontiers]))
+        for frontier, carrying, total in zip(frontiers, carriers, totals):
+            members = frontier.forest.route(passing, bags)[frontier.nodes]
+            for slot, tests in enumerate(frontier.tests):
+                passed = passing[tests] & members
+                total[0, slot] += trees.sizes(passed)
+                total[1, slot] += trees.sizes(passed & carrying)
+    return totals
+
+
+def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int) -> np.ndarray:
+    """The forest's nodes, with the frontier's counts filled in and its children appended."""
+    nodes, (rows, carriers) = frontier.forest.nodes.copy(), counts[:, 0]
+    weight = np.where(rows > 0, frontier.target.weight(rows, carriers), 1)
+    nodes["rows"][frontier.nodes] = rows
+    nodes["share"][frontier.nodes] = carriers * frontier.target.carrier_weight / weight
+
+    gains = frontier.target.gini_gain(counts[:, :1], counts)
+    slot, node = _choose_tests(gains, nodes["tree"][frontier.nodes], tests_per_tree)
+    # Every split ends with slot 0, the branch for the rows that pass none of its tests.
+    slot, node = np.append(slot, 0 * np.unique(node)), np.append(node, np.unique(node))
+    by_node = np.argsort(node, kind="stable")
+    slot, node = slot[by_node], node[by_node]
+
+    children = np.zeros(len(node), NODE)
+    children["parent"], children["test"] = frontier.nodes[node], frontier.tests[slot, node]
+    children["tree"] = nodes["tree"][children["parent"]]
+    children["depth"] = nodes["depth"][children["parent"]] + 1
+    children["branch"] = _place_in_run(node)
+    return np.concatenate([nodes, children[np.argsort(children["branch"], kind="stable")]])
+
+
+def _choose_tests(
+    gains: np.ndarray, tree_of_node: np.ndarray, tests_per_tree: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Slot and node of each tree's best candidates, by tree and falling gain."""
+    slot, node = np.nonzero((gains > 0) & (gains >= _MIN_SHARE_OF_BEST_GAIN * gains.max(axis=0)))
+    ranked = np.lexsort((node, -gains[slot, node], tree_of_node[node]))
+    slot, node = slot[ranked], node[ranked]
+    # Tests of equal gain nearly always pass the same rows, as a word and its usual pair do.
+    is_new = (np.diff(gains[slot, node], prepend=0) != 0) | (np.diff(node, prepend=-1) != 0)
+    slot, node = slot[is_new], node[is_new]
+    chosen = _place_in_run(tree_of_node[node]) < tests_per_tree
+    return slot[chosen], node[chosen]
+
+
+def _place_in_run(ordered: np.ndarray) -> np.ndarray:
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

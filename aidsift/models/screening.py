@@ -1,0 +1,127 @@
+"""Screening: finding, for each label, the features that are worth a test in its trees.
+
+Of thousands of terms only a few say anything about one label. Trees that draw their candidates
+from those need a fraction of the depth, and so of the passes over the data.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from aidsift.cluster import core_count
+from aidsift.functions.arrow_lists import places_in, row_of_elements
+from aidsift.models.trees import CUTS, passed_tests
+from aidsift.operators.ordering import top_per_group
+
+# One task judges this many pairs of a feature and a label at most.
+_PAIRS_PER_SHARD = 1_000_000
+
+
+@dataclass(frozen=True)
+class Target:
+    """A label to learn from the first ``usable_features`` features.
+
+    A carrier weighs ``carrier_weight`` times as much as another row.
+    """
+
+    label: str
+    rows: int
+    carriers: int
+    carrier_weight: float
+    usable_features: int
+
+    def weight(self, rows: np.ndarray, carriers: np.ndarray) -> np.ndarray:
+        """The total weight of some rows."""
+        return rows - carriers + carriers * self.carrier_weight
+
+    def gini_gain(self, node: Sequence, passing: Sequence) -> np.ndarray:
+        """The impurity removed by splitting off the passing part of a node.
+
+        Both are given as counts of ``(rows, carriers)``.
+        """
+        node, passing = np.asarray(node, float), np.asarray(passing, float)
+        whole, part = self.weight(*node), self.weight(*passing)
+        imbalance = (passing[1] * node[0] - node[1] * passing[0]) * self.carrier_weight
+        balance = whole * part * (whole - part)
+        return np.divide(imbalance**2, balance, out=np.zeros_like(balance), where=imbalance != 0)
+
+
+def carrier_flags(label_lists: pa.ListArray, targets: Sequence[Target]) -> np.ndarray:
+    """For each target and row of a batch, whether the row carries the label."""
+    target = places_in(label_lists.flatten(), pa.array([t.label for t in targets]))
+    flags = np.zeros((len(targets), len(label_lists)), bool)
+    flags[target[target >= 0], row_of_elements(label_lists)[target >= 0]] = True
+    return flags
+
+
+def screen_features(
+    examples: DataFrame, targets: Sequence[Target], scale: float, size: int
+) -> list[np.ndarray]:
+    """For each target, the test codes of its ``size`` most telling features at their best cuts.
+
+    Tasks count which tests their rows pass. The counts are shuffled by feature into shards, so
+    the vocabulary may be of any size.
+    """
+    features = max(target.usable_features for target in targets)
+    shards = max(core_count(examples.sparkSession), features * len(targets) // _PAIRS_PER_SHARD)
+    tests_per_shard = math.ceil(features / shards) * len(CUTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_count_tests(batch, targets, scale, tests_per_shard) for batch in batches)
+
+    def judge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(tests_per_shard * (len(targets) + 1), np.int64)
+        for batch in batches:
+            np.add.at(totals, batch["cells"].flatten(), batch["counts"].flatten())
+        yield _best_tests(totals, key[0].as_py() * tests_per_shard, targets, size)
+
+    leaders = (
+        examples.mapInArrow(count, "shard bigint, cells array<bigint>, counts array<bigint>")
+        .groupBy("shard")
+        .applyInArrow(judge, "target bigint, test bigint, loss double")
+    )
+    pools = top_per_group(leaders, ["target"], ["loss", "test"], size, "place").toArrow()
+    pools = pools.sort_by("place")
+    target, test = pools["target"].to_numpy(), pools["test"].to_numpy()
+    return [test[target == number] for number in range(len(targets))]
+
+
+def _count_tests(
+    batch: pa.RecordBatch, targets: Sequence[Target], scale: float, tests_per_shard: int
+) -> pa.RecordBatch:
+    """Per shard, the occupied cells of a table of tests by (all rows, each target's carriers)."""
+    row, test = passed_tests(batch["features"], scale)
+    columns = [test, *(test[flags[row]] for flags in carrier_flags(batch["labels"], targets))]
+    cells = np.concatenate([tests * len(columns) + at for at, tests in enumerate(columns)])
+    cells, counts = np.unique(cells, return_counts=True)
+    shard, cells = np.divmod(cells, tests_per_shard * len(columns))
+    shards, starts = np.unique(shard, return_index=True)
+    offsets = np.append(starts, len(cells))
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "cells": pa.ListArray.from_arrays(offsets, cells),
+            "counts": pa.ListArray.from_arrays(offsets, counts),
+        }
+    )
+
+
+def _best_tests(
+    totals: np.ndarray, first_test: int, targets: Sequence[Target], size: int
+) -> pa.RecordBatch:
+    """One shard's best tests per target; ``loss`` is the negated gain."""
+    totals = totals.reshape(-1, len(CUTS), len(targets) + 1)
+    feature = first_test // len(CUTS) + np.arange(len(totals))
+    found = []
+    for number, target in enumerate(targets):
+        passing = totals[..., 0], totals[..., number + 1]
+        gains = target.gini_gain((target.rows, target.carriers), passing)
+        gain, test = gains.max(axis=1), feature * len(CUTS) + gains.argmax(axis=1)
+        useful = np.flatnonzero((gain > 0) & (feature < target.usable_features))
+        best = useful[np.argsort(-gain[useful], kind="stable")[:size]]
+        found.append((np.full(len(best), number), test[best], -gain[best]))
+    return pa.record_batch([*map(np.concatenate, zip(*found))], ["target", "test", "loss"])

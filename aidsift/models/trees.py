@@ -1,0 +1,169 @@
+"""Fitted decision trees, and how a batch of rows finds its way through them inside a task.
+
+A *test* asks whether a feature exceeds a threshold. A split is a short list of tests: a row takes
+the branch of the first test it passes, and the last branch takes all that are left.
+
+The rows of a batch that pass a test or reach a node are held as a bit set, 64 rows to a machine
+word, so that routing and counting are a few vectorised operations per branch.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from aidsift.functions.arrow_lists import places_in, vector_entries
+
+# The thresholds a test can use, as shares of the length of the text vector.
+CUTS = (0.0, 0.125, 0.25, 0.5)
+
+# A test is coded as feature index * len(CUTS) + cut number. Every row passes this one.
+ALWAYS = -1
+
+NODE = np.dtype(
+    [
+        ("tree", np.int32),
+        ("depth", np.int32),
+        ("parent", np.int32),
+        ("branch", np.int32),
+        ("test", np.int64),
+        ("rows", np.int64),
+        ("share", np.float64),
+    ]
+)
+
+# Votes are whole numbers of this many steps, so their sum does not depend on its order.
+_VOTE_STEPS = 1 << 14
+MAX_TREES = 1 << 10
+
+
+@dataclass(frozen=True)
+class Pruning:
+    """Keep the first ``trees`` trees, and no split of a node under ``min_split`` rows."""
+
+    trees: int = 50
+    min_split: int = 3
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The trees of one label, as ``NODE`` records ordered by depth and branch.
+
+    ``rows`` counts a node's training rows and ``share`` is the weighted share of carriers.
+    """
+
+    label: str
+    nodes: np.ndarray
+
+    @classmethod
+    def of_roots(cls, label: str, trees: int) -> "Forest":
+        """Trees that are yet to be grown."""
+        roots = np.zeros(trees, NODE)
+        roots["tree"], roots["parent"], roots["test"] = np.arange(trees), -1, ALWAYS
+        return cls(label, roots)
+
+    @cached_property
+    def trees(self) -> int:
+        """The number of trees."""
+        return int(np.count_nonzero(self.nodes["depth"] == 0))
+
+    def route(self, tests: "PassingRows", at_roots: np.ndarray) -> np.ndarray:
+        """The bit set of the rows that end up at each node; inner nodes are left empty."""
+        members = np.empty((len(self.nodes), at_roots.shape[-1]), np.uint64)
+        members[: self.trees] = at_roots
+        for step in self._branch_steps:
+            parents = self.nodes["parent"][step]
+            members[step] = members[parents] & tests[self.nodes["test"][step]]
+            members[parents] ^= members[step]
+        return members
+
+    def probabilities(self, tests: "PassingRows", prunings: Sequence[Pruning]) -> np.ndarray:
+        """For each pruning and row, the mean over the trees of the share at the row's leaf."""
+        leaves = np.setdiff1d(np.arange(len(self.nodes)), self.nodes["parent"])
+        at_leaf = unpack(self.route(tests, tests[ALWAYS])[leaves], tests.rows)
+        votes = np.rint([self._shares(pruning)[leaves] * _VOTE_STEPS for pruning in prunings])
+        totals = votes.astype(np.float32) @ at_leaf.astype(np.float32)
+        return totals / np.array([[pruning.trees * _VOTE_STEPS] for pruning in prunings])
+
+    def pruned(self, pruning: Pruning) -> "Forest":
+        """This forest without the nodes that the pruning takes away."""
+        kept = self._kept(pruning)
+        nodes = self.nodes[kept]
+        nodes["parent"] = np.where(nodes["depth"] > 0, np.cumsum(kept)[nodes["parent"]] - 1, -1)
+        return Forest(self.label, nodes)
+
+    @cached_property
+    def _branch_steps(self) -> list[slice]:
+        """The runs of nodes below the roots that share depth and branch, and so no parent."""
+        changes = np.diff(self.nodes["depth"]) | np.diff(self.nodes["branch"])
+        starts = np.flatnonzero(changes) + 1
+        return list(map(slice, starts, [*starts[1:], len(self.nodes)]))
+
+    def _kept(self, pruning: Pruning) -> np.ndarray:
+        nodes = self.nodes
+        is_allowed = (nodes["depth"] == 0) | (nodes["rows"][nodes["parent"]] >= pruning.min_split)
+        return is_allowed & (nodes["tree"] < pruning.trees)
+
+    def _shares(self, pruning: Pruning) -> np.ndarray:
+        """A node that is pruned away or saw no training row answers as its parent does."""
+        has_own = self._kept(pruning) & (self.nodes["rows"] > 0)
+        shares = np.where(has_own, self.nodes["share"], 0.0)
+        for step in self._branch_steps:
+            shares[step] = np.where(has_own[step], shares[step], shares[self.nodes["parent"][step]])
+        return shares
+
+
+class PassingRows:
+    """Which rows of a batch pass each of some tests; indexing by test code gives bit sets."""
+
+    def __init__(self, features: pa.ListArray, codes: np.ndarray, scale: float):
+        self.rows, self._codes = len(features), codes
+        row, passed = passed_tests(features, scale)
+        place = places_in(pa.array(passed), pa.array(codes))
+        self._passed = bit_sets(place, row, len(codes), self.rows)
+        self[ALWAYS] = pack(np.ones(self.rows, bool))
+
+    def __getitem__(self, codes: np.ndarray | int) -> np.ndarray:
+        return self._passed[np.searchsorted(self._codes, codes)]
+
+    def __setitem__(self, code: int, members: np.ndarray) -> None:
+        self._passed[self._codes == code] = members
+
+
+def passed_tests(features: pa.ListArray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every row of a batch with the code of every test it passes, in row order."""
+    row, index, value = vector_entries(features)
+    entry, cut = np.nonzero(value[:, None] > np.array(CUTS) * scale)
+    return row[entry], index[entry] * len(CUTS) + cut
+
+
+def distinct_tests(code_arrays: Iterable[np.ndarray]) -> np.ndarray:
+    """The sorted test codes that ``PassingRows`` has to answer."""
+    return np.unique(np.concatenate([[ALWAYS], *code_arrays]))
+
+
+def bit_sets(set_no: np.ndarray, row: np.ndarray, sets: int, rows: int) -> np.ndarray:
+    """Bit sets from ``(set, row)`` pairs; pairs with set -1 are ignored."""
+    words = -(-rows // 64)
+    set_no, row = set_no[set_no >= 0].astype(np.int64), row[set_no >= 0]
+    members = np.zeros(sets * words, np.uint64)
+    np.bitwise_or.at(members, set_no * words + row // 64, 1 << (row % 64).astype(np.uint64))
+    return members.reshape(sets, words)
+
+
+def pack(flags: np.ndarray) -> np.ndarray:
+    """Bit sets from booleans whose last axis runs over the rows."""
+    padding = [(0, 0)] * (flags.ndim - 1) + [(0, -flags.shape[-1] % 64)]
+    return np.packbits(np.pad(flags, padding), axis=-1, bitorder="little").view(np.uint64)
+
+
+def unpack(members: np.ndarray, rows: int) -> np.ndarray:
+    """The inverse of ``pack``, as zeros and ones."""
+    return np.unpackbits(members.view(np.uint8), axis=-1, count=rows, bitorder="little")
+
+
+def sizes(members: np.ndarray) -> np.ndarray:
+    """The number of rows in each bit set."""
+    return np.bitwise_count(members).sum(axis=-1, dtype=np.uint32)

@@ -1,0 +1,52 @@
+"""Reading arriving files as a stream, and starting restartable queries on them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+# No row is ever too late here, so state is never dropped and has to live off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_arriving(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files at ``path``, present and future, as a stream."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    # Spark takes a plain path for a folder. As a pattern it may name a single file too.
+    pattern = f"{parent}{slash}{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Start or resume a query whose progress is kept under ``folder``.
+
+    With an ``interval`` such as "1 minute" it runs until stopped; without, until it has caught up.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _state_defaults(spark):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so the session can be left as it was."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
