@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidsift.functions.expressions import constant_lookup
+from aidsift.functions.expressions import constant_set
 from aidsift.functions.stemming import stem_words
 
 SHORTEST_WORD = 3
@@ -78,7 +78,7 @@ def _printable(text: Column) -> Column:
 
 
 def _content_words(text: Column, stop_words: Collection[str]) -> Column:
-    listed = constant_lookup(dict.fromkeys(stop_words, True), "boolean")
+    is_stop_word = constant_set(stop_words)
     pieces = F.split(text, r"(?U)\s")
-    kept = F.filter(pieces, lambda word: (F.length(word) >= SHORTEST_WORD) & listed(word).isNull())
+    kept = F.filter(pieces, lambda word: (F.length(word) >= SHORTEST_WORD) & ~is_stop_word(word))
     return F.concat_ws(" ", kept)

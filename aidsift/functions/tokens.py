@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidsift.functions.expressions import constant_lookup
+from aidsift.functions.expressions import constant_lookup, constant_set
 
 # A run of letters and digits, or one of the marks that survive cleaning.
 TOKEN = "([a-z0-9]+|[!^+=:;<-])"
@@ -16,11 +16,6 @@ def words(cleaned: Column) -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
-def has_letter(word: Column) -> Column:
-    """Tells words from bare numbers and marks."""
-    return word.rlike("[a-z]")
-
-
 def raw_tokens(cleaned: Column) -> Column:
     """The tokens of a text in order, before any dictionary is applied."""
     return F.regexp_extract_all(cleaned, F.lit(TOKEN))
@@ -45,5 +40,5 @@ def first_token(sentence: Column) -> Column:
 
 def opens_with_any(cleaned: Column, tokens: Collection[str]) -> Column:
     """Whether some sentence begins with one of the raw ``tokens``."""
-    listed = constant_lookup(dict.fromkeys(tokens, True), "boolean")
-    return F.exists(sentences(cleaned), lambda sentence: listed(first_token(sentence)).isNotNull())
+    is_listed = constant_set(tokens)
+    return F.exists(sentences(cleaned), lambda sentence: is_listed(first_token(sentence)))

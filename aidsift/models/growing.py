@@ -23,8 +23,10 @@ from aidsift.models import trees
 from aidsift.models.screening import Target, carrier_flags, screen_features
 from aidsift.models.trees import ALWAYS, NODE, Forest, Pruning
 
-# A further test joins a node's split only if it gains this share of what the best one does.
+# A further test joins a node's best one only if it gains this share of what that does, and is
+# unlikely to do so by chance. Otherwise it would scatter the node's rows for nothing.
 _MIN_SHARE_OF_BEST_GAIN = 0.25
+_MIN_CHI_SQUARE = 10.83
 
 
 @dataclass(frozen=True)
@@ -161,6 +163,9 @@ def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int
     nodes["share"][frontier.nodes] = carriers * frontier.target.carrier_weight / weight
 
     gains = frontier.target.gini_gain(counts[:, :1], counts)
+    best = gains.max(axis=0)
+    may_join = (gains >= _MIN_SHARE_OF_BEST_GAIN * best) & _is_significant(counts)
+    gains = np.where((gains == best) | may_join, gains, 0)
     slot, node = _choose_tests(gains, nodes["tree"][frontier.nodes], tests_per_tree)
     # Every split ends with slot 0, the branch for the rows that pass none of its tests.
     slot, node = np.append(slot, 0 * np.unique(node)), np.append(node, np.unique(node))
@@ -175,11 +180,18 @@ def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int
     return np.concatenate([nodes, children[np.argsort(children["branch"], kind="stable")]])
 
 
+def _is_significant(counts: np.ndarray) -> np.ndarray:
+    """Pearson's test of whether passing a test and carrying the label go together in a node."""
+    (rows, carriers), (passing, both) = counts[:, :1].astype(float), counts.astype(float)
+    margins = passing * (rows - passing) * carriers * (rows - carriers)
+    return rows * (both * rows - passing * carriers) ** 2 > _MIN_CHI_SQUARE * margins
+
+
 def _choose_tests(
     gains: np.ndarray, tree_of_node: np.ndarray, tests_per_tree: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Slot and node of each tree's best candidates, by tree and falling gain."""
-    slot, node = np.nonzero((gains > 0) & (gains >= _MIN_SHARE_OF_BEST_GAIN * gains.max(axis=0)))
+    slot, node = np.nonzero(gains)
     ranked = np.lexsort((node, -gains[slot, node], tree_of_node[node]))
     slot, node = slot[ranked], node[ranked]
     # Tests of equal gain nearly always pass the same rows, as a word and its usual pair do.

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -57,17 +56,20 @@ def stratify(
     )
     sets = materialize(rows.groupBy("label_set").count())
     tasks = math.ceil(sets.count() / _SETS_PER_TASK) or 1
-    quotas = sets.groupBy(F.pmod(F.hash("label_set"), F.lit(tasks))).applyInPandas(
-        partial(_balanced_quotas, counts=ClassCounts.of(rows, labels), share=share),
-        "label_set string, quota bigint",
-    )
+    counts = ClassCounts.of(rows, labels)
+
+    def balance(some_sets: pd.DataFrame) -> pd.DataFrame:
+        return _balanced_quotas(some_sets, counts, share)
+
+    by_task = sets.groupBy(F.pmod(F.hash("label_set"), F.lit(tasks)))
+    quotas = by_task.applyInPandas(balance, "label_set string, quota bigint")
     ranked = running_totals(rows, ["label_set"], "draw", ["rows"])
     common = [row.label_set for row in sets.orderBy(F.desc("count")).take(100)]
     joined = lookup_join(ranked, quotas, "label_set", salt_by=key, hot=common)
     return joined.select(key, split_name(F.col("rows_before") < F.col("quota")))
 
 
-def _balanced_quotas(sets: pd.DataFrame, *, counts: ClassCounts, share: float) -> pd.DataFrame:
+def _balanced_quotas(sets: pd.DataFrame, counts: ClassCounts, share: float) -> pd.DataFrame:
     """Give each set in turn the quota that leaves the least squared error, relative to label size.
 
     Sets not yet visited count as exact, so the first sweep already beats rounding at random.

@@ -1,12 +1,11 @@
 """Counts of words and terms, exact and approximate."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.functions import tokens
-from aidsift.functions.cleaning import normalize_text
 from aidsift.functions.expressions import constant_lookup
 from aidsift.functions.label_sets import label_array
 from aidsift.functions.stemming import stem_words
@@ -28,16 +27,19 @@ def count_words(rows: DataFrame, text: Column | str, *by: str) -> DataFrame:
     return exploded.groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
 
 
-def stem_table(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Each distinct normalised word with its stem; a word is stemmed once for the whole corpus."""
-    counts = count_words(messages, normalize_text(F.col("message"), stop_words))
+def with_letters(counts: DataFrame) -> DataFrame:
+    """Leave out bare numbers and marks, which say nothing in a word cloud."""
+    return counts.where("word RLIKE '[a-z]'")
+
+
+def add_stems(counts: DataFrame) -> DataFrame:
+    """Add each counted word's ``stem``; a word is stemmed once for the whole corpus."""
     return counts.select("word", stem_words(F.col("word")).alias("stem"), "occurrences")
 
 
 def top_words(counts: DataFrame, *by: str, size: int = WORD_CLOUD_SIZE) -> DataFrame:
-    """The most frequent words that hold a letter, ranked; ties go by code point order."""
-    worded = counts.where(tokens.has_letter(F.col("word")))
-    return top_per_group(worded, by, [F.desc("occurrences"), "word"], size, "word_rank")
+    """The most frequent words, ranked; ties go by code point order."""
+    return top_per_group(counts, by, [F.desc("occurrences"), "word"], size, "word_rank")
 
 
 def tag_sentences(
@@ -80,14 +82,14 @@ def frequent_terms(rows: DataFrame, min_share: float = 5e-4, tolerance: float =
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, no sketches give no row rather than an error.
+    merged = sketches.groupBy(F.lit(WHOLE_CORPUS)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total").alias("total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(1 / (min_share - tolerance)) + 1})")
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(leaders))
+        merged.select("total", F.inline(leaders))
         .where(F.col("count") >= F.col("total") * cutoff)
         .select(F.col("item").alias("term"), F.col("count").alias("estimate"))
     )

@@ -15,7 +15,7 @@ def statement(select: str) -> str:
     for name, body in reversed(_EXPRESSIONS.items()):
         if re.search(rf"\b{name}\b", text):
             needed.append(f"{name} AS MATERIALIZED ({body})")
-            text += body
+            text += f" {body}"
     return f"WITH {', '.join(reversed(needed))} SELECT * FROM ({select})" if needed else select
 
 

@@ -24,8 +24,7 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every normalised word with its stem and its number of occurrences."""
-    tables = Tables(spark, data_dir)
-    return words.stem_table(inputs.texts(tables), load_stop_words(tables))
+    return words.add_stems(words.count_words(clean_text(spark, data_dir), "cleaned"))
 
 
 def clean_and_stem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,8 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent stemmed words of all messages: the data of a word cloud."""
-    by_stem = stem_vocabulary(spark, data_dir).groupBy("stem").sum("occurrences")
+    counts = words.with_letters(words.count_words(clean_text(spark, data_dir), "cleaned"))
+    by_stem = words.add_stems(counts).groupBy("stem").sum("occurrences")
     return words.top_words(by_stem.toDF("word", "occurrences"))
 
 
@@ -72,7 +72,8 @@ def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rows = inputs.cleaned_with_labels(tables, load_stop_words(tables))
     per_label = rows.withColumn("label", F.explode("labels"))
-    return words.top_words(words.count_words(per_label, "cleaned_message", "label"), "label")
+    counts = words.count_words(per_label, "cleaned_message", "label")
+    return words.top_words(words.with_letters(counts), "label")
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

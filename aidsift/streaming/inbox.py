@@ -11,7 +11,7 @@ from aidsift.functions.cleaning import clean_message
 from aidsift.functions.expressions import utc_date, utc_hour
 from aidsift.models.classifier import Classifier
 from aidsift.operators.consolidation import add_cleaned_message, with_text
-from aidsift.operators.words import count_words, top_words
+from aidsift.operators.words import count_words, top_words, with_letters
 from aidsift.sources import schemas
 from aidsift.streaming.files import start
 from aidsift.streaming.job import StreamJob
@@ -99,7 +99,7 @@ class DailyTopWords(StreamJob):
         day = utc_date(F.col("received_at")).alias("received_date")
         messages = _first_deliveries(with_text(inbox).select("inbox_id", day, "message"))
         counts = count_words(messages, clean_message(F.col("message"), stop_words), "received_date")
-        return self._start(counts, interval, self._rank)
+        return self._start(with_letters(counts), interval, self._rank)
 
     def _rank(self, changed: DataFrame, batch_id: int) -> None:
         """Counts only grow, so only earlier leaders and changed words can lead now."""
