@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class TooManyRowsError(ValueError):
     """A table that must be small, such as a dictionary, is over its bound."""
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="aidsift-"))
     return context.getCheckpointDir()
@@ -44,21 +46,23 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut a whole table: the shuffle partitions, if someone chose them."""
+    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if chosen is None and _is_local(spark):
+        return core_count(spark)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
 
 
-def spread(scan: DataFrame, *row_key: str, tasks: int | None = None) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans stay unshuffled.
+def spread(rows: DataFrame, *row_key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of rows that come from too few splits; others stay unshuffled.
 
-    ``tasks`` asks for fewer shares than there are cores, where the rows are known to be few.
+    If ``rows`` is more than a filtered scan, pass the ``scan`` that it starts from.
     """
-    cores = core_count(scan.sparkSession)
-    shares = min(cores, tasks or cores)
-    if 2 * scan.rdd.getNumPartitions() > shares:
-        return scan
-    return scan.repartition(shares, *row_key)
+    cores = core_count(rows.sparkSession)
+    if 2 * (rows if scan is None else scan).rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *row_key)
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -76,3 +80,7 @@ def in_parallel(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidsift.functions.expressions import constant_set
+from aidsift.functions.expressions import constant_array, sql_strings
 from aidsift.functions.stemming import stem_words
 
 SHORTEST_WORD = 3
@@ -14,12 +14,12 @@ SHORTEST_WORD = 3
 # Control characters stand for the ASCII punctuation marks in order, so a line break reads as "+".
 CONTROL_CHARACTERS = "".join(map(chr, range(32)))
 
-# Everything but spaces, letters, digits and the marks that carry meaning in a short message.
-# The range from "+" to "=" holds the digits and + , - . / : ; < =
-NOISE = "[^ a-z+-=^!']"
+# The marks that carry no meaning in a short message, and everything beyond ASCII.
+# Java matches this list several times faster than the negation of what is kept.
+NOISE = r'["#$%&()*>?@\[\\\]_`{|}~\x7f-\x{10ffff}]'
 
 # The "k" of amounts such as 10k. It is the only pattern among the rewrites.
-THOUSANDS = "(?<=[0-9])k"
+THOUSANDS = "k(?<=[0-9]k)"
 
 # Contractions, marks and abbreviations with their replacements.
 # The order matters: each rewrite sees the result of those before it.
@@ -59,11 +59,9 @@ def normalize_text(text: Column, stop_words: Collection[str]) -> Column:
     A null text counts as empty.
     """
     kept = _content_words(F.lower(_printable(text)), stop_words)
-    result = F.regexp_replace(kept, NOISE, " ")
-    for old, new in REWRITES:
-        replace = F.regexp_replace if old == THOUSANDS else F.replace
-        result = replace(result, F.lit(old), F.lit(new))
-    return F.trim(F.regexp_replace(result, "  +", " "))
+    rewrites = constant_array(REWRITES, "array<string>")
+    rewritten = F.aggregate(rewrites, F.regexp_replace(kept, NOISE, " "), _rewrite)
+    return F.trim(F.regexp_replace(rewritten, "  +", " "))
 
 
 def clean_message(text: Column, stop_words: Collection[str]) -> Column:
@@ -71,14 +69,19 @@ def clean_message(text: Column, stop_words: Collection[str]) -> Column:
     return stem_words(normalize_text(text, stop_words))
 
 
+def _rewrite(text: Column, rewrite: Column) -> Column:
+    old, new = F.get(rewrite, 0), F.get(rewrite, 1)
+    by_pattern = F.regexp_replace(text, THOUSANDS, new)
+    return F.when(old == THOUSANDS, by_pattern).otherwise(F.replace(text, old, new))
+
+
 def _printable(text: Column) -> Column:
     translated = F.translate(text, CONTROL_CHARACTERS, string.punctuation)
     # Translating is several times slower than looking, and few texts need it.
-    return F.when(text.rlike(r"[\x00-\x1f]"), translated).otherwise(text)
+    return F.when(text.rlike(r"\A[ -\x{10ffff}]*+\z"), text).otherwise(translated)
 
 
 def _content_words(text: Column, stop_words: Collection[str]) -> Column:
-    is_stop_word = constant_set(stop_words)
-    pieces = F.split(text, r"(?U)\s")
-    kept = F.filter(pieces, lambda word: (F.length(word) >= SHORTEST_WORD) & ~is_stop_word(word))
-    return F.concat_ws(" ", kept)
+    dropped = sql_strings({"", *(word for word in stop_words if len(word) >= SHORTEST_WORD)})
+    is_kept = F.expr(f"word -> length(word) >= {SHORTEST_WORD} AND word NOT IN ({dropped})")
+    return F.concat_ws(" ", F.call_function("filter", F.split(text, r"(?U)\s"), is_kept))

@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,16 +19,16 @@ def constant_lookup(entries: Mapping[str, object], value_type: str) -> Callable[
     Spark searches a map from front to back, so the entries are hashed into many tiny maps.
     Unlike a join this works on array elements in place, with no explode and regroup.
     """
-    buckets = [{key: entries[key] for key in keys} for keys in _hash_buckets(entries)]
+    buckets = [{} for _ in range(len(entries) // 2 + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     table = constant_array(buckets, f"map<string,{value_type}>")
-    return lambda key: _bucket_of(key, table, len(buckets))[key]
+    return lambda key: F.get(table, (F.crc32(key) % len(buckets)).cast("int"))[key]
 
 
-def constant_set(members: Collection[str]) -> Callable[[Column], Column]:
-    """A function that tells whether a string is one of ``members``, like a long ``isin``."""
-    buckets = _hash_buckets(members)
-    table = constant_array(buckets, "array<string>")
-    return lambda key: F.array_contains(_bucket_of(key, table, len(buckets)), key)
+def sql_strings(values: Iterable[str]) -> str:
+    """A comma-separated list of SQL string constants, spelled so that nothing needs escaping."""
+    return ", ".join(f"string(X'{value.encode().hex()}')" for value in sorted(values))
 
 
 def uniform(seed: int, *key: Column | str) -> Column:
@@ -54,14 +54,3 @@ def utc_date(timestamp: Column) -> Column:
     """A timestamp's UTC day, whatever the session's time zone."""
     micros, day = F.unix_micros(timestamp), F.lit(86_400_000_000)
     return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
-
-
-def _hash_buckets(keys: Collection[str]) -> list[list[str]]:
-    buckets = [[] for _ in range(len(keys) // 2 + 1)]
-    for key in keys:
-        buckets[zlib.crc32(key.encode()) % len(buckets)].append(key)
-    return buckets
-
-
-def _bucket_of(key: Column, table: Column, size: int) -> Column:
-    return F.get(table, (F.crc32(key) % size).cast("int"))

@@ -10,8 +10,7 @@ from aidsift.functions.expressions import constant_array
 COLUMN_PREFIX = "Cat_"
 
 # A valid item is a name, a dash and one digit. Nothing is trimmed or case-folded.
-NAME = "[a-z0-9_]++"
-DIGIT = "[0-9]"
+VALID_ITEM = r"\A[a-z0-9_]+-[0-9]\z"
 
 # A score flags its label only above this value.
 FLAG_THRESHOLD = 0.5
@@ -22,24 +21,27 @@ def label_array(labels: Sequence[str] = ()) -> Column:
     return constant_array(labels, "string")
 
 
-def items(packed: Column) -> Column:
+def items(packed: Column | str) -> Column:
     """The items of a packed string, empty ones included."""
     return F.split(packed, ";")
 
 
 def is_valid_item(item: Column) -> Column:
     """Whether an item is exactly a name, a dash and one digit."""
-    return item.rlike(rf"\A{NAME}-{DIGIT}\z")
+    return item.rlike(VALID_ITEM)
 
 
-def named_labels(packed: Column) -> Column:
-    """The names of all valid items, set or not."""
-    return _names_with_value(packed, DIGIT)
+def item_name(item: Column) -> Column:
+    """The name of a valid item."""
+    return F.substring_index(item, "-", 1)
 
 
 def exact_labels(packed: Column) -> Column:
     """The sorted names of the items that are exactly ``name-1``; none for a null string."""
-    return F.sort_array(F.array_distinct(_names_with_value(packed, "1")))
+    # Testing the ending first spares most items the far slower pattern.
+    candidates = items(F.coalesce(packed, F.lit("")))
+    set_items = F.filter(candidates, lambda item: item.endswith("-1") & is_valid_item(item))
+    return F.sort_array(F.array_distinct(F.transform(set_items, item_name)))
 
 
 def loose_labels(packed: Column, labels: Sequence[str]) -> Column:
@@ -47,10 +49,16 @@ def loose_labels(packed: Column, labels: Sequence[str]) -> Column:
 
     This is the rule of the CSV loader, under which ``high_water-1`` also sets ``water``.
     """
-    return F.filter(
-        label_array(labels),
-        lambda label: packed.isNull() | packed.contains(F.concat(label, F.lit("-1"))),
-    )
+    # A mark cannot span items, so the few items that hold "-1" are all there is to search.
+    marked = F.array_join(F.filter(items(packed), lambda item: item.contains("-1")), ";")
+
+    def found_in(text: Column) -> Column:
+        return F.filter(
+            label_array(labels),
+            lambda label: text.isNull() | text.contains(F.concat(label, F.lit("-1"))),
+        )
+
+    return F.transform(F.array(marked), found_in)[0]
 
 
 def multi_hot(carried: Column, labels: Sequence[str]) -> Column:
@@ -82,8 +90,3 @@ def column_name(label: str) -> str:
 def display_title(label: str) -> str:
     """How a label is shown to people: ``high_water`` reads "Cat High Water"."""
     return column_name(label).replace("_", " ").title()
-
-
-def _names_with_value(packed: Column, value: str) -> Column:
-    delimited = F.concat_ws(";", F.lit(""), packed, F.lit(""))
-    return F.regexp_extract_all(delimited, F.lit(f";({NAME})-{value}(?=;)"))

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize, spread
-from aidsift.functions.label_sets import FLAG_THRESHOLD
+from aidsift.cluster import materialize
+from aidsift.functions.arrow_lists import names_where
+from aidsift.functions.label_sets import FLAG_THRESHOLD, label_array
 from aidsift.models import trees
 from aidsift.models.growing import ForestSettings, grow_forests
 from aidsift.models.screening import Target
@@ -68,10 +69,8 @@ class LabelForests:
         if space.chained:
             rows = rows.withColumn("features", _with_true_labels(counts.labels, space.size))
         draw = F.xxhash64(F.lit(settings.seed), F.lit("bag"), key).alias("draw")
-        examples = materialize(rows.select(draw, "labels", "features"))
-        shared_out = spread(examples, "draw", tasks=math.ceil(counts.rows / _ROWS_PER_TASK))
-        if shared_out is not examples:
-            examples = materialize(shared_out)
+        tasks = math.ceil((counts.rows + 1) / _ROWS_PER_TASK)
+        examples = materialize(rows.select(draw, "labels", "features")).coalesce(tasks)
         return cls(grow_forests(examples, targets, space.scale, settings), space, settings)
 
     @classmethod
@@ -125,8 +124,7 @@ class LabelForests:
 
         def predict(batch: pa.Array) -> pa.Array:
             flags = self._probabilities(batch, prunings).swapaxes(0, 1) > FLAG_THRESHOLD
-            names = pa.array(self.labels, pa.string()).take(np.nonzero(flags)[2])
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(flags.sum(axis=2))), names)
+            lists = names_where(flags.reshape(len(batch) * len(prunings), -1), self.labels)
             return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(prunings), lists)
 
         return F.arrow_udf(predict, "array<array<string>>")(features)
@@ -149,5 +147,5 @@ def _with_true_labels(labels: Sequence[str], first_index: int) -> Column:
         value = F.array_contains("labels", label).cast("double")
         return F.struct((position + first_index).alias("index"), value.alias("value"))
 
-    entries = F.transform(F.lit(list(labels)).cast("array<string>"), entry)
+    entries = F.transform(label_array(labels), entry)
     return F.concat("features", F.filter(entries, lambda flag: flag["value"] > 0))

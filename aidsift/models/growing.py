@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aidsift.cluster import core_count, shuffle_partitions
+from aidsift.cluster import task_count
+from aidsift.functions.arrow_lists import membership
 from aidsift.models import trees
-from aidsift.models.screening import Target, carrier_flags, screen_features
+from aidsift.models.screening import Target, screen_features
 from aidsift.models.trees import ALWAYS, NODE, Forest, Pruning
 
 # A further test joins a node's best one only if it gains this share of what that does, and is
@@ -57,15 +58,16 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class _Frontier:
-    """The nodes of a forest's deepest level with their candidate tests, by slot and node.
+    """The nodes of a forest's deepest level, and by slot and node their places in the ``pool``.
 
-    Slot 0 holds ``ALWAYS``, which counts the node itself.
+    Slot 0 and place 0 hold ``ALWAYS``, which counts the node itself.
     """
 
     target: Target
     forest: Forest
     nodes: np.ndarray
-    tests: np.ndarray
+    pool: np.ndarray
+    candidates: np.ndarray
 
 
 def grow_forests(
@@ -79,9 +81,8 @@ def grow_forests(
         return []
     pools = screen_features(examples, targets, scale, settings.pool)
     forests = [Forest.of_roots(target.label, settings.trees) for target in targets]
-    spark = examples.sparkSession
     # Every task emits counts for the whole frontier, so there should not be needlessly many.
-    examples = examples.coalesce(max(core_count(spark), shuffle_partitions(spark)))
+    examples = examples.coalesce(task_count(examples.sparkSession))
     for depth in range(settings.depth + 1):
         frontiers = [_open_level(*parts, depth, settings) for parts in zip(targets, forests, pools)]
         forests = _grow_level(examples, frontiers, scale, settings)
@@ -94,12 +95,13 @@ def _open_level(
     """Candidates are drawn tree by tree, so that a smaller forest is the start of a larger one."""
     nodes = np.flatnonzero(forest.nodes["depth"] == depth)
     nodes = nodes[np.argsort(forest.nodes["tree"][nodes], kind="stable")]
-    tests = np.full((1, len(nodes)), ALWAYS)
+    candidates = np.zeros((1, len(nodes)), int)
     if depth < settings.depth:
         random = np.random.default_rng([settings.seed, zlib.crc32(target.label.encode()), depth])
-        drawn = random.permuted(np.tile(pool, (len(nodes), 1)), axis=1)
-        tests = np.vstack([tests, drawn[:, : settings.candidates].T])
-    return _Frontier(target, forest, nodes, tests)
+        drawn = random.permuted(np.tile(np.arange(len(pool)) + 1, (len(nodes), 1)), axis=1)
+        candidates = np.vstack([candidates, drawn[:, : settings.candidates].T])
+    candidates = candidates.astype(np.min_scalar_type(len(pool)))
+    return _Frontier(target, forest, nodes, np.append(ALWAYS, pool), candidates)
 
 
 def _grow_level(
@@ -112,7 +114,7 @@ def _grow_level(
 
     def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frontier = frontiers[key[0].as_py()]
-        totals = np.zeros((2, *frontier.tests.shape), np.int64)
+        totals = np.zeros((2, *frontier.candidates.shape), np.int64)
         for batch in batches:
             for counts in batch["counts"]:
                 totals += np.frombuffer(counts.as_py(), np.uint32).reshape(totals.shape)
@@ -138,20 +140,23 @@ def _count_partition(
     settings: ForestSettings,
 ) -> list[np.ndarray]:
     """For each frontier, the passing rows and the carriers among them, by slot and node."""
-    codes = trees.distinct_tests(np.append(f.tests, f.forest.nodes["test"]) for f in frontiers)
+    codes = trees.distinct_tests(frontier.pool for frontier in frontiers)
+    labels = [frontier.target.label for frontier in frontiers]
     mixers = np.random.default_rng(settings.seed).bit_generator.random_raw(settings.trees) | 1
-    totals = [np.zeros((2, *frontier.tests.shape), np.uint32) for frontier in frontiers]
+    totals = [np.zeros((2, *frontier.candidates.shape), np.uint32) for frontier in frontiers]
     for batch in batches:
+        # With equal label sets side by side, a label's carriers fill few words of a bit set.
+        batch = batch.take(np.lexsort(membership(batch["labels"], labels)))
+        carriers = trees.pack(membership(batch["labels"], labels))
         passing = trees.PassingRows(batch["features"], codes, scale)
         # Multiply-shift hashing: the sign of the product puts a row in or out of a tree's half.
         bags = trees.pack(np.outer(mixers.view(np.int64), batch["draw"].to_numpy()) < 0)
-        carriers = trees.pack(carrier_flags(batch["labels"], [f.target for f in frontiers]))
         for frontier, carrying, total in zip(frontiers, carriers, totals):
             members = frontier.forest.route(passing, bags)[frontier.nodes]
-            for slot, tests in enumerate(frontier.tests):
-                passed = passing[tests] & members
-                total[0, slot] += trees.sizes(passed)
-                total[1, slot] += trees.sizes(passed & carrying)
+            pool, words = passing[frontier.pool], np.flatnonzero(carrying)
+            total[0] += trees.overlaps(members, pool, frontier.candidates)
+            own = members.take(words, axis=1) & carrying[words], pool.take(words, axis=1)
+            total[1] += trees.overlaps(*own, frontier.candidates)
     return totals
 
 
@@ -173,7 +178,8 @@ def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int
     slot, node = slot[by_node], node[by_node]
 
     children = np.zeros(len(node), NODE)
-    children["parent"], children["test"] = frontier.nodes[node], frontier.tests[slot, node]
+    children["parent"] = frontier.nodes[node]
+    children["test"] = frontier.pool[frontier.candidates[slot, node]]
     children["tree"] = nodes["tree"][children["parent"]]
     children["depth"] = nodes["depth"][children["parent"]] + 1
     children["branch"] = _place_in_run(node)

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aidsift.cluster import core_count
-from aidsift.functions.arrow_lists import places_in, row_of_elements
+from aidsift.functions.arrow_lists import membership
 from aidsift.models.trees import CUTS, passed_tests
 from aidsift.operators.ordering import top_per_group
 
-# One task judges this many pairs of a feature and a label at most.
+# One task ranks this many pairs of a feature and a label at most.
 _PAIRS_PER_SHARD = 1_000_000
 
 
@@ -50,14 +50,6 @@ class Target:
         return np.divide(imbalance**2, balance, out=np.zeros_like(balance), where=imbalance != 0)
 
 
-def carrier_flags(label_lists: pa.ListArray, targets: Sequence[Target]) -> np.ndarray:
-    """For each target and row of a batch, whether the row carries the label."""
-    target = places_in(label_lists.flatten(), pa.array([t.label for t in targets]))
-    flags = np.zeros((len(targets), len(label_lists)), bool)
-    flags[target[target >= 0], row_of_elements(label_lists)[target >= 0]] = True
-    return flags
-
-
 def screen_features(
     examples: DataFrame, targets: Sequence[Target], scale: float, size: int
 ) -> list[np.ndarray]:
@@ -73,7 +65,7 @@ def screen_features(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_count_tests(batch, targets, scale, tests_per_shard) for batch in batches)
 
-    def judge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(tests_per_shard * (len(targets) + 1), np.int64)
         for batch in batches:
             np.add.at(totals, batch["cells"].flatten(), batch["counts"].flatten())
@@ -82,7 +74,7 @@ def screen_features(
     leaders = (
         examples.mapInArrow(count, "shard bigint, cells array<bigint>, counts array<bigint>")
         .groupBy("shard")
-        .applyInArrow(judge, "target bigint, test bigint, loss double")
+        .applyInArrow(rank, "target bigint, test bigint, loss double")
     )
     pools = top_per_group(leaders, ["target"], ["loss", "test"], size, "place").toArrow()
     pools = pools.sort_by("place")
@@ -95,7 +87,8 @@ def _count_tests(
 ) -> pa.RecordBatch:
     """Per shard, the occupied cells of a table of tests by (all rows, each target's carriers)."""
     row, test = passed_tests(batch["features"], scale)
-    columns = [test, *(test[flags[row]] for flags in carrier_flags(batch["labels"], targets))]
+    carriers = membership(batch["labels"], [target.label for target in targets])
+    columns = [test, *(test[is_carrier[row]] for is_carrier in carriers)]
     cells = np.concatenate([tests * len(columns) + at for at, tests in enumerate(columns)])
     cells, counts = np.unique(cells, return_counts=True)
     shard, cells = np.divmod(cells, tests_per_shard * len(columns))

@@ -82,9 +82,9 @@ class Forest:
     def probabilities(self, tests: "PassingRows", prunings: Sequence[Pruning]) -> np.ndarray:
         """For each pruning and row, the mean over the trees of the share at the row's leaf."""
         leaves = np.setdiff1d(np.arange(len(self.nodes)), self.nodes["parent"])
-        at_leaf = unpack(self.route(tests, tests[ALWAYS])[leaves], tests.rows)
+        members = self.route(tests, tests[ALWAYS])[leaves]
         votes = np.rint([self._shares(pruning)[leaves] * _VOTE_STEPS for pruning in prunings])
-        totals = votes.astype(np.float32) @ at_leaf.astype(np.float32)
+        totals = _weighted_sums(votes.astype(np.float32), members)[:, : tests.rows]
         return totals / np.array([[pruning.trees * _VOTE_STEPS] for pruning in prunings])
 
     def pruned(self, pruning: Pruning) -> "Forest":
@@ -133,10 +133,11 @@ class PassingRows:
 
 
 def passed_tests(features: pa.ListArray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """Every row of a batch with the code of every test it passes, in row order."""
+    """Every row of a batch with the code of every test it passes."""
     row, index, value = vector_entries(features)
-    entry, cut = np.nonzero(value[:, None] > np.array(CUTS) * scale)
-    return row[entry], index[entry] * len(CUTS) + cut
+    above = [np.flatnonzero(value > cut * scale) for cut in CUTS]
+    codes = [index[entries] * len(CUTS) + cut for cut, entries in enumerate(above)]
+    return row[np.concatenate(above)], np.concatenate(codes)
 
 
 def distinct_tests(code_arrays: Iterable[np.ndarray]) -> np.ndarray:
@@ -159,11 +160,21 @@ def pack(flags: np.ndarray) -> np.ndarray:
     return np.packbits(np.pad(flags, padding), axis=-1, bitorder="little").view(np.uint64)
 
 
-def unpack(members: np.ndarray, rows: int) -> np.ndarray:
-    """The inverse of ``pack``, as zeros and ones."""
-    return np.unpackbits(members.view(np.uint8), axis=-1, count=rows, bitorder="little")
-
-
-def sizes(members: np.ndarray) -> np.ndarray:
-    """The number of rows in each bit set."""
-    return np.bitwise_count(members).sum(axis=-1, dtype=np.uint32)
+def overlaps(sets: np.ndarray, others: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """How many rows ``sets[j]`` shares with ``others[choices[i, j]]``, for all i and j."""
+    counts = np.empty(choices.shape, np.uint32)
+    for chosen, count in zip(choices, counts):
+        shared = others.take(chosen, axis=0)
+        shared &= sets
+        np.bitwise_count(shared).sum(axis=1, out=count)
+    return counts
+
+
+def _weighted_sums(weights: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Per row, the summed weights of its sets; in any one word most sets are empty."""
+    sums = []
+    for word in np.ascontiguousarray(members.T):
+        (occupied,) = word.nonzero()
+        bits = np.unpackbits(word[occupied].view(np.uint8), bitorder="little")
+        sums.append(weights.take(occupied, axis=1) @ bits.reshape(-1, 64).astype(np.float32))
+    return np.hstack(sums)

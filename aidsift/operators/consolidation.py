@@ -15,7 +15,12 @@ from aidsift.operators.ordering import number_rows
 
 def with_text(messages: DataFrame) -> DataFrame:
     """The rows whose message is not null; blank messages stay."""
-    return messages.where(F.col("message").isNotNull())
+    return messages.where("message IS NOT NULL")
+
+
+def distinct_deliveries(inbox: DataFrame) -> DataFrame:
+    """Each message of a scan of the inbox once, however often it was delivered."""
+    return spread(inbox.dropDuplicates(["inbox_id"]), "inbox_id", scan=inbox)
 
 
 def add_cleaned_message(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -84,7 +89,7 @@ def pair_by_position(messages: DataFrame, categories: DataFrame) -> DataFrame:
 
 def audit_pairing(messages: DataFrame, categories: DataFrame) -> DataFrame:
     """Count the pairs by how their ids relate, and those that pairing by id would label anew."""
-    by_id = latest_categories(categories).toDF("message_id", "categories_by_id")
+    by_id = latest_categories(categories).drop("cat_seq").toDF("message_id", "categories_by_id")
     pairs = lookup_join(
         pair_by_position(messages, categories),
         by_id,

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidsift.cluster import shuffle_partitions
+from aidsift.cluster import task_count
 
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 32
+_SALTS_PER_TASK = 16
 _PROBED_SHARE = 0.01
 _MIN_PROBED_ROWS = 10
 
@@ -26,7 +28,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         .take(MAX_HOT_KEYS)
     )
     total = counts[0].rows if counts else 0
-    limit = max(total / (2 * shuffle_partitions(rows.sparkSession)), _MIN_PROBED_ROWS)
+    limit = max(total / (2 * task_count(rows.sparkSession)), _MIN_PROBED_ROWS)
     return [row[key] for row in counts if row[key] is not None and row.rows >= limit]
 
 
@@ -51,20 +53,29 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     if hot is None:
         hot = hot_keys(rows, key)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
+    salts = _SALTS_PER_TASK * tasks
     is_scattered = F.col(key).isNull() | F.col(key).isin(hot)
     one_salt = F.when(is_scattered, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_scattered, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", one_salt)
+        # A stated number of partitions is not merged away, and costly work on text often follows.
+        .repartition(tasks, key, "_salt")
         .join(shuffled(lookup.withColumn("_salt", F.explode(all_salts))), [key, "_salt"], how)
         .drop("_salt")
     )
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, salt_by: Column | str) -> DataFrame:
+    """The rows whose integer ``key`` occurs in ``wanted``, which should be cheap to count."""
+    keys, size = wanted.select(key).distinct(), wanted.count() * _BYTES_PER_KEY
+    return lookup_join(rows, keys, key, salt_by=salt_by, how="semi", lookup_bytes=size)
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Keep a join side that grows with the data from being broadcast.
 
-    Spark judges a side by its compressed files, and label strings unpack to forty times that.
+    Spark sizes a side by its compressed files, and label strings unpack to forty times that.
     """
     return side.hint("merge")

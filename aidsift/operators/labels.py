@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidsift.cluster import collect_bounded
+from aidsift.cluster import collect_bounded, materialize
 from aidsift.functions import label_sets
 from aidsift.functions.label_sets import COLUMN_PREFIX, column_name, exact_labels, label_array
+from aidsift.operators.joins import keep_matching
 
 # Each label becomes a column and a model of its own, so there cannot be very many.
 MAX_LABELS = 10_000
@@ -31,20 +32,19 @@ def describe_vocabulary(categories: DataFrame) -> DataFrame:
 
 def usable_label_rows(categories: DataFrame) -> DataFrame:
     """The label rows that can say something about a message: those with an id and a string."""
-    return categories.where(F.col("id").isNotNull() & F.col("categories").isNotNull())
+    return categories.where("id IS NOT NULL AND categories IS NOT NULL")
 
 
 def latest_categories(categories: DataFrame) -> DataFrame:
-    """One row per id: its packed string with the highest ``cat_seq``."""
-    latest = F.max_by("categories", "cat_seq").alias("categories")
-    return usable_label_rows(categories).groupBy("id").agg(latest)
+    """One row per id: its highest ``cat_seq`` with a string, and that string."""
+    latest = F.expr("max(cat_seq) AS cat_seq"), F.expr("max_by(categories, cat_seq) AS categories")
+    return usable_label_rows(categories).groupBy("id").agg(*latest)
 
 
 def current_labels(categories: DataFrame) -> DataFrame:
-    """One row per id: ``cat_seq`` and ``labels`` of its latest string. Works on streams too."""
-    parsed = usable_label_rows(categories).withColumn("labels", exact_labels(F.col("categories")))
-    latest = F.max(F.struct("cat_seq", "labels")).alias("latest")
-    return parsed.groupBy("id").agg(latest).select("id", "latest.*")
+    """One row per id: ``cat_seq`` and ``labels`` of its latest string."""
+    labels = exact_labels(F.col("categories")).alias("labels")
+    return latest_categories(categories).select("id", "cat_seq", labels)
 
 
 def per_label(rows: DataFrame, labels: Sequence[str], carried: str = "labels") -> DataFrame:
@@ -53,11 +53,11 @@ def per_label(rows: DataFrame, labels: Sequence[str], carried: str = "labels") -
     return repeated.withColumn("y", F.array_contains(carried, F.col("label")).cast("int"))
 
 
-def flag_columns(labels: Sequence[str], carried: str = "labels") -> list[Column]:
-    """One 0/1 column ``Cat_<label>`` per label."""
-    return [
-        F.array_contains(carried, label).cast("int").alias(column_name(label)) for label in labels
-    ]
+def widen(rows: DataFrame, labels: Sequence[str], carried: str = "labels") -> DataFrame:
+    """Put one 0/1 column ``Cat_<label>`` per label where the array column ``carried`` was."""
+    flags = [f"int(array_contains({carried}, '{name}')) AS {column_name(name)}" for name in labels]
+    at = rows.columns.index(carried)
+    return rows.selectExpr(*rows.columns[:at], *flags, *rows.columns[at + 1 :])
 
 
 def labels_in_columns(wide: DataFrame) -> list[str]:
@@ -69,8 +69,8 @@ def labels_in_columns(wide: DataFrame) -> list[str]:
 def gather_flags(wide: DataFrame, into: str = "labels") -> DataFrame:
     """Replace the 0/1 columns of a wide table by the sorted array of the labels that are set."""
     labels = labels_in_columns(wide)
-    names = [F.when(F.col(column_name(label)) == 1, label) for label in labels]
-    gathered = F.array_compact(F.array(*names).cast("array<string>"))
+    names = "".join(f", if({column_name(label)} = 1, '{label}', NULL)" for label in labels)
+    gathered = F.expr(f"array_remove(split(concat_ws(';'{names}), ';'), '')")
     return wide.withColumn(into, gathered).drop(*map(column_name, labels))
 
 
@@ -121,13 +121,16 @@ def substring_drift(categories: DataFrame, labels: Sequence[str]) -> DataFrame:
 def conflicts(categories: DataFrame) -> DataFrame:
     """The ids whose label rows disagree, with the labels in dispute.
 
-    Every step is an aggregation, and the only list gathered has one entry per label, so an id
-    may have any number of rows.
+    The only list gathered has one entry per label, so an id may have any number of rows.
     """
+    strings = usable_label_rows(categories).groupBy("id", "categories")
+    strings = materialize(strings.agg(F.count("*").alias("rows"), F.max("cat_seq").alias("last")))
+    # Few ids have several strings, and only those need parsing.
+    suspects = materialize(strings.groupBy("id").count().where("count > 1").select("id"))
     sets = (
-        usable_label_rows(categories)
+        keep_matching(strings, suspects, "id", salt_by="last")
         .groupBy("id", exact_labels(F.col("categories")).alias("labels"))
-        .agg(F.count("*").alias("versions"), F.max("cat_seq").alias("cat_seq"))
+        .agg(F.sum("rows").alias("versions"), F.max("last").alias("cat_seq"))
     )
     # Every set gets a null label, whose totals are then those of the whole id.
     votes = (
@@ -153,8 +156,15 @@ def conflicts(categories: DataFrame) -> DataFrame:
 
 
 def _distinct_names(categories: DataFrame) -> DataFrame:
-    names = F.explode(label_sets.named_labels(F.col("categories"))).alias("label")
-    return categories.select("categories").distinct().select(names).distinct()
+    item = F.col("item")
+    return (
+        categories.select("categories")
+        .distinct()
+        .select(F.explode(label_sets.items("categories")).alias("item"))
+        .where(label_sets.is_valid_item(item))
+        .select(label_sets.item_name(item).alias("label"))
+        .distinct()
+    )
 
 
 def _distinct_strings(categories: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidsift.cluster import shuffle_partitions
+from aidsift.cluster import task_count
 from aidsift.functions.expressions import constant_array
 from aidsift.operators.joins import shuffled
 
+_RANGES_PER_TASK = 4
+
 
 def number_rows(
     rows: DataFrame, order: str, *then_by: str, name: str = "row_index"
@@ -23,7 +25,7 @@ def number_rows(
 
     ``order``, together with the tie-breakers ``then_by``, must tell all rows apart.
     """
-    ranged = rows.withColumn("_range", _range_number(rows, order))
+    ranged = _with_range(rows, order)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order, *then_by)) - 1
@@ -40,7 +42,7 @@ def running_totals(
     order columns must not be null. ``rows`` is read three times, so it should be cheap to read.
     """
     keys = [*groups, "_range"]
-    ranged = rows.withColumn("_range", _range_number(rows, order))
+    ranged = _with_range(rows, order)
     whole_group = Window.partitionBy(*groups)
     range_sums = ranged.groupBy(*keys).agg(*(F.sum(value).alias(value) for value in values))
     starts = range_sums.select(
@@ -69,16 +71,14 @@ def _sum_before(value: str, ordered: Window) -> Column:
     return F.sum(value).over(through_row) - F.col(value)
 
 
-def _range_number(rows: DataFrame, order: str) -> Column:
-    """How many quantile cuts lie at or below a row's order value, by binary search."""
-    ranges = 4 * shuffle_partitions(rows.sparkSession)
-    shares = [number / ranges for number in range(1, ranges)]
-    cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / ranges)))
-    cut_array, value = constant_array(cuts, "double"), F.col(order).cast("double")
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(cut_array, passed + stride - 1) <= value
-        return F.when(is_below, passed + stride).otherwise(passed)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+def _with_range(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``_range``: how many quantile cuts lie at or below a row, found by binary search."""
+    ranges = _RANGES_PER_TASK * task_count(rows.sparkSession)
+    shares = constant_array((number / ranges for number in range(1, ranges)), "double")
+    quantiles = F.percentile_approx(F.expr(f"double({order})"), shares, accuracy=4 * ranges)
+    cuts = sorted(set(rows.agg(quantiles.alias("cuts")).first().cuts or []))
+    ranged = rows.withColumns({"_cuts": constant_array(cuts, "double"), "_range": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = f"if(get(_cuts, _range + {2**bit - 1}) <= double({order}), {2**bit}, 0)"
+        ranged = ranged.withColumn("_range", F.expr(f"_range + {stride}"))
+    return ranged.drop("_cuts")

@@ -22,7 +22,7 @@ def answered_calls(log: DataFrame) -> DataFrame:
 
 def known_flags(labels: Sequence[str]) -> Column:
     """The flagged names of a call that are in the label vocabulary."""
-    return F.filter("flagged", lambda name: name.isin(list(labels)))
+    return F.filter("flagged", lambda name: F.array_contains(label_array(labels), name))
 
 
 def judged_calls(log: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -9,7 +9,8 @@ from aidsift.cluster import collect_bounded
 from aidsift.functions.expressions import constant_array
 from aidsift.functions.label_sets import label_array
 from aidsift.models.classifier import Classifier
-from aidsift.operators.labels import gather_flags, labels_in_columns
+from aidsift.operators.consolidation import distinct_deliveries
+from aidsift.operators.labels import gather_flags, labels_in_columns, widen
 from aidsift.operators.ordering import number_rows
 from aidsift.sources import schemas, store
 from aidsift.sources.tables import read_checked
@@ -18,9 +19,9 @@ from aidsift.sources.tables import read_checked
 def classify_inbox(spark: SparkSession, model_folder: str, inbox_path: str, table: str) -> None:
     """Replace ``table`` by each distinct inbox message with a 0/1 column per label."""
     classifier = Classifier.load(spark, model_folder)
-    messages = read_checked(spark, inbox_path, schemas.INBOX).dropDuplicates(["inbox_id"])
+    messages = distinct_deliveries(read_checked(spark, inbox_path, schemas.INBOX))
     results = classifier.classify(messages, "inbox_id")
-    store.replace_table(store.widen(results, classifier.labels, "flagged"), table)
+    store.replace_table(widen(results, classifier.labels, "flagged"), table)
 
 
 def read_results(spark: SparkSession, table: str) -> DataFrame:

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize, shuffle_partitions
+from aidsift.cluster import materialize, task_count
 from aidsift.operators.consolidation import consolidate, consolidate_records
 from aidsift.operators.joins import shuffled
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import label_names, widen
 from aidsift.operators.ordering import number_rows
 from aidsift.sources import csv_files, folders, schemas, store, uploads
 from aidsift.sources.tables import read_checked
@@ -40,7 +40,7 @@ def build_store(
     messages = read_checked(spark, messages_path, schemas.MESSAGES)
     categories = read_checked(spark, categories_path, schemas.CATEGORIES)
     labels = label_names(categories)
-    rows = store.widen(consolidate(messages, categories, stop_words), labels)
+    rows = widen(consolidate(messages, categories, stop_words), labels)
     return _report(messages, store.replace_table(rows, table), len(labels))
 
 
@@ -74,7 +74,7 @@ def load_csv_records(
     categories = accept_categories(label_records, f"{table}_quarantine/categories")
     labels = label_names(categories)
     rows = consolidate_records(_add_load_numbers(messages), categories, labels, stop_words)
-    stored = store.replace_table(store.widen(rows, labels), table)
+    stored = store.replace_table(widen(rows, labels), table)
     store.write_csv(stored.withColumnRenamed("msg_seq", "row_index"), f"{table}_csv")
     return _report(messages, stored, len(labels))
 
@@ -106,7 +106,7 @@ def export_csv(stored: DataFrame, messages: DataFrame, path: str) -> DataFrame:
 
 def _share_out(records: DataFrame) -> DataFrame:
     """The records of one large upload must not all stay with the task that cut them out."""
-    return records.repartition(shuffle_partitions(records.sparkSession), *uploads.PLACE)
+    return records.repartition(task_count(records.sparkSession), *uploads.PLACE)
 
 
 def _add_load_numbers(records: DataFrame) -> DataFrame:

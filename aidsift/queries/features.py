@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aidsift.cluster import materialize, scratch_folder
 from aidsift.models.features import FeatureSettings, Vocabulary, choose_terms, term_statistics
 from aidsift.models.stages import TextStages
-from aidsift.operators.consolidation import with_text
+from aidsift.operators.consolidation import distinct_deliveries, with_text
 from aidsift.queries import inputs
 from aidsift.sources.dictionaries import load_lexicon
 from aidsift.sources.tables import Tables
@@ -64,7 +64,7 @@ def featurize_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     text = TextStages.of(load_lexicon(tables))
     path = _saved_vocabulary(tables, text.prepare(inputs.texts(tables)))
-    inbox = text.prepare(tables.inbox.dropDuplicates(["inbox_id"]))
+    inbox = text.prepare(distinct_deliveries(tables.inbox))
     return _long_form(Vocabulary.load(spark, path).vectorize(inbox, "inbox_id"), "inbox_id")
 
 

@@ -8,9 +8,9 @@ from aidsift.functions.label_sets import column_name, exact_labels, loose_labels
 from aidsift.operators import label_statistics as statistics
 from aidsift.operators import labels as label_file
 from aidsift.operators.consolidation import label_messages
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import label_names, widen
 from aidsift.plans.overview import refresh_charts
-from aidsift.sources.store import replace_table, widen
+from aidsift.sources.store import replace_table
 from aidsift.sources.tables import Tables
 
 

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from aidsift.cluster import scratch_folder, spread
 from aidsift.functions.label_sets import multi_hot
 from aidsift.operators import consolidation
-from aidsift.operators.labels import gather_flags, label_names
+from aidsift.operators.labels import gather_flags, label_names, widen
 from aidsift.plans import load
 from aidsift.plans.classify import fetch_rows
 from aidsift.plans.train import read_training_set
 from aidsift.queries import inputs
 from aidsift.sources.dictionaries import load_stop_words
-from aidsift.sources.store import widen
 from aidsift.sources.tables import Tables
 from aidsift.sources.uploads import split_uploads
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aidsift.cluster import scratch_folder
+from aidsift.operators.consolidation import distinct_deliveries
 from aidsift.operators.voting import vote_by_neighbors
 from aidsift.plans import classify
 from aidsift.plans.route import RoutingRun
@@ -42,5 +43,5 @@ def nearest_neighbor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new message's five most similar labelled messages, and the labels most of them carry."""
     tables = Tables(spark, data_dir)
     labelled, text, vocabulary = inputs.labelled_vectors(tables)
-    inbox = text.prepare(tables.inbox.dropDuplicates(["inbox_id"]))
-    return vote_by_neighbors(labelled, "msg_seq", vocabulary.vectorize(inbox, "inbox_id"), "inbox_id")
+    inbox = vocabulary.vectorize(text.prepare(distinct_deliveries(tables.inbox)), "inbox_id")
+    return vote_by_neighbors(labelled, "msg_seq", inbox, "inbox_id")

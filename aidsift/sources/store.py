@@ -1,12 +1,8 @@
-"""Wide tables with a 0/1 column ``Cat_<label>`` per label, such as the message store."""
-
-from collections.abc import Sequence
+"""Replacing Parquet tables and CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aidsift.operators.labels import flag_columns
-
 # Standard CSV quoting. With Spark's defaults for the last two, the reader would drop NUL
 # characters and turn carriage returns inside quotes into line feeds.
 _CSV_DIALECT = {
@@ -18,12 +14,6 @@ _CSV_DIALECT = {
 }
 
 
-def widen(rows: DataFrame, labels: Sequence[str], carried: str = "labels") -> DataFrame:
-    """Put one 0/1 column per label where the array column ``carried`` was."""
-    at = rows.columns.index(carried)
-    return rows.select(*rows.columns[:at], *flag_columns(labels, carried), *rows.columns[at + 1 :])
-
-
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
     rows.write.mode("overwrite").parquet(path)

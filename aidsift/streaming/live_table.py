@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.operators.joins import lookup_join
+from aidsift.operators.joins import keep_matching
 from aidsift.sources.folders import matching
 
-_BYTES_PER_ID = 32
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -44,9 +42,7 @@ class LiveTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan(parts)
         if ids is not None:
-            wanted, size = ids.select("id").distinct(), ids.count() * _BYTES_PER_ID
-            whole_row = F.struct(*rows.columns)
-            rows = lookup_join(rows, wanted, "id", salt_by=whole_row, how="semi", lookup_bytes=size)
+            rows = keep_matching(rows, ids, "id", F.struct(*rows.columns)).select(rows.columns)
         return self._latest(rows) if self.key and len(parts) > 1 else rows.drop("_batch")
 
     def _folder(self, kind: str, batch_id: int) -> str:

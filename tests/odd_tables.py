@@ -16,11 +16,11 @@ TEXTS = [
     "WHAT'S needed? they've gone, i'm here, we're cold, i'd go, we'll wait 'send",
     "kits e.g soap from the u.s army, b.g unit, call 9/11 now or e-mail raj kumar",
     "stop! 9/11 !go a;b<c x=y 2^3 6:30 5kg",
-    "wide\xa0the gap　of\x85here​the end",
-    "İS İİ KELVIN ΟΔΟΣ Zaléwo 😢😢😢 a🚨 नमस्ते",
+    "wide\xa0the gap\u3000of\x85here\u200bthe end",
+    "İS İİ \u212aELVIN ΟΔΟΣ Zaléwo 😢😢😢 a🚨 नमस्ते",
     "RT @someone: children and geese need feet washed! mice come",
     "dying skies, news of generously flooded communities; yearly supplies say yyy",
-    "﻿#starts with a mark",
+    "\ufeff#starts with a mark",
     "flood " * 3000 + "ends",
     "ok",
 ]
@@ -89,13 +89,13 @@ ROWS = {
     "csv_uploads": [
         (
             1,
-            '﻿id,message,original,genre\r\n1,"two\r\n\r\nlines, ""quoted""",NA,news\r\n\r\n'
+            '\ufeffid,message,original,genre\r\n1,"two\r\n\r\nlines, ""quoted""",NA,news\r\n\r\n'
             '2,short\r\n3,too,many,fields,\r\n4.0,bad id,,\r\n"5"," \\ \x00 ","null",\r\n'
             ",no id,,direct\r\n-7,None,x,y\r\n8,no partner and no line end",
             "id,categories\n1,water-0;high_water-1\n2,\n3,water-1\n4,water-1\nx,water-1\n\n"
             '6,"water-10;;Bad"\n7,meals-1,surplus\n',
         ),
-        (2, "﻿\n\nid,message,original,genre\n9223372036854775808,big\n 9,padded\n \n", None),
+        (2, "\ufeff\n\nid,message,original,genre\n9223372036854775808,big\n 9,padded\n \n", None),
         (3, None, "id,categories\n1,unpaired-0\n"),
         (4, "id,message,original,genre", ""),
         (5, 'id,message,original,genre\n007,same\n007,same\n""\n', "id,categories\nNA\n"),

@@ -16,7 +16,7 @@ NORMALIZED = {
     "The bridge and THE road": "bridge and road",
     "the, the": "the",
     "go to us now": "now",
-    "wide\xa0the gap　the\x85here": "wide gap here",
+    "wide\xa0the gap\u3000the\x85here": "wide gap here",
     "zaléwo 😢😢😢 (tag) #top @you a_b": "zal wo tag top you a b",
     "a;b<c>d": "a;b<c d",
     "what's": "what is",
