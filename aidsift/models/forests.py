@@ -1,7 +1,7 @@
 """One random forest per label: fitting, predicting, saving."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -36,11 +36,12 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class LabelForests:
-    """Fitted forests in label order."""
+    """Fitted forests in label order, and each label's class weights if they were balanced."""
 
     forests: Sequence[Forest]
     space: FeatureSpace
     settings: ForestSettings
+    class_weights: Mapping[str, Sequence[float]] | None = None
 
     @classmethod
     def fit(
@@ -71,7 +72,8 @@ class LabelForests:
         draw = F.xxhash64(F.lit(settings.seed), F.lit("bag"), key).alias("draw")
         tasks = math.ceil((counts.rows + 1) / _ROWS_PER_TASK)
         examples = materialize(rows.select(draw, "labels", "features")).coalesce(tasks)
-        return cls(grow_forests(examples, targets, space.scale, settings), space, settings)
+        weights = {label: counts.weights(label) for label in counts.labels} if balanced else None
+        return cls(grow_forests(examples, targets, space.scale, settings), space, settings, weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, description: dict) -> "LabelForests":
@@ -84,8 +86,12 @@ class LabelForests:
             Forest(label, np.rec.fromarrays([table[f][at].values for f in NODE.names], NODE))
             for at, label in enumerate(labels)
         ]
-        space, settings = description["space"], description["settings"]
-        return cls(forests, FeatureSpace(**space), ForestSettings(**settings))
+        return cls(
+            forests,
+            FeatureSpace(**description["space"]),
+            ForestSettings(**description["settings"]),
+            description["class_weights"],
+        )
 
     def save(self, spark: SparkSession, path: str) -> dict:
         """Write one Parquet row per forest; returns the description that ``load`` needs."""
@@ -98,6 +104,7 @@ class LabelForests:
             "labels": self.labels,
             "space": asdict(self.space),
             "settings": asdict(self.settings),
+            "class_weights": self.class_weights,
         }
 
     @property

@@ -162,12 +162,15 @@ def _count_partition(
 
 def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int) -> np.ndarray:
     """The forest's nodes, with the frontier's counts filled in and its children appended."""
-    nodes, (rows, carriers) = frontier.forest.nodes.copy(), counts[:, 0]
-    weight = np.where(rows > 0, frontier.target.weight(rows, carriers), 1)
+    nodes, target = frontier.forest.nodes.copy(), frontier.target
+    rows, carriers = counts[:, 0]
+    # A node that no training row reaches answers as its parent does, and a root as all rows do.
+    parent = nodes["parent"][frontier.nodes]
+    above = np.where(parent < 0, target.share(target.rows, target.carriers), nodes["share"][parent])
+    nodes["share"][frontier.nodes] = np.where(rows > 0, target.share(rows, carriers), above)
     nodes["rows"][frontier.nodes] = rows
-    nodes["share"][frontier.nodes] = carriers * frontier.target.carrier_weight / weight
 
-    gains = frontier.target.gini_gain(counts[:, :1], counts)
+    gains = target.gini_gain(counts[:, :1], counts)
     best = gains.max(axis=0)
     may_join = (gains >= _MIN_SHARE_OF_BEST_GAIN * best) & _is_significant(counts)
     gains = np.where((gains == best) | may_join, gains, 0)

@@ -38,6 +38,10 @@ class Target:
         """The total weight of some rows."""
         return rows - carriers + carriers * self.carrier_weight
 
+    def share(self, rows: np.ndarray, carriers: np.ndarray) -> np.ndarray:
+        """The carriers' share of the weight of some rows; 0 without rows."""
+        return carriers * self.carrier_weight / self.weight(np.maximum(rows, 1), carriers)
+
     def gini_gain(self, node: Sequence, passing: Sequence) -> np.ndarray:
         """The impurity removed by splitting off the passing part of a node.
 

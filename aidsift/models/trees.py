@@ -107,11 +107,11 @@ class Forest:
         return is_allowed & (nodes["tree"] < pruning.trees)
 
     def _shares(self, pruning: Pruning) -> np.ndarray:
-        """A node that is pruned away or saw no training row answers as its parent does."""
-        has_own = self._kept(pruning) & (self.nodes["rows"] > 0)
-        shares = np.where(has_own, self.nodes["share"], 0.0)
+        """A node that is pruned away answers as its parent does."""
+        kept = self._kept(pruning)
+        shares = np.where(kept, self.nodes["share"], 0.0)
         for step in self._branch_steps:
-            shares[step] = np.where(has_own[step], shares[step], shares[self.nodes["parent"][step]])
+            shares[step] = np.where(kept[step], shares[step], shares[self.nodes["parent"][step]])
         return shares
 
 

@@ -25,7 +25,8 @@ class ClassCounts:
     def of(cls, rows: DataFrame, labels: Sequence[str]) -> "ClassCounts":
         """Count rows that have ``labels``."""
         named = F.array_append(F.array_intersect("labels", label_array(labels)), _ALL_ROWS)
-        counts = dict(rows.select(F.explode(named).alias("label")).groupBy("label").count().collect())
+        by_label = rows.select(F.explode(named).alias("label")).groupBy("label")
+        counts = dict(by_label.count().collect())
         return cls(counts.get(_ALL_ROWS, 0), {label: counts.get(label, 0) for label in labels})
 
     @property
@@ -64,7 +65,7 @@ def class_weights(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def sample_weight(counts: ClassCounts) -> Column:
-    """The product, over all labels, of the weight of the class that a row's ``labels`` put it in."""
+    """The product, over all labels, of the weight of a row's class by its ``labels``."""
     weights = constant_array(
         ({"label": label, "by_class": counts.weights(label)} for label in counts.labels),
         "struct<label:string,by_class:array<double>>",

@@ -75,7 +75,7 @@ def rank_models(verdicts: DataFrame) -> DataFrame:
 
 
 def choose_metric(measures: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Judge majority labels by precision and the others by recall.
+    """Rate majority labels by precision and the others by recall.
 
     False alarms on a common topic overload the teams, while a missed rare need goes unanswered.
     """

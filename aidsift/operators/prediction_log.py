@@ -16,8 +16,8 @@ def answered_calls(log: DataFrame) -> DataFrame:
 
     Works on streams too.
     """
-    answered = log.where(F.col("scores").isNotNull())
-    return answered.withColumn("flagged", flagged_labels(F.col("scores"))).dropDuplicates(["log_id"])
+    calls = log.where("scores IS NOT NULL").withColumn("flagged", flagged_labels(F.col("scores")))
+    return calls.dropDuplicates(["log_id"])
 
 
 def known_flags(labels: Sequence[str]) -> Column:
@@ -25,10 +25,10 @@ def known_flags(labels: Sequence[str]) -> Column:
     return F.filter("flagged", lambda name: F.array_contains(label_array(labels), name))
 
 
-def judged_calls(log: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:
+def labelled_calls(log: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The answered calls on hand-labelled ids, with their ``actual`` and ``predicted`` labels.
 
-    Without any label name there is nothing to judge a call by.
+    Without any label name there is nothing to check a call against.
     """
     calls = answered_calls(log.where(F.col("id").isNotNull() & F.lit(bool(labels))))
     calls = calls.withColumn("predicted", known_flags(labels))
@@ -43,7 +43,7 @@ def add_genre(calls: DataFrame, messages: DataFrame, hot: list | None = None) ->
 
 
 def cells(calls: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per judged call and label, with the truth, the highest score and the decision."""
+    """One row per labelled call and label, with the truth, the highest score and the decision."""
     # Sorted downwards, the first entry of a label is its highest.
     entries = F.sort_array(usable_scores(F.col("scores")), asc=False)
     scored = calls.withColumn("entries", entries).withColumn("names", F.col("entries.label"))

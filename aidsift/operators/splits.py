@@ -84,7 +84,7 @@ def _balanced_quotas(sets: pd.DataFrame, counts: ClassCounts, share: float) -> p
     for _ in range(_BALANCING_SWEEPS):
         for at, labels in enumerate(members):
             ideal = quota[at] - error[labels] @ weight[labels] / weight[labels].sum()
-            chosen = min(max(round(ideal), math.floor(exact[at])), math.ceil(exact[at]))
+            chosen = min(math.floor(exact[at]), math.ceil(exact[at]), key=lambda n: abs(n - ideal))
             error[labels] += chosen - quota[at]
             quota[at] = chosen
     return pd.DataFrame({"label_set": sets.label_set, "quota": quota.astype(np.int64)})

@@ -96,14 +96,17 @@ def _words(text: str) -> Column:
 def _foreignness(examples: DataFrame) -> Column:
     """The naive Bayes log odds that ``words`` come from an original rather than a translation."""
     counts = (
-        examples.selectExpr("size(source) AS split", "posexplode(concat(source, target))")
-        .groupBy("col")
-        .agg(F.expr("count_if(pos < split) AS foreign"), F.expr("count_if(pos >= split) AS english"))
-        .orderBy(F.expr("-(foreign + english)"), "col")
+        examples.selectExpr("*", "posexplode(concat(source, target)) AS (place, word)")
+        .groupBy("word")
+        .agg(
+            F.expr("count_if(place < size(source)) AS in_sources"),
+            F.expr("count_if(place >= size(source)) AS in_targets"),
+        )
+        .orderBy(F.expr("in_sources + in_targets").desc(), "word")
         .limit(PROFILE_WORDS)
     )
     share = "({0} + 1) / sum({0} + 1) OVER ()".format
-    profile = counts.selectExpr("col", f"ln({share('foreign')}) - ln({share('english')})")
+    profile = counts.selectExpr("word", f"ln({share('in_sources')}) - ln({share('in_targets')})")
     odds_of = constant_lookup(dict(profile.collect()), "double")
 
     def add(total: Column, word: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from aidsift.cluster import materialize, task_count
 from aidsift.operators.consolidation import consolidate, consolidate_records
 from aidsift.operators.joins import shuffled
-from aidsift.operators.labels import label_names, widen
+from aidsift.operators.labels import label_names, labels_in_columns, widen
 from aidsift.operators.ordering import number_rows
 from aidsift.sources import csv_files, folders, schemas, store, uploads
 from aidsift.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
 
+# Readers of a table skip the files in it whose names begin with an underscore.
+REPORT_FILE = "_load_report.json"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -41,7 +44,7 @@ def build_store(
     categories = read_checked(spark, categories_path, schemas.CATEGORIES)
     labels = label_names(categories)
     rows = widen(consolidate(messages, categories, stop_words), labels)
-    return _report(messages, store.replace_table(rows, table), len(labels))
+    return _report(messages, store.replace_table(rows, table), table)
 
 
 def load_csv_files(
@@ -76,7 +79,7 @@ def load_csv_records(
     rows = consolidate_records(_add_load_numbers(messages), categories, labels, stop_words)
     stored = store.replace_table(widen(rows, labels), table)
     store.write_csv(stored.withColumnRenamed("msg_seq", "row_index"), f"{table}_csv")
-    return _report(messages, stored, len(labels))
+    return _report(messages, stored, table)
 
 
 def accept_messages(records: DataFrame, quarantine_path: str) -> DataFrame:
@@ -118,9 +121,10 @@ def _add_load_numbers(records: DataFrame) -> DataFrame:
     return numbered.drop("rising")
 
 
-def _report(read: DataFrame, stored: DataFrame, label_columns: int) -> LoadReport:
+def _report(read: DataFrame, stored: DataFrame, table: str) -> LoadReport:
     counts = "count(*)", "count_if(message IS NULL)"
     before, after = read.selectExpr(*counts).first(), stored.selectExpr(*counts).first()
-    report = LoadReport(*before, *after, label_columns)
+    report = LoadReport(*before, *after, len(labels_in_columns(stored)))
     log.info("%s", report)
+    folders.write_json(stored.sparkSession, f"{table}/{REPORT_FILE}", asdict(report))
     return report

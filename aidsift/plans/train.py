@@ -68,7 +68,7 @@ def tune_and_evaluate(
     lexicon: Lexicon,
     grid: Sequence[Recipe] = FOREST_GRID,
 ) -> TrainingReport:
-    """Search the grid, refit the winner on all training rows, save it and judge it.
+    """Search the grid, refit the winner on all training rows, save it and test it.
 
     The test rows have no part in vocabulary, choice or trees. The model is saved before it is
     evaluated, so a failing evaluation does not cost the fit. The report is saved beside it.

@@ -4,22 +4,23 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidsift.cluster import materialize
+from aidsift.cluster import materialize, scratch_folder
 from aidsift.operators import evaluation, label_statistics, prediction_log
 from aidsift.operators.joins import hot_keys
 from aidsift.operators.labels import label_names
+from aidsift.sources.folders import write_text
 from aidsift.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-class _Judged:
+class _LoggedCalls:
     """The logged calls of a folder of tables, lined up with their true labels."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = tables = Tables(spark, data_dir)
         self.labels = label_names(tables.categories)
-        self.calls = prediction_log.judged_calls(
+        self.calls = prediction_log.labelled_calls(
             tables.prediction_log, tables.categories, self.labels
         )
 
@@ -40,60 +41,62 @@ class _Judged:
 
 def prediction_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call and label, with the truth, the score and the decision."""
-    return _Judged(spark, data_dir).cells()
+    return _LoggedCalls(spark, data_dir).cells()
 
 
 def confusion_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion matrix and accuracy per label."""
-    return _Judged(spark, data_dir).confusion()
+    return _LoggedCalls(spark, data_dir).confusion()
 
 
 def prf_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per model and label; also logged as a readable report."""
-    measures = materialize(_Judged(spark, data_dir).measures())
-    log.info("Quality per model and label:\n%s", evaluation.readable_report(measures))
+    """Precision, recall, F1 and support per model and label; also saved as a readable report."""
+    measures = materialize(_LoggedCalls(spark, data_dir).measures())
+    report, path = evaluation.readable_report(measures), f"{scratch_folder(spark, 'quality')}.txt"
+    write_text(spark, path, report)
+    log.info("Quality per model and label, saved as %s:\n%s", path, report)
     return measures
 
 
 def prf_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 as micro, macro, weighted and per-call averages."""
-    judged = _Judged(spark, data_dir)
-    return evaluation.averages(judged.calls, judged.labels, "model")
+    logged = _LoggedCalls(spark, data_dir)
+    return evaluation.averages(logged.calls, logged.labels, "model")
 
 
 def exact_match_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's share of calls with all labels right, with the best model marked."""
-    return evaluation.rank_models(_Judged(spark, data_dir).calls)
+    return evaluation.rank_models(_LoggedCalls(spark, data_dir).calls)
 
 
 def metric_choice_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision for the labels that most messages carry and recall for the others, beside F1."""
-    judged = _Judged(spark, data_dir)
-    return evaluation.choose_metric(judged.measures(), judged.carriers())
+    logged = _LoggedCalls(spark, data_dir)
+    return evaluation.choose_metric(logged.measures(), logged.carriers())
 
 
 def label_perf_vs_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's F1 beside its number of messages, to show where scarcity hurts."""
-    judged = _Judged(spark, data_dir)
-    return evaluation.f1_against_count(judged.measures(), judged.carriers())
+    logged = _LoggedCalls(spark, data_dir)
+    return evaluation.f1_against_count(logged.measures(), logged.carriers())
 
 
 def quality_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's micro-averaged quality per channel."""
-    judged = _Judged(spark, data_dir)
-    hot = hot_keys(judged.tables.prediction_log, "id")
-    calls = prediction_log.add_genre(judged.calls, judged.tables.messages, hot)
+    logged = _LoggedCalls(spark, data_dir)
+    hot = hot_keys(logged.tables.prediction_log, "id")
+    calls = prediction_log.add_genre(logged.calls, logged.tables.messages, hot)
     return evaluation.micro_average(calls, "model", "genre")
 
 
 def roc_curve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate against false-alarm rate at every score, per model and label."""
-    return evaluation.roc_curve(_Judged(spark, data_dir).cells(), "model", "label")
+    return evaluation.roc_curve(_LoggedCalls(spark, data_dir).cells(), "model", "label")
 
 
 def roc_auc_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model ranks the messages for each label, whatever the threshold."""
-    return evaluation.roc_area(_Judged(spark, data_dir).cells(), "model", "label")
+    return evaluation.roc_area(_LoggedCalls(spark, data_dir).cells(), "model", "label")
 
 
 def display_results(spark: SparkSession, data_dir: str) -> DataFrame:

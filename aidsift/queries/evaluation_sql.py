@@ -7,11 +7,11 @@ _MEASURES = """
     coalesce(sum(y_true * y_pred) / nullif(sum(y_true), 0), 0) AS recall,
     coalesce(2 * sum(y_true * y_pred) / nullif(sum(y_true + y_pred), 0), 0) AS f1"""
 _SUPPORT = "sum(y_true)::BIGINT AS support"
-_BY_LABEL = f"SELECT model, label, {_MEASURES}, {_SUPPORT} FROM judged_cells GROUP BY ALL"
-_BY_CALL = f"SELECT model, log_id, {_MEASURES}, {_SUPPORT} FROM judged_cells GROUP BY ALL"
+_BY_LABEL = f"SELECT model, label, {_MEASURES}, {_SUPPORT} FROM labelled_cells GROUP BY ALL"
+_BY_CALL = f"SELECT model, log_id, {_MEASURES}, {_SUPPORT} FROM labelled_cells GROUP BY ALL"
 _MEANS = "avg(precision), avg(recall), avg(f1), sum(support)::BIGINT"
 
-CELLS = statement("SELECT * EXCLUDE (id) FROM judged_cells")
+CELLS = statement("SELECT * EXCLUDE (id) FROM labelled_cells")
 
 CONFUSION = statement("""
     SELECT *, (tn + tp) / (tn + fp + fn + tp) AS accuracy FROM confusion_counts""")
@@ -19,7 +19,7 @@ CONFUSION = statement("""
 MEASURES_BY_LABEL = statement(_BY_LABEL)
 
 AVERAGES = statement(f"""
-    SELECT model, 'micro' AS average, {_MEASURES}, {_SUPPORT} FROM judged_cells GROUP BY model
+    SELECT model, 'micro' AS average, {_MEASURES}, {_SUPPORT} FROM labelled_cells GROUP BY model
     UNION ALL
     SELECT model, 'macro', {_MEANS} FROM ({_BY_LABEL}) GROUP BY model
     UNION ALL
@@ -35,7 +35,7 @@ EXACT_MATCH_RANKING = statement("""
         SELECT model, count(*) AS calls, count(*) FILTER (all_right) AS exact_calls,
             exact_calls / calls AS score
         FROM (SELECT model, log_id, bool_and(y_true = y_pred) AS all_right
-              FROM judged_cells GROUP BY ALL)
+              FROM labelled_cells GROUP BY ALL)
         GROUP BY model)""")
 
 METRIC_CHOICE = statement(f"""
@@ -52,7 +52,7 @@ F1_AGAINST_COUNT = statement(f"""
 
 QUALITY_BY_GENRE = statement(f"""
     SELECT model, genre, count(DISTINCT log_id) AS calls, {_MEASURES}
-    FROM judged_cells JOIN (
+    FROM labelled_cells JOIN (
         SELECT id, genre FROM messages QUALIFY msg_seq = min(msg_seq) OVER (PARTITION BY id)
     ) USING (id)
     WHERE genre IS NOT NULL GROUP BY ALL""")
@@ -62,7 +62,7 @@ ROC_CURVES = statement("""
         (sum(y_true) OVER at_least)::BIGINT AS tp, (sum(1 - y_true) OVER at_least)::BIGINT AS fp,
         tp / nullif(sum(y_true) OVER whole, 0) AS tpr,
         fp / nullif(sum(1 - y_true) OVER whole, 0) AS fpr
-    FROM judged_cells
+    FROM labelled_cells
     WINDOW whole AS (PARTITION BY model, label),
         at_least AS (PARTITION BY model, label ORDER BY score DESC)""")
 
@@ -73,7 +73,7 @@ ROC_AREAS = statement("""
     FROM (
         SELECT *, rank() OVER (PARTITION BY model, label ORDER BY score)
             + (count(*) OVER (PARTITION BY model, label, score) - 1) / 2 AS mean_rank
-        FROM judged_cells)
+        FROM labelled_cells)
     GROUP BY model, label""")
 
 DISPLAYED_RESULTS = statement("""

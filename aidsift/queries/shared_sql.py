@@ -30,8 +30,9 @@ def _texts(values) -> str:
 def _normalized(message: str) -> str:
     controls = " || ".join(f"chr({code})" for code in range(32))
     marks = _text("".join(c for c in map(chr, range(33, 127)) if not c.isalnum()))
+    printable = f"translate({message}, {controls}, {marks})"
     # DuckDB lower-cases one code point at a time, which falls short for the dotted capital I.
-    lowered = f"lower(replace(translate({message}, {controls}, {marks}), chr(304), 'i' || chr(775)))"
+    lowered = f"lower(replace({printable}, chr(304), 'i' || chr(775)))"
     pieces = rf"string_split_regex({lowered}, '[\pZ\x85]')"
     kept = f"list_filter({pieces}, lambda w: length(w) >= 3 AND NOT list_contains(stops, w))"
     text = rf"""regexp_replace(
@@ -66,7 +67,8 @@ def _stems(words: str) -> str:
     steps = (
         f"""CASE
         WHEN regexp_matches(w, 'eed(ly)?$') THEN
-            if(length(regexp_replace(w, 'eed(ly)?$', '')) >= r1, regexp_replace(w, 'd(ly)?$', ''), w)
+            if(length(regexp_replace(w, 'eed(ly)?$', '')) >= r1,
+               regexp_replace(w, 'd(ly)?$', ''), w)
         WHEN NOT regexp_matches(w, '[aeiouy].*(ed|ing)(ly)?$') THEN w
         WHEN regexp_matches({bare}, '(at|bl|iz)$') THEN {bare} || 'e'
         WHEN regexp_matches({bare}, '(bb|dd|ff|gg|mm|nn|pp|rr|tt)$') THEN left({bare}, -1)
@@ -144,7 +146,8 @@ def _text_expressions(source: str, messages: str) -> dict[str, str]:
             SELECT text_no, term, count(*) AS term_count FROM (
                 SELECT text_no, token AS term FROM {source}_tokens
                 UNION ALL
-                SELECT text_no, token || ' ' || lead(token) OVER (PARTITION BY text_no ORDER BY place)
+                SELECT text_no,
+                    token || ' ' || lead(token) OVER (PARTITION BY text_no ORDER BY place)
                 FROM {source}_tokens
             ) WHERE term IS NOT NULL GROUP BY ALL""",
     }
@@ -169,7 +172,8 @@ def _csv_records(file_column: str, *text_fields: str) -> str:
         SELECT upload_id, record_no, ok, if(ok, try_cast(fields[1] AS BIGINT), NULL) AS id, {named}
         FROM (
             SELECT upload_id, record_no,
-                [{unquoted} FOR f IN regexp_extract_all(record || ',', '({quoted}|[^,]*),', 1)] AS raw,
+                [{unquoted}
+                 FOR f IN regexp_extract_all(record || ',', '({quoted}|[^,]*),', 1)] AS raw,
                 [if(f IN ({_texts(csv_text.NULL_WORDS)}), NULL, f) FOR f IN raw] AS fields,
                 len(fields) <= {len(text_fields) + 1} AND (fields[1] IS NULL
                     OR regexp_full_match(fields[1], '-?[0-9]+')
@@ -209,7 +213,8 @@ _EXPRESSIONS = {
         SELECT label, count(*) FILTER (y = 1) AS carriers, count(y) AS all_rows
         FROM label_names LEFT JOIN label_matrix USING (label) GROUP BY ALL""",
     "label_classes": """
-        SELECT *, sum(class_rows) OVER same_label / (class_rows * count(*) OVER same_label) AS weight
+        SELECT *,
+            sum(class_rows) OVER same_label / (class_rows * count(*) OVER same_label) AS weight
         FROM (SELECT label, y, count(*) AS class_rows FROM label_matrix
               WHERE label_sum > 0 GROUP BY ALL)
         WINDOW same_label AS (PARTITION BY label)""",
@@ -240,7 +245,7 @@ _EXPRESSIONS = {
         SELECT log_id, logged_at, model, id, label, coalesce(list_max(
             [e.score FOR e IN scores IF e.label = label AND NOT isnan(e.score)]), 0) AS score
         FROM answered_calls, label_names""",
-    "judged_cells": """
+    "labelled_cells": """
         SELECT log_id, label, model, list_contains(labels, label)::INT AS y_true, score,
             (score > 0.5)::INT AS y_pred, id
         FROM call_scores JOIN latest_labels USING (id)""",
@@ -250,5 +255,5 @@ _EXPRESSIONS = {
             count(*) FILTER (y_true = 0 AND y_pred = 1) AS fp,
             count(*) FILTER (y_true = 1 AND y_pred = 0) AS fn,
             count(*) FILTER (y_true = 1 AND y_pred = 1) AS tp
-        FROM judged_cells GROUP BY ALL""",
+        FROM labelled_cells GROUP BY ALL""",
 }

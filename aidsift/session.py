@@ -10,12 +10,16 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording call sites makes every column expression ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat many small plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("aidsift").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

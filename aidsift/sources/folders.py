@@ -31,16 +31,21 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(FileInfo(status.getPath().toString(), status.getLen()) for status in files)
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write one small JSON document."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write one small JSON document."""
+    write_text(spark, path, json.dumps(content, indent=2))
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read one small JSON document; ``None`` if it is missing or was cut off."""
     file_system, location = _locate(spark, path)

@@ -40,5 +40,5 @@ class StreamJob:
         apply_batch: Callable[[DataFrame, int], object] | None = None,
     ) -> StreamingQuery:
         """Hand the new and changed rows of each micro-batch to ``apply_batch`` or the table."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch or self.table.apply)
-        return start(self.spark, writer, self.folder, interval)
+        writer = stream.writeStream.foreachBatch(apply_batch or self.table.apply)
+        return start(self.spark, writer.outputMode("update"), self.folder, interval)

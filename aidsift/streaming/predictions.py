@@ -39,7 +39,7 @@ class FlagCounts(StreamJob):
         )
         sums = ", ".join(f"sum(flags[{at}])" for at in range(len(labels)))
         days = calls.groupBy("log_date", "model").agg(
-            F.count("*").alias("calls"), F.expr(f"array({sums})").cast("array<bigint>").alias("sums")
+            F.expr("count(*) AS calls"), F.expr(f"CAST(array({sums}) AS array<bigint>) AS sums")
         )
         counts = (
             days.select("*", F.explode(F.map_from_arrays(label_array(labels), "sums")))
@@ -97,10 +97,10 @@ class LiveConfusion(StreamJob):
 
 def _tally(calls: DataFrame, truth: DataFrame, sign: int, hot: list) -> DataFrame:
     """What the calls add per model and name; the null name counts the calls themselves."""
-    judged = lookup_join(calls, truth, "id", salt_by="log_id", hot=hot, how="inner")
-    names = judged.selectExpr("*", "explode(array_append(array_union(labels, flagged), NULL)) AS label")
+    labelled = lookup_join(calls, truth, "id", salt_by="log_id", hot=hot, how="inner")
+    names = "array_append(array_union(labels, flagged), NULL)"
     is_true, is_flagged = "array_contains(labels, label)", "array_contains(flagged, label)"
-    return names.selectExpr(
+    return labelled.selectExpr("*", f"explode({names}) AS label").selectExpr(
         "model",
         "label",
         f"if(label IS NULL, {sign}, 0) AS calls",

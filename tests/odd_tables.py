@@ -111,5 +111,11 @@ ROWS = {
         ("kit", "kit"),
         ("soap", "hand soap"),
     ],
-    "word_tags": [("send", "VB"), ("mouse", "VBP"), ("mice", "NNS"), ("flood", "VBD"), ("RT", "VB")],
+    "word_tags": [
+        ("send", "VB"),
+        ("mouse", "VBP"),
+        ("mice", "NNS"),
+        ("flood", "VBD"),
+        ("RT", "VB"),
+    ],
 }

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from aidsift.queries.shared_sql import statement
 from aidsift.sources.tables import SCHEMAS
 
 
@@ -43,6 +44,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def labelled_rows(folder: str) -> dict[int, list[str]]:
+    """The labels of each stored message that has any, by ``msg_seq``."""
+    table = run_sql(statement("SELECT msg_seq, labels FROM store_rows WHERE label_sum > 0"), folder)
+    return dict(zip(*table.to_pydict().values()))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order."""
     expected_schema = from_arrow_schema(expected.schema).simpleString()

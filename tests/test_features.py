@@ -10,7 +10,7 @@ from aidsift.models.features import FeatureSettings, Vocabulary, choose_terms, t
 from aidsift.models.stages import LemmaTokenizer, MessageCleaner, StartingVerbFlag
 from aidsift.queries import features, text
 from aidsift.queries.shared_sql import statement
-from tests.support import physical_plan, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 ROWS = [
     (1, ["need", "water", "need", "water"], 1.0),
@@ -57,20 +57,24 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(analyzed, us
     joined = vectors(large, analyzed, settings)
     for key, vector in vectors(small, analyzed, settings).items():
         assert joined[key] == pytest.approx(vector)
-    weights = (v.term_weights(analyzed, "key", use_idf).select("key", "term") for v in (small, large))
-    assert sorted(next(weights).collect()) == sorted(next(weights).collect())
+    weights = small.term_weights(analyzed, "key", use_idf).toArrow()
+    assert_same_table(large.term_weights(analyzed, "key", use_idf), weights)
 
 
 def test_block_weights_are_parameters(spark, odd_dir):
     squares = defaultdict(float)
     for row in features.weighted_features(spark, odd_dir, text_weight=3, verb_weight=4).collect():
         squares[row.msg_seq] += row.value**2
-    assert {round(total, 9) for total in squares.values()} == {0, 9, 25}
+    assert {f"{total:.9g}" for total in squares.values()} == {"0", "9", "25"}
 
 
 def test_stages_are_saved_and_loaded_in_an_mllib_pipeline(spark, tmp_path):
     rows = spark.createDataFrame([("The mice! Sending help",), ("The mice",)], "message string")
-    stages = [MessageCleaner(["the"]), LemmaTokenizer({"mice": "mouse"}), StartingVerbFlag(["send"])]
+    stages = [
+        MessageCleaner(["the"]),
+        LemmaTokenizer({"mice": "mouse"}),
+        StartingVerbFlag(["send"]),
+    ]
     Pipeline(stages=stages).fit(rows.limit(0)).save(str(tmp_path / "model"))
     found = PipelineModel.load(str(tmp_path / "model")).transform(rows)
     assert [(row.tokens, row.verb_flag) for row in found.collect()] == [

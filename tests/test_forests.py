@@ -100,9 +100,11 @@ def test_children_share_out_the_rows_of_their_parent_and_trees_see_different_hal
     assert all(300 < rows < 400 for rows in root_rows)
 
 
-def test_forests_do_not_depend_on_partitioning_or_batch_size(spark, model, train):
+def test_forests_do_not_depend_on_partitioning_or_batch_size(spark, model, train, monkeypatch):
+    monkeypatch.setattr("aidsift.models.forests._ROWS_PER_TASK", 100)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        assert_same_trees(fit(train.repartition(3).sortWithinPartitions(F.desc("key"))).forests, model.forests)
+        again = fit(train.repartition(3).sortWithinPartitions(F.desc("key")))
+    assert_same_trees(again.forests, model.forests)
 
 
 def test_a_label_gets_the_same_forest_alone(model, train):
@@ -113,7 +115,8 @@ def test_tighter_settings_give_a_pruning_that_splits_no_small_node(model, train,
     tighter = fit(train, replace(SETTINGS, trees=5, min_split=40))
     assert_same_trees(tighter.forests, [forest.pruned(Pruning(5, 40)) for forest in model.forests])
     nodes, loose = tighter.forests[-1].nodes, model.forests[-1].nodes
-    assert nodes["rows"][nodes["parent"][5:]].min() >= 40 > loose["rows"][loose["parent"][12:]].min()
+    assert nodes["rows"][nodes["parent"][5:]].min() >= 40
+    assert loose["rows"][loose["parent"][12:]].min() < 40
     shared = model.predict_pruned("features", [Pruning(12, 2), Pruning(5, 40)])
     for both, own in held_out.select(shared, tighter.predict("features")).collect():
         assert both[1] == own

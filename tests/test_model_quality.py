@@ -7,7 +7,7 @@ import pytest
 
 from aidsift.queries import sampling, scoring, streams, training
 from aidsift.queries.shared_sql import statement
-from tests.support import micro_f1, run_sql
+from tests.support import micro_f1, read_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,7 @@ def test_tuning_reports_every_label_on_the_whole_test_set(spark, medium_dir, lab
 
 def test_forwarded_messages_get_their_stored_labels(spark, medium_dir, labelled, good_f1):
     truth = {row["message"]: row["labels"] for row in reversed(labelled)}
-    texts = dict(zip(*run_sql("SELECT inbox_id, message FROM inbox", medium_dir).to_pydict().values()))
+    texts = {inbox_id: message for inbox_id, *_, message in read_rows(medium_dir, "inbox")}
     rows = scoring.classify_batch(spark, medium_dir).collect()
     assert sorted(row.inbox_id for row in rows) == sorted(texts)
     assert len({tuple(sorted(row.flagged + row.unflagged)) for row in rows}) == 1

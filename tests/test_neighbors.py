@@ -13,8 +13,7 @@ from aidsift.operators.balancing import ClassCounts
 from aidsift.operators.neighbors import SearchSettings
 from aidsift.operators.voting import vote_by_neighbors
 from aidsift.queries import features_sql, sampling, scoring
-from tests.support import run_sql
-from tests.test_sampling import labelled_rows
+from tests.support import labelled_rows, run_sql
 
 
 def dense_vectors(sql: str, folder: str) -> dict[int, np.ndarray]:
@@ -33,7 +32,7 @@ def share_within_fifth(rows, asked: dict, offered: dict) -> float:
     column = {key: at for at, key in enumerate(offered)}
     table = distances([asked[row[0]] for row in rows], list(offered.values()))
     fifth = np.sort(table, axis=1)[:, :5].max(axis=1)
-    listed = np.array([table[at, [column[n] for n in row.neighbors]] for at, row in enumerate(rows)])
+    listed = np.take_along_axis(table, np.array([[column[n] for n in r[1]] for r in rows]), axis=1)
     return np.mean(listed <= fifth[:, None] + 1e-6)
 
 
@@ -75,7 +74,8 @@ def test_search_goes_on_until_the_audit_passes_and_is_repeatable(spark):
 
     def search(partitions):
         queries = as_table(spark, asked).repartition(partitions)
-        return sorted(vote_by_neighbors(labelled, "msg_seq", queries, "msg_seq", 5, settings).collect())
+        votes = vote_by_neighbors(labelled, "msg_seq", queries, "msg_seq", 5, settings)
+        return sorted(votes.collect())
 
     rows = search(2)
     assert share_within_fifth(rows, asked, offered) >= 0.93
@@ -112,7 +112,8 @@ def test_synthetic_vectors_lie_between_base_and_neighbor(spark):
     labels = F.expr("if(msg_seq < 6, array('rare'), array('common'))").alias("labels")
     rows = as_table(spark, vectors).select("msg_seq", labels, pack("features").alias("vector"))
     draws = oversampling.draw_synthetic_rows(rows, ClassCounts.of(rows, ["common", "rare"]))
-    made = draws.join(oversampling.synthetic_vectors(draws, rows), ["label", "synthetic_no"]).collect()
+    synthetic = oversampling.synthetic_vectors(draws, rows)
+    made = draws.join(synthetic, ["label", "synthetic_no"]).collect()
     assert sorted(row.synthetic_no for row in made) == list(range(1, 6989))
     assert len({(row.base_seq, row.neighbor_seq) for row in made}) == 30
     for row in made:

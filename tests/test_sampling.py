@@ -8,13 +8,7 @@ import pytest
 
 from aidsift.operators.splits import stratify
 from aidsift.queries import sampling
-from aidsift.queries.shared_sql import statement
-from tests.support import run_sql
-
-
-def labelled_rows(folder: str) -> dict[int, list[str]]:
-    table = run_sql(statement("SELECT msg_seq, labels FROM store_rows WHERE label_sum > 0"), folder)
-    return dict(zip(*table.to_pydict().values()))
+from tests.support import labelled_rows
 
 
 def deviations(labels: dict[int, list[str]], split: dict[int, str]) -> list[tuple[float, int]]:

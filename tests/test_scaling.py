@@ -41,7 +41,9 @@ def test_lookup_is_broadcast_only_when_measured_and_small(spark, skewed):
         joined = lookup_join(skewed, spark.range(9), "id", salt_by="seq", lookup_bytes=size)
         return "Broadcast" in physical_plan(joined)
 
-    assert [is_broadcast(size) for size in (None, 72, MAX_BROADCAST_BYTES + 1)] == [False, True, False]
+    assert is_broadcast(72)
+    assert not is_broadcast(None)
+    assert not is_broadcast(MAX_BROADCAST_BYTES + 1)
 
 
 def test_row_numbers_follow_the_order_despite_outliers(spark):
@@ -81,7 +83,8 @@ def test_uniform_draws_do_not_depend_on_partitioning(spark):
 def test_hours_and_days_are_utc_in_any_time_zone(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         moment = F.timestamp_micros(F.lit(-1))
-        hour, day = spark.range(1).select(F.unix_seconds(utc_hour(moment)), utc_date(moment)).first()
+        columns = F.unix_seconds(utc_hour(moment)), utc_date(moment)
+        hour, day = spark.range(1).select(*columns).first()
     assert (hour, str(day)) == (-3600, "1969-12-31")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from aidsift import cli
 from aidsift.queries import streams_sql
+from aidsift.sources.tables import Tables
 from aidsift.streaming.inbox import CleanInbox
 from aidsift.streaming.live_table import LiveTable
 from tests import odd_tables
@@ -52,9 +53,8 @@ def test_result_is_the_batch_answer(spark, request, tmp_path, tables, live_table
 
 
 def test_messages_without_text_are_set_aside_and_counted(spark, odd_dir, tmp_path):
-    _, inputs = cli.LIVE_TABLES["clean-inbox"]
     job = CleanInbox(spark, str(tmp_path))
-    query = job.start(*inputs(cli.Tables(spark, odd_dir)))
+    query = job.start(Tables(spark, odd_dir).stream("inbox"), stop_words=[])
     query.awaitTermination()
     assert [row.inbox_id for row in job.set_aside().collect()] == [2]
     assert query.lastProgress.observedMetrics["inbox"]["without_text"] == 1
@@ -64,7 +64,8 @@ def test_live_table_keeps_the_latest_rows_across_snapshots_and_replays(spark, tm
     table = LiveTable(spark, str(tmp_path), "id bigint, version bigint", ("id",), snapshot_every=2)
     assert table.read().collect() == []
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        table.apply(spark.createDataFrame([(batch_id, batch_id), (9, batch_id)], table.schema), batch_id)
+        rows = spark.createDataFrame([(batch_id, batch_id), (9, batch_id)], table.schema)
+        table.apply(rows, batch_id)
     (tmp_path / "changes-000000005").mkdir()
     (tmp_path / "changes-000000005" / "unfinished.parquet").write_bytes(b"")
 
