@@ -4,7 +4,8 @@ The input is normalised text: lower case and free of apostrophes.
 """
 
 import re
-from collections.abc import Container
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -73,6 +74,8 @@ RESIDUAL_SUFFIXES = dict.fromkeys(
 )
 LETTERS_BEFORE = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
+_CACHED_WORDS = 200_000
+
 _VOWEL = re.compile("[aeiouy]")
 _CONSONANT_Y = re.compile("(^|[aeiouy])y")
 _FIRST_REGION = re.compile("gener|commun|arsen|.*?[aeiouy][^aeiouy]|.*")
@@ -83,18 +86,21 @@ _DOUBLE = re.compile(r"([bdfgmnprt])\1$")
 
 def stem_words(text: Column) -> Column:
     """Replace each space-separated word by its stem."""
-    return F.arrow_udf(_stem_batch, StringType())(text)
+    return F.arrow_udf(_stem_batches, StringType())(text)
 
 
-def _stem_batch(texts: pa.Array) -> pa.Array:
-    """Arrow splits and rejoins the texts; Python sees each distinct word of the batch once."""
-    words = pc.split_pattern(texts, " ")
-    coded = words.values.dictionary_encode()
-    stems = pa.array(map(stem, coded.dictionary.to_pylist()), texts.type)
-    stemmed = pa.ListArray.from_arrays(
-        words.offsets, stems.take(coded.indices), mask=texts.is_null()
-    )
-    return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
+def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Arrow splits and rejoins the texts; Python stems each distinct word of the task once."""
+    cached_stem = lru_cache(_CACHED_WORDS)(stem)
+    for texts in batches:
+        words = pc.split_pattern(texts, " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        stems = pa.array(map(cached_stem, distinct), texts.type)
+        stemmed = pa.ListArray.from_arrays(
+            words.offsets, stems.take(coded.indices), mask=texts.is_null()
+        )
+        yield pc.binary_join(stemmed, pa.scalar(" ", texts.type))
 
 
 def stem(word: str) -> str:
@@ -120,11 +126,11 @@ def stem(word: str) -> str:
     return _without_silent_letter(word, region1, region2).replace("Y", "y")
 
 
-def _split_longest_suffix(word: str, suffixes: Container[str]) -> tuple[str, str]:
-    for start in range(max(len(word) - 7, 0), len(word) - 1):
-        if word[start:] in suffixes:
-            return word[:start], word[start:]
-    return word, ""
+def _split_longest_suffix(word: str, suffixes: Collection[str]) -> tuple[str, str]:
+    if not word.endswith(tuple(suffixes)):
+        return word, ""
+    suffix = max(filter(word.endswith, suffixes), key=len)
+    return word.removesuffix(suffix), suffix
 
 
 def _singular(word: str) -> str:

@@ -58,13 +58,10 @@ def lookup_join(
     is_scattered = F.col(key).isNull() | F.col(key).isin(hot)
     one_salt = F.when(is_scattered, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_scattered, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", one_salt)
-        # A stated number of partitions is not merged away, and costly work on text often follows.
-        .repartition(tasks, key, "_salt")
-        .join(shuffled(lookup.withColumn("_salt", F.explode(all_salts))), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    # A stated number of partitions is not merged away, and costly work on text often follows.
+    left = rows.withColumn("_salt", one_salt).repartition(tasks, key, "_salt")
+    right = lookup.withColumn("_salt", F.explode(all_salts)).repartition(tasks, key, "_salt")
+    return left.join(shuffled(right), [key, "_salt"], how).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, salt_by: Column | str) -> DataFrame:

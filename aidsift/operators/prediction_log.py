@@ -11,18 +11,19 @@ from aidsift.operators.joins import hot_keys, lookup_join
 from aidsift.operators.labels import current_labels, per_label
 
 
-def answered_calls(log: DataFrame) -> DataFrame:
-    """Each call that returned scores, once, with all the names it ``flagged``.
+def with_answers(log: DataFrame) -> DataFrame:
+    """The log rows that hold scores, with all the names that those ``flagged``."""
+    return log.where("scores IS NOT NULL").withColumn("flagged", flagged_labels(F.col("scores")))
 
-    Works on streams too.
-    """
-    calls = log.where("scores IS NOT NULL").withColumn("flagged", flagged_labels(F.col("scores")))
-    return calls.dropDuplicates(["log_id"])
+
+def answered_calls(log: DataFrame) -> DataFrame:
+    """Each call that returned scores, once."""
+    return with_answers(log).dropDuplicates(["log_id"])
 
 
 def known_flags(labels: Sequence[str]) -> Column:
     """The flagged names of a call that are in the label vocabulary."""
-    return F.filter("flagged", lambda name: F.array_contains(label_array(labels), name))
+    return F.array_intersect("flagged", label_array(labels))
 
 
 def labelled_calls(log: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:

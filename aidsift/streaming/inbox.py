@@ -13,6 +13,7 @@ from aidsift.models.classifier import Classifier
 from aidsift.operators.consolidation import add_cleaned_message, with_text
 from aidsift.operators.words import count_words, top_words, with_letters
 from aidsift.sources import schemas
+from aidsift.streaming.duplicates import first_arrivals
 from aidsift.streaming.files import start
 from aidsift.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ class CleanInbox:
     ) -> StreamingQuery:
         """Start or resume. Progress reports count the rows set aside as ``inbox.without_text``."""
         rows = (
-            add_cleaned_message(_first_deliveries(inbox), stop_words)
+            add_cleaned_message(first_arrivals(inbox, "inbox_id"), stop_words)
             .observe("inbox", F.expr("count_if(message IS NULL) AS without_text"))
             .selectExpr("*", "if(message IS NULL, 'set_aside', 'cleaned') AS status")
         )
@@ -68,7 +69,7 @@ class ClassifyInbox(StreamJob):
         def classify(batch: DataFrame, batch_id: int) -> None:
             self.table.apply(classifier.classify(batch, "inbox_id").drop("message"), batch_id)
 
-        messages = _first_deliveries(inbox.select("inbox_id", "received_at", "message"))
+        messages = first_arrivals(inbox.select("inbox_id", "received_at", "message"), "inbox_id")
         return self._start(messages, interval, classify)
 
 
@@ -82,7 +83,7 @@ class GenreCounts(StreamJob):
         """Start or resume."""
         hour = utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start")
         messages = with_text(inbox).where("genre IS NOT NULL").select("inbox_id", hour, "genre")
-        counts = _first_deliveries(messages).groupBy(*self.key)
+        counts = first_arrivals(messages, "inbox_id").groupBy(*self.key)
         return self._start(counts.agg(F.count("*").alias("message_count")), interval)
 
 
@@ -97,7 +98,7 @@ class DailyTopWords(StreamJob):
     ) -> StreamingQuery:
         """Start or resume."""
         day = utc_date(F.col("received_at")).alias("received_date")
-        messages = _first_deliveries(with_text(inbox).select("inbox_id", day, "message"))
+        messages = first_arrivals(with_text(inbox).select("inbox_id", day, "message"), "inbox_id")
         counts = count_words(messages, clean_message(F.col("message"), stop_words), "received_date")
         return self._start(with_letters(counts), interval, self._rank)
 
@@ -107,7 +108,3 @@ class DailyTopWords(StreamJob):
         counts = contenders.groupBy("received_date", "word")
         latest = counts.agg(F.max("occurrences").alias("occurrences"))
         self.table.apply(top_words(latest, "received_date"), batch_id)
-
-
-def _first_deliveries(inbox: DataFrame) -> DataFrame:
-    return inbox.dropDuplicates(["inbox_id"])

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidsift.cluster import materialize
-from aidsift.functions.expressions import utc_date
-from aidsift.functions.label_sets import label_array, multi_hot
+from aidsift.functions.expressions import sql_strings, utc_date
+from aidsift.functions.label_sets import label_array
 from aidsift.operators.joins import hot_keys, lookup_join
 from aidsift.operators.labels import label_names
-from aidsift.operators.prediction_log import answered_calls
+from aidsift.operators.prediction_log import with_answers
 from aidsift.sources.folders import read_json, write_json
+from aidsift.streaming.duplicates import first_arrivals
 from aidsift.streaming.job import StreamJob
 from aidsift.streaming.labels import CurrentLabels
 from aidsift.streaming.live_table import LiveTable
@@ -32,13 +33,11 @@ class FlagCounts(StreamJob):
         self, log: DataFrame, labels: Sequence[str], interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume. The ``labels`` must stay the same for the life of the folder."""
-        calls = answered_calls(log).select(
-            utc_date(F.col("logged_at")).alias("log_date"),
-            "model",
-            multi_hot(F.col("flagged"), labels).alias("flags"),
-        )
-        sums = ", ".join(f"sum(flags[{at}])" for at in range(len(labels)))
-        days = calls.groupBy("log_date", "model").agg(
+        day = utc_date(F.col("logged_at")).alias("log_date")
+        calls = with_answers(log).select("log_id", day, "model", "flagged")
+        sums = ", ".join(f"count_if(array_contains(flagged, {sql_strings([n])}))" for n in labels)
+        by_day = first_arrivals(calls, "log_id").groupBy("log_date", "model")
+        days = by_day.agg(
             F.expr("count(*) AS calls"), F.expr(f"CAST(array({sums}) AS array<bigint>) AS sums")
         )
         counts = (
@@ -65,8 +64,8 @@ class LiveConfusion(StreamJob):
         self, log: DataFrame, categories: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume."""
-        calls = answered_calls(log.where("id IS NOT NULL")).select(*_CALL_COLUMNS)
-        both = calls.unionByName(categories, allowMissingColumns=True)
+        calls = with_answers(log).where("id IS NOT NULL").select(*_CALL_COLUMNS)
+        both = first_arrivals(calls, "log_id").unionByName(categories, allowMissingColumns=True)
         return self._start(both, interval, self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:

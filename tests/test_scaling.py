@@ -118,7 +118,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_text_is_cleaned_and_stemmed_once(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
     assert plan.count("translate(") == 1
-    assert plan.count("_stem_batch(") == 1
+    assert plan.count("_stem_batches(") == 1
     assert "BatchEvalPython" not in plan
 
 
