@@ -9,15 +9,14 @@ from pyspark.sql import SparkSession
 from aidsift.models import search
 from aidsift.models.classifier import Recipe
 from aidsift.operators.evaluation import readable_report
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import MAX_LABELS, label_names
 from aidsift.plans import classify, load, train
 from aidsift.plans.overview import refresh_charts
 from aidsift.plans.route import RoutingRun
 from aidsift.session import build_session
 from aidsift.sources import schemas
 from aidsift.sources.dictionaries import load_lexicon, load_stop_words
-from aidsift.sources.tables import Tables, read_checked
-from aidsift.streaming.files import read_arriving
+from aidsift.sources.tables import Tables, read_arriving, read_checked
 from aidsift.streaming.inbox import ClassifyInbox, CleanInbox, DailyTopWords, GenreCounts
 from aidsift.streaming.labels import CurrentLabels, LiveStore
 from aidsift.streaming.predictions import FlagCounts, LiveConfusion
@@ -127,7 +126,7 @@ def _train(spark: SparkSession, store: str, model: str, dictionaries: str, grid:
     """Tune, fit, save and evaluate the classifier."""
     lexicon = load_lexicon(Tables(spark, dictionaries))
     report = train.tune_and_evaluate(spark, store, model, lexicon, GRIDS[grid])
-    print(readable_report(report.by_label))
+    readable_report(report.by_label, "label").show(MAX_LABELS, truncate=False)
 
 
 def _classify(spark: SparkSession, model: str, inbox: str, output: str) -> None:

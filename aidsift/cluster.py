@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 class TooManyRowsError(ValueError):
@@ -48,10 +49,10 @@ def core_count(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to cut a whole table: the shuffle partitions, if someone chose them."""
-    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS, None)
     if chosen is None and _is_local(spark):
         return core_count(spark)
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
+    return max(int(chosen or spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
 
 
 def spread(rows: DataFrame, *row_key: str, scan: DataFrame | None = None) -> DataFrame:

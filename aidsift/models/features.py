@@ -18,6 +18,7 @@ from aidsift.functions.term_counts import count_batch
 from aidsift.operators.joins import lookup_join, shuffled
 from aidsift.operators.ordering import number_rows
 from aidsift.operators.words import count_terms
+from aidsift.sources.store import replace_table
 
 # A vocabulary up to this size is sent to every task; a larger one is joined.
 MAX_BROADCAST_TERMS = 500_000
@@ -118,7 +119,7 @@ class Vocabulary:
 
     def save(self, path: str) -> None:
         """Write the vocabulary as a Parquet table."""
-        self.table.write.mode("overwrite").parquet(path)
+        replace_table(self.table, path)
 
     def vectorize(
         self, rows: DataFrame, key: str, settings: FeatureSettings = FeatureSettings()

@@ -17,6 +17,7 @@ from aidsift.models.growing import ForestSettings, grow_forests
 from aidsift.models.screening import Target
 from aidsift.models.trees import CUTS, NODE, Forest, Pruning
 from aidsift.operators.balancing import ClassCounts
+from aidsift.sources.store import replace_table
 
 # Fewer rows than this are not worth a task of their own.
 _ROWS_PER_TASK = 2048
@@ -99,7 +100,7 @@ class LabelForests:
         for field in NODE.names:
             lists = [np.ascontiguousarray(forest.nodes[field]) for forest in self.forests]
             columns[field] = pa.array(lists, pa.list_(pa.from_numpy_dtype(NODE[field])))
-        spark.createDataFrame(pa.table(columns)).coalesce(1).write.mode("overwrite").parquet(path)
+        replace_table(spark.createDataFrame(pa.table(columns)), path)
         return {
             "labels": self.labels,
             "space": asdict(self.space),

@@ -127,6 +127,7 @@ def _grow_level(
         .applyInArrow(split, "forest bigint, nodes binary")
         .collect()
     )
+    # Without any partition nothing is counted, and the forests stay as they are.
     return [
         Forest(f.target.label, np.frombuffer(grown[at], NODE)) if at in grown else f.forest
         for at, f in enumerate(frontiers)
@@ -176,7 +177,8 @@ def _split_frontier(frontier: _Frontier, counts: np.ndarray, tests_per_tree: int
     gains = np.where((gains == best) | may_join, gains, 0)
     slot, node = _choose_tests(gains, nodes["tree"][frontier.nodes], tests_per_tree)
     # Every split ends with slot 0, the branch for the rows that pass none of its tests.
-    slot, node = np.append(slot, 0 * np.unique(node)), np.append(node, np.unique(node))
+    split_nodes = np.unique(node)
+    slot, node = np.append(slot, np.zeros_like(split_nodes)), np.append(node, split_nodes)
     by_node = np.argsort(node, kind="stable")
     slot, node = slot[by_node], node[by_node]
 

@@ -130,11 +130,11 @@ def quality_counters(
         )
     )
     packed = F.col("categories")
-    seq_of_string = F.when(packed.isNotNull(), F.col("cat_seq"))
+    latest = F.max_by(packed, F.when(packed.isNotNull(), F.col("cat_seq")))
     label_ids = categories.groupBy("id").agg(
         F.count("*").alias("label_rows"),
         F.count(packed).alias("strings"),
-        F.max_by(F.size(exact_labels(packed)), seq_of_string).alias("label_sum"),
+        F.when(latest.isNotNull(), F.size(exact_labels(latest))).alias("label_sum"),
     )
     stored, label_rows, label_sum = F.col("stored"), F.col("label_rows"), F.col("label_sum")
     return message_ids.join(label_ids, "id", "full").agg(

@@ -9,14 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidsift.cluster import collect_bounded, materialize
+from aidsift.cluster import materialize
 from aidsift.functions.expressions import ratio_or_zero
 from aidsift.operators.labels import per_label
 from aidsift.operators.ordering import running_totals
 
 MEASURES = ("precision", "recall", "f1")
 MAJORITY_SHARE = 0.5
-MAX_REPORT_LINES = 100_000
 
 
 def confusion(verdicts: DataFrame, labels: Sequence[str], *by: str) -> DataFrame:
@@ -123,13 +122,10 @@ def roc_area(cells: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def readable_report(measures: DataFrame) -> str:
-    """A small table of results as aligned text, sorted, with three decimals."""
-    rows = sorted(collect_bounded(measures, MAX_REPORT_LINES, "lines for a readable report"))
-    cells = [[f"{v:.3f}" if isinstance(v, float) else str(v) for v in row] for row in rows]
-    lines = [measures.columns, *cells]
-    widths = [max(map(len, column)) for column in zip(*lines)]
-    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
+def readable_report(measures: DataFrame, *order: str) -> DataFrame:
+    """Results as people read them: sorted, and with three decimals."""
+    fractions = [name for name, data_type in measures.dtypes if data_type == "double"]
+    return measures.orderBy(*order).withColumns({n: F.format_number(n, 3) for n in fractions})
 
 
 def _outcomes(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,9 +18,10 @@ PROFILE_WORDS = 20_000
 # A word's translation is sought this many places around its proportional place.
 ALIGNMENT_REACH = 3
 
-# A glossary entry needs this many sightings, in this share of the word's uses, and this many
-# times as often as chance would have it.
-MIN_SIGHTINGS, MIN_SHARE_OF_USES, MIN_LIFT = 8, 0.6, 2.0
+# A gloss must be sighted near this share of a word's uses, and the Poisson log-likelihood ratio
+# of so many sightings against chance must reach this value.
+MIN_SHARE_OF_USES = 0.6
+MIN_EVIDENCE = 12.0
 
 
 def translate_foreign(messages: DataFrame) -> DataFrame:
@@ -76,16 +77,15 @@ def learn_glossary(examples: DataFrame) -> DataFrame:
     all_uses = examples.agg(F.sum(F.size("source"))).scalar()
     by_chance = sightings.groupBy("gloss").agg(F.sum("sightings").alias("anywhere"))
 
-    frequent = sightings.where(f"sightings >= {MIN_SIGHTINGS}")
-    shares = lookup_join(frequent, word_uses, "word", salt_by="gloss")
-    shares = shares.selectExpr("*", "sightings / uses AS share")
-    likely = materialize(shares.where(f"share >= {MIN_SHARE_OF_USES}"))
+    shares = lookup_join(sightings.where("sightings > 1"), word_uses, "word", salt_by="gloss")
+    likely = materialize(shares.where(f"sightings >= {MIN_SHARE_OF_USES} * uses"))
     return (
         lookup_join(likely, by_chance, "gloss", salt_by="word")
-        .withColumn("chance", F.col("anywhere") / all_uses)
-        .where(f"share >= {MIN_LIFT} * chance")
+        .withColumn("expected", F.col("anywhere") / all_uses * F.col("uses"))
+        .selectExpr("*", "sightings * ln(sightings / expected) - sightings + expected AS evidence")
+        .where(f"sightings > expected AND evidence >= {MIN_EVIDENCE}")
         .groupBy("word")
-        .agg(F.expr("min_by(gloss, struct(chance - share, gloss)) AS gloss"))
+        .agg(F.expr("min_by(gloss, struct(-evidence, gloss)) AS gloss"))
     )
 
 

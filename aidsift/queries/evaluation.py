@@ -8,7 +8,6 @@ from aidsift.cluster import materialize, scratch_folder
 from aidsift.operators import evaluation, label_statistics, prediction_log
 from aidsift.operators.joins import hot_keys
 from aidsift.operators.labels import label_names
-from aidsift.sources.folders import write_text
 from aidsift.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -52,9 +51,9 @@ def confusion_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def prf_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per model and label; also saved as a readable report."""
     measures = materialize(_LoggedCalls(spark, data_dir).measures())
-    report, path = evaluation.readable_report(measures), f"{scratch_folder(spark, 'quality')}.txt"
-    write_text(spark, path, report)
-    log.info("Quality per model and label, saved as %s:\n%s", path, report)
+    path = scratch_folder(spark, "quality-report")
+    evaluation.readable_report(measures, "model", "label").write.csv(path, sep="\t", header=True)
+    log.info("The readable quality report is in %s", path)
     return measures
 
 

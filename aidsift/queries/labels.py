@@ -1,9 +1,9 @@
 """The contents of the label file, and how labels are distributed over the messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import scratch_folder
+from aidsift.cluster import scratch_folder, spread
 from aidsift.functions.label_sets import column_name, exact_labels, loose_labels, multi_hot
 from aidsift.operators import label_statistics as statistics
 from aidsift.operators import labels as label_file
@@ -28,8 +28,7 @@ def multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label file with a 0/1 column per label, and return those columns as ``flags``."""
     categories = Tables(spark, data_dir).categories
     labels = label_names(categories)
-    rows = categories.select("cat_seq", "id", exact_labels(F.col("categories")).alias("labels"))
-    rows = rows.withColumn("label_sum", F.size("labels"))
+    rows = _with_labels(categories, exact_labels(F.col("categories")))
     wide = replace_table(widen(rows, labels), scratch_folder(spark, "label-matrix"))
     flags = F.array(*map(column_name, labels)).cast("array<int>").alias("flags")
     return wide.select("cat_seq", "id", flags, "label_sum")
@@ -39,9 +38,9 @@ def loose_multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``multi_hot_labels`` but by the CSV loader's substring rule, to see the rows it alters."""
     categories = Tables(spark, data_dir).categories
     labels = label_names(categories)
-    rows = categories.withColumn("labels", loose_labels(F.col("categories"), labels))
+    rows = _with_labels(categories, loose_labels(F.col("categories"), labels))
     flags = multi_hot(F.col("labels"), labels).alias("flags")
-    return rows.select("cat_seq", "id", flags, F.size("labels").alias("label_sum"))
+    return rows.select("cat_seq", "id", flags, "label_sum")
 
 
 def substring_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +105,10 @@ def refresh_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_charts(tables.messages, tables.categories, scratch_folder(spark, "overview"))
 
 
+def _with_labels(categories: DataFrame, labels: Column) -> DataFrame:
+    rows = spread(categories, "cat_seq").select("cat_seq", "id", labels.alias("labels"))
+    return rows.withColumn("label_sum", F.size("labels"))
+
+
 def _label_sets(tables: Tables, *by: str) -> DataFrame:
     return statistics.count_label_sets(tables.messages, tables.categories, *by)

@@ -20,6 +20,9 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, that of ``spark-submit`` is used."""
+    """Start or join a session, with ``settings`` over the ``DEFAULTS``.
+
+    Without ``master``, that of ``spark-submit`` is used.
+    """
     builder = SparkSession.builder.appName("aidsift").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

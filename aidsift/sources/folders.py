@@ -24,6 +24,16 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/_SUCCESS")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a target that holds anything but an earlier table, as a mistyped path would."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, own_files = _locate(spark, f"{path}/{{part-,_,.}}*")
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(own_files) or []):
+        raise FileExistsError(f"{path} is not a table's folder, so it is not replaced.")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files that match a glob pattern, sorted by path."""
     file_system, location = _locate(spark, pattern)
@@ -31,21 +41,16 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(FileInfo(status.getPath().toString(), status.getLen()) for status in files)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file."""
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write one small JSON document."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write one small JSON document."""
-    write_text(spark, path, json.dumps(content, indent=2))
-
-
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read one small JSON document; ``None`` if it is missing or was cut off."""
     file_system, location = _locate(spark, path)

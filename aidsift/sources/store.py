@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aidsift.sources.folders import check_replaceable
+
 # Standard CSV quoting. With Spark's defaults for the last two, the reader would drop NUL
 # characters and turn carriage returns inside quotes into line feeds.
 _CSV_DIALECT = {
@@ -16,12 +18,14 @@ _CSV_DIALECT = {
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a CSV export. Every text survives, except that empty text comes back as null."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(
         path, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aidsift.sources import schemas
-from aidsift.streaming.files import read_arriving
 
 SCHEMAS = {
     "messages": schemas.MESSAGES,
@@ -65,6 +64,18 @@ class Tables:
         return self.read("prediction_log")
 
 
+def read_arriving(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files at ``path``, present and future, as a stream."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    # Spark takes a plain path for a folder. As a pattern it may name a single file too.
+    pattern = f"{parent}{slash}{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is skipped if it is a week older than the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+
 def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read a Parquet table after checking that it really has the declared columns and types."""
     table = spark.read.parquet(path)

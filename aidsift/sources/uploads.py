@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from aidsift.functions import csv_text, label_sets
 from aidsift.sources import schemas
+from aidsift.sources.store import replace_table
 
 PLACE = ("upload_id", "record_no")
 
@@ -60,8 +61,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
 
 def quarantine(parsed: DataFrame, path: str) -> DataFrame:
     """Write the bad records to ``path``; returns all records without the diagnostic columns."""
-    bad = parsed.where(~F.col("ok")).select(*PLACE, "problem", "record")
-    bad.write.mode("overwrite").parquet(path)
+    replace_table(parsed.where("NOT ok").select(*PLACE, "problem", "record"), path)
     return parsed.drop("problem", "record")
 
 

@@ -14,8 +14,7 @@ from aidsift.operators.consolidation import add_cleaned_message, with_text
 from aidsift.operators.words import count_words, top_words, with_letters
 from aidsift.sources import schemas
 from aidsift.streaming.duplicates import first_arrivals
-from aidsift.streaming.files import start
-from aidsift.streaming.job import StreamJob
+from aidsift.streaming.job import StreamJob, start_query
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class CleanInbox:
             .selectExpr("*", "if(message IS NULL, 'set_aside', 'cleaned') AS status")
         )
         writer = rows.writeStream.format("parquet").partitionBy("status")
-        return start(self.spark, writer.option("path", self._path), self.folder, interval)
+        return start_query(self.spark, writer.option("path", self._path), self.folder, interval)
 
     def result(self) -> DataFrame:
         """The cleaned messages so far."""

@@ -1,15 +1,24 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aidsift.streaming.files import start
+from aidsift.cluster import task_count
 from aidsift.streaming.live_table import LiveTable
 
+# No row is ever too late here, so state is never dropped and has to live off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,4 +50,30 @@ class StreamJob:
     ) -> StreamingQuery:
         """Hand the new and changed rows of each micro-batch to ``apply_batch`` or the table."""
         writer = stream.writeStream.foreachBatch(apply_batch or self.table.apply)
-        return start(self.spark, writer.outputMode("update"), self.folder, interval)
+        return start_query(self.spark, writer.outputMode("update"), self.folder, interval)
+
+
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Start or resume a query whose progress is kept under ``folder``.
+
+    With an ``interval`` such as "1 minute" it runs until stopped; without, until it has caught up.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _state_defaults(spark):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so the session can be left as it was."""
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -17,6 +18,11 @@ from aidsift.queries.shared_sql import statement
 from aidsift.sources.tables import SCHEMAS
 
 
+def exhaustive(*values: object):
+    """A test case that repeats a check on further tables, and runs only when asked for."""
+    return pytest.param(*values, marks=pytest.mark.exhaustive)
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write one Parquet file with the schema of an input table."""
     schema = to_arrow_schema(SCHEMAS[table])

@@ -123,6 +123,15 @@ def test_inputs_with_wrong_columns_are_refused_before_anything_is_written(spark,
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_only_an_earlier_table_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    for write in (store.replace_table, store.write_csv):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_training_set_does_not_depend_on_column_order(spark, odd_dir, tmp_path):
     build(spark, odd_dir, tmp_path / "a")
     stored = spark.read.parquet(str(tmp_path / "a"))

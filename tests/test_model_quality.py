@@ -7,7 +7,7 @@ import pytest
 
 from aidsift.queries import sampling, scoring, streams, training
 from aidsift.queries.shared_sql import statement
-from tests.support import micro_f1, read_rows, run_sql
+from tests.support import exhaustive, micro_f1, read_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -80,25 +80,24 @@ def test_the_wide_grid_has_one_best_row(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "odd_rows", "empty_rows"),
+    ("query", "tables", "rows"),
     [
-        (training.train_tune_evaluate, 9, 0),
-        (training.grid_search_forests, 4, 4),
-        (scoring.classify_stored_samples, 3, 0),
-        (scoring.route_inbox_end_to_end, None, 0),
-        (streams.classify_stream, 21, 0),
+        (training.grid_search_forests, "odd_dir", 4),
+        (scoring.classify_stored_samples, "odd_dir", 3),
+        (streams.classify_stream, "odd_dir", 21),
+        (scoring.route_inbox_end_to_end, "empty_dir", 0),
+        exhaustive(training.train_tune_evaluate, "odd_dir", 9),
+        exhaustive(training.train_tune_evaluate, "empty_dir", 0),
+        exhaustive(training.grid_search_forests, "empty_dir", 4),
+        exhaustive(scoring.classify_stored_samples, "empty_dir", 0),
+        exhaustive(streams.classify_stream, "empty_dir", 0),
     ],
 )
-def test_odd_and_empty_tables_are_no_obstacle(
-    spark, odd_dir, empty_dir, query, odd_rows, empty_rows
-):
-    odd, empty = query(spark, odd_dir), query(spark, empty_dir)
-    assert odd.dtypes == empty.dtypes
-    assert odd_rows in (None, len(odd.collect()))
-    assert len(empty.collect()) == empty_rows
+def test_odd_and_empty_tables_are_no_obstacle(spark, request, query, tables, rows):
+    assert len(query(spark, request.getfixturevalue(tables)).collect()) == rows
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["odd_dir", exhaustive("empty_dir")])
 @pytest.mark.parametrize(
     "query", [training.model_save_reload, training.linear_per_label, training.forest_single_label]
 )

@@ -8,10 +8,17 @@ import pytest
 from aidsift import cli
 from aidsift.queries import streams_sql
 from aidsift.sources.tables import Tables
-from aidsift.streaming.inbox import CleanInbox
+from aidsift.streaming.inbox import CleanInbox, GenreCounts
 from aidsift.streaming.live_table import LiveTable
 from tests import odd_tables
-from tests.support import assert_same_table, read_rows, run_sql, write_rows, write_tables
+from tests.support import (
+    assert_same_table,
+    exhaustive,
+    read_rows,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 
 CASES = {
     "clean-inbox": (["inbox"], streams_sql.CLEANED_INBOX),
@@ -33,7 +40,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("live_table", CASES)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+@pytest.mark.parametrize("tables", ["odd_dir", exhaustive("small_dir")])
 def test_result_is_the_batch_answer(spark, request, tmp_path, tables, live_table):
     source, (streamed, sql) = request.getfixturevalue(tables), CASES[live_table]
     rows = {name: read_rows(source, name) for name in odd_tables.ROWS}
@@ -60,6 +67,17 @@ def test_messages_without_text_are_set_aside_and_counted(spark, odd_dir, tmp_pat
     assert query.lastProgress.observedMetrics["inbox"]["without_text"] == 1
 
 
+def test_copies_of_one_message_are_thinned_before_the_shuffle(spark, tmp_path):
+    first, second = odd_tables.ROWS["inbox"][:2]
+    folder = write_tables(tmp_path / "in", inbox=[first] * 30_000 + [second])
+    job = GenreCounts(spark, str(tmp_path / "out"))
+    query = job.start(Tables(spark, folder).stream("inbox"))
+    query.awaitTermination()
+    assert sum(row.message_count for row in job.result().collect()) == 2
+    (state,) = (s for s in query.lastProgress.stateOperators if s.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_live_table_keeps_the_latest_rows_across_snapshots_and_replays(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), "id bigint, version bigint", ("id",), snapshot_every=2)
     assert table.read().collect() == []
