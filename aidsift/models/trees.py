@@ -9,7 +9,6 @@ word, so that routing and counting are a few vectorised operations per branch.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +63,7 @@ class Forest:
         roots["tree"], roots["parent"], roots["test"] = np.arange(trees), -1, ALWAYS
         return cls(label, roots)
 
-    @cached_property
+    @property
     def trees(self) -> int:
         """The number of trees."""
         return int(np.count_nonzero(self.nodes["depth"] == 0))
@@ -94,7 +93,7 @@ class Forest:
         nodes["parent"] = np.where(nodes["depth"] > 0, np.cumsum(kept)[nodes["parent"]] - 1, -1)
         return Forest(self.label, nodes)
 
-    @cached_property
+    @property
     def _branch_steps(self) -> list[slice]:
         """The runs of nodes below the roots that share depth and branch, and so no parent."""
         changes = np.diff(self.nodes["depth"]) | np.diff(self.nodes["branch"])

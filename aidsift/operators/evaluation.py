@@ -31,9 +31,10 @@ def add_measures(confusion_counts: DataFrame) -> DataFrame:
 
 def averages(verdicts: DataFrame, labels: Sequence[str], *by: str) -> DataFrame:
     """Precision, recall and F1 as micro, macro, weighted and per-message (samples) averages."""
-    outcomes = _outcomes(verdicts, by)
+    outcomes = materialize(_outcomes(verdicts, by))
     rows, support = F.col("rows"), F.col("support")
-    over_labels = add_measures(_confusion(outcomes, labels, by)).withColumn("rows", F.lit(0))
+    # Labels have a support and outcomes have rows, so each weight selects its own kind of line.
+    over_labels = add_measures(_confusion(outcomes, labels, by))
     over_rows = outcomes.select(*by, rows, *_named(_measures(*_label_counts())))
     is_label = support.isNotNull()
     kinds = {

@@ -7,7 +7,7 @@ differs from their ``message``. What the data gives no evidence for is left as i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize
+from aidsift.cluster import materialize, spread
 from aidsift.functions.expressions import constant_lookup
 from aidsift.operators.consolidation import with_text
 from aidsift.operators.joins import lookup_join, shuffled
@@ -32,8 +32,9 @@ def translate_foreign(messages: DataFrame) -> DataFrame:
     * ``glossary``: some words were replaced one by one.
     * ``untranslated``: the message is foreign and nothing is known of it, so a person is needed.
     """
-    examples = materialize(translated_pairs(messages))
-    texts = with_text(messages).select("msg_seq", "message", _words("message").alias("words"))
+    examples = translated_pairs(messages)
+    texts = spread(with_text(messages).select("msg_seq", "message"), "msg_seq")
+    texts = texts.withColumn("words", _words("message"))
     texts = materialize(texts.withColumn("is_foreign", _foreignness(examples) > 0))
     foreign = texts.where("is_foreign").withColumn("wording", F.array_join("words", " "))
     recalled = lookup_join(foreign, translation_memory(examples), "wording", salt_by="msg_seq")
@@ -52,10 +53,10 @@ def translate_foreign(messages: DataFrame) -> DataFrame:
 def translated_pairs(messages: DataFrame) -> DataFrame:
     """Each distinct human translation, with its ``source`` and ``target`` words."""
     pairs = messages.where("original != message").select("original", "message").distinct()
-    worded = pairs.select(
+    worded = spread(pairs, "original", "message", scan=messages).select(
         "message", _words("original").alias("source"), _words("message").alias("target")
     )
-    return worded.where("size(source) > 0 AND size(target) > 0 AND source != target")
+    return materialize(worded).where("size(source) > 0 AND size(target) > 0 AND source != target")
 
 
 def translation_memory(examples: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import spread
 from aidsift.functions import tokens
 from aidsift.functions.cleaning import normalize_text
 from aidsift.models.stages import LemmaTokenizer, TextStages
@@ -91,4 +90,4 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_foreign_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message in English, as far as the earlier human translations allow."""
-    return translate_foreign(spread(Tables(spark, data_dir).messages, "msg_seq"))
+    return translate_foreign(Tables(spark, data_dir).messages)

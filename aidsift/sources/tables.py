@@ -28,7 +28,7 @@ class Tables:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """Scan a table under its declared schema."""
