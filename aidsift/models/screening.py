@@ -19,6 +19,8 @@ from aidsift.operators.ordering import top_per_group
 
 # One task ranks this many pairs of a feature and a label at most.
 _PAIRS_PER_SHARD = 1_000_000
+# A task sums its counts before the shuffle, and sends them early only if there are more than this.
+_CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,14 @@ def screen_features(
     features = max(target.usable_features for target in targets)
     shards = max(core_count(examples.sparkSession), features * len(targets) // _PAIRS_PER_SHARD)
     tests_per_shard = math.ceil(features / shards) * len(CUTS)
+    cells_per_shard = tests_per_shard * (len(targets) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count_tests(batch, targets, scale, tests_per_shard) for batch in batches)
+        for cells, counts in _count_cells(batches, targets, scale):
+            yield _by_shard(cells, counts, cells_per_shard)
 
     def rank(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(tests_per_shard * (len(targets) + 1), np.int64)
+        totals = np.zeros(cells_per_shard, np.int64)
         for batch in batches:
             np.add.at(totals, batch["cells"].flatten(), batch["counts"].flatten())
         yield _best_tests(totals, key[0].as_py() * tests_per_shard, targets, size)
@@ -86,16 +90,28 @@ def screen_features(
     return [test[target == number] for number in range(len(targets))]
 
 
-def _count_tests(
-    batch: pa.RecordBatch, targets: Sequence[Target], scale: float, tests_per_shard: int
-) -> pa.RecordBatch:
-    """Per shard, the occupied cells of a table of tests by (all rows, each target's carriers)."""
-    row, test = passed_tests(batch["features"], scale)
-    carriers = membership(batch["labels"], [target.label for target in targets])
-    columns = [test, *(test[is_carrier[row]] for is_carrier in carriers)]
-    cells = np.concatenate([tests * len(columns) + at for at, tests in enumerate(columns)])
-    cells, counts = np.unique(cells, return_counts=True)
-    shard, cells = np.divmod(cells, tests_per_shard * len(columns))
+def _count_cells(
+    batches: Iterator[pa.RecordBatch], targets: Sequence[Target], scale: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The occupied cells of a table of tests by (all rows, each target's carriers), with counts."""
+    labels = [target.label for target in targets]
+    cells = counts = nothing = np.zeros(0, np.int64)
+    for batch in batches:
+        row, test = passed_tests(batch["features"], scale)
+        columns = [test, *(test[carries[row]] for carries in membership(batch["labels"], labels))]
+        hits = np.concatenate([tests * len(columns) + at for at, tests in enumerate(columns)])
+        new_cells, new_counts = np.unique(hits, return_counts=True)
+        cells, place = np.unique(np.append(cells, new_cells), return_inverse=True)
+        counts = np.bincount(place, np.append(counts, new_counts)).astype(np.int64)
+        if len(cells) > _CELLS_PER_TASK:
+            yield cells, counts
+            cells = counts = nothing
+    yield cells, counts
+
+
+def _by_shard(cells: np.ndarray, counts: np.ndarray, cells_per_shard: int) -> pa.RecordBatch:
+    """One row per shard, with its part of the sorted cells."""
+    shard, cells = np.divmod(cells, cells_per_shard)
     shards, starts = np.unique(shard, return_index=True)
     offsets = np.append(starts, len(cells))
     return pa.record_batch(
