@@ -102,11 +102,17 @@ def test_children_share_out_the_rows_of_their_parent_and_trees_see_different_hal
 
 def test_forests_do_not_depend_on_partitioning_or_batch_size(spark, model, train, monkeypatch):
     monkeypatch.setattr("aidsift.models.forests._ROWS_PER_TASK", 100)
+    monkeypatch.setattr("aidsift.models.screening._CELLS_PER_TASK", 10)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
         again = fit(train.repartition(3).sortWithinPartitions(F.desc("key")))
     assert_same_trees(again.forests, model.forests)
 
 
+def test_a_label_with_one_class_scores_as_that_class_even_if_trees_see_no_row(spark, held_out):
+    forests = fit(table(spark, [1]), labels=["always", "never"])
+    assert held_out.select(forests.scores("features")).distinct().collect() == [([1.0, 0.0],)]
+
+
 def test_a_label_gets_the_same_forest_alone(model, train):
     assert_same_trees(fit(train, labels=["noisy"]).forests, model.forests[-1:])
 
