@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aidsift.cluster import spread
 from aidsift.functions.cleaning import clean_message, normalize_text
 from aidsift.functions.label_sets import exact_labels, label_array, loose_labels
-from aidsift.operators.joins import hot_keys, lookup_join, shuffled
+from aidsift.operators.joins import HotKeys, hot_keys, lookup_join, shuffled
 from aidsift.operators.labels import current_labels, latest_categories
 from aidsift.operators.ordering import number_rows
 
@@ -28,7 +28,7 @@ def add_cleaned_message(messages: DataFrame, stop_words: Collection[str]) -> Dat
     return messages.withColumn("cleaned_message", clean_message(F.col("message"), stop_words))
 
 
-def attach_labels(messages: DataFrame, current: DataFrame, hot: list | None = None) -> DataFrame:
+def attach_labels(messages: DataFrame, current: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``labels`` from a table with one row per id; messages without a match get none."""
     joined = lookup_join(messages, current.select("id", "labels"), "id", salt_by="msg_seq", hot=hot)
     return joined.withColumn("labels", F.coalesce("labels", label_array()))

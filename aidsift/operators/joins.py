@@ -1,35 +1,42 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.cluster import task_count
 
-MAX_HOT_KEYS = 1000
+# The share of all rows that each hot key holds.
+HotKeys = Mapping[Hashable, float]
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_KEY = 32
 _SALTS_PER_TASK = 16
 _PROBED_SHARE = 0.01
-_MIN_PROBED_ROWS = 10
+_MIN_PROBED_ROWS = 5
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """All keys that would fill half a shuffle partition or more, so at most two per partition.
 
     They are estimated from a sample. That only decides where rows are sent, never which
     rows a result holds.
     """
+    most = 2 * task_count(rows.sparkSession)
     counts = (
         rows.select(key)
         .sample(_PROBED_SHARE, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= _MIN_PROBED_ROWS)
         .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
+        .take(most + 1)
     )
     total = counts[0].rows if counts else 0
-    limit = max(total / (2 * task_count(rows.sparkSession)), _MIN_PROBED_ROWS)
-    return [row[key] for row in counts if row[key] is not None and row.rows >= limit]
+    return {r[key]: r.rows / total for r in counts if r[key] is not None and r.rows * most >= total}
 
 
 def lookup_join(
@@ -38,29 +45,26 @@ def lookup_join(
     key: str,
     *,
     salt_by: Column | str,
-    hot: list | None = None,
+    hot: HotKeys | None = None,
     how: str = "left",
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to ``rows``.
+    """Add the columns of ``lookup``, which has one or a few rows per key, to ``rows``.
 
     Rows with a hot or null key are scattered by ``salt_by``, which should tell them apart, and
-    the lookup row of a hot key is copied to meet them. Pass ``hot`` if those keys can be found
-    more cheaply than by reading ``rows``. A lookup is broadcast instead only if the caller has
-    measured its size as ``lookup_bytes`` and that is small.
+    the lookup row of a hot key is copied to meet them, the more often the hotter it is. Pass
+    ``hot`` if those keys can be found more cheaply than by reading ``rows``. A lookup is
+    broadcast instead only if the caller has measured its size as ``lookup_bytes`` and that is
+    small.
     """
     if lookup_bytes is not None and lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    if hot is None:
-        hot = hot_keys(rows, key)
     tasks = task_count(rows.sparkSession)
-    salts = _SALTS_PER_TASK * tasks
-    is_scattered = F.col(key).isNull() | F.col(key).isin(hot)
-    one_salt = F.when(is_scattered, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_scattered, salts - 1).otherwise(0))
+    salts = _salt_count(key, hot_keys(rows, key) if hot is None else hot, _SALTS_PER_TASK * tasks)
     # A stated number of partitions is not merged away, and costly work on text often follows.
-    left = rows.withColumn("_salt", one_salt).repartition(tasks, key, "_salt")
-    right = lookup.withColumn("_salt", F.explode(all_salts)).repartition(tasks, key, "_salt")
+    left = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    left, right = (side.repartition(tasks, key, "_salt") for side in (left, right))
     return left.join(shuffled(right), [key, "_salt"], how).drop("_salt")
 
 
@@ -76,3 +80,14 @@ def shuffled(side: DataFrame) -> DataFrame:
     Spark sizes a side by its compressed files, and label strings unpack to forty times that.
     """
     return side.hint("merge")
+
+
+def _salt_count(key: str, hot: HotKeys, total: int) -> Column:
+    """A key's share of ``total`` salts, rounded up to a power of two to keep the plan short."""
+    keys_by_count = defaultdict(list)
+    for value, share in hot.items():
+        keys_by_count[2 ** max(math.ceil(math.log2(share * total)), 0)].append(value)
+    count = F.when(F.col(key).isNull(), total)
+    for salts, values in keys_by_count.items():
+        count = count.when(F.col(key).isin(values), salts)
+    return count.otherwise(1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aidsift.functions.expressions import constant_lookup
 from aidsift.functions.label_sets import display_title, flagged_labels, label_array, usable_scores
-from aidsift.operators.joins import hot_keys, lookup_join
+from aidsift.operators.joins import HotKeys, hot_keys, lookup_join
 from aidsift.operators.labels import current_labels, per_label
 
 
@@ -37,7 +37,7 @@ def labelled_calls(log: DataFrame, categories: DataFrame, labels: Sequence[str])
     return lookup_join(calls, truth, "id", salt_by="log_id", hot=hot_keys(log, "id"), how="inner")
 
 
-def add_genre(calls: DataFrame, messages: DataFrame, hot: list | None = None) -> DataFrame:
+def add_genre(calls: DataFrame, messages: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Give each call the genre of the first message with its id; calls without one are left out."""
     first = messages.groupBy("id").agg(F.min_by("genre", "msg_seq").alias("genre")).dropna()
     return lookup_join(calls, first, "id", salt_by="log_id", hot=hot, how="inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aidsift.cluster import materialize
 from aidsift.functions.expressions import uniform
 from aidsift.operators.balancing import ClassCounts
-from aidsift.operators.joins import lookup_join
+from aidsift.operators.joins import hot_keys, lookup_join
 from aidsift.operators.ordering import number_rows, running_totals
 
 TEST_SHARE = 0.2
@@ -64,8 +64,7 @@ def stratify(
     by_task = sets.groupBy(F.pmod(F.hash("label_set"), F.lit(tasks)))
     quotas = by_task.applyInPandas(balance, "label_set string, quota bigint")
     ranked = running_totals(rows, ["label_set"], "draw", ["rows"])
-    common = [row.label_set for row in sets.orderBy(F.desc("count")).take(100)]
-    joined = lookup_join(ranked, quotas, "label_set", salt_by=key, hot=common)
+    joined = lookup_join(ranked, quotas, "label_set", salt_by=key, hot=hot_keys(rows, "label_set"))
     return joined.select(key, split_name(F.col("rows_before") < F.col("quota")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aidsift.cluster import materialize
 from aidsift.functions.expressions import sql_strings, utc_date
 from aidsift.functions.label_sets import label_array
-from aidsift.operators.joins import hot_keys, lookup_join
+from aidsift.operators.joins import HotKeys, hot_keys, lookup_join
 from aidsift.operators.labels import label_names
 from aidsift.operators.prediction_log import with_answers
 from aidsift.sources.folders import read_json, write_json
@@ -94,7 +94,7 @@ class LiveConfusion(StreamJob):
         return labels
 
 
-def _tally(calls: DataFrame, truth: DataFrame, sign: int, hot: list) -> DataFrame:
+def _tally(calls: DataFrame, truth: DataFrame, sign: int, hot: HotKeys) -> DataFrame:
     """What the calls add per model and name; the null name counts the calls themselves."""
     labelled = lookup_join(calls, truth, "id", salt_by="log_id", hot=hot, how="inner")
     names = "array_append(array_union(labels, flagged), NULL)"

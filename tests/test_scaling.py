@@ -23,7 +23,14 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found(skewed):
-    assert hot_keys(skewed, "id") == [7]
+    assert hot_keys(skewed, "id") == {7: pytest.approx(1 / 3, abs=0.1)}
+
+
+def test_a_key_is_spread_as_widely_as_it_is_hot(spark):
+    rows = spark.range(4000).selectExpr("id AS seq", "id % 2 AS id")
+    joined = lookup_join(rows, spark.range(2), "id", salt_by="seq", hot={0: 0.5, 1: 0.01})
+    tasks = Counter(row.id for row in set(joined.select("id", F.spark_partition_id()).collect()))
+    assert tasks[0] > 4 and tasks[1] <= 2
 
 
 def test_lookup_join_spreads_hot_and_null_keys_and_loses_no_row(spark, skewed):
