@@ -11,7 +11,8 @@ import xxhash
 
 # Working arrays of this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
-_GAP = b" " * 8
+# Put between texts, so that nothing computed from a few neighbouring bytes reaches across.
+_GAP = b" " * 16
 _LONG_WORD = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -118,3 +119,8 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """Count from 0 within each of some consecutive runs."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def lagged(values: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
+    """The value ``distance`` places earlier in the same run, or 0 where there is none."""
+    return np.roll(values, distance) * (places >= distance)
