@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from aidsift.llm.bpe import BytePairTokenizer, read_ranks
 from aidsift.llm.corpus import read_table
+from aidsift.llm.embedding_dedup import similar_vectors
+from aidsift.llm.html_extraction import extract_main_text
+from aidsift.llm.jaccard_join import similar_documents
+from aidsift.llm.language_model import LanguageModel
 from aidsift.llm.line_dedup import remove_repeated_lines
 from aidsift.llm.packing import pack_documents
+from aidsift.llm.pii import find_pii
 from aidsift.llm.quality import judge_quality
+from aidsift.llm.substring_dedup import remove_repeated_passages
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -34,12 +40,67 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and its group of near duplicates at 0.8."""
+    return similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the pattern matches, and all spans with the model's."""
+    found = find_pii(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    matched = F.filter("spans", lambda span: ~span.by_model)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        _sha256(_listed(matched)).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log10 probability under models learnt from six sevenths of the corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: its main text and that text's length."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per piece of a document, measured in BPE tokens: its training sequence and place in it."""
     docs = read_table(spark, sf_dir, "documents")
     return pack_documents(docs.withColumn("n_tokens", multilingual_tokenizer(spark).count("text")))
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its text without passages that occurred before, and what was cut where."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs)
+    return cleaned.select("doc_id", "n_repeated_words", "n_removed_words", "removed", "text")
+
+
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of what those decode to."""
     trip = multilingual_tokenizer(spark).round_trip("text")
@@ -52,5 +113,9 @@ def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
