@@ -169,7 +169,7 @@ class _TreeBuilder:
         self._stack, self._open = [("", len(self.rows))], Counter()
         self._pieces, self._link_chars, self._in_link, self._muted = [], 0, False, 0
         self._add(ROLE["page"])
-        first, *rest = _MARKUP.split(page.lstrip("﻿"))
+        first, *rest = _MARKUP.split(page.lstrip("\ufeff"))
         self._text(first)
         for slash, tag, attributes, text in zip(*(rest[field::5] for field in range(1, 5))):
             if tag and slash:
@@ -221,7 +221,9 @@ class _TreeBuilder:
 
     def _text(self, text: str) -> None:
         if text and not self._muted:
-            self._pieces.append(html.unescape(_LONG_NUMBER.sub("�", text) if "&#" in text else text))
+            if "&" in text:
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._pieces.append(text)
             self._link_chars += self._in_link * len(text.strip())
 
     def _flush(self) -> None:
