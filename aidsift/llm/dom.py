@@ -122,7 +122,8 @@ class Nodes:
     def _siblings(self, chars: np.ndarray) -> list[np.ndarray]:
         """A node among its siblings. Composite siblings that look alike are cards or comments."""
         size, parent = self.below(chars), self.parent
-        _, kind, alike = np.unique(parent << 32 | self.look, return_inverse=True, return_counts=True)
+        looks = parent << 32 | self.look
+        _, kind, alike = np.unique(looks, return_inverse=True, return_counts=True)
         order = np.argsort(parent, kind="stable")
         counts, place = np.bincount(parent), np.empty(len(parent))
         place[order] = places_in_runs(counts)

@@ -122,7 +122,7 @@ def _seats(points: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare two blocks of a bucket. A link counts only in the lowest bucket that has both ends."""
+    """Compare two blocks of a bucket. A link counts only in the lowest bucket with both ends."""
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     block, copies, ids = (tile[name].to_numpy() for name in ("block", "copies", "first_id"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -140,8 +140,8 @@ def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     links[left] += is_link @ copies[right]
     links[right] += copies[left] @ is_link
     np.minimum.at(roots, labels, ids)
-    found = pa.table({"point": tile["point"], "first_id": ids, "root": roots[labels], "links": links})
-    return found.filter(links > 0)
+    found = {"point": tile["point"], "first_id": ids, "root": roots[labels], "links": links}
+    return pa.table(found).filter(links > 0)
 
 
 def _in_lower_buckets(buckets: pa.ListArray, bucket: int) -> np.ndarray:

@@ -142,7 +142,8 @@ class _Page:
         )
         if self._draw.random() < 0.7:
             most = 1 if frame == "{}" else 4
-            return frame.format(self._some(1, most, lambda: cell.format(self._own(self._prose(12)))))
+            cells = self._some(1, most, lambda: cell.format(self._own(self._prose(12))))
+            return frame.format(cells)
         if self._layout == "opaque":
             return self._wrap("advert", self._link(8))
         return self._draw.choice((self._advert, self._notice, self._form, self._sidebar))()

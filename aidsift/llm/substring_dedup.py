@@ -172,9 +172,8 @@ def _passages(chunks: Chunks, flags: np.ndarray, min_words: int) -> Chunks:
     words = run_sums(chunks.words, bounds)
     wanted = flags[bounds[:-1]] & (words >= min_words)
     first, last = bounds[:-1][wanted], bounds[1:][wanted] - 1
-    return Chunks(
-        chunks.row[first], chunks.start[first], chunks.end[last], words[wanted], chunks.digest[first]
-    )
+    openers = Chunks(*(field[first] for field in chunks))
+    return openers._replace(end=chunks.end[last], words=words[wanted])
 
 
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[tuple]]:

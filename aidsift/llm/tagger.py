@@ -101,7 +101,7 @@ class Tagger:
     def gradients(
         self, symbols: np.ndarray, tags: np.ndarray, state: State | None = None
     ) -> tuple[list[np.ndarray], State]:
-        """The gradients of the loss per character, in the order of the fields, and the end state."""
+        """The gradients of the loss per character, field by field, and the end state."""
         tape, size = [], self.embeddings.shape[1]
         hidden, state = self._read(symbols, state, tape)
         d_emissions, d_transitions = _crf_gradients(
