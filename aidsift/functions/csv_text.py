@@ -31,7 +31,8 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+_WITHIN_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_WITHIN_QUOTES}"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -42,6 +43,19 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open.
+
+    Only a quote at the start of a field opens one, so an inch mark does not.
+    """
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z')
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether a line would end a quoted field that is open before it."""
+    return ~line.rlike(rf"\A{_WITHIN_QUOTES}\z")
+
+
 def fields(record: Column) -> Column:
     """The unquoted fields of a record, with null in place of the null words."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -3,18 +3,21 @@
 Spark's CSV reader neither numbers records nor splits a file that has quoted line breaks.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize
+from aidsift.functions import csv_text
 from aidsift.functions.expressions import constant_lookup
-from aidsift.operators.ordering import running_totals
+from aidsift.operators.joins import shuffled
 from aidsift.sources.folders import FileInfo
 from aidsift.sources.uploads import split_uploads
 
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
+_BLOCK = ["upload_id", "block"]
 
 
 def read_records(
@@ -22,7 +25,8 @@ def read_records(
 ) -> DataFrame:
     """One row per ``record``; ``upload_id`` counts the files and ``record_no`` their records.
 
-    Small files are read whole. Large ones are read line by line in many tasks.
+    Small files are read whole. Large ones are read line by line in many tasks, with the same
+    result.
     """
     uploads = dict(enumerate(files, start=1))
     small = {n: file for n, file in uploads.items() if file.size <= whole_file_bytes}
@@ -46,24 +50,59 @@ def _read_text(spark: SparkSession, uploads: Mapping[int, FileInfo], **options)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """A line continues a record exactly if an odd number of quotes precedes it in its file."""
-    in_block = Window.partitionBy("upload_id", "block").orderBy("read_order")
-    # A block has at most one line more than it has bytes, so this orders the lines of a whole file.
-    ordered = (
-        materialize(lines.withColumn("read_order", F.monotonically_increasing_id()))
-        .withColumn("line", 2 * F.col("block") + F.row_number().over(in_block))
-        .withColumn("quotes", F.regexp_count("value", F.lit('"')))
-    )
-    marked = (
-        running_totals(materialize(ordered), ["upload_id"], "line", ["quotes"])
-        .selectExpr("upload_id", "line", "value", "int(quotes_before % 2 = 0) AS starts")
-        .where(r"starts = 0 OR value NOT IN ('', '\r')")
-    )
+    """Put together the lines of each record; a line continues one if it starts within quotes."""
+    starts = _mark_quoted(lines).where(r"in_quotes OR value NOT IN ('', '\r')")
+    starts = starts.selectExpr(*_BLOCK, "line", "value", "int(NOT in_quotes) AS starts")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value"))).value, "\n")
     return (
-        running_totals(materialize(marked), ["upload_id"], "line", ["starts"])
+        _over_earlier_lines(starts, "starts", F.sum, operator.add)
         .selectExpr("*", "starts_before + starts - 1 AS record_no")
         .where("record_no > 0")
         .groupBy("upload_id", "record_no")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     )
+
+
+def _mark_quoted(lines: DataFrame) -> DataFrame:
+    """Add each line's rising number ``line``, and whether it starts ``in_quotes``.
+
+    A line is read both ways: as if it started outside quotes, and inside. It then either keeps the
+    state, flips it, or sets it whatever it was. So the state before a line is that set by the last
+    setting line, flipped as often as the lines since say. A quote that nothing closes is text.
+    """
+    value, in_block = F.col("value"), Window.partitionBy(*_BLOCK).orderBy("read_order")
+    read = materialize(lines.withColumn("read_order", F.monotonically_increasing_id())).select(
+        *_BLOCK,
+        "value",
+        # A block has at most one line more than it has bytes, so this rises through the file.
+        (2 * F.col("block") + F.row_number().over(in_block)).alias("line"),
+        csv_text.ends_in_quotes(value).cast("int").alias("from_outside"),
+        csv_text.ends_in_quotes(F.concat(F.lit('"'), value)).cast("int").alias("from_inside"),
+    )
+    flips = read.selectExpr("*", "int(from_outside > from_inside) AS flips")
+    settings = _over_earlier_lines(flips, "flips", F.sum, operator.add).withColumn(
+        "setting",
+        F.expr("if(from_outside = from_inside, 2 * line + (from_outside + flips_before) % 2, 0)"),
+    )
+    states = _over_earlier_lines(settings, "setting", F.max, F.greatest)
+    closing = F.max(F.when(csv_text.can_close_quotes(value), F.col("line")).otherwise(0))
+    last_closing = F.max(closing).over(Window.partitionBy("upload_id")).alias("last_closing")
+    return states.join(shuffled(states.groupBy(_BLOCK).agg(last_closing)), _BLOCK).withColumn(
+        "in_quotes", F.expr("(setting_before + flips_before) % 2 = 1 AND line <= last_closing")
+    )
+
+
+def _over_earlier_lines(
+    lines: DataFrame, name: str, total: Callable[[str], Column], combine: Callable[..., Column]
+) -> DataFrame:
+    """Add ``<name>_before``: a column's ``total`` over a file's earlier lines, block by block."""
+    lines, before = materialize(lines), f"{name}_before"
+    in_file = Window.partitionBy("upload_id").orderBy("block")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+
+    def earlier(ordered: Window) -> Column:
+        return F.nvl(total(name).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocks = lines.groupBy(_BLOCK).agg(total(name).alias(name))
+    carried = lines.join(shuffled(blocks.select(*_BLOCK, earlier(in_file).alias(before))), _BLOCK)
+    return carried.withColumn(before, combine(F.col(before), earlier(in_block)))
