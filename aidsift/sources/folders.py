@@ -41,6 +41,12 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(FileInfo(status.getPath().toString(), status.getLen()) for status in files)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its contents. This is only for folders that the caller just wrote."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write one small JSON document."""
     file_system, location = _locate(spark, path)

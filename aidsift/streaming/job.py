@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ class StreamJob:
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ()
 
-    @property
+    @cached_property
     def table(self) -> LiveTable:
         """The table that holds the result."""
         return LiveTable(self.spark, f"{self.folder}/result", self.schema, self.key)

@@ -1,7 +1,7 @@
 """Streams that keep labels, and the messages that carry them, up to date."""
 
 from collections.abc import Collection
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +56,15 @@ class LiveStore(StreamJob):
         both = texts.unionByName(categories, allowMissingColumns=True)
         return self._start(both, interval, partial(self._merge, stop_words=stop_words))
 
+    @cached_property
+    def _labels(self) -> CurrentLabels:
+        return CurrentLabels(self.spark, f"{self.folder}/labels")
+
     def _merge(self, batch: DataFrame, batch_id: int, stop_words: Collection[str]) -> None:
-        labels = CurrentLabels(self.spark, f"{self.folder}/labels")
-        relabelled = labels.upsert(batch.where("cat_seq IS NOT NULL"), batch_id)
+        relabelled = self._labels.upsert(batch.where("cat_seq IS NOT NULL"), batch_id)
         arrived = add_cleaned_message(spread(with_text(batch), "msg_seq"), stop_words)
         outdated = self.table.read(batch_id, ids=relabelled)
         columns = "msg_seq", "id", "cleaned_message"
         touched = materialize(arrived.select(*columns).union(outdated.select(*columns)))
-        rows = attach_labels(touched, labels.table.read(batch_id + 1, ids=touched))
+        rows = attach_labels(touched, self._labels.table.read(batch_id + 1, ids=touched))
         self.table.apply(rows.withColumn("label_sum", F.size("labels")), batch_id)

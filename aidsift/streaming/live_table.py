@@ -1,14 +1,27 @@
 """A plain Parquet table that micro-batches add to or update."""
 
 import math
+import operator
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidsift.operators.joins import keep_matching
-from aidsift.sources.folders import matching
+from aidsift.sources import folders
+
+_MAX_ID_RANGES = 64
+_ID_BUCKETS = 4096
+
+
+class _Part(NamedTuple):
+    """A folder with the net changes of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
@@ -16,24 +29,39 @@ class LiveTable:
     """Each micro-batch writes just its own rows, to a folder named after its number.
 
     A replayed batch overwrites that folder and so changes nothing. Readers see finished folders
-    only, and of each ``key`` the latest row; without a key, rows are only ever added. Now and then
-    a snapshot of a keyed table is written, after which the folders before it are no longer read.
+    only, and of each ``key`` the latest row; without a key, rows are only ever added.
+
+    Every ``fan_in`` folders of one size are merged into one of the next size, so the folders to
+    read and the rewrites of a row both grow with the logarithm of the number of batches. Merged
+    folders are deleted one batch later, if this object wrote them. A table with an ``id`` is kept
+    sorted by it, so that looking up a few ids skips most pages and files.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    snapshot_every: int = 50
+    fan_in: int = 8
+    _written: set[_Part] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or update by a batch's rows, one per key; returns a scan of those rows."""
-        rows.write.mode("overwrite").parquet(self._folder("changes", batch_id))
-        if self.key and (batch_id + 1) % self.snapshot_every == 0:
-            earlier = self._parts(before=batch_id)
-            snapshot = self._latest(self._scan([*earlier, self._folder("changes", batch_id)]))
-            snapshot.write.mode("overwrite").parquet(self._folder("snapshot", batch_id))
-        return self._scan([self._folder("changes", batch_id)]).drop("_batch")
+        earlier, own = self._parts(before=batch_id), _Part(batch_id, batch_id)
+        for part in [p for p in self._written if p.last < batch_id and p not in earlier]:
+            folders.delete(self.spark, self._folder(part))
+            self._written.remove(part)
+        self._write(rows, own)
+
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        merging = [part for part in earlier if part.first > batch_id - span]
+        if merging:
+            merged = self._net(self._scan([*merging, own]))
+            if "id" in merged.columns:
+                merged = merged.repartitionByRange("id", merged.columns[0])
+            self._write(merged, _Part(merging[0].first, batch_id))
+        return self._scan([own]).drop("_batch")
 
     def read(self, before: float = math.inf, ids: DataFrame | None = None) -> DataFrame:
         """The table as it was ``before`` a batch, or only its rows with one of the ``ids``."""
@@ -42,33 +70,51 @@ class LiveTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan(parts)
         if ids is not None:
-            rows = keep_matching(rows, ids, "id", F.struct(*rows.columns)).select(rows.columns)
-        return self._latest(rows) if self.key and len(parts) > 1 else rows.drop("_batch")
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id:09d}"
-
-    def _parts(self, before: float) -> list[str]:
-        """The last snapshot before a batch and the changes between the two."""
-        finished = {"changes": [], "snapshot": []}
-        for marker in matching(self.spark, f"{self.path}/{{changes,snapshot}}-*/_SUCCESS"):
-            kind, number = re.search(r"(\w+)-(\d+)/_SUCCESS$", marker.path).groups()
-            if int(number) < before:
-                finished[kind].append(int(number))
-        snapshots = finished["snapshot"][-1:]
-        changes = [number for number in finished["changes"] if number > max(snapshots, default=-1)]
-        return [
-            *(self._folder("snapshot", number) for number in snapshots),
-            *(self._folder("changes", number) for number in changes),
-        ]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
+            nearby = rows.where(_covering_ranges(ids.select("id").dropna()))
+            rows = keep_matching(nearby, ids, "id", F.struct(*rows.columns)).select(rows.columns)
+        return self._net(rows) if len(parts) > 1 else rows.drop("_batch")
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/batches-{part.first:09d}-{part.last:09d}"
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        in_order = rows.sortWithinPartitions("id") if "id" in rows.columns else rows
+        in_order.write.mode("overwrite").parquet(self._folder(part))
+        self._written.add(part)
+
+    def _parts(self, before: float) -> list[_Part]:
+        """The fewest finished folders that together hold all batches before one, oldest first."""
+        markers = folders.matching(self.spark, f"{self.path}/batches-*/_SUCCESS")
+        numbers = (re.search(r"(\d+)-(\d+)/_SUCCESS$", marker.path).groups() for marker in markers)
+        finished, parts = [_Part(int(first), int(last)) for first, last in numbers], []
+        for part in sorted(finished, key=lambda part: (part.first, -part.last)):
+            if part.last < before and (not parts or part.first > parts[-1].last):
+                parts.append(part)
+        return parts
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         batch = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        files = self.spark.read.schema(self.schema).parquet(*parts)
+        files = self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
         return files.selectExpr("*", f"int(right({batch}, 9)) AS _batch")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _net(self, versions: DataFrame) -> DataFrame:
+        """The latest version of each key, or all rows of a table without one."""
         columns = versions.drop("_batch").columns
+        if not self.key:
+            return versions.select(*columns)
         values = F.struct(*(name for name in columns if name not in self.key))
         latest = versions.groupBy(*self.key).agg(F.max_by(values, "_batch").alias("_latest"))
         return latest.select(*self.key, "_latest.*").select(*columns)
+
+
+def _covering_ranges(ids: DataFrame) -> Column:
+    """A filter that Parquet can skip by: a few ranges of ``id`` that hold all the given ones."""
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return F.lit(False)
+    bucket = F.expr(f"id DIV {(high - low) // _ID_BUCKETS + 1}")
+    spans = sorted(row[1:] for row in ids.groupBy(bucket).agg(F.min("id"), F.max("id")).collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    starts = [0, *sorted(by_gap[: _MAX_ID_RANGES - 1])]
+    ranges = ((spans[a][0], spans[b - 1][1]) for a, b in zip(starts, [*starts[1:], len(spans)]))
+    return reduce(operator.or_, (F.col("id").between(*bounds) for bounds in ranges))

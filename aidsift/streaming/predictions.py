@@ -1,6 +1,7 @@
 """Streams over the log of classifier calls."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,12 +69,18 @@ class LiveConfusion(StreamJob):
         both = first_arrivals(calls, "log_id").unionByName(categories, allowMissingColumns=True)
         return self._start(both, interval, self._update)
 
+    @cached_property
+    def _state(self) -> tuple[CurrentLabels, LiveTable, LiveTable]:
+        return (
+            CurrentLabels(self.spark, f"{self.folder}/labels"),
+            LiveTable(self.spark, f"{self.folder}/calls", _CALL_SCHEMA),
+            LiveTable(self.spark, f"{self.folder}/tallies", _TALLY_SCHEMA, self.key),
+        )
+
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         label_rows = batch.where("cat_seq IS NOT NULL")
-        labels = CurrentLabels(self.spark, f"{self.folder}/labels")
-        calls = LiveTable(self.spark, f"{self.folder}/calls", _CALL_SCHEMA)
-        tallies = LiveTable(self.spark, f"{self.folder}/tallies", _TALLY_SCHEMA, self.key)
+        labels, calls, tallies = self._state
 
         moved = calls.read(batch_id, ids=labels.upsert(label_rows, batch_id)).select(*_CALL_COLUMNS)
         arrived = calls.apply(batch.where("log_id IS NOT NULL").select(*_CALL_COLUMNS), batch_id)

@@ -16,6 +16,7 @@ from tests.support import (
     exhaustive,
     read_rows,
     run_sql,
+    session_settings,
     write_rows,
     write_tables,
 )
@@ -78,17 +79,37 @@ def test_copies_of_one_message_are_thinned_before_the_shuffle(spark, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_live_table_keeps_the_latest_rows_across_snapshots_and_replays(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), "id bigint, version bigint", ("id",), snapshot_every=2)
+def test_live_table_keeps_the_latest_rows_across_merges_and_replays(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), "id bigint, version bigint", ("id",), fan_in=2)
     assert table.read().collect() == []
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 4):
         rows = spark.createDataFrame([(batch_id, batch_id), (9, batch_id)], table.schema)
         table.apply(rows, batch_id)
-    (tmp_path / "changes-000000005").mkdir()
-    (tmp_path / "changes-000000005" / "unfinished.parquet").write_bytes(b"")
+        if batch_id == 3:
+            assert dict(table.read(before=3).collect()) == {0: 0, 1: 1, 2: 2, 9: 2}
+    (tmp_path / "batches-000000005-000000005").mkdir()
+    (tmp_path / "batches-000000005-000000005" / "unfinished.parquet").write_bytes(b"")
 
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 9: 4}
-    assert dict(table.read(before=3).collect()) == {0: 0, 1: 1, 2: 2, 9: 2}
     assert dict(table.read(ids=spark.range(4, 10)).collect()) == {4: 4, 9: 4}
+    assert table.read(ids=spark.range(0)).collect() == []
     read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert read == {"snapshot-000000003", "changes-000000004"}
+    assert read == {"batches-000000000-000000003", "batches-000000004-000000004"}
+
+
+def test_the_folders_of_a_table_without_a_key_stay_few(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), "n bigint", fan_in=3)
+    for batch_id in range(19):
+        table.apply(spark.range(batch_id, batch_id + 2, numPartitions=1).toDF("n"), batch_id)
+    assert sorted(row.n for row in table.read().collect()) == sorted([*range(19), *range(1, 20)])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_few_ids_are_looked_up_without_reading_the_table(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), "id bigint, version bigint", ("id",))
+    table.apply(spark.range(1_000_000).selectExpr("id", "id AS version").repartition(1), 0)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(ids=spark.range(5, 1_000_000, 400_000))
+        assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
