@@ -53,12 +53,15 @@ def only_labelled(rows: DataFrame) -> DataFrame:
 
 
 def consolidate(
-    messages: DataFrame, categories: DataFrame, stop_words: Collection[str]
+    messages: DataFrame,
+    categories: DataFrame,
+    stop_words: Collection[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows of the message store: each message with its id's latest string and cleaned text."""
     cleaned = add_cleaned_message(with_text(spread(messages, "msg_seq")), stop_words)
-    latest, hot = latest_categories(categories), hot_keys(messages, "id")
-    joined = lookup_join(cleaned, latest, "id", salt_by="msg_seq", hot=hot)
+    hot = hot_keys(messages, "id") if hot is None else hot
+    joined = lookup_join(cleaned, latest_categories(categories), "id", salt_by="msg_seq", hot=hot)
     return _store_rows(joined, ["msg_seq", "id"], exact_labels(F.col("categories")))
 
 

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize, task_count
 from aidsift.operators.consolidation import consolidate, consolidate_records
-from aidsift.operators.joins import shuffled
+from aidsift.operators.joins import hot_keys, lookup_join, shuffled
 from aidsift.operators.labels import label_names, labels_in_columns, widen
-from aidsift.operators.ordering import number_rows
+from aidsift.operators.ordering import number_rows, running_totals
 from aidsift.sources import csv_files, folders, schemas, store, uploads
 from aidsift.sources.tables import read_checked
 
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # Readers of a table skip the files in it whose names begin with an underscore.
 REPORT_FILE = "_load_report.json"
+_BYTES_PER_UPLOAD = 48
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ def build_store(
     messages = read_checked(spark, messages_path, schemas.MESSAGES)
     categories = read_checked(spark, categories_path, schemas.CATEGORIES)
     labels = label_names(categories)
-    rows = widen(consolidate(messages, categories, stop_words), labels)
-    return _report(messages, store.replace_table(rows, table), table)
+    read = _Counted(messages)
+    rows = consolidate(read.observed, categories, stop_words, hot_keys(messages, "id"))
+    return _replace_store(read, widen(rows, labels), table)
 
 
 def load_csv_files(
@@ -76,10 +78,12 @@ def load_csv_records(
     messages = accept_messages(message_records, f"{table}_quarantine/messages")
     categories = accept_categories(label_records, f"{table}_quarantine/categories")
     labels = label_names(categories)
-    rows = consolidate_records(_add_load_numbers(messages), categories, labels, stop_words)
-    stored = store.replace_table(widen(rows, labels), table)
+    read = _Counted(_add_load_numbers(messages))
+    rows = widen(consolidate_records(read.observed, categories, labels, stop_words), labels)
+    report = _replace_store(read, rows, table)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
     store.write_csv(stored.withColumnRenamed("msg_seq", "row_index"), f"{table}_csv")
-    return _report(messages, stored, table)
+    return report
 
 
 def accept_messages(records: DataFrame, quarantine_path: str) -> DataFrame:
@@ -113,18 +117,33 @@ def _share_out(records: DataFrame) -> DataFrame:
 
 
 def _add_load_numbers(records: DataFrame) -> DataFrame:
-    # This number rises with the place, also within an upload, so that a large one can be cut.
-    rising = F.expr("upload_id + record_no / (record_no + 1e6)")
-    numbered, _ = number_rows(
-        records.withColumn("rising", rising), "rising", *uploads.PLACE, name="msg_seq"
-    )
-    return numbered.drop("rising")
-
-
-def _report(read: DataFrame, stored: DataFrame, table: str) -> LoadReport:
-    counts = "count(*)", "count_if(message IS NULL)"
-    before, after = read.selectExpr(*counts).first(), stored.selectExpr(*counts).first()
-    report = LoadReport(*before, *after, len(labels_in_columns(stored)))
+    """Record numbers have no gaps, so an offset per upload numbers all rows without a sort."""
+    sizes = materialize(records.groupBy("upload_id").agg(F.count("*").alias("records")))
+    offsets = running_totals(sizes, [], "upload_id", ["records"])
+    size = sizes.count() * _BYTES_PER_UPLOAD
+    placed = lookup_join(records, offsets, "upload_id", salt_by="record_no", lookup_bytes=size)
+    return placed.withColumn("msg_seq", F.expr("records_before + record_no - 1"))
+
+
+class _Counted:
+    """Counts rows and null messages while a write reads ``observed``."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows, self._observation = rows, Observation()
+        self._counts = F.expr("count(*) AS rows"), F.expr("count_if(message IS NULL) AS nulls")
+        self.observed = rows.observe(self._observation, *self._counts)
+
+    def counts(self, was_read: bool = True) -> tuple[int, int]:
+        """The two counts. Spark may skip a branch that adds no row; that one is counted now."""
+        found = self._observation.get if was_read else self._rows.agg(*self._counts).first()
+        return found["rows"], found["nulls"]
+
+
+def _replace_store(read: _Counted, rows: DataFrame, table: str) -> LoadReport:
+    written = _Counted(rows)
+    store.replace_table(written.observed, table)
+    stored, nulls = written.counts()
+    report = LoadReport(*read.counts(stored > 0), stored, nulls, len(labels_in_columns(rows)))
     log.info("%s", report)
-    folders.write_json(stored.sparkSession, f"{table}/{REPORT_FILE}", asdict(report))
+    folders.write_json(rows.sparkSession, f"{table}/{REPORT_FILE}", asdict(report))
     return report

@@ -15,7 +15,7 @@ from aidsift.sources import csv_files, folders, store, uploads
 from aidsift.sources.schemas import SchemaError
 from aidsift.sources.tables import Tables
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 AWKWARD = ['"', '"', "\\", ",", "\n", "\r\n", "\r", "\x00", " ", "a", "#", "\ufeff", "é", "😢"]
 
@@ -49,6 +49,24 @@ def test_files_give_back_what_a_csv_writer_wrote(spark, tmp_path, whole_file_byt
     assert sorted(map(tuple, found)) == expected
 
 
+def test_stray_and_unclosed_quotes_give_the_same_records_by_line_and_whole(spark, tmp_path):
+    draw, pieces = random.Random(8), ['"', '"', ",", ",", "\n", "\r\n", "ab"]
+    bodies = ['1,need a 5" pipe,,direct\n2,b,,news\n3,"c\nd",,news\n4,"open,,news\n5,""']
+    bodies += ["".join(draw.choices(pieces, k=400)) for _ in range(12)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number:02d}.csv").write_bytes(f"id,message\n{body}\n".encode())
+    files = folders.matching(spark, f"{tmp_path}/*.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        by_line, whole = (csv_files.read_records(spark, files, n).collect() for n in (0, 2**20))
+    assert sorted(by_line) == sorted(whole)
+    assert sum(row.upload_id == 1 for row in by_line) == 5
+
+
+def test_counts_are_reported_even_if_no_row_is_stored(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", messages=[(1, 1, None, None, "news")])
+    assert build(spark, folder, tmp_path / "store") == load.LoadReport(1, 1, 0, 0, 0)
+
+
 def test_export_survives_the_trip_through_spark_and_another_reader(spark, tmp_path):
     rows = awkward_texts(3000)
     table = spark.createDataFrame(rows, "n bigint, a string, b string")
