@@ -16,7 +16,7 @@ from aidsift.cluster import materialize
 from aidsift.functions.arrow_lists import lists_by_row, places_in
 from aidsift.functions.term_counts import count_batch
 from aidsift.operators.joins import lookup_join, shuffled
-from aidsift.operators.ordering import number_rows
+from aidsift.operators.ordering import number_by_name
 from aidsift.operators.words import count_terms
 from aidsift.sources.store import replace_table
 
@@ -60,9 +60,7 @@ def choose_terms(statistics: DataFrame, row_count: int, settings: FeatureSetting
     """Drop the terms that are too common, keep the most frequent rest and number them by name."""
     kept = statistics.where(~is_too_common(row_count, settings.max_df_percent))
     if settings.max_terms is None:
-        # The first six bytes of a term, read as a number, sort as the term does.
-        initials = "bigint(conv(rpad(hex(term), 12, '0'), 16, 10)) AS initials"
-        numbered, _ = number_rows(materialize(kept.selectExpr("*", initials)), "initials", "term")
+        numbered, _ = number_by_name(kept, "term")
     else:
         kept = kept.orderBy(F.desc("total_count"), "term").limit(settings.max_terms)
         numbered = kept.selectExpr("*", "row_number() OVER (ORDER BY term) - 1 AS row_index")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.cluster import collect_bounded, materialize
 from aidsift.functions import label_sets
 from aidsift.functions.label_sets import COLUMN_PREFIX, column_name, exact_labels, label_array
 from aidsift.operators.joins import keep_matching
+from aidsift.operators.ordering import number_by_name
 
 # Each label becomes a column and a model of its own, so there cannot be very many.
 MAX_LABELS = 10_000
@@ -22,11 +23,12 @@ def label_names(categories: DataFrame) -> list[str]:
 
 def describe_vocabulary(categories: DataFrame) -> DataFrame:
     """Each label name with its column name, its index and the number of labels."""
-    return _distinct_names(categories).select(
+    numbered, total = number_by_name(_distinct_names(categories), "label")
+    return numbered.select(
         "label",
         F.concat(F.lit(COLUMN_PREFIX), "label").alias("column_name"),
-        (F.row_number().over(Window.orderBy("label")) - 1).alias("label_index"),
-        F.count("*").over(Window.partitionBy()).cast("int").alias("label_total"),
+        F.col("row_index").cast("int").alias("label_index"),
+        F.lit(total).alias("label_total"),
     )
 
 

@@ -5,17 +5,19 @@ continues from the total of the ranges before it. The cuts are constants of the
 retried task puts every row where its first attempt did.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidsift.cluster import task_count
+from aidsift.cluster import materialize, task_count
 from aidsift.functions.expressions import constant_array
 from aidsift.operators.joins import shuffled
 
 _RANGES_PER_TASK = 4
+_SAMPLED_PER_RANGE = 16
 
 
 def number_rows(
@@ -26,11 +28,30 @@ def number_rows(
     ``order``, together with the tie-breakers ``then_by``, must tell all rows apart.
     """
     ranged = _with_range(rows, order)
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order, *then_by)) - 1
-    index = F.get(constant_array(starts, "bigint"), F.col("_range")) + within
-    return ranged.withColumn(name, index).drop("_range"), sum(sizes.values())
+    starts = _range_starts(ranged)
+    return _numbered(ranged, starts, [order, *then_by], name), starts[-1]
+
+
+def number_by_name(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """As ``number_rows``, in the code point order of a unique string column."""
+    # The first six bytes of a string, read as a number, sort as the string does.
+    initials = f"bigint(conv(rpad(hex({name}), 12, '0'), 16, 10)) AS initials"
+    numbered, count = number_rows(materialize(rows.selectExpr("*", initials)), "initials", name)
+    return numbered.drop("initials"), count
+
+
+def keys_at(rows: DataFrame, key: str, indexes: Sequence[int]) -> dict[int, tuple[int, int]]:
+    """For each index, wrapped around at the end, its place and the unique ``key`` at that place.
+
+    Only the ranges that hold those places are sorted. Without rows nothing is found.
+    """
+    ranged = _with_range(rows.select(key), key)
+    starts = _range_starts(ranged)
+    places = {index: index % starts[-1] for index in indexes if starts[-1]}
+    holding = F.col("_range").isin([bisect_right(starts, place) - 1 for place in places.values()])
+    numbered = _numbered(ranged.where(holding), starts, [key], "place").select("place", key)
+    keys = dict(numbered.where(F.col("place").isin(list(places.values()))).collect())
+    return {index: (place, keys[place]) for index, place in places.items()}
 
 
 def running_totals(
@@ -39,7 +60,7 @@ def running_totals(
     """Add ``<value>_before`` and ``<value>_total`` for each of the ``values``.
 
     The first sums a group's rows with a lower ``order``, the second all its rows. Group and
-    order columns must not be null. ``rows`` is read three times, so it should be cheap to read.
+    order columns must not be null. ``rows`` is read several times, so it should be cheap to read.
     """
     keys = [*groups, "_range"]
     ranged = _with_range(rows, order)
@@ -71,12 +92,33 @@ def _sum_before(value: str, ordered: Window) -> Column:
     return F.sum(value).over(through_row) - F.col(value)
 
 
+def _range_starts(ranged: DataFrame) -> list[int]:
+    """How many rows come before each range, and last how many there are."""
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    return list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
+
+
+def _numbered(ranged: DataFrame, starts: list[int], order: Sequence[str], name: str) -> DataFrame:
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    index = F.get(constant_array(starts, "bigint"), F.col("_range")) + within
+    return ranged.withColumn(name, index).drop("_range")
+
+
+def range_cuts(rows: DataFrame, order: str) -> list[float]:
+    """Values that cut the rows into about equal ranges, a few per task.
+
+    They come from a sample whose size depends on the number of ranges alone, not on the rows or
+    their splits. They decide where a row is sorted and never change a result.
+    """
+    wanted = _SAMPLED_PER_RANGE * _RANGES_PER_TASK * task_count(rows.sparkSession)
+    values = rows.selectExpr(f"double({order})")
+    sample = values.sample(wanted / max(values.count(), wanted), seed=0).dropna().toArrow()
+    return sorted(set(sorted(sample[0].to_pylist())[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]))
+
+
 def _with_range(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``_range``: how many quantile cuts lie at or below a row, found by binary search."""
-    ranges = _RANGES_PER_TASK * task_count(rows.sparkSession)
-    shares = constant_array((number / ranges for number in range(1, ranges)), "double")
-    quantiles = F.percentile_approx(F.expr(f"double({order})"), shares, accuracy=4 * ranges)
-    cuts = sorted(set(rows.agg(quantiles.alias("cuts")).first().cuts or []))
+    """Add ``_range``: how many cuts lie at or below a row, found by binary search."""
+    cuts = range_cuts(rows, order)
     ranged = rows.withColumns({"_cuts": constant_array(cuts, "double"), "_range": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         stride = f"if(get(_cuts, _range + {2**bit - 1}) <= double({order}), {2**bit}, 0)"

@@ -34,7 +34,11 @@ def test_stratified_split_balances_every_label(spark, request, tables):
     assert all(deviation <= 2 for deviation, _ in deviations(labelled_rows(folder), split))
 
 
-def test_stratified_split_copes_with_all_sets_different_and_ignores_row_order(spark):
+@pytest.mark.parametrize("sets_per_task", [20_000, 200], ids=["one_group", "eight_groups"])
+def test_stratified_split_copes_with_all_sets_different_and_ignores_row_order(
+    spark, monkeypatch, sets_per_task
+):
+    monkeypatch.setattr("aidsift.operators.splits._SETS_PER_TASK", sets_per_task)
     draw, names = random.Random(4), [f"label_{n:02d}" for n in range(60)]
     labels = {key: sorted(draw.sample(names, 12)) for key in range(1500)}
     rows = spark.createDataFrame(labels.items(), "key bigint, labels array<string>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidsift import cluster
 from aidsift.functions.expressions import constant_lookup, uniform, utc_date, utc_hour
 from aidsift.operators.joins import MAX_BROADCAST_BYTES, hot_keys, lookup_join
-from aidsift.operators.ordering import number_rows, running_totals
+from aidsift.operators.ordering import number_rows, range_cuts, running_totals
 from aidsift.queries import evaluation, features, labels, text
 from tests.support import physical_plan, session_settings
 
@@ -62,6 +62,13 @@ def test_row_numbers_follow_the_order_despite_outliers(spark):
     assert "SinglePartition" not in physical_plan(numbered)
 
 
+@pytest.mark.parametrize("splits", [1, 100])
+def test_range_cuts_are_few_and_even_however_the_rows_are_split(spark, splits):
+    cuts = range_cuts(spark.range(0, 1_000_000, 1, splits), "id")
+    assert 20 < len(cuts) < 45
+    assert max(high - low for low, high in zip([0, *cuts], [*cuts, 1_000_000])) < 1_000_000 / 8
+
+
 def test_running_totals_match_a_plain_sum(spark):
     draw = random.Random(2)
     orders = [draw.gauss(0, 1) for _ in range(400)] + [float("inf"), float("-inf")]
