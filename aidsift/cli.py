@@ -8,14 +8,14 @@ from pyspark.sql import SparkSession
 
 from aidsift.models import search
 from aidsift.models.classifier import Recipe
-from aidsift.operators.evaluation import readable_report
-from aidsift.operators.labels import MAX_LABELS, label_names
-from aidsift.plans import classify, load, train
+from aidsift.operators.labels import label_names
+from aidsift.plans import classify, evaluate, load, resampling, train, translate
 from aidsift.plans.overview import refresh_charts
 from aidsift.plans.route import RoutingRun
 from aidsift.session import build_session
 from aidsift.sources import schemas
 from aidsift.sources.dictionaries import load_lexicon, load_stop_words
+from aidsift.sources.store import replace_table
 from aidsift.sources.tables import Tables, read_arriving, read_checked
 from aidsift.streaming.inbox import ClassifyInbox, CleanInbox, DailyTopWords, GenreCounts
 from aidsift.streaming.labels import CurrentLabels, LiveStore
@@ -46,6 +46,8 @@ _ARGUMENTS = {
     "messages": {"help": "Parquet table of messages"},
     "categories": {"help": "Parquet table of packed label strings"},
     "inbox": {"help": "Parquet table of new messages"},
+    "field_messages": {"help": "Parquet table of messages in any language"},
+    "pairs": {"help": "Parquet table of originals and their translations"},
     "tables": {"help": "folder of the input tables, each as <name>.parquet"},
     "store": {"help": "Parquet table of the message store"},
     "model": {"help": "model folder"},
@@ -54,6 +56,8 @@ _ARGUMENTS = {
     "indexes": {"nargs": "+", "type": int, "help": "row indexes, counted from 0"},
     "live_table": {"choices": LIVE_TABLES},
     "--dictionaries": {"required": True, "help": "folder of stop_words, lemmas and word_tags"},
+    "--pairs": {"help": "translate foreign messages first, learning from this table of pairs"},
+    "--report": {"help": "also write the report to this JSON file"},
     "--grid": {"choices": GRIDS, "default": "forests", "help": "the settings to search"},
     "--interval": {"help": "keep running, with a batch every interval, such as '1 minute'"},
 }
@@ -82,7 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "store", "messages", "output")
     add("overview", _overview, "messages", "categories", "output")
     add("train", _train, "store", "model", "--dictionaries", "--grid")
-    add("classify", _classify, "model", "inbox", "output")
+    add("train-weighted", _train_weighted, "store", "model", "--dictionaries")
+    add("compare-samplings", _compare_samplings, "store", "output", "--dictionaries")
+    add("evaluate", _evaluate, "model", "store", "--report")
+    add("classify", _classify, "model", "inbox", "output", "--pairs")
+    add("classify-translated", _classify_translated, "field_messages", "pairs", "model", "output")
     add("classify-stream", _classify_stream, "model", "inbox", "output", "--interval")
     add("classify-text", _classify_text, "model", "texts")
     add("classify-stored", _classify_stored, "model", "store", "indexes")
@@ -125,13 +133,35 @@ def _overview(spark: SparkSession, messages: str, categories: str, output: str)
 def _train(spark: SparkSession, store: str, model: str, dictionaries: str, grid: str) -> None:
     """Tune, fit, save and evaluate the classifier."""
     lexicon = load_lexicon(Tables(spark, dictionaries))
-    report = train.tune_and_evaluate(spark, store, model, lexicon, GRIDS[grid])
-    readable_report(report.by_label, "label").show(MAX_LABELS, truncate=False)
+    train.tune_and_evaluate(spark, store, model, lexicon, GRIDS[grid])
 
 
-def _classify(spark: SparkSession, model: str, inbox: str, output: str) -> None:
+def _train_weighted(spark: SparkSession, store: str, model: str, dictionaries: str) -> None:
+    """Fit, save and evaluate the classifier with a stratified split and sample weights."""
+    train.train_weighted(spark, store, model, load_lexicon(Tables(spark, dictionaries)))
+
+
+def _compare_samplings(spark: SparkSession, store: str, output: str, dictionaries: str) -> None:
+    """Compare, per label, training on unchanged, undersampled and oversampled rows."""
+    lexicon = load_lexicon(Tables(spark, dictionaries))
+    replace_table(resampling.compare_samplings(spark, store, lexicon).by_label, output)
+
+
+def _evaluate(spark: SparkSession, model: str, store: str, report: str | None) -> None:
+    """Report a saved model's quality on the labelled rows of a store."""
+    evaluate.evaluate_model(spark, model, store, report)
+
+
+def _classify(spark: SparkSession, model: str, inbox: str, output: str, pairs: str | None) -> None:
     """Classify all new messages."""
-    classify.classify_inbox(spark, model, inbox, output)
+    classify.classify_inbox(spark, model, inbox, output, pairs)
+
+
+def _classify_translated(
+    spark: SparkSession, field_messages: str, pairs: str, model: str, output: str
+) -> None:
+    """Translate and classify messages in any language, and report what translation gains."""
+    translate.classify_translated(spark, field_messages, pairs, model, output)
 
 
 def _classify_stream(

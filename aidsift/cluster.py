@@ -1,5 +1,6 @@
 """Habits that keep jobs safe on a cluster: shared scratch space and bounded collects."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -9,9 +10,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_THREADS = 64
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -36,6 +40,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, chosen: str | None) -> str:
+    """The ``chosen`` path of an output, or else a new one. Either way it is logged."""
+    path = chosen or scratch_folder(spark, purpose)
+    log.info("Output %r goes to %s", purpose, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive lost executors."""
     shared_folder(rows.sparkSession)
@@ -75,10 +86,13 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 0
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side; results come in the order of ``items``."""
-    with ThreadPoolExecutor(threads) as pool:
+    """Submit independent Spark jobs side by side; results come in the order of ``items``.
+
+    By default there is a thread per core, up to what one Spark application schedules with ease.
+    """
+    with ThreadPoolExecutor(threads or min(core_count(spark), _MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -1,7 +1,5 @@
 """Moving between Arrow list columns and flat arrays inside a task."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,18 +25,3 @@ def vector_entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.nd
 def places_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The position of each value among the known ones, or -1."""
     return pc.index_in(values, known).fill_null(-1).to_numpy()
-
-
-def membership(lists: pa.ListArray, names: Sequence[str]) -> np.ndarray:
-    """For each name and row, whether the row's list holds the name."""
-    name = places_in(lists.flatten(), pa.array(names, pa.string()))
-    flags = np.zeros((len(names), len(lists)), bool)
-    flags[name[name >= 0], row_of_elements(lists)[name >= 0]] = True
-    return flags
-
-
-def names_where(flags: np.ndarray, names: Sequence[str]) -> pa.ListArray:
-    """For each row of flags by row and name, the list of the names that are set."""
-    row, name = np.nonzero(flags)
-    offsets = np.searchsorted(row, np.arange(len(flags) + 1))
-    return pa.ListArray.from_arrays(offsets, pa.array(names, pa.string()).take(name))

@@ -1,19 +1,20 @@
 """The whole classifier, from raw text to label names, and its folder on disk."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidsift.models.features import FeatureSettings, Vocabulary
-from aidsift.models.forests import FeatureSpace, LabelForests
-from aidsift.models.growing import ForestSettings
+from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.models.stages import TextStages
+from aidsift.operators import balancing
 from aidsift.operators.balancing import ClassCounts
-from aidsift.sources.folders import read_json, write_json
+from aidsift.sources.folders import matching, read_json, write_json
 
-MANIFEST = "manifest.json"
-_FORMAT_VERSION = 1
+_FORMAT_VERSION = 2
 
 
 class IncompleteModelError(FileNotFoundError):
@@ -25,23 +26,26 @@ class Recipe:
     """All settings of a classifier. The defaults are the best known ones.
 
     ``balanced`` weights both classes of each label equally. ``chained`` lets each label's forest
-    see the labels before it: the true ones in training, its own predictions afterwards.
+    see the labels before it: the true ones in training, its own predictions afterwards. Each row
+    counts by its sample weight to the ``weight_power``, so by default all count the same.
     """
 
     features: FeatureSettings = FeatureSettings(max_df_percent=75)
     forest: ForestSettings = ForestSettings()
     balanced: bool = False
     chained: bool = False
+    weight_power: float = 0.0
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Text stages, vocabulary and forests that were fitted together."""
+    """Text stages, vocabulary and forests that were fitted together, and how."""
 
     text: TextStages
     vocabulary: Vocabulary
-    feature_settings: FeatureSettings
     forests: LabelForests
+    recipe: Recipe
+    class_weights: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(
@@ -55,7 +59,7 @@ class Classifier:
         """Fit on rows that ``text`` has analyzed and whose ``labels`` give ``counts``."""
         vocabulary = Vocabulary.fit(analyzed, recipe.features, counts.rows)
         forests = fit_forests(analyzed, key, counts, vocabulary, recipe)
-        return cls(text, vocabulary, recipe.features, forests)
+        return cls(text, vocabulary, forests, recipe, _class_weights(counts, recipe))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
@@ -65,32 +69,35 @@ class Classifier:
             raise IncompleteModelError(f"{folder} holds no completely saved model.")
         if manifest["format_version"] != _FORMAT_VERSION:
             raise ValueError(f"{folder} was saved in format {manifest['format_version']}.")
-        parts = f"{folder}/{manifest['slot']}"
+        parts, recipe = f"{folder}/{manifest['parts']}", manifest["recipe"]
+        recipe["features"] = FeatureSettings(**recipe["features"])
+        recipe["forest"] = ForestSettings(**recipe["forest"])
         return cls(
             TextStages.load(spark, f"{parts}/stages.json"),
             Vocabulary.load(spark, f"{parts}/vocabulary"),
-            FeatureSettings(**manifest["features"]),
             LabelForests.load(spark, f"{parts}/forests", manifest["forests"]),
+            Recipe(**recipe),
+            manifest["class_weights"],
         )
 
     def save(self, folder: str) -> None:
-        """Replace the folder's model.
+        """Make this the folder's model.
 
-        The parts go to whichever of two slots is not in use, and the manifest that names the slot
-        is written last. A save that stops early therefore leaves the earlier model in force.
+        The parts go to a new subfolder, and a manifest with the next number is written last.
+        Nothing is overwritten, so a save that stops anywhere leaves the earlier model in force.
         """
-        spark = self.vocabulary.table.sparkSession
-        earlier = read_manifest(spark, folder)
-        slot = "b" if earlier and earlier["slot"] == "a" else "a"
-        self.text.save(spark, f"{folder}/{slot}/stages.json")
-        self.vocabulary.save(f"{folder}/{slot}/vocabulary")
+        spark, parts = self.vocabulary.table.sparkSession, f"parts-{uuid.uuid4().hex}"
+        self.text.save(spark, f"{folder}/{parts}/stages.json")
+        self.vocabulary.save(f"{folder}/{parts}/vocabulary")
         manifest = {
             "format_version": _FORMAT_VERSION,
-            "slot": slot,
-            "features": asdict(self.feature_settings),
-            "forests": self.forests.save(spark, f"{folder}/{slot}/forests"),
+            "parts": parts,
+            "recipe": asdict(self.recipe),
+            "class_weights": self.class_weights,
+            "forests": self.forests.save(spark, f"{folder}/{parts}/forests"),
         }
-        write_json(spark, f"{folder}/{MANIFEST}", manifest)
+        number = max(_manifests(spark, folder), default=0) + 1
+        write_json(spark, f"{folder}/manifest-{number}.json", manifest)
 
     @property
     def labels(self) -> Sequence[str]:
@@ -99,12 +106,11 @@ class Classifier:
 
     def vectorize(self, analyzed: DataFrame, key: str) -> DataFrame:
         """Add this model's ``features`` to analyzed rows."""
-        return self.vocabulary.vectorize(analyzed, key, self.feature_settings)
+        return self.vocabulary.vectorize(analyzed, key, self.recipe.features)
 
     def predict(self, analyzed: DataFrame, key: str, into: str = "predicted") -> DataFrame:
         """Add the sorted predicted labels to analyzed rows."""
-        vectors = self.vectorize(analyzed, key)
-        return vectors.withColumn(into, self.forests.predict("features")).drop("features")
+        return self.forests.predict(self.vectorize(analyzed, key), into)
 
     def classify(self, messages: DataFrame, key: str) -> DataFrame:
         """Add ``cleaned_message`` and the ``flagged`` labels to rows with a raw ``message``."""
@@ -115,11 +121,30 @@ def fit_forests(
     analyzed: DataFrame, key: str, counts: ClassCounts, vocabulary: Vocabulary, recipe: Recipe
 ) -> LabelForests:
     """Fit a recipe's forests on a vocabulary that is already fitted."""
-    vectors = vocabulary.vectorize(analyzed, key, recipe.features)
-    space = FeatureSpace(vocabulary.size + 1, recipe.features.text_weight, recipe.chained)
-    return LabelForests.fit(vectors, key, counts, space, recipe.forest, recipe.balanced)
+    vectors = vocabulary.vectorize(analyzed, key, recipe.features).select(
+        F.col(key).alias("key"),
+        "labels",
+        "features",
+        balancing.sample_weight(counts, recipe.weight_power).alias("own_weight"),
+    )
+    rates = counts.rates_within(recipe.forest.max_class_rows)
+    drawn = balancing.draw_per_label(vectors, "key", rates, _class_weights(counts, recipe))
+    examples = drawn.withColumn("weight", F.col("weight") * F.col("own_weight"))
+    return LabelForests.fit(
+        examples, counts.labels, vocabulary.size + 1, recipe.forest, recipe.chained
+    )
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
-    """The labels and settings of the folder's model, or ``None`` if it has no complete one."""
-    return read_json(spark, f"{folder}/{MANIFEST}")
+    """The folder's newest whole manifest, or ``None`` if it has none."""
+    newest_first = sorted(_manifests(spark, folder).items(), reverse=True)
+    return next(filter(None, (read_json(spark, path) for _, path in newest_first)), None)
+
+
+def _manifests(spark: SparkSession, folder: str) -> dict[int, str]:
+    paths = (file.path for file in matching(spark, f"{folder}/manifest-*.json"))
+    return {int(path.removesuffix(".json").rpartition("-")[2]): path for path in paths}
+
+
+def _class_weights(counts: ClassCounts, recipe: Recipe) -> dict[str, Sequence[float]]:
+    return {label: counts.weights(label) for label in counts.labels} if recipe.balanced else {}

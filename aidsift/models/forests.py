@@ -1,159 +1,165 @@
-"""One random forest per label: fitting, predicting, saving."""
+"""One MLlib random forest per label: fitting, predicting, saving."""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize
-from aidsift.functions.arrow_lists import names_where
+from aidsift.cluster import in_parallel, materialize
 from aidsift.functions.label_sets import FLAG_THRESHOLD, label_array
-from aidsift.models import trees
-from aidsift.models.growing import ForestSettings, grow_forests
-from aidsift.models.screening import Target
-from aidsift.models.trees import CUTS, NODE, Forest, Pruning
-from aidsift.operators.balancing import ClassCounts
-from aidsift.sources.store import replace_table
+from aidsift.models.mllib_columns import binary_target, flagged_labels, ml_vector
 
-# Fewer rows than this are not worth a task of their own.
-_ROWS_PER_TASK = 2048
+# MLlib holds four bytes per feature and row, so this is about 100 MB for 5000 terms.
+_ROWS_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
-class FeatureSpace:
-    """What forests need to know of their input vectors.
+class ForestSettings:
+    """The size and randomness of each label's forest.
 
-    ``chained`` appends one 0/1 feature per label, of which each forest sees the earlier ones.
+    A node chooses among ``candidates`` features drawn from all of them, and a tree's bootstrap
+    sample has at most ``rows_per_tree`` rows. MLlib's time grows with rows times features, so a
+    forest is fitted on a random sample of about ``max_class_rows`` rows of each class, weighted to
+    stand for the whole class. Raise both bounds on a cluster; ``None`` takes all rows.
     """
 
-    size: int
-    scale: float
-    chained: bool = False
+    trees: int = 50
+    min_split: int = 3
+    depth: int = 10
+    candidates: int = 500
+    bins: int = 3
+    rows_per_tree: int = 500
+    max_class_rows: int | None = 750
+    seed: int = 42
+
+    @property
+    def min_leaf(self) -> int:
+        """MLlib bounds a split's children; at this size, no node under ``min_split`` is split."""
+        return math.ceil(self.min_split / 2)
+
+    def estimator(self, rows: int, feature_count: int) -> RandomForestClassifier:
+        """The MLlib estimator for so many rows and features."""
+        return RandomForestClassifier(
+            featuresCol="vector",
+            labelCol="y",
+            weightCol="weight",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=str(min(self.candidates, math.ceil(feature_count / 2))),
+            subsamplingRate=min(self.rows_per_tree / rows, 1.0),
+            seed=self.seed,
+        )
 
 
 @dataclass(frozen=True)
 class LabelForests:
-    """Fitted forests in label order, and each label's class weights if they were balanced."""
+    """The forest of each label that had both classes, and the rows per class of every label.
+
+    In a ``chained`` model each forest has one further 0/1 feature for every earlier label.
+    """
 
-    forests: Sequence[Forest]
-    space: FeatureSpace
+    forests: Mapping[str, RandomForestClassificationModel]
+    class_rows: Mapping[str, Sequence[int]]
+    feature_count: int
     settings: ForestSettings
-    class_weights: Mapping[str, Sequence[float]] | None = None
+    chained: bool = False
 
     @classmethod
     def fit(
         cls,
-        rows: DataFrame,
-        key: str,
-        counts: ClassCounts,
-        space: FeatureSpace,
+        examples: DataFrame,
+        labels: Sequence[str],
+        feature_count: int,
         settings: ForestSettings = ForestSettings(),
-        balanced: bool = False,
+        chained: bool = False,
     ) -> "LabelForests":
-        """Fit the labels of ``counts`` on rows with ``labels``, ``features`` and a unique ``key``.
+        """Fit the labels side by side, each on the ``examples`` that name it as their ``label``.
 
-        ``balanced`` gives both classes of each label the same total weight.
+        Examples also have ``y``, ``weight``, ``features``, a ``key`` that is unique per label and,
+        for a chain, their true ``labels``. They are dealt and sorted by key, so the forests do not
+        depend on how the input was partitioned.
         """
-        targets = [
-            Target(
-                label=label,
-                rows=counts.rows,
-                carriers=counts.carriers[label],
-                carrier_weight=counts.relative_carrier_weight(label) if balanced else 1.0,
-                usable_features=space.size + (position if space.chained else 0),
-            )
-            for position, label in enumerate(counts.labels)
-        ]
-        if space.chained:
-            rows = rows.withColumn("features", _with_true_labels(counts.labels, space.size))
-        draw = F.xxhash64(F.lit(settings.seed), F.lit("bag"), key).alias("draw")
-        tasks = math.ceil((counts.rows + 1) / _ROWS_PER_TASK)
-        examples = materialize(rows.select(draw, "labels", "features")).coalesce(tasks)
-        weights = {label: counts.weights(label) for label in counts.labels} if balanced else None
-        return cls(grow_forests(examples, targets, space.scale, settings), space, settings, weights)
+        features, size = F.col("features"), F.lit(feature_count)
+        if chained:
+            earlier = F.array_position(label_array(labels), F.col("label")).cast("int") - 1
+            truth = F.transform(label_array(labels), lambda name: F.array_contains("labels", name))
+            features = _with_flags(features, F.slice(truth, 1, earlier), feature_count)
+            size += earlier
+        vector = ml_vector(features, size).alias("vector")
+        examples = materialize(examples.select("label", "key", "y", "weight", vector))
+        counts = {row[:2]: row[2] for row in examples.groupBy("label", "y").count().collect()}
+        class_rows = {label: [counts.get((label, y), 0) for y in (0, 1)] for label in labels}
+
+        def fit_label(label: str) -> RandomForestClassificationModel:
+            rows = sum(class_rows[label])
+            own = examples.where(F.col("label") == label)
+            tasks = math.ceil(rows / _ROWS_PER_TASK)
+            own = own.repartition(tasks, "key").sortWithinPartitions("key")
+            own = own.select(binary_target(F.col("y")), "weight", "vector")
+            return settings.estimator(rows, feature_count).fit(own)
+
+        mixed = [label for label in labels if all(class_rows[label])]
+        forests = dict(zip(mixed, in_parallel(examples.sparkSession, fit_label, mixed)))
+        return cls(forests, class_rows, feature_count, settings, chained)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, description: dict) -> "LabelForests":
         """Read the forests that ``save`` wrote and described."""
-        labels = description["labels"]
-        table = spark.read.parquet(path).limit(len(labels) + 1).toArrow().sort_by("label")
-        if table["label"].to_pylist() != labels:
-            raise ValueError(f"{path} does not hold exactly one forest for each label.")
-        forests = [
-            Forest(label, np.rec.fromarrays([table[f][at].values for f in NODE.names], NODE))
-            for at, label in enumerate(labels)
-        ]
-        return cls(
-            forests,
-            FeatureSpace(**description["space"]),
-            ForestSettings(**description["settings"]),
-            description["class_weights"],
-        )
+        mixed = [label for label, rows in description["class_rows"].items() if all(rows)]
+        paths = (f"{path}/label={label}" for label in mixed)
+        forests = dict(zip(mixed, in_parallel(spark, RandomForestClassificationModel.load, paths)))
+        return cls(forests, **description | {"settings": ForestSettings(**description["settings"])})
 
     def save(self, spark: SparkSession, path: str) -> dict:
-        """Write one Parquet row per forest; returns the description that ``load`` needs."""
-        columns = {"label": pa.array(self.labels, pa.string())}
-        for field in NODE.names:
-            lists = [np.ascontiguousarray(forest.nodes[field]) for forest in self.forests]
-            columns[field] = pa.array(lists, pa.list_(pa.from_numpy_dtype(NODE[field])))
-        replace_table(spark.createDataFrame(pa.table(columns)), path)
+        """Write each forest in MLlib's format; returns the description that ``load`` needs."""
+        forests = self.forests
+        in_parallel(spark, lambda label: forests[label].save(f"{path}/label={label}"), forests)
         return {
-            "labels": self.labels,
-            "space": asdict(self.space),
+            "class_rows": self.class_rows,
+            "feature_count": self.feature_count,
             "settings": asdict(self.settings),
-            "class_weights": self.class_weights,
+            "chained": self.chained,
         }
 
     @property
     def labels(self) -> list[str]:
-        """The label of each forest."""
-        return [forest.label for forest in self.forests]
-
-    def scores(self, features: Column | str) -> Column:
-        """The probability of each label, in label order."""
-
-        def score(batch: pa.Array) -> pa.Array:
-            (probabilities,) = self._probabilities(batch, [self.settings.pruning])
-            offsets = np.arange(len(batch) + 1) * len(self.forests)
-            return pa.ListArray.from_arrays(offsets, probabilities.ravel())
-
-        return F.arrow_udf(score, "array<double>")(features)
-
-    def predict(self, features: Column | str) -> Column:
-        """The sorted labels whose probability is above one half."""
-        return self.predict_pruned(features, [self.settings.pruning])[0]
-
-    def predict_pruned(self, features: Column | str, prunings: Sequence[Pruning]) -> Column:
-        """What ``predict`` would give under each pruning, for the price of one prediction."""
-
-        def predict(batch: pa.Array) -> pa.Array:
-            flags = self._probabilities(batch, prunings).swapaxes(0, 1) > FLAG_THRESHOLD
-            lists = names_where(flags.reshape(len(batch) * len(prunings), -1), self.labels)
-            return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(prunings), lists)
-
-        return F.arrow_udf(predict, "array<array<string>>")(features)
-
-    def _probabilities(self, features: pa.Array, prunings: Sequence[Pruning]) -> np.ndarray:
-        """Probabilities by pruning, row and label."""
-        codes = trees.distinct_tests(forest.nodes["test"] for forest in self.forests)
-        tests = trees.PassingRows(features, codes, self.space.scale)
-        result = np.empty((len(prunings), len(features), len(self.forests)))
-        for position, forest in enumerate(self.forests):
-            result[:, :, position] = forest.probabilities(tests, prunings)
-            if self.space.chained:
-                (flagged,) = result[:, :, position] > FLAG_THRESHOLD
-                tests[(self.space.size + position) * len(CUTS)] = trees.pack(flagged)
-        return result
-
-
-def _with_true_labels(labels: Sequence[str], first_index: int) -> Column:
-    def entry(label: Column, position: Column) -> Column:
-        value = F.array_contains("labels", label).cast("double")
-        return F.struct((position + first_index).alias("index"), value.alias("value"))
-
-    entries = F.transform(label_array(labels), entry)
-    return F.concat("features", F.filter(entries, lambda flag: flag["value"] > 0))
+        """The labels in the order of the chain."""
+        return list(self.class_rows)
+
+    def score(self, vectors: DataFrame, into: str = "scores") -> DataFrame:
+        """Replace ``features`` by each label's probability; a label with one class scores as it."""
+        kept = [name for name in vectors.columns if name != "features"]
+        rows = vectors.withColumn("vector", ml_vector(F.col("features"), self.feature_count))
+        scores = []
+        for label, (_, carriers) in self.class_rows.items():
+            if label not in self.forests:
+                scores.append(F.lit(float(carriers > 0)))
+                continue
+            if self.chained and scores:
+                flags = F.array(*(score > FLAG_THRESHOLD for score in scores))
+                extended = _with_flags(F.col("features"), flags, self.feature_count)
+                size = self.feature_count + len(scores)
+                rows = rows.withColumn("vector", ml_vector(extended, size))
+            forest, output = self.forests[label], f"probability_{len(scores)}"
+            forest.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
+            rows = forest.transform(rows).withColumn(output, vector_to_array(F.col(output))[1])
+            scores.append(F.col(output))
+        return rows.select(*kept, F.array(*scores).cast("array<double>").alias(into))
+
+    def predict(self, vectors: DataFrame, into: str = "predicted") -> DataFrame:
+        """Replace ``features`` by the labels whose probability is above one half."""
+        flags = {label: F.col(into)[at] > FLAG_THRESHOLD for at, label in enumerate(self.labels)}
+        return self.score(vectors, into).withColumn(into, flagged_labels(flags))
+
+
+def _with_flags(features: Column, flags: Column, first_index: int) -> Column:
+    def entry(flag: Column, at: Column) -> Column:
+        return F.struct((at + first_index).alias("index"), flag.cast("double").alias("value"))
+
+    return F.concat(features, F.transform(flags, entry))

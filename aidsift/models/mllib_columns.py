@@ -1,0 +1,32 @@
+"""The columns that MLlib's classifiers take and give."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_SPARSE = 0
+
+
+def ml_vector(features: Column, size: Column | int) -> Column:
+    """An array of ``(index, value)`` entries as a sparse MLlib vector, without leaving the JVM.
+
+    No function builds such a vector from arrays, but the JSON reader does.
+    """
+    parts = {"type": _SPARSE, "size": size, "indices": features.index, "values": features.value}
+    vector = F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+    as_json = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def binary_target(y: Column) -> Column:
+    """The column ``y``, marked as having two classes, which saves MLlib a pass to count them."""
+    return y.cast("double").alias("y", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+
+
+def flagged_labels(flags: Mapping[str, Column]) -> Column:
+    """The sorted names of the labels whose flag is true."""
+    names = (F.when(flag, label) for label, flag in sorted(flags.items(), key=lambda item: item[0]))
+    return F.array_compact(F.array(*names).cast("array<string>"))

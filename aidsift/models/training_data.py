@@ -11,7 +11,8 @@ from aidsift.models.classifier import Classifier, Recipe
 from aidsift.models.stages import TextStages
 from aidsift.operators.balancing import ClassCounts
 from aidsift.operators.consolidation import only_labelled
-from aidsift.operators.splits import is_test_row
+from aidsift.operators.joins import shuffled
+from aidsift.operators.splits import is_test_row, split_name, stratify
 from aidsift.sources.dictionaries import Lexicon
 
 KEY = "msg_seq"
@@ -19,28 +20,38 @@ KEY = "msg_seq"
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Analyzed messages that have a label, split at random into ``train`` and ``test``."""
+    """Analyzed messages that have a label, split into ``train`` and ``test``."""
 
     rows: DataFrame
     labels: Sequence[str]
     text: TextStages
 
     @classmethod
-    def prepare(cls, stored: DataFrame, labels: Sequence[str], lexicon: Lexicon) -> "TrainingData":
-        """Analyze the rows with a label among those with ``labels`` and ``cleaned_message``."""
+    def prepare(
+        cls, stored: DataFrame, labels: Sequence[str], lexicon: Lexicon, stratified: bool = False
+    ) -> "TrainingData":
+        """Analyze the rows with a label among those with ``labels`` and ``cleaned_message``.
+
+        They are split at random, or if ``stratified`` such that every label keeps its share.
+        """
         text = TextStages.of(lexicon)
         analyzed = text.analyze(only_labelled(stored)).select(KEY, "labels", "tokens", "verb_flag")
-        return cls(materialize(analyzed), labels, text)
+        rows = materialize(analyzed)
+        if stratified:
+            rows = materialize(rows.join(shuffled(stratify(rows, KEY, labels)), KEY))
+        else:
+            rows = rows.select("*", split_name(is_test_row(KEY)))
+        return cls(rows, labels, text)
 
     @cached_property
     def train(self) -> DataFrame:
         """The rows to fit on."""
-        return self.rows.where(~is_test_row(KEY))
+        return self.rows.where("split = 'train'")
 
     @cached_property
     def test(self) -> DataFrame:
         """The held-out rows. Their labels are called ``actual``, which no model takes as input."""
-        return self.rows.where(is_test_row(KEY)).withColumnRenamed("labels", "actual")
+        return self.rows.where("split = 'test'").withColumnRenamed("labels", "actual")
 
     @cached_property
     def counts(self) -> ClassCounts:

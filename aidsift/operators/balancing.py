@@ -1,6 +1,5 @@
 """Ways to offset rare labels: class weights, sample weights and undersampling."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +12,9 @@ from aidsift.operators.label_statistics import carriers
 
 _ALL_ROWS = "*"
 
+# A number for each class of each label: first for its non-carriers, then for its carriers.
+ByClass = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class ClassCounts:
@@ -45,10 +47,16 @@ class ClassCounts:
             return 1.0, 1.0
         return self.rows / (2 * others), self.rows / (2 * carrying)
 
-    def relative_carrier_weight(self, label: str) -> float:
-        """How many other rows one carrier outweighs under ``weights``."""
-        other, carrier = self.weights(label)
-        return carrier / other
+    def rates_within(self, max_rows: int | None) -> ByClass:
+        """The share of each class to draw so that it has at most about ``max_rows`` rows."""
+        return {label: self._rates(label, max_rows or self.rows) for label in self.labels}
+
+    def balancing_rates(self) -> ByClass:
+        """The shares that make both classes equally large; a label with one class keeps all."""
+        return {n: self._rates(n, min(self.class_rows(n)) or self.rows) for n in self.labels}
+
+    def _rates(self, label: str, max_rows: int) -> list[float]:
+        return [max_rows / size if size > max_rows else 1.0 for size in self.class_rows(label)]
 
 
 def class_weights(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -64,10 +72,15 @@ def class_weights(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def sample_weight(counts: ClassCounts) -> Column:
-    """The product, over all labels, of the weight of a row's class by its ``labels``."""
+def sample_weight(counts: ClassCounts, power: float = 1.0) -> Column:
+    """The product, over all labels, of the weight of a row's class by its ``labels``.
+
+    Such products span many orders of magnitude; a ``power`` under 1 damps them.
+    """
+    if power == 0:
+        return F.lit(1.0)
     weights = constant_array(
-        ({"label": label, "by_class": counts.weights(label)} for label in counts.labels),
+        ({"label": n, "by_class": [w**power for w in counts.weights(n)]} for n in counts.labels),
         "struct<label:string,by_class:array<double>>",
     )
 
@@ -77,21 +90,32 @@ def sample_weight(counts: ClassCounts) -> Column:
     return F.aggregate(weights, F.lit(1.0), multiply)
 
 
-def undersample(rows: DataFrame, key: str, counts: ClassCounts, seed: int = 42) -> DataFrame:
-    """Per label, its whole smaller class and about as many random rows of the larger one.
+def draw_per_label(
+    rows: DataFrame, key: str, rates: ByClass, weights: ByClass | None = None, seed: int = 42
+) -> DataFrame:
+    """Repeat a row for each ``label`` that draws it, with its class ``y`` and a ``weight``.
 
-    Each row decides for itself by a hash of its key, so nothing is shuffled or sorted.
+    The weight makes up for the rows not drawn, times the class's entry in ``weights``. Each row
+    decides for itself by a hash of its key, so nothing is shuffled or sorted.
     """
-    sizes = {label: counts.class_rows(label) for label in counts.labels}
-    rates = [
-        {"label": label, "rates": [min(pair) / size for size in pair]}
-        for label, pair in sizes.items()
-        if math.prod(pair)
-    ]
-    per_label = F.inline(constant_array(rates, "struct<label:string,rates:array<double>>"))
+    plans = constant_array(
+        (
+            {"label": label, "rates": shares, "weights": (weights or {}).get(label, (1, 1))}
+            for label, shares in rates.items()
+        ),
+        "struct<label:string,rates:array<double>,weights:array<double>>",
+    )
     return (
-        rows.select(key, "labels", per_label)
+        rows.select("*", F.inline(plans))
         .withColumn("y", F.array_contains("labels", F.col("label")).cast("int"))
-        .where(uniform(seed, "label", key) < F.col("rates")[F.col("y")])
-        .select("label", key, "y")
+        .where(uniform(seed, "label", key) < F.expr("rates[y]"))
+        .withColumn("weight", F.expr("weights[y] / rates[y]"))
+        .drop("rates", "weights")
     )
+
+
+def undersample(rows: DataFrame, key: str, counts: ClassCounts, seed: int = 42) -> DataFrame:
+    """Per label with two classes, the smaller one and about as many random rows of the larger."""
+    by_label = counts.balancing_rates().items()
+    rates = {label: shares for label, shares in by_label if all(counts.class_rows(label))}
+    return draw_per_label(rows, key, rates, seed=seed).select("label", key, "y")

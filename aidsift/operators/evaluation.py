@@ -5,12 +5,14 @@ and ``predicted``. Held-out test rows and logged calls to outside classifiers bo
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize
 from aidsift.functions.expressions import ratio_or_zero
+from aidsift.functions.label_sets import label_array
 from aidsift.operators.labels import per_label
 from aidsift.operators.ordering import running_totals
 
@@ -18,6 +20,38 @@ MEASURES = ("precision", "recall", "f1")
 MAJORITY_SHARE = 0.5
 
 
+@dataclass(frozen=True)
+class Quality:
+    """One model's measures for every label, as a table and as sorted lines, and their averages."""
+
+    by_label: DataFrame
+    lines: list[dict]
+    averages: list[dict]
+
+    @classmethod
+    def of(cls, verdicts: DataFrame, labels: Sequence[str]) -> "Quality":
+        """Measure the verdicts, which are computed once. Without any, all measures are 0."""
+        verdicts = materialize(verdicts.select("actual", "predicted"))
+        no_rows = verdicts.sparkSession.range(1).select(label_array(), label_array(), "id")
+        counts = _confusion(_outcomes(verdicts, ()).union(no_rows), labels, ())
+        by_label = materialize(add_measures(counts))
+        lines, means = sorted(by_label.collect()), averages(verdicts, labels).collect()
+        return cls(by_label, [row.asDict() for row in lines], [row.asDict() for row in means])
+
+    def summary(self) -> dict:
+        """Everything, fit for a JSON report."""
+        return {"averages": self.averages, "by_label": self.lines}
+
+    def __str__(self) -> str:
+        """A table to read, with three decimals."""
+        table = [f"{'':24}" + "".join(f"{name:>10}" for name in (*MEASURES, "support"))]
+        for line in (*self.lines, *self.averages):
+            name = line.get("label") or f"{line['average']} average"
+            measures = "".join(f"{line[measure]:10.3f}" for measure in MEASURES)
+            table.append(f"{name:24}{measures}{line['support']:10}")
+        return "\n".join(table)
+
+
 def confusion(verdicts: DataFrame, labels: Sequence[str], *by: str) -> DataFrame:
     """The confusion matrix and the accuracy of each label."""
     return _confusion(_outcomes(verdicts, by), labels, by)
@@ -143,7 +177,7 @@ def _confusion(outcomes: DataFrame, labels: Sequence[str], by: Sequence[str]) ->
         per_label(outcomes, labels, "actual")
         .groupBy(*by, "label")
         .agg(*counts)
-        .withColumn("accuracy", F.expr("(tn + tp) / (tn + fp + fn + tp)"))
+        .withColumn("accuracy", ratio_or_zero(F.expr("tn + tp"), F.expr("tn + fp + fn + tp")))
     )
 
 

@@ -1,128 +1,148 @@
 """Translating foreign messages, so that the English classifier can read them.
 
-Everything is learned from the messages that people have translated already, whose ``original``
-differs from their ``message``. What the data gives no evidence for is left as it is.
+Everything is learned from pairs of an ``original`` and its ``translation`` by a person. What they
+give no evidence for is left as it is. The language profile, the memory and the glossary grow with
+the pairs, so all three are tables and are joined.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize, spread
-from aidsift.functions.expressions import constant_lookup
 from aidsift.operators.consolidation import with_text
-from aidsift.operators.joins import lookup_join, shuffled
-
-# The most frequent words suffice to tell the language of a text.
-PROFILE_WORDS = 20_000
+from aidsift.operators.joins import hot_keys, lookup_join, shuffled
 
 # A word's translation is sought this many places around its proportional place.
 ALIGNMENT_REACH = 3
 
 # A gloss must be sighted near this share of a word's uses, and the Poisson log-likelihood ratio
 # of so many sightings against chance must reach this value.
-MIN_SHARE_OF_USES = 0.6
-MIN_EVIDENCE = 12.0
+MIN_SHARE_OF_USES = 0.4
+MIN_EVIDENCE = 8.0
+
+# Of glosses that always occur together the nearest wins: each place off costs this much evidence.
+_COST_PER_PLACE = 0.1
+
+# Senders often leave accents out, so words are compared without them.
+_ACCENTED, _PLAIN = "àáâãäçèéêëìíîïñòóôõöùúûü", "aaaaaceeeeiiiinooooouuuu"
 
 
 def translate_foreign(messages: DataFrame) -> DataFrame:
-    """Each message with text as ``english``, with the ``method`` that gave it.
+    """Translate the stored messages that have a text, learning from their own originals."""
+    pairs = messages.selectExpr("original", "message AS translation")
+    texts = with_text(messages).select("msg_seq", "message")
+    translated = with_english(spread(texts, "msg_seq"), "msg_seq", pairs)
+    return translated.select("msg_seq", "is_foreign", "method", "english")
+
+
+def with_english(messages: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Add ``is_foreign``, ``english`` and the ``method`` that gave it; null counts as empty text.
 
     * ``none``: the message is English already.
     * ``memory``: the same words were translated before; their most common translation is used.
     * ``glossary``: some words were replaced one by one.
     * ``untranslated``: the message is foreign and nothing is known of it, so a person is needed.
     """
-    examples = translated_pairs(messages)
-    texts = spread(with_text(messages).select("msg_seq", "message"), "msg_seq")
-    texts = texts.withColumn("words", _words("message"))
-    texts = materialize(texts.withColumn("is_foreign", _foreignness(examples) > 0))
-    foreign = texts.where("is_foreign").withColumn("wording", F.array_join("words", " "))
-    recalled = lookup_join(foreign, translation_memory(examples), "wording", salt_by="msg_seq")
-    glossed = shuffled(_word_by_word(foreign, learn_glossary(examples)))
-    translated = recalled.join(glossed, "msg_seq", "left").selectExpr(
-        "msg_seq",
+    examples = worded_pairs(pairs)
+    texts = materialize(messages.withColumn("words", _words("message")))
+    known = language_profile(examples).join(shuffled(learn_glossary(examples)), "word", "left")
+    read = texts.join(shuffled(_word_by_word(texts, key, known)), key, "left")
+    read = read.withColumn("is_foreign", F.expr("(foreignness > 0) <=> true"))
+    wording = F.array_join("words", " ")
+    recalled = lookup_join(
+        read.withColumn("wording", F.when(F.col("is_foreign"), wording)),
+        translation_memory(examples),
+        "wording",
+        salt_by=key,
+        hot=hot_keys(texts.withColumn("wording", wording), "wording"),
+    )
+    return recalled.selectExpr(
+        *messages.columns,
         "is_foreign",
-        "CASE WHEN recalled IS NOT NULL THEN 'memory' WHEN glossed IS NOT NULL THEN 'glossary'"
-        " ELSE 'untranslated' END AS method",
-        "coalesce(recalled, glossed, message) AS english",
+        "CASE WHEN NOT is_foreign THEN 'none' WHEN recalled IS NOT NULL THEN 'memory'"
+        " WHEN glossed IS NOT NULL THEN 'glossary' ELSE 'untranslated' END AS method",
+        "coalesce(recalled, if(is_foreign, glossed, NULL), message, '') AS english",
     )
-    native = texts.where("NOT is_foreign").selectExpr("msg_seq", "is_foreign", "'none'", "message")
-    return translated.union(native)
 
 
-def translated_pairs(messages: DataFrame) -> DataFrame:
-    """Each distinct human translation, with its ``source`` and ``target`` words."""
-    pairs = messages.where("original != message").select("original", "message").distinct()
-    worded = spread(pairs, "original", "message", scan=messages).select(
-        "message", _words("original").alias("source"), _words("message").alias("target")
+def worded_pairs(pairs: DataFrame) -> DataFrame:
+    """Each distinct human ``translation``, with its ``source`` and ``target`` words."""
+    distinct = pairs.where("original != translation").select("original", "translation").distinct()
+    worded = spread(distinct, "original", "translation", scan=pairs).select(
+        "translation", _words("original").alias("source"), _words("translation").alias("target")
     )
     return materialize(worded).where("size(source) > 0 AND size(target) > 0 AND source != target")
 
 
 def translation_memory(examples: DataFrame) -> DataFrame:
     """For each source ``wording``, its most common translation as ``recalled``."""
-    counts = examples.groupBy(F.array_join("source", " ").alias("wording"), "message").count()
+    counts = examples.groupBy(F.array_join("source", " ").alias("wording"), "translation").count()
     return counts.groupBy("wording").agg(
-        F.expr("min_by(message, struct(-count, message)) AS recalled")
+        F.expr("min_by(translation, struct(-count, translation)) AS recalled")
+    )
+
+
+def language_profile(examples: DataFrame) -> DataFrame:
+    """For every ``word``, the naive Bayes log ``odds`` that it comes from an original."""
+    counts = materialize(
+        examples.selectExpr("*", "posexplode(concat(source, target)) AS (place, word)")
+        .groupBy("word")
+        .agg(
+            F.expr("count_if(place < size(source)) + 1 AS in_sources"),
+            F.expr("count_if(place >= size(source)) + 1 AS in_targets"),
+        )
     )
+    (balance,) = counts.selectExpr("sum(in_targets) / sum(in_sources)").first()
+    return counts.select("word", F.log(F.expr("in_sources / in_targets") * balance).alias("odds"))
 
 
 def learn_glossary(examples: DataFrame) -> DataFrame:
     """For each foreign ``word`` with clear evidence, the English ``gloss`` that goes with it."""
-    first = f"greatest(int((place + 0.5) * size(target) / size(source)) - {ALIGNMENT_REACH}, 0)"
-    nearby = f"array_distinct(slice(target, {first} + 1, {2 * ALIGNMENT_REACH + 1}))"
     uses = examples.selectExpr("*", "posexplode(source) AS (place, word)")
-    sightings = uses.selectExpr("word", f"explode({nearby}) AS gloss").groupBy("word", "gloss")
-    sightings = materialize(sightings.agg(F.count("*").alias("sightings")))
+    sightings = materialize(
+        uses.selectExpr("word", "target", "(place + 0.5d) * size(target) / size(source) AS aim")
+        .selectExpr("*", f"greatest(int(aim) - {ALIGNMENT_REACH}, 0) AS skipped")
+        .selectExpr("*", f"slice(target, skipped + 1, {2 * ALIGNMENT_REACH + 1}) AS nearby")
+        .selectExpr("*", "explode(array_distinct(nearby)) AS gloss")
+        .selectExpr("*", "abs(skipped + array_position(nearby, gloss) - 0.5d - aim) AS off")
+        .groupBy("word", "gloss")
+        .agg(F.count("*").alias("sightings"), F.round(F.avg("off"), 6).alias("off"))
+    )
     word_uses = uses.groupBy("word").agg(F.count("*").alias("uses"))
     all_uses = examples.agg(F.sum(F.size("source"))).scalar()
     by_chance = sightings.groupBy("gloss").agg(F.sum("sightings").alias("anywhere"))
 
     shares = lookup_join(sightings.where("sightings > 1"), word_uses, "word", salt_by="gloss")
     likely = materialize(shares.where(f"sightings >= {MIN_SHARE_OF_USES} * uses"))
+    merit = f"evidence * (1 - {_COST_PER_PLACE} * off)"
     return (
         lookup_join(likely, by_chance, "gloss", salt_by="word")
         .withColumn("expected", F.col("anywhere") / all_uses * F.col("uses"))
         .selectExpr("*", "sightings * ln(sightings / expected) - sightings + expected AS evidence")
         .where(f"sightings > expected AND evidence >= {MIN_EVIDENCE}")
         .groupBy("word")
-        .agg(F.expr("min_by(gloss, struct(-evidence, gloss)) AS gloss"))
+        .agg(F.expr(f"min_by(gloss, struct(-{merit}, gloss)) AS gloss"))
     )
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{N}']+)"))
-
-
-def _foreignness(examples: DataFrame) -> Column:
-    """The naive Bayes log odds that ``words`` come from an original rather than a translation."""
-    counts = (
-        examples.selectExpr("*", "posexplode(concat(source, target)) AS (place, word)")
-        .groupBy("word")
-        .agg(
-            F.expr("count_if(place < size(source)) AS in_sources"),
-            F.expr("count_if(place >= size(source)) AS in_targets"),
-        )
-        .orderBy(F.expr("in_sources + in_targets").desc(), "word")
-        .limit(PROFILE_WORDS)
-    )
-    share = "({0} + 1) / sum({0} + 1) OVER ()".format
-    profile = counts.selectExpr("word", f"ln({share('in_sources')}) - ln({share('in_targets')})")
-    odds_of = constant_lookup(dict(profile.collect()), "double")
-
-    def add(total: Column, word: Column) -> Column:
-        in_other_script = word.rlike(r"[\p{L}&&\P{IsLatin}]").cast("double")
-        return total + F.coalesce(odds_of(word), in_other_script)
+    plain = F.translate(F.lower(text), _ACCENTED, _PLAIN)
+    return F.regexp_extract_all(plain, F.lit(r"([\p{L}\p{M}\p{N}']+)"))
 
-    return F.aggregate("words", F.lit(0.0), add)
 
+def _word_by_word(texts: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Each text's ``foreignness``, and its ``glossed`` form if the glossary knows some word.
 
-def _word_by_word(foreign: DataFrame, glossary: DataFrame) -> DataFrame:
-    """The ``glossed`` text of the messages in which the glossary knows some word."""
-    words = foreign.selectExpr("msg_seq", "posexplode(words) AS (place, word)")
+    An unknown word counts as foreign if it is not in Latin letters.
+    """
+    words = texts.selectExpr(key, "posexplode(words) AS (place, word)")
+    in_other_script = F.col("word").rlike(r"[\p{L}&&\P{IsLatin}]").cast("double")
     in_order = "sort_array(collect_list(struct(place, coalesce(gloss, word) AS word))).word"
     return (
-        lookup_join(words, glossary, "word", salt_by="msg_seq")
-        .groupBy("msg_seq")
-        .agg(F.expr(f"if(count(gloss) > 0, array_join({in_order}, ' '), NULL) AS glossed"))
+        lookup_join(words, known, "word", salt_by=key)
+        .groupBy(key)
+        .agg(
+            F.round(F.sum(F.coalesce("odds", in_other_script)), 6).alias("foreignness"),
+            F.expr(f"if(count(gloss) > 0, array_join({in_order}, ' '), NULL) AS glossed"),
+        )
     )

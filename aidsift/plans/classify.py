@@ -5,22 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import collect_bounded
 from aidsift.functions.expressions import constant_array
 from aidsift.functions.label_sets import label_array
 from aidsift.models.classifier import Classifier
 from aidsift.operators.consolidation import distinct_deliveries
 from aidsift.operators.labels import gather_flags, labels_in_columns, widen
-from aidsift.operators.ordering import number_rows
+from aidsift.operators.ordering import keys_at
+from aidsift.plans.translate import classify_in_english
 from aidsift.sources import schemas, store
 from aidsift.sources.tables import read_checked
 
 
-def classify_inbox(spark: SparkSession, model_folder: str, inbox_path: str, table: str) -> None:
-    """Replace ``table`` by each distinct inbox message with a 0/1 column per label."""
+def classify_inbox(
+    spark: SparkSession,
+    model_folder: str,
+    inbox_path: str,
+    table: str,
+    pairs_path: str | None = None,
+) -> None:
+    """Replace ``table`` by each distinct inbox message with a 0/1 column per label.
+
+    Given a table of translated pairs, foreign messages are translated first.
+    """
     classifier = Classifier.load(spark, model_folder)
     messages = distinct_deliveries(read_checked(spark, inbox_path, schemas.INBOX))
-    results = classifier.classify(messages, "inbox_id")
+    if pairs_path is None:
+        results = classifier.classify(messages, "inbox_id")
+    else:
+        pairs = read_checked(spark, pairs_path, schemas.TRANSLATION_PAIRS)
+        results = classify_in_english(classifier, messages, "inbox_id", pairs)
     store.replace_table(widen(results, classifier.labels, "flagged"), table)
 
 
@@ -48,18 +61,15 @@ def classify_stored_rows(
 def fetch_rows(stored: DataFrame, indexes: Sequence[int]) -> DataFrame:
     """The rows at some indexes, counted from 0 by ``msg_seq`` and wrapping around at the end.
 
-    Only the key column is sorted; the other columns are then read for the found keys alone.
+    The keys are found first; the other columns are then read for those keys alone.
     """
-    numbered, count = number_rows(stored.select("msg_seq"), "msg_seq")
-    places = {index: index % count for index in indexes} if count else {}
-    found = numbered.where(F.col("row_index").isin(list(places.values())))
-    keys = {row.row_index: row.msg_seq for row in collect_bounded(found, len(places), "samples")}
+    found = keys_at(stored, "msg_seq", indexes)
     requests = constant_array(
-        ({"requested_index": i, "row_index": at, "key": keys[at]} for i, at in places.items()),
+        ({"requested_index": i, "row_index": at, "key": key} for i, (at, key) in found.items()),
         "struct<requested_index:bigint,row_index:bigint,key:bigint>",
     )
     return (
-        stored.where(F.col("msg_seq").isin(list(keys.values())))
+        stored.where(F.col("msg_seq").isin([key for _, key in found.values()]))
         .select(F.inline(requests), "*")
         .where("key = msg_seq")
         .drop("key")

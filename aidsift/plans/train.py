@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aidsift.cluster import materialize
 from aidsift.models.classifier import Recipe
 from aidsift.models.search import FOREST_GRID, Trial, best_trial, cross_validate
-from aidsift.models.training_data import TrainingData
-from aidsift.operators import evaluation
+from aidsift.models.training_data import KEY, TrainingData
+from aidsift.operators.balancing import sample_weight
+from aidsift.operators.evaluation import Quality
 from aidsift.operators.labels import gather_flags, labels_in_columns
 from aidsift.sources import schemas
 from aidsift.sources.dictionaries import Lexicon
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "training_report.json"
 
+# Undamped, a few messages with many rare labels would outweigh all others together.
+WEIGHTED_RECIPE = Recipe(weight_power=0.2)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -37,8 +41,7 @@ class TrainingReport:
 
     winner: Recipe
     trials: Sequence[Trial]
-    by_label: DataFrame
-    averages: list[dict]
+    quality: Quality
 
 
 def read_training_set(spark: SparkSession, table: str) -> TrainingSet:
@@ -81,17 +84,38 @@ def tune_and_evaluate(
     classifier = data.fit(winner)
     classifier.save(model_folder)
 
-    verdicts = materialize(data.verdicts(classifier))
-    by_label = materialize(evaluation.add_measures(evaluation.confusion(verdicts, data.labels)))
-    averages = [row.asDict() for row in evaluation.averages(verdicts, data.labels).collect()]
-    log.info("Averages on the test rows: %s", averages)
-    summary = {
-        "stored_rows": stored.stored_rows,
-        "labelled_rows": stored.labelled_rows,
-        "winner": asdict(winner),
-        "averages": averages,
-        "by_label": [row.asDict() for row in sorted(by_label.collect())],
-        "trials": [asdict(trial) for trial in trials],
-    }
-    write_json(spark, f"{model_folder}/{REPORT_FILE}", summary)
-    return TrainingReport(winner, trials, by_label, averages)
+    quality = Quality.of(data.verdicts(classifier), data.labels)
+    search = {"winner": asdict(winner), "trials": [asdict(trial) for trial in trials]}
+    _report(stored, quality, search, model_folder)
+    return TrainingReport(winner, trials, quality)
+
+
+def train_weighted(
+    spark: SparkSession,
+    table: str,
+    model_folder: str,
+    lexicon: Lexicon,
+    recipe: Recipe = WEIGHTED_RECIPE,
+) -> DataFrame:
+    """Fit on a stratified split, with one weight per message that offsets its labels' imbalance.
+
+    The model and a report on the test rows are saved. Returns each labelled row with its ``split``
+    and ``actual`` labels, and its ``weight`` in training or else its ``predicted`` labels.
+    """
+    stored = read_training_set(spark, table)
+    data = TrainingData.prepare(stored.rows, stored.labels, lexicon, stratified=True)
+    classifier = data.fit(recipe)
+    classifier.save(model_folder)
+
+    tested = materialize(classifier.predict(data.test, KEY).drop("tokens"))
+    _report(stored, Quality.of(tested, data.labels), {"recipe": asdict(recipe)}, model_folder)
+    weighted = data.train.withColumn("weight", sample_weight(data.counts, recipe.weight_power))
+    rows = weighted.withColumnRenamed("labels", "actual").unionByName(tested, True)
+    return rows.select(KEY, "split", "weight", "actual", "predicted")
+
+
+def _report(stored: TrainingSet, quality: Quality, settings: dict, model_folder: str) -> None:
+    log.info("Quality on the test rows:\n%s", quality)
+    counts = {"stored_rows": stored.stored_rows, "labelled_rows": stored.labelled_rows}
+    content = counts | settings | quality.summary()
+    write_json(stored.rows.sparkSession, f"{model_folder}/{REPORT_FILE}", content)

@@ -1,17 +1,13 @@
 """The quality of the outside classifiers in the prediction log, against the hand labels."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from aidsift.cluster import materialize, scratch_folder
+from aidsift.cluster import materialize, output_folder
 from aidsift.operators import evaluation, label_statistics, prediction_log
 from aidsift.operators.joins import hot_keys
 from aidsift.operators.labels import label_names
 from aidsift.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 class _LoggedCalls:
     """The logged calls of a folder of tables, lined up with their true labels."""
@@ -48,12 +44,11 @@ def confusion_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _LoggedCalls(spark, data_dir).confusion()
 
 
-def prf_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def prf_by_label(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Precision, recall, F1 and support per model and label; also saved as a readable report."""
     measures = materialize(_LoggedCalls(spark, data_dir).measures())
-    path = scratch_folder(spark, "quality-report")
+    path = output_folder(spark, "quality-report", output)
     evaluation.readable_report(measures, "model", "label").write.csv(path, sep="\t", header=True)
-    log.info("The readable quality report is in %s", path)
     return measures
 
 

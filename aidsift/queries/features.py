@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize, scratch_folder
+from aidsift.cluster import materialize, output_folder
 from aidsift.models.features import FeatureSettings, Vocabulary, choose_terms, term_statistics
 from aidsift.models.stages import TextStages
 from aidsift.operators.consolidation import distinct_deliveries, with_text
@@ -17,10 +17,11 @@ from aidsift.sources.tables import Tables
 MAX_DF_PERCENTS = (50, 75, 100)
 
 
-def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the vocabulary of the 5000 most frequent tokens and token pairs."""
     tables = Tables(spark, data_dir)
-    return spark.read.parquet(_saved_vocabulary(tables, inputs.tokenized(tables))).drop("idf")
+    path = _saved_vocabulary(tables, inputs.tokenized(tables), output)
+    return spark.read.parquet(path).drop("idf")
 
 
 def vocabulary_by_max_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +60,17 @@ def weighted_features(
     return _long_form(vocabulary.vectorize(rows, "msg_seq", settings), "msg_seq")
 
 
-def featurize_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def featurize_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of the new messages under the saved vocabulary of the stored ones."""
     tables = Tables(spark, data_dir)
     text = TextStages.of(load_lexicon(tables))
-    path = _saved_vocabulary(tables, text.prepare(inputs.texts(tables)))
+    path = _saved_vocabulary(tables, text.prepare(inputs.texts(tables)), output)
     inbox = text.prepare(distinct_deliveries(tables.inbox))
     return _long_form(Vocabulary.load(spark, path).vectorize(inbox, "inbox_id"), "inbox_id")
 
 
-def _saved_vocabulary(tables: Tables, tokenized: DataFrame) -> str:
-    path = scratch_folder(tables.spark, "vocabulary")
+def _saved_vocabulary(tables: Tables, tokenized: DataFrame, output: str | None) -> str:
+    path = output_folder(tables.spark, "vocabulary", output)
     Vocabulary.fit(tokenized, row_count=with_text(tables.messages).count()).save(path)
     return path
 

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aidsift.cluster import materialize, scratch_folder, spread
+from aidsift.cluster import materialize, output_folder, scratch_folder, spread
 from aidsift.models.features import Vocabulary
 from aidsift.models.stages import LemmaTokenizer, TextStages
 from aidsift.models.training_data import TrainingData
 from aidsift.operators import consolidation
 from aidsift.operators.labels import label_names
-from aidsift.plans.load import build_store
+from aidsift.plans.load import build_store, load_csv_records
 from aidsift.sources.dictionaries import load_lemmas, load_lexicon, load_stop_words
 from aidsift.sources.tables import Tables
+from aidsift.sources.uploads import split_uploads
 
 
 def texts(tables: Tables) -> DataFrame:
@@ -60,17 +61,32 @@ def training_data(tables: Tables, labels: Sequence[str] | None = None) -> Traini
     """The labelled messages, ready for fitting the given labels or else all of them."""
     lexicon = load_lexicon(tables)
     labels = label_names(tables.categories) if labels is None else labels
-    return TrainingData.prepare(cleaned_with_labels(tables, lexicon.stop_words), labels, lexicon)
+    rows = consolidation.label_messages(tables.messages, tables.categories)
+    rows = consolidation.add_cleaned_message(consolidation.only_labelled(rows), lexicon.stop_words)
+    return TrainingData.prepare(rows, labels, lexicon)
 
 
-def written_store(tables: Tables) -> str:
-    """Build the message store in a new folder and return its path."""
-    table = scratch_folder(tables.spark, "store")
+def written_store(tables: Tables, output: str | None = None) -> str:
+    """Build the message store in ``output`` or a new folder, and return its path."""
+    table = output_folder(tables.spark, "store", output)
     paths = tables.path("messages"), tables.path("message_categories")
     build_store(tables.spark, *paths, table, load_stop_words(tables))
     return table
 
 
+def csv_records(tables: Tables, file_column: str) -> DataFrame:
+    """The numbered records of one kind of uploaded file."""
+    return split_uploads(spread(tables.uploads, "upload_id"), file_column)
+
+
+def written_csv_store(tables: Tables, output: str | None = None) -> str:
+    """Load the uploads into a store in ``output`` or a new folder, and return its path."""
+    table = output_folder(tables.spark, "store", output)
+    records = csv_records(tables, "messages_csv"), csv_records(tables, "categories_csv")
+    load_csv_records(*records, table, load_stop_words(tables))
+    return table
+
+
 def saved_model(tables: Tables) -> str:
     """Fit the classifier with the best known settings and return the folder it is saved in."""
     folder = scratch_folder(tables.spark, "model")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import scratch_folder, spread
+from aidsift.cluster import output_folder, spread
 from aidsift.functions.label_sets import column_name, exact_labels, loose_labels, multi_hot
 from aidsift.operators import label_statistics as statistics
 from aidsift.operators import labels as label_file
@@ -24,12 +24,12 @@ def label_item_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_file.item_census(Tables(spark, data_dir).categories)
 
 
-def multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_hot_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the label file with a 0/1 column per label, and return those columns as ``flags``."""
     categories = Tables(spark, data_dir).categories
     labels = label_names(categories)
     rows = _with_labels(categories, exact_labels(F.col("categories")))
-    wide = replace_table(widen(rows, labels), scratch_folder(spark, "label-matrix"))
+    wide = replace_table(widen(rows, labels), output_folder(spark, "label-matrix", output))
     flags = F.array(*map(column_name, labels)).cast("array<int>").alias("flags")
     return wide.select("cat_seq", "id", flags, "label_sum")
 
@@ -99,10 +99,11 @@ def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.genre_counts(Tables(spark, data_dir).messages)
 
 
-def refresh_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the series of the three overview charts as JSON, and return them."""
     tables = Tables(spark, data_dir)
-    return refresh_charts(tables.messages, tables.categories, scratch_folder(spark, "overview"))
+    folder = output_folder(spark, "overview", output)
+    return refresh_charts(tables.messages, tables.categories, folder)
 
 
 def _with_labels(categories: DataFrame, labels: Column) -> DataFrame:

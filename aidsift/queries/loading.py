@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import scratch_folder, spread
+from aidsift.cluster import output_folder
 from aidsift.functions.label_sets import multi_hot
 from aidsift.operators import consolidation
 from aidsift.operators.labels import gather_flags, label_names, widen
@@ -13,7 +13,6 @@ from aidsift.plans.train import read_training_set
 from aidsift.queries import inputs
 from aidsift.sources.dictionaries import load_stop_words
 from aidsift.sources.tables import Tables
-from aidsift.sources.uploads import split_uploads
 
 # The row indexes of the stored messages that are offered as examples.
 SAMPLE_INDEXES = (25790, 13201, 23110)
@@ -21,38 +20,36 @@ SAMPLE_INDEXES = (25790, 13201, 23110)
 _CONTENT = ("message", "original", "genre", "categories", "labels", "label_sum", "cleaned_message")
 
 
-def read_messages_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all uploaded message files; bad ones are marked and quarantined."""
-    records = _records(Tables(spark, data_dir), "messages_csv")
-    return load.accept_messages(records, scratch_folder(spark, "quarantine"))
+    records = inputs.csv_records(Tables(spark, data_dir), "messages_csv")
+    return load.accept_messages(records, output_folder(spark, "quarantine", output))
 
 
-def read_categories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_categories_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all uploaded label files, with a count of their invalid items."""
-    records = _records(Tables(spark, data_dir), "categories_csv")
-    return load.accept_categories(records, scratch_folder(spark, "quarantine"))
+    records = inputs.csv_records(Tables(spark, data_dir), "categories_csv")
+    return load.accept_categories(records, output_folder(spark, "quarantine", output))
 
 
-def etl_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_csv_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploads into a store, pairing records by position, and read it back."""
-    tables, table = Tables(spark, data_dir), scratch_folder(spark, "store")
-    records = _records(tables, "messages_csv"), _records(tables, "categories_csv")
-    load.load_csv_records(*records, table, load_stop_words(tables))
+    table = inputs.written_csv_store(Tables(spark, data_dir), output)
     return gather_flags(spark.read.parquet(table)).select("upload_id", "record_no", *_CONTENT)
 
 
-def build_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_message_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the store, attaching each id's latest labels to its messages, and read it back."""
-    table = inputs.written_store(Tables(spark, data_dir))
+    table = inputs.written_store(Tables(spark, data_dir), output)
     return gather_flags(spark.read.parquet(table)).select("msg_seq", "id", *_CONTENT)
 
 
-def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_store_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the store's rows as CSV with a row index, and return what the files hold."""
     tables = Tables(spark, data_dir)
     rows = consolidation.consolidate(tables.messages, tables.categories, load_stop_words(tables))
     wide = widen(rows, label_names(tables.categories))
-    exported = load.export_csv(wide, tables.messages, scratch_folder(spark, "export"))
+    exported = load.export_csv(wide, tables.messages, output_folder(spark, "export", output))
     return exported.select("row_index", *(name for name in _CONTENT if name != "labels"))
 
 
@@ -87,7 +84,3 @@ def etl_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     labels, stop_words = label_names(tables.categories), load_stop_words(tables)
     return consolidation.quality_counters(tables.messages, tables.categories, labels, stop_words)
-
-
-def _records(tables: Tables, file_column: str) -> DataFrame:
-    return split_uploads(spread(tables.uploads, "upload_id"), file_column)

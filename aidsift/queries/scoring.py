@@ -2,26 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidsift.cluster import scratch_folder
+from aidsift.cluster import output_folder, scratch_folder
 from aidsift.operators.consolidation import distinct_deliveries
 from aidsift.operators.voting import vote_by_neighbors
 from aidsift.plans import classify
 from aidsift.plans.route import RoutingRun
 from aidsift.plans.train import train
+from aidsift.plans.translate import classify_translated
 from aidsift.queries import inputs
 from aidsift.queries.loading import SAMPLE_INDEXES
 from aidsift.sources.dictionaries import load_lexicon
 from aidsift.sources.tables import Tables
 
 
-def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flagged and unflagged topics of each new message, by a freshly saved model."""
-    tables, results = Tables(spark, data_dir), scratch_folder(spark, "classified")
+    tables, results = Tables(spark, data_dir), output_folder(spark, "classified", output)
     classify.classify_inbox(spark, inputs.saved_model(tables), tables.path("inbox"), results)
     rows = classify.read_results(spark, results)
     return rows.select("inbox_id", "cleaned_message", "flagged", "unflagged")
 
 
+def classify_translated_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each field message in English, with its flagged topics and the labels given by hand."""
+    tables, results = Tables(spark, data_dir), output_folder(spark, "classified", output)
+    paths = tables.path("field_messages"), tables.path("translation_pairs")
+    classify_translated(spark, *paths, inputs.saved_model(tables), results)
+    rows = spark.read.parquet(results)
+    return rows.select("msg_seq", "is_foreign", "english", "cleaned_message", "flagged", "actual")
+
+
 def classify_stored_samples(
     spark: SparkSession, data_dir: str, indexes: tuple[int, ...] = SAMPLE_INDEXES
 ) -> DataFrame:
@@ -32,9 +44,11 @@ def classify_stored_samples(
     return classify.classify_stored_rows(spark, model_folder, table, indexes)
 
 
-def route_inbox_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_inbox_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load, train and classify in one run; gives the contents of each label's folder."""
-    run = RoutingRun(spark, scratch_folder(spark, "routing"))
+    run = RoutingRun(spark, output_folder(spark, "routing", output))
     run.run(Tables(spark, data_dir))
     return run.routes()
 

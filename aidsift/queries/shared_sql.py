@@ -1,6 +1,7 @@
 """Common table expressions of the DuckDB statements.
 
-They are written for plainness rather than speed, and share no logic with the Spark jobs.
+They are written for plainness rather than speed. They share the tables of rewrites, suffixes and
+null words with the Spark jobs, so those tables are tested separately, on literal examples.
 """
 
 import re

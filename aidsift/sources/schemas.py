@@ -32,6 +32,9 @@ PREDICTION_LOG = _schema(
     scores=ArrayType(_schema(label=_STRING, score=DoubleType())),
 )
 
+TRANSLATION_PAIRS = _schema(pair_id=_LONG, original=_STRING, translation=_STRING)
+FIELD_MESSAGES = _schema(msg_seq=_LONG, message=_STRING, genre=_STRING, categories=_STRING)
+
 # The columns that training needs of the message store, besides those of the labels.
 STORE = _schema(msg_seq=_LONG, label_sum=IntegerType(), cleaned_message=_STRING)
 

@@ -13,6 +13,8 @@ SCHEMAS = {
     "csv_uploads": schemas.UPLOADS,
     "inbox": schemas.INBOX,
     "prediction_log": schemas.PREDICTION_LOG,
+    "translation_pairs": schemas.TRANSLATION_PAIRS,
+    "field_messages": schemas.FIELD_MESSAGES,
     "stop_words": schemas.STOP_WORDS,
     "lemmas": schemas.LEMMAS,
     "word_tags": schemas.WORD_TAGS,

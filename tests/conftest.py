@@ -5,8 +5,9 @@ import os
 import pytest
 
 from aidsift.session import build_session
+from aidsift.sources.tables import SCHEMAS
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import read_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,18 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def few_labels_dir(tmp_path_factory, medium_dir):
+    """The medium tables with only some of their labels."""
+    wanted = ("asks_help-", "lone_minor-", "meals-", "water-", "windstorm-")
+    rows = {table: read_rows(medium_dir, table) for table in SCHEMAS}
+    rows["message_categories"] = [
+        (*keys, packed and ";".join(item for item in packed.split(";") if item.startswith(wanted)))
+        for *keys, packed in rows["message_categories"]
+    ]
+    return write_tables(tmp_path_factory.mktemp("few_labels"), **rows)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.ROWS)

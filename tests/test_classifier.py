@@ -1,15 +1,15 @@
 """Saving, tuning and applying the whole classifier."""
 
+import json
 from dataclasses import replace
 
 import pytest
 
 from aidsift import cli
 from aidsift.models import search
-from aidsift.models.classifier import MANIFEST, Classifier, IncompleteModelError, Recipe
+from aidsift.models.classifier import Classifier, IncompleteModelError, Recipe
 from aidsift.models.features import FeatureSettings, Vocabulary
-from aidsift.models.forests import LabelForests
-from aidsift.models.growing import ForestSettings
+from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.operators.balancing import ClassCounts
 from aidsift.operators.splits import assign_folds
 from aidsift.plans import classify
@@ -20,11 +20,12 @@ from aidsift.streaming.inbox import ClassifyInbox
 from tests.support import read_rows, write_rows
 
 SMALL_FOREST = ForestSettings(trees=8, depth=2)
+LABELS = ["asks_help", "lone_minor", "relevant", "water"]
 
 
 @pytest.fixture(scope="module")
 def data(spark, small_dir):
-    return inputs.training_data(Tables(spark, small_dir))
+    return inputs.training_data(Tables(spark, small_dir), LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_a_save_replaces_the_earlier_model(spark, data, classifier, folder):
     for _ in range(2):
         later.save(folder)
         loaded = Classifier.load(spark, folder)
-        assert (loaded.feature_settings, loaded.vocabulary.size) == (recipe.features, 40)
+        assert (loaded.recipe.features, loaded.vocabulary.size) == (recipe.features, 40)
     assert predictions(data, loaded) == predictions(data, later) != predictions(data, classifier)
 
 
@@ -65,9 +66,35 @@ def test_a_stopped_save_is_never_loaded(spark, data, classifier, folder, tmp_pat
     assert predictions(data, Classifier.load(spark, folder)) == predictions(data, classifier)
     with pytest.raises(IncompleteModelError):
         Classifier.load(spark, str(tmp_path / "new"))
-    (tmp_path / "new" / MANIFEST).write_text('{"format_version": 1, "slo')
+
+
+def test_a_manifest_that_was_cut_off_is_passed_over(spark, data, classifier, folder, tmp_path):
+    # What a stop in the middle of writing a manifest leaves behind, made up for the test.
+    for target in (tmp_path / "model", tmp_path):
+        (target / "manifest-2.json").write_text('{"format_version": 2, "par')
+    assert predictions(data, Classifier.load(spark, folder)) == predictions(data, classifier)
     with pytest.raises(IncompleteModelError):
-        Classifier.load(spark, str(tmp_path / "new"))
+        Classifier.load(spark, str(tmp_path))
+    replace(classifier, recipe=Recipe(balanced=True)).save(folder)
+    assert Classifier.load(spark, folder).recipe.balanced
+
+
+def test_a_saved_model_is_judged_by_label_name_and_left_unchanged(spark, folder, tmp_path, caplog):
+    columns = "msg_seq bigint, Cat_water int, Cat_other int, label_sum int, cleaned_message string"
+    rows = [(1, 1, 0, 1, "need water"), (2, 0, 1, 1, ""), (3, 0, 0, 0, "water")]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "store"))
+    files = sorted((tmp_path / "model").rglob("*"))
+    cli.main(["evaluate", folder, str(tmp_path / "store"), "--report", str(tmp_path / "r.json")])
+
+    report = json.loads((tmp_path / "r.json").read_text())
+    assert (report["only_in_model"], report["only_in_table"]) == (LABELS[:3], ["other"])
+    assert [(line["label"], line["support"]) for line in report["by_label"]] == [
+        (label, label == "water") for label in LABELS
+    ]
+    assert report["by_label"][LABELS.index("relevant")]["fp"] == 2
+    assert report["settings"]["forest"]["trees"] == SMALL_FOREST.trees
+    assert "samples average" in caplog.text and "     0.000     0.000" in caplog.text
+    assert sorted((tmp_path / "model").rglob("*")) == files
 
 
 def test_a_joined_vocabulary_predicts_the_same(data, classifier):
@@ -77,8 +104,8 @@ def test_a_joined_vocabulary_predicts_the_same(data, classifier):
 
 def test_shared_fits_score_as_separate_fits_do(data):
     grid = [
-        Recipe(FeatureSettings(max_terms=None), replace(SMALL_FOREST, min_split=2)),
-        Recipe(FeatureSettings(2, 75, 10**6, False, 0.8, 1.0), replace(SMALL_FOREST, trees=3)),
+        Recipe(FeatureSettings(max_terms=None), replace(SMALL_FOREST, min_split=4)),
+        Recipe(FeatureSettings(2, 75, 10**6, False, 0.8, 1.0), SMALL_FOREST),
         Recipe(FeatureSettings(2, 50, None, False, 1.0, 0.5), replace(SMALL_FOREST, min_split=60)),
         Recipe(FeatureSettings(1, 5, 200, True), SMALL_FOREST),
     ]

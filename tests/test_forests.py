@@ -1,23 +1,22 @@
-"""The forest learner, on small made-up vectors and against a row-by-row walk of its trees."""
+"""The forests and linear models of several labels, on small made-up vectors."""
 
 import random
 from dataclasses import replace
 
-import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from aidsift.models.features import VECTOR_TYPE
-from aidsift.models.forests import FeatureSpace, LabelForests
-from aidsift.models.growing import ForestSettings
-from aidsift.models.screening import Target
-from aidsift.models.trees import ALWAYS, CUTS, Forest, Pruning
-from aidsift.operators.balancing import ClassCounts
-from tests.support import session_settings
+from aidsift.models.forests import ForestSettings, LabelForests
+from aidsift.models.linear import LinearModels
+from aidsift.operators.balancing import ClassCounts, draw_per_label
+from tests.support import micro_f1
 
 LABELS = ["absent", "always", "both", "large", "never", "noisy"]
-SPACE = FeatureSpace(size=30, scale=1.0)
-SETTINGS = ForestSettings(trees=12, min_split=2, candidates=16)
+FEATURES = 30
+SETTINGS = ForestSettings(trees=12, min_split=2, bins=8, max_class_rows=None)
+SCHEMA = f"key bigint, labels array<string>, features {VECTOR_TYPE}"
 
 
 def made_up_row(key: int) -> tuple:
@@ -34,31 +33,18 @@ def made_up_row(key: int) -> tuple:
 
 
 def table(spark, keys):
-    schema = f"key bigint, labels array<string>, features {VECTOR_TYPE}"
-    return spark.createDataFrame([made_up_row(key) for key in keys], schema)
+    return spark.createDataFrame([made_up_row(key) for key in keys], SCHEMA).cache()
 
 
-def fit(rows, settings=SETTINGS, labels=LABELS, space=SPACE, balanced=False):
-    return LabelForests.fit(rows, "key", ClassCounts.of(rows, labels), space, settings, balanced)
+def fit(rows, settings=SETTINGS, labels=LABELS, size=FEATURES, balanced=False, chained=False):
+    counts = ClassCounts.of(rows, labels)
+    weights = {label: counts.weights(label) for label in labels if balanced}
+    examples = draw_per_label(rows, "key", counts.rates_within(settings.max_class_rows), weights)
+    return LabelForests.fit(examples, labels, size, settings, chained)
 
 
-def walk(forest: Forest, vector: dict[int, float]) -> float:
-    """The forest's probability, found one tree and one node at a time."""
-    shares = []
-    for node in range(forest.trees):
-        share = forest.nodes["share"][node]
-        while len(children := np.flatnonzero(forest.nodes["parent"] == node)):
-            for node in sorted(children, key=lambda child: forest.nodes["branch"][child]):
-                test = forest.nodes["test"][node]
-                if test == ALWAYS or vector.get(test // len(CUTS), 0) > CUTS[test % len(CUTS)]:
-                    break
-            share = forest.nodes["share"][node] if forest.nodes["rows"][node] else share
-        shares.append(share)
-    return float(np.mean(shares))
-
-
-def assert_same_trees(first, second):
-    assert [f.nodes.tolist() for f in first] == [f.nodes.tolist() for f in second]
+def trees_of(model: LabelForests) -> dict[str, list[str]]:
+    return {label: f.toDebugString.splitlines()[1:] for label, f in model.forests.items()}
 
 
 @pytest.fixture(scope="module")
@@ -77,80 +63,80 @@ def model(train):
 
 
 def test_rules_on_absence_conjunction_size_and_one_class_are_learned(model, held_out):
-    for row in held_out.withColumn("predicted", model.predict("features")).collect():
+    for row in model.predict(held_out).collect():
         assert set(row.predicted) - {"noisy"} == set(row.labels) - {"noisy"}
 
 
-def test_scores_equal_a_walk_through_the_trees(model, held_out):
-    for row in held_out.withColumn("scores", model.scores("features")).take(40):
-        expected = [walk(forest, dict(row.features)) for forest in model.forests]
-        assert row.scores == pytest.approx(expected, abs=1e-4)
-
-
-def test_children_share_out_the_rows_of_their_parent_and_trees_see_different_halves(model):
-    nodes = model.forests[LABELS.index("noisy")].nodes
-    for parent in set(nodes["parent"]) - {-1}:
-        children = nodes[nodes["parent"] == parent]
-        assert children["rows"].sum() == nodes["rows"][parent]
-        assert children["rows"] @ children["share"] == pytest.approx(
-            nodes["rows"][parent] * nodes["share"][parent]
-        )
-    root_rows = nodes["rows"][: SETTINGS.trees]
-    assert len(set(root_rows)) > 1
-    assert all(300 < rows < 400 for rows in root_rows)
+def test_scores_are_each_forests_own_probability(model, held_out):
+    for row in model.score(held_out).take(5):
+        vector = SparseVector(FEATURES, made_up_row(row.key)[2])
+        for label, forest in model.forests.items():
+            assert row.scores[LABELS.index(label)] == forest.predictProbability(vector)[1]
 
 
-def test_forests_do_not_depend_on_partitioning_or_batch_size(spark, model, train, monkeypatch):
-    monkeypatch.setattr("aidsift.models.forests._ROWS_PER_TASK", 100)
-    monkeypatch.setattr("aidsift.models.screening._CELLS_PER_TASK", 10)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        again = fit(train.repartition(3).sortWithinPartitions(F.desc("key")))
-    assert_same_trees(again.forests, model.forests)
+def test_forests_do_not_depend_on_partitioning_or_row_order(model, train):
+    again = fit(train.repartition(3).sortWithinPartitions(F.desc("key")))
+    assert trees_of(again) == trees_of(model)
 
 
-def test_a_label_with_one_class_scores_as_that_class_even_if_trees_see_no_row(spark, held_out):
+def test_a_label_with_one_class_scores_as_that_class(spark, held_out):
     forests = fit(table(spark, [1]), labels=["always", "never"])
-    assert held_out.select(forests.scores("features")).distinct().collect() == [([1.0, 0.0],)]
+    assert forests.score(held_out).select("scores").distinct().collect() == [([1.0, 0.0],)]
 
 
 def test_a_label_gets_the_same_forest_alone(model, train):
-    assert_same_trees(fit(train, labels=["noisy"]).forests, model.forests[-1:])
+    assert trees_of(fit(train, labels=["noisy"]))["noisy"] == trees_of(model)["noisy"]
 
 
-def test_tighter_settings_give_a_pruning_that_splits_no_small_node(model, train, held_out):
-    tighter = fit(train, replace(SETTINGS, trees=5, min_split=40))
-    assert_same_trees(tighter.forests, [forest.pruned(Pruning(5, 40)) for forest in model.forests])
-    nodes, loose = tighter.forests[-1].nodes, model.forests[-1].nodes
-    assert nodes["rows"][nodes["parent"][5:]].min() >= 40
-    assert loose["rows"][loose["parent"][12:]].min() < 40
-    shared = model.predict_pruned("features", [Pruning(12, 2), Pruning(5, 40)])
-    for both, own in held_out.select(shared, tighter.predict("features")).collect():
-        assert both[1] == own
+def test_no_node_under_the_smallest_split_is_split(spark):
+    rows = table(spark, range(40))
+    loose, tight = (fit(rows, replace(SETTINGS, min_split=n), ["absent"]) for n in (3, 80))
+    assert tight.forests["absent"].totalNumNodes == SETTINGS.trees
+    assert loose.forests["absent"].totalNumNodes > SETTINGS.trees
 
 
-def test_class_weights_make_a_rare_label_count(model, train, held_out):
-    def found(forests):
-        flagged = held_out.where(F.array_contains(forests.predict("features"), "noisy"))
-        return flagged.where("array_contains(labels, 'noisy')").count()
+def test_class_weights_make_a_rare_label_count(train, held_out):
+    def found(balanced):
+        forests = fit(train, replace(SETTINGS, depth=3), ["noisy"], balanced=balanced)
+        return forests.predict(held_out).where("arrays_overlap(labels, predicted)").count()
 
-    assert found(fit(train, balanced=True)) > found(model)
+    assert found(balanced=True) > found(balanced=False)
 
 
-def test_a_chain_learns_from_true_labels_and_predicts_from_its_own(train, held_out):
-    copied = "if(array_contains(labels, 'both'), array('both', 'copy'), array())"
-    rows = train.withColumn("labels", F.expr(copied))
-    chain = fit(rows, labels=["both", "copy"], space=replace(SPACE, chained=True))
-    first, second = (forest.nodes["test"] // len(CUTS) for forest in chain.forests)
-    assert first.max() < SPACE.size == second.max()
-    for row in held_out.select("labels", chain.predict("features").alias("predicted")).collect():
-        assert row.predicted == (["both", "copy"] if "both" in row.labels else [])
+def test_a_bounded_sample_is_weighted_to_stand_for_its_class(train):
+    counts = ClassCounts.of(train, ["both"])
+    drawn = draw_per_label(train, "key", counts.rates_within(150)).groupBy("y")
+    others, carriers = sorted(drawn.agg(F.count("*"), F.sum("weight")).collect())
+    assert carriers[1:] == (counts.carriers["both"],) * 2
+    assert others[1:] == pytest.approx((150, counts.class_rows("both")[0]), rel=0.2)
+
 
+def test_a_label_that_needs_hundreds_of_terms_is_learned(spark):
+    def row(key):
+        draw = random.Random(key)
+        terms = {*draw.sample(range(key % 2, 600, 2), 6), *draw.sample(range(600, 1000), 6)}
+        return key, ["odd"] * (key % 2), [(term, 0.2) for term in sorted(terms)]
 
-def test_gini_gain_is_the_drop_in_weighted_impurity():
-    target = Target("any", rows=0, carriers=0, carrier_weight=3.0, usable_features=0)
+    rows = spark.createDataFrame(map(row, range(1700)), SCHEMA)
+    wide = fit(rows.where("key >= 200"), ForestSettings(depth=25, candidates=50), ["odd"], 1000)
+    assert sum(wide.forests["odd"].featureImportances.indices < 600) > 300
+    tested = wide.predict(rows.where("key < 200")).collect()
+    assert micro_f1([(row.labels, row.predicted) for row in tested]) > 0.85
 
-    def impurity(rows, carriers):
-        return 3 * carriers * (rows - carriers) / (3 * carriers + rows - carriers)
 
-    gains = target.gini_gain(([100], [20]), ([30, 50, 0, 100], [15, 10, 0, 20]))
-    assert gains == pytest.approx([impurity(100, 20) - impurity(30, 15) - impurity(70, 5), 0, 0, 0])
+def test_a_chain_offers_every_earlier_label_and_predicts_from_its_own(train, held_out):
+    copied = "if(array_contains(labels, 'both'), array_append(labels, 'copy'), labels)"
+    rows = train.withColumn("labels", F.expr(copied))
+    chain = fit(rows, labels=["absent", "always", "both", "copy"], chained=True)
+    assert [forest.numFeatures - FEATURES for forest in chain.forests.values()] == [0, 2, 3]
+    assert chain.forests["copy"].featureImportances.toArray().argmax() == FEATURES + 2
+    for row in chain.predict(held_out.withColumnRenamed("labels", "actual")).collect():
+        assert ("copy" in row.predicted) == ("both" in row.predicted) == ("both" in row.actual)
+
+
+def test_linear_models_learn_linear_rules_and_one_class(train, held_out):
+    labels = ["absent", "always", "large", "never"]
+    models = LinearModels.fit(train, "key", ClassCounts.of(train, labels), FEATURES)
+    rows = models.predict(held_out).collect()
+    assert all("always" in row.predicted and "never" not in row.predicted for row in rows)
+    assert micro_f1([(set(row.labels) & set(labels), row.predicted) for row in rows]) > 0.98

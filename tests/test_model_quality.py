@@ -1,13 +1,21 @@
 """Held-out accuracy of the trained models, and their behaviour with nothing to learn from."""
 
+import json
+import logging
 from collections import Counter
 
 import pandas as pd
 import pytest
 
-from aidsift.queries import sampling, scoring, streams, training
+from aidsift.models.classifier import Classifier, read_manifest
+from aidsift.plans import translate
+from aidsift.plans.train import REPORT_FILE
+from aidsift.queries import inputs, sampling, scoring, streams, training
 from aidsift.queries.shared_sql import statement
-from tests.support import exhaustive, micro_f1, read_rows, run_sql
+from tests.support import exhaustive, labelled_rows, micro_f1, read_rows, run_sql
+
+# Jobs that fit every label several times run on a few of the labels, and on all when asked.
+MANY_FITS = pytest.mark.parametrize("tables", ["few_labels_dir", exhaustive("medium_dir")])
 
 
 @pytest.fixture(scope="module")
@@ -17,32 +25,72 @@ def labelled(medium_dir):
 
 
 @pytest.fixture(scope="module")
-def good_f1(labelled):
-    """Well above what always predicting the majority labels achieves."""
+def majority(labelled):
     carriers = Counter(label for row in labelled for label in row["labels"])
-    majority = [label for label, count in carriers.items() if 2 * count > len(labelled)]
+    return [label for label, count in carriers.items() if 2 * count > len(labelled)]
+
+
+@pytest.fixture(scope="module")
+def good_f1(labelled, majority):
+    """Well above what always predicting the majority labels achieves."""
     return micro_f1([(row["labels"], majority) for row in labelled]) + 0.35
 
 
-@pytest.mark.parametrize(
-    "query", [training.forest_per_label, training.classifier_chain, training.linear_per_label]
-)
-def test_models_beat_the_majority_guess(spark, medium_dir, good_f1, query):
-    rows = query(spark, medium_dir).collect()
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir, tmp_path_factory):
+    """The folder of the default model, and its predictions for the test rows."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    return folder, training.forest_per_label(spark, medium_dir, folder).collect()
+
+
+@pytest.fixture
+def shared_model(fitted, monkeypatch):
+    """Makes queries that would fit the default model take the one that is there."""
+    monkeypatch.setattr(inputs, "saved_model", lambda _: fitted[0])
+
+
+def assert_good(rows, good_f1):
     assert micro_f1([(row.actual, row.predicted) for row in rows]) > good_f1
     assert all(row.predicted == sorted(row.predicted) for row in rows)
     assert not any("lone_minor" in row.predicted for row in rows)
 
 
-def test_class_weights_give_a_high_balanced_accuracy(spark, medium_dir):
-    rows = training.class_weighted_forests(spark, medium_dir).collect()
+def balanced_accuracy(rows) -> float:
     accuracies = []
     for label in {label for row in rows for label in row.actual}:
         hits = [label in row.predicted for row in rows if label in row.actual]
         passes = [label not in row.predicted for row in rows if label not in row.actual]
         if min(len(hits), len(passes)) >= 20:
             accuracies.append((sum(hits) / len(hits) + sum(passes) / len(passes)) / 2)
-    assert sum(accuracies) / len(accuracies) > 0.8
+    return sum(accuracies) / len(accuracies)
+
+
+def f1_of_counts(rows) -> float:
+    found, wrong = sum(row.tp for row in rows), sum(row.fp + row.fn for row in rows)
+    return 2 * found / (2 * found + wrong)
+
+
+def commonest_share(folder) -> float:
+    sets = Counter(map(tuple, labelled_rows(folder).values()))
+    return max(sets.values()) / sets.total()
+
+
+def test_forests_beat_the_majority_guess(fitted, good_f1):
+    assert_good(fitted[1], good_f1)
+
+
+@pytest.mark.parametrize("query", [training.classifier_chain, training.linear_per_label])
+def test_other_models_beat_the_majority_guess(spark, medium_dir, good_f1, query):
+    assert_good(query(spark, medium_dir).collect(), good_f1)
+
+
+def test_class_weights_give_a_high_balanced_accuracy(spark, medium_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "aidsift")
+    rows = training.class_weighted_forests(spark, medium_dir, str(tmp_path)).collect()
+    assert balanced_accuracy(rows) > 0.8
+    without, carrying = read_manifest(spark, str(tmp_path))["class_weights"]["water"]
+    assert carrying > 1 > without and 1 / without + 1 / carrying == pytest.approx(2)
+    assert f"water: {without:.3f} without the label, {carrying:.3f} with it" in caplog.messages
 
 
 def test_one_forest_ranks_its_label_well(spark, medium_dir):
@@ -53,16 +101,81 @@ def test_one_forest_ranks_its_label_well(spark, medium_dir):
     assert (rows.y_pred == (rows.score > 0.5)).all()
 
 
-def test_tuning_reports_every_label_on_the_whole_test_set(spark, medium_dir, labelled, good_f1):
-    rows = training.train_tune_evaluate(spark, medium_dir).collect()
+@MANY_FITS
+def test_tuning_reports_every_label_on_all_test_rows(spark, request, tables, good_f1, tmp_path):
+    folder = request.getfixturevalue(tables)
+    rows = sorted(training.train_tune_evaluate(spark, folder, str(tmp_path)).collect())
     (test_rows,) = {row.tn + row.fp + row.fn + row.tp for row in rows}
-    assert test_rows == pytest.approx(len(labelled) / 5, rel=0.1)
-    assert len({(row.trees, row.min_split) for row in rows}) == 1
-    found, wrong = sum(row.tp for row in rows), sum(row.fp + row.fn for row in rows)
-    assert 2 * found / (2 * found + wrong) > good_f1
+    assert test_rows == pytest.approx(len(labelled_rows(folder)) / 5, rel=0.1)
+    assert f1_of_counts(rows) > good_f1
 
+    report = json.loads((tmp_path / REPORT_FILE).read_text())
+    winner = report["winner"]["forest"]
+    assert {(row.trees, row.min_split) for row in rows} == {(winner["trees"], winner["min_split"])}
+    assert report["winner"] == read_manifest(spark, str(tmp_path))["recipe"]
+    assert report["stored_rows"] > report["labelled_rows"] == len(labelled_rows(folder))
+    assert [line["f1"] for line in report["by_label"]] == [row.f1 for row in rows]
+    assert len(report["averages"]) == len(report["trials"]) == 4
+    means = [sum(trial["fold_scores"]) / 2 for trial in report["trials"]]
+    assert min(means) >= commonest_share(folder) + 0.1
 
-def test_forwarded_messages_get_their_stored_labels(spark, medium_dir, labelled, good_f1):
+
+@pytest.mark.parametrize(
+    ("query", "size", "tables"),
+    [
+        (training.grid_search_forests, 4, "few_labels_dir"),
+        (training.grid_search_features, 216, "few_labels_dir"),
+        exhaustive(training.grid_search_forests, 4, "medium_dir"),
+        exhaustive(training.grid_search_features, 216, "medium_dir"),
+    ],
+)
+def test_a_grid_has_one_good_best_row_and_refits_it(spark, request, tmp_path, query, size, tables):
+    folder = request.getfixturevalue(tables)
+    rows = query(spark, folder, str(tmp_path)).collect()
+    assert len({row[:-4] for row in rows}) == len(rows) == size
+    (best,) = (row for row in rows if row.best)
+    assert best.mean_score == max(row.mean_score for row in rows) >= commonest_share(folder) + 0.1
+    refit = Classifier.load(spark, str(tmp_path)).recipe
+    settings = vars(refit.features) | vars(refit.forest)
+    assert all(settings[name] == value for name, value in best.asDict().items() if name in settings)
+    if size == 216:
+        assert {row.weights for row in rows} == {"1/0.5", "0.5/1", "0.8/1"}
+
+
+@MANY_FITS
+def test_weighted_training_keeps_the_stratified_split(spark, request, tables, good_f1, tmp_path):
+    folder = request.getfixturevalue(tables)
+    rows = training.train_stratified_weighted(spark, folder, str(tmp_path)).collect()
+    split = dict(sampling.stratified_split(spark, folder).collect())
+    assert sorted(row[:2] for row in rows) == sorted(split.items())
+    assert all((r.split == "test") == (r.weight is None) == (r.predicted is not None) for r in rows)
+    tested = [row for row in rows if row.split == "test"]
+    assert_good(tested, good_f1)
+    assert balanced_accuracy(tested) > 0.75
+    weights = sorted(row.weight for row in rows if row.weight)
+    assert sum(weights[-len(weights) // 10 :]) > 2 * sum(weights[: len(weights) // 10])
+    assert len({(*r.actual, r.weight) for r in rows}) == len({(*r.actual, r.split) for r in rows})
+    assert Classifier.load(spark, str(tmp_path)).recipe.weight_power > 0
+    assert json.loads((tmp_path / REPORT_FILE).read_text())["by_label"]
+
+
+@MANY_FITS
+def test_samplings_change_the_fitted_rows_but_not_the_test_rows(spark, request, tables):
+    rows = training.compare_resampled_training(spark, request.getfixturevalue(tables)).toPandas()
+    assert (rows.tn + rows.fp + rows.fn + rows.tp).nunique() == 1
+    rows = rows[(rows.tp + rows.fn >= 20) & (rows.tn + rows.fp >= 20)]
+    rows = rows.assign(balanced=(rows.recall + rows.tn / (rows.tn + rows.fp)) / 2)
+    none, over, under = (part.set_index("label") for _, part in rows.groupby("sampling"))
+    assert (none.fit_positives + none.tp + none.fn == none.carriers).all()
+    rare = none.fit_positives < none.fit_negatives
+    assert (over.fit_positives == none.fit_negatives)[rare].all()
+    assert (under.fit_positives == none.fit_positives)[rare].all()
+    assert ((under.fit_negatives - under.fit_positives).abs() <= 5 * under.fit_positives**0.5).all()
+    assert (under.tp + under.fp).sum() > (none.tp + none.fp).sum()
+    assert min(part.balanced.mean() for part in (none, over, under)) > 0.72
+
+
+def test_forwarded_messages_get_their_labels(spark, medium_dir, labelled, good_f1, shared_model):
     truth = {row["message"]: row["labels"] for row in reversed(labelled)}
     texts = {inbox_id: message for inbox_id, *_, message in read_rows(medium_dir, "inbox")}
     rows = scoring.classify_batch(spark, medium_dir).collect()
@@ -72,32 +185,58 @@ def test_forwarded_messages_get_their_stored_labels(spark, medium_dir, labelled,
     assert micro_f1([(truth[texts[row.inbox_id]], row.flagged) for row in known]) > good_f1
 
 
-def test_the_wide_grid_has_one_best_row(spark, odd_dir):
-    rows = training.grid_search_features(spark, odd_dir).collect()
-    assert len({row[:6] for row in rows}) == len(rows) == 216
-    assert {row.weights for row in rows} == {"1/0.5", "0.5/1", "0.8/1"}
-    assert [row.mean_score for row in rows if row.best] == [max(row.mean_score for row in rows)]
+def test_the_saved_model_does_well_on_uploaded_messages(spark, medium_dir, good_f1, shared_model):
+    rows = training.evaluate_saved_model(spark, medium_dir).collect()
+    assert len({row.tn + row.fp + row.fn + row.tp for row in rows}) == 1
+    assert f1_of_counts(rows) > good_f1 - 0.1
+
+
+def test_translation_lets_foreign_messages_be_classified(
+    spark, medium_dir, majority, shared_model, tmp_path
+):
+    rows = scoring.classify_translated_messages(spark, medium_dir, str(tmp_path)).collect()
+    assert len(rows) == len(read_rows(medium_dir, "field_messages"))
+    for is_foreign in (False, True):
+        judged = [row for row in rows if row.actual and row.is_foreign == is_foreign]
+        f1 = micro_f1([(row.actual, row.flagged) for row in judged])
+        assert f1 > micro_f1([(row.actual, majority) for row in judged]) + 0.3
+    report = json.loads((tmp_path / translate.REPORT_FILE).read_text())
+    assert report["f1_translated"] == pytest.approx(f1) and report["f1_untranslated"] < f1 - 0.2
+
+
+def test_stored_samples_are_classified_like_any_other_text(spark, odd_dir):
+    stored = sorted((r[0], r[2]) for r in read_rows(odd_dir, "messages") if r[2] is not None)
+    samples = scoring.classify_stored_samples(spark, odd_dir, tuple(range(30, 49))).collect()
+    assert all((r.msg_seq, r.message) == stored[r.requested_index % len(stored)] for r in samples)
+    reloaded = training.model_save_reload(spark, odd_dir).collect()
+    flagged = {row.msg_seq: row.flagged for row in samples}
+    assert reloaded and all(r.before_save == r.after_load == flagged[r.msg_seq] for r in reloaded)
 
 
 @pytest.mark.parametrize(
     ("query", "tables", "rows"),
     [
         (training.grid_search_forests, "odd_dir", 4),
-        (scoring.classify_stored_samples, "odd_dir", 3),
         (streams.classify_stream, "odd_dir", 21),
         (scoring.route_inbox_end_to_end, "empty_dir", 0),
+        (training.train_tune_evaluate, "empty_dir", 0),
+        (training.grid_search_forests, "empty_dir", 4),
+        (scoring.classify_stored_samples, "empty_dir", 0),
+        (streams.classify_stream, "empty_dir", 0),
+        (training.evaluate_saved_model, "empty_dir", 0),
+        (training.train_stratified_weighted, "empty_dir", 0),
+        (training.compare_resampled_training, "empty_dir", 0),
+        (scoring.classify_translated_messages, "empty_dir", 0),
         exhaustive(training.train_tune_evaluate, "odd_dir", 9),
-        exhaustive(training.train_tune_evaluate, "empty_dir", 0),
-        exhaustive(training.grid_search_forests, "empty_dir", 4),
-        exhaustive(scoring.classify_stored_samples, "empty_dir", 0),
-        exhaustive(streams.classify_stream, "empty_dir", 0),
+        exhaustive(training.compare_resampled_training, "odd_dir", 27),
+        exhaustive(training.grid_search_features, "odd_dir", 216),
     ],
 )
 def test_odd_and_empty_tables_are_no_obstacle(spark, request, query, tables, rows):
     assert len(query(spark, request.getfixturevalue(tables)).collect()) == rows
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", exhaustive("empty_dir")])
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "query", [training.model_save_reload, training.linear_per_label, training.forest_single_label]
 )

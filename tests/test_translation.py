@@ -4,9 +4,14 @@ import random
 
 import pytest
 
+from aidsift.models.stages import TextStages
+from aidsift.models.training_data import TrainingData
 from aidsift.operators.translation import translate_foreign
+from aidsift.plans import classify
 from aidsift.queries import text
 from aidsift.sources import schemas
+from aidsift.sources.dictionaries import Lexicon
+from tests.support import write_rows
 
 WORDS = """we need water food tents doctors please send help the bridge road is gone flooded our
 village children are sick cold hungry after storm fire quake bring blankets rice fuel today
@@ -53,6 +58,28 @@ def test_known_wordings_are_recalled_and_unknown_ones_marked(translated, sentenc
     ]
 
 
+def test_a_foreign_message_gets_the_labels_of_its_english_form(spark, sentences, tmp_path):
+    labels, lexicon, model = ["fire", "water"], Lexicon([], {}, []), str(tmp_path / "model")
+    stored = spark.createDataFrame(
+        [(n, text, [name for name in labels if name in text]) for n, text in enumerate(sentences)],
+        "msg_seq bigint, message string, labels array<string>",
+    )
+    cleaned = TextStages.of(lexicon).cleaner.transform(stored)
+    TrainingData.prepare(cleaned, labels, lexicon).fit().save(model)
+    pairs = [(n, foreign(sentence), sentence) for n, sentence in enumerate(sentences)]
+    write_rows(tmp_path / "pairs", "translation_pairs", pairs)
+    texts = enumerate(["send water today", foreign("send water today"), None])
+    write_rows(tmp_path / "inbox", "inbox", [(n, None, None, None, text) for n, text in texts])
+
+    def flagged(*pairs_path):
+        classify.classify_inbox(spark, model, f"{tmp_path}/inbox", f"{tmp_path}/out", *pairs_path)
+        results = classify.read_results(spark, f"{tmp_path}/out").collect()
+        return [row.flagged for row in sorted(results)]
+
+    assert flagged() == [["water"], [], []]
+    assert flagged(f"{tmp_path}/pairs") == [["water"], ["water"], []]
+
+
 def test_every_message_with_text_has_one_row(spark, odd_dir, empty_dir):
     assert len(text.translate_foreign_messages(spark, odd_dir).collect()) == 19
     assert text.translate_foreign_messages(spark, empty_dir).collect() == []
