@@ -40,7 +40,10 @@ def split_pretokens(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.nd
     leaves_space = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~is_border[1:-1]
     is_cut = is_border.copy()
     is_cut[1:-1] |= (kind[1:] != kind[:-1]) & (data[:-1] != ord(" "))
-    is_cut[:-2] |= leaves_space
+    last_spaces = np.flatnonzero(leaves_space)
+    while (is_within_character := data[last_spaces] & 0xC0 == 0x80).any():
+        last_spaces -= is_within_character
+    is_cut[last_spaces] = True
 
     apostrophes = np.flatnonzero((data == ord("'")) & is_cut[:-1])
     for contraction in _CONTRACTIONS:
