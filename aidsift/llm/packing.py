@@ -12,10 +12,10 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidsift.cluster import materialize
+from aidsift.cluster import materialize, task_count
 
 _PIECE_KEY = ("doc_id", "n_tokens", "copy", "start")
 
@@ -43,8 +43,10 @@ def pack_documents(
     told apart by ``copy``. An empty table gives no rows, and other columns are ignored.
     """
     costs = dict(sorted((costs or training_costs()).items()))
-    pieces = _pieces(lengths, max(costs))
-    shards = max(math.ceil(pieces.count() / shard_pieces), 1)
+    tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
+    counted = materialize(lengths.select(F.col("doc_id").cast("bigint"), tokens))
+    (about,) = counted.selectExpr(f"sum(n_tokens DIV {max(costs)} + 1)").first()
+    pieces, shards = _pieces(counted, max(costs)), math.ceil((about or 1) / shard_pieces)
 
     def pack(shard: pa.Table) -> pa.Table:
         order = [("length", "descending")] + [(name, "ascending") for name in _PIECE_KEY]
@@ -96,15 +98,22 @@ def best_fit(
     return tuple(np.array(values, np.int64) for values in (bins, offsets, capacities))
 
 
-def _pieces(lengths: DataFrame, longest: int) -> DataFrame:
-    """Cut each document into full-length pieces and a rest. Counting tokens is done once."""
-    tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
-    counted = materialize(lengths.select(F.col("doc_id").cast("bigint"), tokens))
+def _pieces(counted: DataFrame, longest: int) -> DataFrame:
+    """Cut each document into full-length pieces and a rest."""
     starts = F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(longest))
     return (
-        counted.groupBy("doc_id", "n_tokens")
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        _number_copies(counted)
         .select("doc_id", "copy", "n_tokens", F.explode(starts).alias("start"))
         .withColumn("length", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)))
     )
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Count equal rows from 0 as ``copy``. Only their counts per partition meet in one task."""
+    counts = rows.groupBy(*rows.columns, F.spark_partition_id().alias("part")).count()
+    through = F.sum("count").over(Window.partitionBy(*rows.columns).orderBy("part"))
+    return (
+        counts.withColumn("through", through)
+        .repartition(task_count(rows.sparkSession), *rows.columns, "through")
+        .selectExpr(*rows.columns, "explode(sequence(through - count, through - 1)) AS copy")
+    )

@@ -58,7 +58,7 @@ def test_odd_rows_in_many_shards_and_any_order(spark):
 
 def test_tightest_bin_cheapest_opening_and_downsizing():
     bins, offsets, capacities = best_fit([25, 17, 11, 8, 3, 1], COSTS)
-    assert bins.tolist() == [0, 1, 0, 2, 1, 0]
-    assert offsets.tolist() == [0, 0, 25, 0, 17, 36]
+    assert bins.tolist() == [0, 1, 0, 2, 1, 2]
+    assert offsets.tolist() == [0, 0, 25, 0, 17, 8]
     assert capacities.tolist() == [40, 20, 10]
     assert best_fit([16, 16, 16, 9, 4, 4, 4], COSTS)[2].tolist() == [20, 20, 20, 10]
