@@ -14,6 +14,8 @@ which sets have to meet at all:
 Tiles return a spanning forest rather than pairs. Nothing is sampled or capped on the way.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from aidsift.llm.corpus import ids_and_texts, map_slices
 from aidsift.llm.count_tree import CountTree
 from aidsift.llm.shared_keys import Entries, shared_keys
 from aidsift.llm.shingles import Similarity
-from aidsift.llm.text_bytes import binary_array, places_in_runs
+from aidsift.llm.text_bytes import binary_array, places_in_runs, slices
 from aidsift.operators.joins import keep_matching, lookup_join, shuffled
 
 # What a set costs a tile besides its shingles, counted in shingles.
@@ -106,11 +108,12 @@ def _keyed(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataF
     near copies shares become one key.
     """
 
-    def signatures(batch: pa.RecordBatch) -> Entries:
-        sets = similarity.sets_of(batch["text"])
-        sizes = similarity.signature_size(np.diff(sets.bounds))
-        lowest = np.repeat(sets.bounds[:-1], sizes) + places_in_runs(sizes)
-        return sets.hashes[lowest], np.repeat(sets.digest(_OWNER_SEED), sizes)
+    def signatures(batch: pa.RecordBatch) -> Iterator[Entries]:
+        for part in slices(batch["text"]):
+            sets = similarity.sets_of(batch["text"][part])
+            sizes = similarity.signature_size(np.diff(sets.bounds))
+            lowest = np.repeat(sets.bounds[:-1], sizes) + places_in_runs(sizes)
+            yield sets.hashes[lowest], np.repeat(sets.digest(_OWNER_SEED), sizes)
 
     count, mean_size = classes.agg(F.count("*"), F.avg("n_shingles")).first()
     expected = count * int(similarity.signature_size(mean_size or 0))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aidsift.cluster import task_count
-from aidsift.llm.text_bytes import binary_array, mix, run_starts, slices, utf8
+from aidsift.llm.text_bytes import binary_array, mix, run_starts, utf8
 
 _SHARD_ENTRIES = 1_000_000
 _ALONE, _LOWEST, _LATER = range(3)
@@ -17,22 +17,21 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 
 def shared_keys(
-    docs: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], expected: int
+    rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterator[Entries]], expected: int
 ) -> DataFrame:
     """``key``, ``owner`` and ``is_lowest`` for every entry whose key has several owners.
 
-    ``entries_of`` gives the 64-bit keys and owners of a slice of ``docs``, about ``expected`` in
+    ``entries_of`` yields the 64-bit keys and owners of a batch of ``rows``, about ``expected`` in
     all. Most keys have one owner, so entries travel as packed arrays and only shared ones become
     rows. Each batch sends one entry per key to that key's shard and scatters the others, whose
     answer it knows already; thus a key held by most owners makes no large shard. An entry that
     is given in several batches may be returned more than once.
     """
-    shards = max(math.ceil(expected / _SHARD_ENTRIES), 4 * task_count(docs.sparkSession))
+    shards = max(math.ceil(expected / _SHARD_ENTRIES), 4 * task_count(rows.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            parts = [entries_of(batch[part]) for part in slices(batch["text"])]
-            keys, owners = (np.concatenate(values).view(np.int64) for values in zip(*parts))
+            keys, owners = (np.concatenate(part).view(np.int64) for part in zip(*entries_of(batch)))
             keys, owners, states = _settle(keys, owners, np.full(len(keys), _ALONE, np.uint8))
             scattered = mix((keys + owners * (states == _LATER)).view(np.uint64))
             shard = (scattered % np.uint64(shards)).astype(np.min_scalar_type(shards))
@@ -51,7 +50,7 @@ def shared_keys(
         found = pa.table({"key": keys, "owner": owners, "is_lowest": states == _LOWEST})
         return found.filter(states != _ALONE)
 
-    dealt = docs.mapInArrow(deal, "shard bigint, keys binary, owners binary, states binary")
+    dealt = rows.mapInArrow(deal, "shard bigint, keys binary, owners binary, states binary")
     return dealt.groupBy("shard").applyInArrow(sift, "key bigint, owner bigint, is_lowest boolean")
 
 

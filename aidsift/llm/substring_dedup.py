@@ -6,6 +6,7 @@ wherever it stands, and an insertion disturbs only the chunks around it. Chunks
 by digest, and a long enough run of repeated chunks is a repeated passage.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -72,9 +73,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 27) -> DataFrame:
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     owned = ids_and_texts(docs).withColumn("doc_id", owner)
 
-    def digests(batch: pa.RecordBatch) -> Entries:
-        chunks = cut_chunks(batch["text"])
-        return chunks.digest, batch["doc_id"].to_numpy()[chunks.row]
+    def digests(batch: pa.RecordBatch) -> Iterator[Entries]:
+        for part in slices(batch["text"]):
+            chunks = cut_chunks(batch["text"][part])
+            yield chunks.digest, batch["doc_id"][part].to_numpy()[chunks.row]
 
     def rewrite(texts: pa.Array, firsts: pa.Array, laters: pa.Array) -> pa.Array:
         parts = [_rewrite(texts[p], firsts[p], laters[p], min_words) for p in slices(texts)]
