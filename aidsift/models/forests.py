@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aidsift.cluster import in_parallel, materialize
 from aidsift.functions.label_sets import FLAG_THRESHOLD, label_array
-from aidsift.models.mllib_columns import binary_target, flagged_labels, ml_vector
+from aidsift.models.mllib import binary_target, fit_without_summary, flagged_labels, ml_vector
 
 # MLlib holds four bytes per feature and row, so this is about 100 MB for 5000 terms.
 _ROWS_PER_TASK = 5000
@@ -102,7 +102,7 @@ class LabelForests:
             tasks = math.ceil(rows / _ROWS_PER_TASK)
             own = own.repartition(tasks, "key").sortWithinPartitions("key")
             own = own.select(binary_target(F.col("y")), "weight", "vector")
-            return settings.estimator(rows, feature_count).fit(own)
+            return fit_without_summary(settings.estimator(rows, feature_count), own)
 
         mixed = [label for label in labels if all(class_rows[label])]
         forests = dict(zip(mixed, in_parallel(examples.sparkSession, fit_label, mixed)))

@@ -1,15 +1,26 @@
-"""The columns that MLlib's classifiers take and give."""
+"""Fitting MLlib's classifiers, and the columns that they take and give."""
 
 from collections.abc import Mapping
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SPARSE = 0
 
 
+def fit_without_summary(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a model that tasks can be sent.
+
+    A training summary holds the session, which cannot be serialised once it has observed a query.
+    """
+    model = estimator.fit(rows)
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def ml_vector(features: Column, size: Column | int) -> Column:
     """An array of ``(index, value)`` entries as a sparse MLlib vector, without leaving the JVM.
 

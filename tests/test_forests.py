@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml.linalg import SparseVector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from aidsift.models.features import VECTOR_TYPE
@@ -84,6 +85,11 @@ def test_a_label_with_one_class_scores_as_that_class(spark, held_out):
     assert forests.score(held_out).select("scores").distinct().collect() == [([1.0, 0.0],)]
 
 
+def test_a_fitted_model_predicts_in_a_session_that_has_observed_a_query(spark, model, held_out):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(model.predict(held_out).collect()) == 200
+
+
 def test_a_label_gets_the_same_forest_alone(model, train):
     assert trees_of(fit(train, labels=["noisy"]))["noisy"] == trees_of(model)["noisy"]
 
