@@ -211,9 +211,8 @@ def _found_families(members: DataFrame, tiles: _Tiles) -> tuple[DataFrame, DataF
     with that one joins the home's *core*, a family that needs no further comparison within
     itself. This keeps the work on a huge group of near copies linear.
     """
-    homes = members.groupBy("home").agg(
-        F.sum("weight").alias("home_weight"), F.max_by("owner", "typicality").alias("anchor")
-    )
+    anchor = F.max_by("owner", F.struct("typicality", "owner")).alias("anchor")
+    homes = members.groupBy("home").agg(F.sum("weight").alias("home_weight"), anchor)
     members = materialize(lookup_join(members, homes, "home", salt_by="owner"))
     crowded = members.where(F.col("home_weight") > tiles.capacity)
     if crowded.count():
