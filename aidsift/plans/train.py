@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +21,6 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "training_report.json"
 
-# Undamped, a few messages with many rare labels would outweigh all others together.
-WEIGHTED_RECIPE = Recipe(weight_power=0.2)
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -91,11 +88,7 @@ def tune_and_evaluate(
 
 
 def train_weighted(
-    spark: SparkSession,
-    table: str,
-    model_folder: str,
-    lexicon: Lexicon,
-    recipe: Recipe = WEIGHTED_RECIPE,
+    spark: SparkSession, table: str, model_folder: str, lexicon: Lexicon, recipe: Recipe = Recipe()
 ) -> DataFrame:
     """Fit on a stratified split, with one weight per message that offsets its labels' imbalance.
 
@@ -104,6 +97,9 @@ def train_weighted(
     """
     stored = read_training_set(spark, table)
     data = TrainingData.prepare(stored.rows, stored.labels, lexicon, stratified=True)
+    # The spread of the log weights grows with the root of the number of labels, and undamped, a
+    # few messages with many rare labels would outweigh all others together.
+    recipe = replace(recipe, weight_power=recipe.weight_power or max(len(data.labels), 1) ** -0.5)
     classifier = data.fit(recipe)
     classifier.save(model_folder)
 
