@@ -186,7 +186,8 @@ def _round(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, (old_weights, old_seen) = Lexicon(*shared.value[0]), shared.value[1]
-        weights, seen = old_weights.copy(), old_seen.copy()
+        # A plain copy would keep the unpickled dtype, with which ufunc.at is thirty times slower.
+        weights, seen = old_weights.astype(np.float32), old_seen.astype(np.float32)
         model = MaxEnt(settings, words.slot_counts, weights, seen)
         for _, tokens, _, slots in _read(batches, settings, words):
             model.learn(tokens, slots)
