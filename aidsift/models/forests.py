@@ -93,8 +93,7 @@ class LabelForests:
             size += earlier
         vector = ml_vector(features, size).alias("vector")
         examples = materialize(examples.select("label", "key", "y", "weight", vector))
-        counts = {row[:2]: row[2] for row in examples.groupBy("label", "y").count().collect()}
-        class_rows = {label: [counts.get((label, y), 0) for y in (0, 1)] for label in labels}
+        class_rows = count_classes(examples, labels)
 
         def fit_label(label: str) -> RandomForestClassificationModel:
             rows = sum(class_rows[label])
@@ -158,6 +157,12 @@ class LabelForests:
         return self.score(vectors, into).withColumn(into, flagged_labels(flags))
 
 
+def count_classes(examples: DataFrame, labels: Sequence[str]) -> dict[str, list[int]]:
+    """How many examples each label has without and with it."""
+    counts = {row[:2]: row[2] for row in examples.groupBy("label", "y").count().collect()}
+    return {label: [counts.get((label, y), 0) for y in (0, 1)] for label in labels}
+
+
 def _with_flags(features: Column, flags: Column, first_index: int) -> Column:
     def entry(flag: Column, at: Column) -> Column:
         return F.struct((at + first_index).alias("index"), flag.cast("double").alias("value"))
