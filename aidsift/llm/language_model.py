@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidsift.cluster import core_count, materialize
+from aidsift.cluster import materialize
 from aidsift.llm.corpus import ids_and_texts
 from aidsift.llm.maxent import MaxEnt, MaxEntSettings, Tokens, tokenize
-from aidsift.llm.text_bytes import binary_array, offsets_of, run_starts, run_sums, slices
+from aidsift.llm.text_bytes import offsets_of, run_starts, run_sums, slices
 from aidsift.operators.joins import lookup_join
 
-_TOKENS_PER_TRAINER = 2**25
+# Enough text for a task to learn far longer than it takes to send its changes.
+_TOKENS_PER_TRAINER = 2**23
 _BLOCK_ROWS = 2**12
 _FAN_IN = 128
 _CHANGES = "block bigint, change binary"
@@ -72,8 +73,7 @@ class LanguageModel:
 
         rows = 2**settings.table_bits
         table = np.zeros((rows, settings.width), np.float32), np.zeros(rows, np.float32)
-        trainers = math.ceil(tokens / settings.rounds / _TOKENS_PER_TRAINER)
-        trainers = max(trainers, core_count(docs.sparkSession))
+        trainers = max(math.ceil(tokens / settings.rounds / _TOKENS_PER_TRAINER), 1)
         for number in range(settings.rounds):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
             table = _round(share.select("text"), trainers, settings, lexicon, table)
@@ -183,38 +183,42 @@ def _round(
     """The table after each of its rows moves by the mean change of the trainers that used it."""
     shared = texts.sparkSession.sparkContext.broadcast((tuple(lexicon), table))
     blocks = max(2**settings.table_bits // _BLOCK_ROWS, 1)
+    layout = [("weights", "<f2", (settings.width,)), ("seen", "<f4"), ("users", "<f4")]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (old_weights, old_seen) = Lexicon(*shared.value[0]), shared.value[1]
-        # A plain copy would keep the unpickled dtype, with which ufunc.at is thirty times slower.
-        weights, seen = old_weights.astype(np.float32), old_seen.astype(np.float32)
+        words, (weights, seen) = Lexicon(*shared.value[0]), shared.value[1]
         model = MaxEnt(settings, words.slot_counts, weights, seen)
         for _, tokens, _, slots in _read(batches, settings, words):
             model.learn(tokens, slots)
-        if (seen > old_seen).any():
-            change = np.column_stack([weights - old_weights, seen - old_seen, seen > old_seen])
-            packed = binary_array(change.ravel(), np.arange(blocks + 1) * (change.size // blocks))
-            yield pa.record_batch({"block": np.arange(blocks), "change": packed.cast("binary")})
-
-    changes = _summed(texts.coalesce(trainers).mapInArrow(train, _CHANGES), trainers)
-    total = np.zeros((2**settings.table_bits, settings.width + 2), np.float32)
+        change = np.zeros(len(seen), layout)
+        change["weights"], change["seen"] = model.weights - weights, model.seen - seen
+        change["users"] = model.seen > seen
+        packed = [block.tobytes() for block in np.split(change, blocks)]
+        yield pa.record_batch({"block": np.arange(blocks), "change": packed})
+
+    changes = _averaged(texts.coalesce(trainers).mapInArrow(train, _CHANGES), trainers, layout)
+    mean = np.zeros(2**settings.table_bits, layout)
     for block, change in changes.collect():
-        total.reshape(blocks, -1)[block] = np.frombuffer(change, np.float32)
+        mean.reshape(blocks, -1)[block] = np.frombuffer(change, layout)
     shared.destroy()
-    mean = total[:, :-1] / np.maximum(total[:, -1:], 1)
-    return table[0] + mean[:, :-1], table[1] + mean[:, -1]
+    return table[0] + mean["weights"], table[1] + mean["seen"]
 
 
-def _summed(changes: DataFrame, senders: int) -> DataFrame:
-    """Add up the changes of each block, in as many levels as keep every group small."""
+def _averaged(changes: DataFrame, senders: int, layout: list) -> DataFrame:
+    """Average the changes of each block, in as many levels as keep every group small."""
 
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(change.as_buffer(), np.float32) for change in group["change"])
-        return group.select(["sender", "block"])[:1].append_column("change", [[total.tobytes()]])
+    def average(group: pa.Table) -> pa.Table:
+        parts = np.stack([np.frombuffer(change.as_buffer(), layout) for change in group["change"]])
+        mean = np.zeros(parts.shape[1], layout)
+        mean["users"] = parts["users"].sum(axis=0)
+        shares = parts["users"] / np.maximum(mean["users"], 1)
+        mean["seen"] = (parts["seen"] * shares).sum(axis=0)
+        mean["weights"] = (parts["weights"] * shares[:, :, None]).sum(axis=0)
+        return group.select(["sender", "block"])[:1].append_column("change", [[mean.tobytes()]])
 
     changes = changes.withColumn("sender", F.spark_partition_id().cast("bigint"))
     while senders > 1:
         groups = changes.withColumn("sender", F.expr(f"sender div {_FAN_IN}"))
-        changes = groups.groupBy("sender", "block").applyInArrow(add, f"sender bigint, {_CHANGES}")
+        changes = groups.groupBy("sender", "block").applyInArrow(average, groups.schema)
         senders = math.ceil(senders / _FAN_IN)
     return changes.select("block", "change")

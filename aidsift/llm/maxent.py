@@ -61,12 +61,14 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 class MaxEnt:
-    """Reads and updates ``weights``, a row per hash value, and how often each row was ``seen``."""
+    """Has its own copy of ``weights``, a row per hash value, and of how often each was ``seen``."""
 
     def __init__(
         self, settings: MaxEntSettings, counts: np.ndarray, weights: np.ndarray, seen: np.ndarray
     ):
-        self._settings, self._weights, self._seen = settings, weights, seen
+        self._settings = settings
+        # A plain copy would keep an unpickled dtype, with which ufunc.at is thirty times slower.
+        self.weights, self.seen = weights.astype(np.float32), seen.astype(np.float32)
         width, depths = settings.width, np.arange(settings.levels)[:, None]
         totals = [counts.reshape(width**depth, width, -1).sum(axis=2) for depth in depths.flat]
         totals = np.concatenate(totals)
@@ -91,13 +93,13 @@ class MaxEnt:
         stands in for the latter without bias, so a step changes only two weights per row.
         """
         settings, random = self._settings, np.random.default_rng(tokens.hashes[:4])
-        flat = self._weights.ravel()
+        flat = self.weights.ravel()
         for rows, choices, odds in self._predictions(tokens, slots):
             running = self._running_sum @ odds.T
             draws = running[-1] * random.random(len(choices), np.float32)
             drawn = (running[:-1] < draws).sum(axis=0, dtype=np.uint16)
-            np.add.at(self._seen, rows.ravel(), np.float32(1))
-            steps = settings.rate / (1 + self._seen.take(rows.ravel()) / settings.patience)
+            np.add.at(self.seen, rows.ravel(), np.float32(1))
+            steps = settings.rate / (1 + self.seen.take(rows.ravel()) / settings.patience)
             rows *= settings.width
             np.add.at(flat, (rows + choices).ravel(), steps)
             np.subtract.at(flat, (rows + drawn).ravel(), steps)
@@ -109,10 +111,10 @@ class MaxEnt:
             batch = slice(first, first + _BATCH_TOKENS)
             classes = self._classes.take(slots[batch], axis=1)
             rows = (features[:, None, batch] + classes).reshape(len(features), -1)
-            rows &= len(self._seen) - 1
+            rows &= len(self.seen) - 1
             logits = self._log_odds.take(classes.ravel(), axis=0)
             for feature_rows in rows:
-                logits += self._weights.take(feature_rows, axis=0)
+                logits += self.weights.take(feature_rows, axis=0)
             odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
             yield rows, self._choices.take(slots[batch], axis=1).ravel(), odds
 

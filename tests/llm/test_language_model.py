@@ -38,6 +38,7 @@ def test_query_has_exact_base_scores_and_beats_them_on_held_out_text(spark, medi
 
 def test_odd_rows_and_words_beyond_the_broadcast_are_counted(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FAN_IN", 2)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_TRAINER", 6000)
     rows = [(1, None), (2, ""), (None, "É é A a"), (3, prose(3, 30_000)), (4, "w" * 9999)]
     rows += [(5, "one two three four five")] * 50
     model = LanguageModel.fit(documents(spark, rows), SMALL, common_words=20)
