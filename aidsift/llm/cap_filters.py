@@ -53,11 +53,12 @@ class CapFilters:
 
     def _scores(self, vectors: np.ndarray, code: np.ndarray) -> np.ndarray:
         """By block, row and codeword: what the codeword adds to the cosine with a filter."""
+        vectors, codebooks = vectors.astype(np.float32), self._codebooks.astype(np.float32)
         for signs in code:
             spectrum = np.fft.fft(vectors * signs, norm="ortho")
             vectors = spectrum.real - spectrum.imag
         blocks = vectors.reshape(len(vectors), _BLOCKS, -1).transpose(1, 0, 2)
-        return blocks @ self._codebooks.transpose(0, 2, 1) / math.sqrt(_BLOCKS)
+        return blocks @ (codebooks.transpose(0, 2, 1) / math.sqrt(_BLOCKS))
 
     def _decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return list_decode(scores, self.threshold)
@@ -71,7 +72,7 @@ class CapFilters:
 
     def _new_code(self) -> np.ndarray:
         """Signs for three rounds of a Hartley transform, which together act as a rotation."""
-        return self._random.choice([-1.0, 1.0], (3, self._width))
+        return self._random.choice(np.float32([-1, 1]), (3, self._width))
 
     def _trial_pairs(self, cosine: float) -> tuple[np.ndarray, np.ndarray]:
         one, aside = self._unit_vectors(2, _TRIAL_PAIRS, self._width)

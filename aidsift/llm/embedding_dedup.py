@@ -6,21 +6,24 @@ counts and a spanning forest rather than pairs.
 """
 
 from collections.abc import Iterator
-from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize, task_count
 from aidsift.functions.arrow_lists import row_of_elements
 from aidsift.llm.cap_filters import CapFilters
 from aidsift.llm.components import connected_components, local_components
-from aidsift.llm.text_bytes import offsets_of
+from aidsift.llm.shared_keys import Entries, shared_keys
+from aidsift.llm.text_bytes import offsets_of, run_starts
 from aidsift.operators.joins import lookup_join, shuffled
 
-_DECODED_ROWS = 1024
+_DECODED_ROWS = 512
+_FILTERS_PER_VECTOR = 100
+_TILE = ("bucket", "low", "high")
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> (abs(x) < double('inf')) <=> true)"""
 
@@ -49,19 +52,16 @@ def similar_vectors(
         F.xxhash64(F.lit(1), "embedding").alias("check"),
     )
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "check", "embedding")
-    filters = _filters(embeddings.count(), min_cosine, recall, seed)
-    points = materialize(
-        distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"point": F.monotonically_increasing_id(), "filters": filters})
-    )
+    points = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
+    passes = materialize(_shared_filters(points, min_cosine, recall, seed))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, min_cosine)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_verify(seats, bounds, min_cosine) for seats, bounds in _whole_tiles(batches))
 
-    tile = ("bucket", "low", "high")
-    tiles = _seats(points, tile_rows).repartition(task_count(rows.sparkSession), *tile)
+    seats = _seats(points, passes, tile_rows).repartition(task_count(rows.sparkSession), *_TILE)
     result = "point bigint, first_id bigint, root bigint, links bigint"
-    found = materialize(tiles.groupBy(*tile).applyInArrow(verify, result))
+    found = materialize(seats.sortWithinPartitions(*_TILE).mapInArrow(verify, result))
 
     totals = found.groupBy("point").agg(F.sum("links").alias("links"))
     classes = points.join(shuffled(totals), "point", "left").selectExpr(
@@ -80,28 +80,28 @@ def similar_vectors(
     )
 
 
-def _filters(count: int, min_cosine: float, recall: float, seed: int) -> Column:
-    """The names of the filters that ``embedding`` passes."""
+def _shared_filters(points: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """Each ``point`` with every ``filter`` that it passes and some other point passes too."""
+    count, filters_by_size = points.count(), {}
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filters_for = cache(lambda size: CapFilters(size, count, min_cosine, recall, seed))
-        for vectors in batches:
-            sizes, rows, names = vectors.value_lengths().to_numpy(), [], []
-            for size in np.unique(sizes).tolist():
-                alike = np.flatnonzero(sizes == size)
-                for part in np.split(alike, range(_DECODED_ROWS, len(alike), _DECODED_ROWS)):
-                    row, name = filters_for(size).passed_by(_unit_rows(vectors.take(part)))
-                    rows.append(part[row])
-                    names.append(name)
-            row, name = np.concatenate(rows), np.concatenate(names)
-            yield pa.ListArray.from_arrays(offsets_of(np.bincount(row)), name[np.argsort(row)])
+    def decode(batch: pa.RecordBatch) -> Iterator[Entries]:
+        units, offsets = _unit_vectors(batch["embedding"])
+        sizes, ids = np.diff(offsets), batch["point"].to_numpy()
+        for size in np.unique(sizes).tolist():
+            if size not in filters_by_size:
+                filters_by_size[size] = CapFilters(size, count, min_cosine, recall, seed)
+            alike = np.flatnonzero(sizes == size)
+            for part in np.split(alike, range(_DECODED_ROWS, len(alike), _DECODED_ROWS)):
+                vectors = units[offsets[part, None] + np.arange(size)]
+                row, name = filters_by_size[size].passed_by(vectors)
+                yield name, ids[part[row]]
 
-    return F.arrow_udf(decode, "array<bigint>")("embedding")
+    shared = shared_keys(points.select("point", "embedding"), decode, count * _FILTERS_PER_VECTOR)
+    return shared.selectExpr("owner AS point", "key AS filter")
 
 
-def _seats(points: DataFrame, tile_rows: int) -> DataFrame:
+def _seats(points: DataFrame, passes: DataFrame, tile_rows: int) -> DataFrame:
     """One row per point and tile. Filters that the same points pass make one bucket."""
-    passes = points.select("point", F.explode("filters").alias("filter"))
     crowds = passes.groupBy("filter").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("point")).alias("bucket")
     )
@@ -117,31 +117,48 @@ def _seats(points: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .drop("digest", "check", "filters", "places", "blocks", "met")
+        .drop("digest", "check", "places", "blocks", "met")
     )
 
 
-def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare two blocks of a bucket. A link counts only in the lowest bucket with both ends."""
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-    block, copies, ids = (tile[name].to_numpy() for name in ("block", "copies", "first_id"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    units = _unit_rows(tile["embedding"].combine_chunks())
-    is_link = units[left] @ units[right].T >= min_cosine
-    if low == high:
-        is_link = np.triu(is_link, 1)
-    one, other = np.nonzero(is_link)
-    labels = local_components(len(ids), left[one], right[other])
-    if len(one):
-        earlier = _in_lower_buckets(tile["buckets"].combine_chunks(), bucket)
-        is_link &= earlier[left] @ earlier[right].T == 0
-
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    links[left] += is_link @ copies[right]
-    links[right] += copies[left] @ is_link
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Re-cut sorted seats between tiles. Most tiles are too small to be worth a batch each."""
+    open_tile = None
+    for batch in filter(len, batches):
+        seats = batch if open_tile is None else pa.concat_batches([open_tile, batch])
+        changes = [run_starts(seats[name].to_numpy()) for name in _TILE]
+        starts = np.flatnonzero(np.any(changes, axis=0)).tolist()
+        if starts[-1]:
+            yield seats[: starts[-1]], starts
+        open_tile = seats[starts[-1] :]
+    if open_tile is not None:
+        yield open_tile, [0, len(open_tile)]
+
+
+def _verify(seats: pa.RecordBatch, bounds: list[int], min_cosine: float) -> pa.RecordBatch:
+    """Compare each tile's two blocks. A link counts only in the lowest bucket with both ends."""
+    bucket, low, high, block, copies, ids = (
+        seats[name].to_numpy() for name in (*_TILE, "block", "copies", "first_id")
+    )
+    units, offsets = _unit_vectors(seats["embedding"])
+    links, labels = np.zeros(len(seats), np.int64), np.arange(len(seats))
+    for first, end in pairwise(bounds):
+        vectors = units[offsets[first] : offsets[end]].reshape(end - first, -1)
+        left, right = (np.flatnonzero(block[first:end] == side[first]) for side in (low, high))
+        is_link = vectors[left] @ vectors[right].T >= min_cosine
+        if low[first] == high[first]:
+            is_link &= left[:, None] < right
+        one, other = np.nonzero(is_link)
+        if len(one):
+            labels[first:end] = first + local_components(end - first, left[one], right[other])
+            earlier = _in_lower_buckets(seats["buckets"][first:end], bucket[first])
+            is_link &= earlier[left] @ earlier[right].T == 0
+            links[first + left] += is_link @ copies[first + right]
+            links[first + right] += copies[first + left] @ is_link
+    roots = ids.copy()
     np.minimum.at(roots, labels, ids)
-    found = {"point": tile["point"], "first_id": ids, "root": roots[labels], "links": links}
-    return pa.table(found).filter(links > 0)
+    found = {"point": seats["point"], "first_id": ids, "root": roots[labels], "links": links}
+    return pa.record_batch(found).filter(links > 0)
 
 
 def _in_lower_buckets(buckets: pa.ListArray, bucket: int) -> np.ndarray:
@@ -154,8 +171,9 @@ def _in_lower_buckets(buckets: pa.ListArray, bucket: int) -> np.ndarray:
     return matrix
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows of norm 1, however large or small their components."""
-    matrix = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All components, scaled to norm 1 however large or small they are, and the offsets."""
+    values, sizes = vectors.flatten().cast(pa.float64()).to_numpy(), vectors.value_lengths()
+    offsets = offsets_of(sizes.to_numpy())
+    values = values / np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), sizes)
+    return values / np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), sizes), offsets
