@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from aidsift.cluster import scratch_folder, task_count
+from aidsift.sources import folders
 
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
@@ -16,7 +17,7 @@ class SortedRuns:
     Each run is a Parquet table in the shared folder, bucketed and sorted by the key, so a merge
     join shuffles only the new batch and never a run. When a level has ``fan_in`` runs they are
     compacted into one run of the next level, which keeps their number logarithmic. Use it in a
-    ``with`` block: on leaving, the runs are taken out of the session's catalog.
+    ``with`` block: on leaving, the runs that it wrote are dropped.
     """
 
     def __init__(self, spark: SparkSession, key: str, fan_in: int = 2):
@@ -24,6 +25,7 @@ class SortedRuns:
             raise ValueError("A compaction must merge at least two runs.")
         self._spark, self._key, self._fan_in = spark, key, fan_in
         self._buckets = min(task_count(spark), int(spark.conf.get(_MAX_BUCKETS)))
+        self._folders: dict[str, str] = {}
         self.levels: list[list[str]] = []
 
     def __enter__(self) -> "SortedRuns":
@@ -60,11 +62,14 @@ class SortedRuns:
     def _write(self, rows: DataFrame, depth: int) -> None:
         name = f"sorted_run_{uuid.uuid4().hex}"
         writer = rows.write.bucketBy(self._buckets, self._key).sortBy(self._key)
-        writer.saveAsTable(name, "parquet", path=scratch_folder(self._spark, "sorted-run"))
+        self._folders[name] = scratch_folder(self._spark, "sorted-run")
+        writer.saveAsTable(name, "parquet", path=self._folders[name])
         if depth == len(self.levels):
             self.levels.append([])
         self.levels[depth].append(name)
 
     def _drop(self, level: list[str]) -> None:
         while level:
-            self._spark.sql(f"DROP TABLE {level.pop()}")
+            name = level.pop()
+            self._spark.sql(f"DROP TABLE {name}")
+            folders.delete(self._spark, self._folders.pop(name))
