@@ -20,7 +20,8 @@ from aidsift.llm.pretokens import character_kinds, split_pretokens
 from aidsift.llm.rank_queue import RankQueue
 from aidsift.llm.text_bytes import binary_array, offsets_of, run_sums, slices, utf8
 
-_GROUP_BYTES = 12 * 2**20
+_GROUP_BYTES = 8 * 2**20
+_PUSHED_AT_ONCE = 2**18
 _MERGED_AWAY = -1
 
 
@@ -130,29 +131,39 @@ class Vocabulary:
 
     def _encode_distinct(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
         """The ids of the distinct pre-tokens, which of them come in turn, and where texts start."""
-        pieces, counts = zip(*(split_pretokens(texts[part], self.kinds) for part in slices(texts)))
-        coded = pa.concat_arrays(pieces).dictionary_encode()
+        coded, bounds = self._pretokens(texts)
+        # Arrow would keep what it used for that, while numpy needs as much again for the merges.
+        pa.default_memory_pool().release_unused()
         whole = places_in(coded.dictionary, self.tokens)
         is_token = whole >= 0
         merged = self._merge(coded.dictionary.filter(~is_token))
         single = pa.ListArray.from_arrays(np.arange(is_token.sum() + 1), whole[is_token])
         place = np.where(is_token, len(merged) + np.cumsum(is_token), np.cumsum(~is_token)) - 1
         encoded = pa.concat_arrays([merged, single]).take(place)
-        return encoded, coded.indices, offsets_of(np.concatenate(counts))
+        return encoded, coded.indices, bounds
+
+    def _pretokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        pieces, counts = [], []
+        for part in slices(texts):
+            found, per_text = split_pretokens(texts[part], self.kinds)
+            pieces.append(found.dictionary_encode())
+            counts.append(per_text)
+        return pa.concat_arrays(pieces), offsets_of(np.concatenate(counts))
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
         """Merge the bytes of each piece, lowest rank first, until no pair is a token."""
         none = len(self.tokens)
         data, offsets = utf8(pieces, gap=b" ")
-        ids = self.byte_ids.take(data)
+        ids = self.byte_ids[data]
         ids[offsets[1:] - 1] = none
-        places = np.arange(len(ids), dtype=np.int32)
-        before, after = places - 1, places + 1
-        pair_rank = self._byte_pair_ranks().take(data.astype(np.uint16) << 8 | np.roll(data, -1))
+        before, after = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (-1, 1))
+        pair_rank = self._byte_pair_ranks()[data.astype(np.uint16) << 8 | np.roll(data, -1)]
         pair_rank[offsets[1:] - 1] = pair_rank[offsets[1:] - 2] = none
 
         queue = RankQueue(none)
-        queue.push(pair_rank[pair_rank < none], places[pair_rank < none])
+        for first in range(0, len(ids), _PUSHED_AT_ONCE):
+            places = first + np.flatnonzero(pair_rank[first : first + _PUSHED_AT_ONCE] < none)
+            queue.push(pair_rank[places], places.astype(np.int32))
         while queue:
             rank, waiting = queue.pop()
             waiting = waiting[pair_rank[waiting] == rank]
