@@ -139,6 +139,7 @@ def test_a_grid_has_one_good_best_row_and_refits_it(spark, request, tmp_path, qu
     assert all(settings[name] == value for name, value in best.asDict().items() if name in settings)
 
 
+@pytest.mark.exhaustive
 def test_the_wide_grid_has_one_best_row(spark, odd_dir):
     rows = training.grid_search_features(spark, odd_dir).collect()
     assert len({row[:6] for row in rows}) == len(rows) == 216
