@@ -90,9 +90,10 @@ def in_parallel(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side; results come in the order of ``items``.
 
-    By default there is a thread per core, up to what one Spark application schedules with ease.
+    By default there are two threads per core, so that one plans its next job while the other's
+    runs, up to what one Spark application schedules with ease.
     """
-    with ThreadPoolExecutor(threads or min(core_count(spark), _MAX_THREADS)) as pool:
+    with ThreadPoolExecutor(threads or min(2 * core_count(spark), _MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

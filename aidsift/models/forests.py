@@ -9,9 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidsift.cluster import in_parallel, materialize
+from aidsift.cluster import in_parallel, scratch_folder
 from aidsift.functions.label_sets import FLAG_THRESHOLD, label_array
 from aidsift.models.mllib import binary_target, fit_without_summary, flagged_labels, ml_vector
+from aidsift.sources import folders
 
 # MLlib holds four bytes per feature and row, so this is about 100 MB for 5000 terms.
 _ROWS_PER_TASK = 5000
@@ -82,8 +83,8 @@ class LabelForests:
         """Fit the labels side by side, each on the ``examples`` that name it as their ``label``.
 
         Examples also have ``y``, ``weight``, ``features``, a ``key`` that is unique per label and,
-        for a chain, their true ``labels``. They are dealt and sorted by key, so the forests do not
-        depend on how the input was partitioned.
+        for a chain, their true ``labels``. They are written to a folder per label, so a fit reads
+        only its own, and dealt and sorted by key, so it does not depend on the input's partitions.
         """
         features, size = F.col("features"), F.lit(feature_count)
         if chained:
@@ -92,19 +93,21 @@ class LabelForests:
             features = _with_flags(features, F.slice(truth, 1, earlier), feature_count)
             size += earlier
         vector = ml_vector(features, size).alias("vector")
-        examples = materialize(examples.select("label", "key", "y", "weight", vector))
-        class_rows = count_classes(examples, labels)
+        examples = examples.select("key", "y", "weight", vector, "label")
+        spark, own_schema = examples.sparkSession, examples.drop("label").schema
+        folder = scratch_folder(spark, "examples")
+        examples.hint("rebalance", "label").write.partitionBy("label").parquet(folder)
+        class_rows = count_classes(spark.read.schema(examples.schema).parquet(folder), labels)
 
         def fit_label(label: str) -> RandomForestClassificationModel:
             rows = sum(class_rows[label])
-            own = examples.where(F.col("label") == label)
-            tasks = math.ceil(rows / _ROWS_PER_TASK)
-            own = own.repartition(tasks, "key").sortWithinPartitions("key")
-            own = own.select(binary_target(F.col("y")), "weight", "vector")
+            own = spark.read.schema(own_schema).parquet(f"{folder}/label={label}")
+            own = _in_key_order(own, rows).select(binary_target(F.col("y")), "weight", "vector")
             return fit_without_summary(settings.estimator(rows, feature_count), own)
 
         mixed = [label for label in labels if all(class_rows[label])]
-        forests = dict(zip(mixed, in_parallel(examples.sparkSession, fit_label, mixed)))
+        forests = dict(zip(mixed, in_parallel(spark, fit_label, mixed)))
+        folders.delete(spark, folder)
         return cls(forests, class_rows, feature_count, settings, chained)
 
     @classmethod
@@ -163,6 +166,13 @@ def count_classes(examples: DataFrame, labels: Sequence[str]) -> dict[str, list[
     return {label: [counts.get((label, y), 0) for y in (0, 1)] for label in labels}
 
 
+def _in_key_order(examples: DataFrame, rows: int) -> DataFrame:
+    """MLlib plans its input several times and would repeat a shuffle, so one task gets none."""
+    tasks = math.ceil(rows / _ROWS_PER_TASK)
+    dealt = examples.coalesce(1) if tasks == 1 else examples.repartition(tasks, "key")
+    return dealt.sortWithinPartitions("key")
+
+
 def _with_flags(features: Column, flags: Column, first_index: int) -> Column:
     def entry(flag: Column, at: Column) -> Column:
         return F.struct((at + first_index).alias("index"), flag.cast("double").alias("value"))
