@@ -12,7 +12,7 @@ from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.models.stages import TextStages
 from aidsift.operators import balancing
 from aidsift.operators.balancing import ClassCounts
-from aidsift.sources.folders import matching, read_json, write_json
+from aidsift.sources.folders import add_manifest, read_manifest
 
 _FORMAT_VERSION = 2
 
@@ -96,8 +96,7 @@ class Classifier:
             "class_weights": self.class_weights,
             "forests": self.forests.save(spark, f"{folder}/{parts}/forests"),
         }
-        number = max(_manifests(spark, folder), default=0) + 1
-        write_json(spark, f"{folder}/manifest-{number}.json", manifest)
+        add_manifest(spark, folder, manifest)
 
     @property
     def labels(self) -> Sequence[str]:
@@ -135,16 +134,5 @@ def fit_forests(
     )
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict | None:
-    """The folder's newest whole manifest, or ``None`` if it has none."""
-    newest_first = sorted(_manifests(spark, folder).items(), reverse=True)
-    return next(filter(None, (read_json(spark, path) for _, path in newest_first)), None)
-
-
-def _manifests(spark: SparkSession, folder: str) -> dict[int, str]:
-    paths = (file.path for file in matching(spark, f"{folder}/manifest-*.json"))
-    return {int(path.removesuffix(".json").rpartition("-")[2]): path for path in paths}
-
-
 def _class_weights(counts: ClassCounts, recipe: Recipe) -> dict[str, Sequence[float]]:
     return {label: counts.weights(label) for label in counts.labels} if recipe.balanced else {}

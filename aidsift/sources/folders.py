@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system. The catalog would put a relative one elsewhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether the job that wrote a table ran to its end."""
     return exists(spark, f"{table}/_SUCCESS")
@@ -71,6 +77,23 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def add_manifest(spark: SparkSession, folder: str, content: dict) -> None:
+    """Write a folder's next numbered manifest. If that is cut off, the last one stays in force."""
+    number = max(_manifests(spark, folder), default=0) + 1
+    write_json(spark, f"{folder}/manifest-{number}.json", content)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict | None:
+    """The folder's newest whole manifest, or ``None`` if it has none."""
+    newest_first = sorted(_manifests(spark, folder).items(), reverse=True)
+    return next(filter(None, (read_json(spark, path) for _, path in newest_first)), None)
+
+
+def _manifests(spark: SparkSession, folder: str) -> dict[int, str]:
+    paths = (file.path for file in matching(spark, f"{folder}/manifest-*.json"))
+    return {int(path.removesuffix(".json").rpartition("-")[2]): path for path in paths}
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
