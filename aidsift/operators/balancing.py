@@ -59,13 +59,13 @@ class ClassCounts:
         return [max_rows / size if size > max_rows else 1.0 for size in self.class_rows(label)]
 
 
-def class_weights(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
+def class_weights(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per label and class ``y`` that occurs, its rows and its balanced weight."""
     sizes = F.array(F.col("all_rows") - F.col("carriers"), "carriers")
     classes = F.size(F.array_remove(sizes, F.lit(0).cast("bigint")))
     weight = F.col("all_rows") / (F.col("class_rows") * classes)
     return (
-        carriers(sets, labels)
+        carriers(sets, vocabulary)
         .select("*", F.posexplode(sizes).alias("y", "class_rows"))
         .where("class_rows > 0")
         .select("label", "y", "class_rows", weight.alias("weight"))

@@ -29,32 +29,37 @@ def count_label_sets(messages: DataFrame, categories: DataFrame, *by: str) -> Da
     )
 
 
-def carriers(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Each label with its ``carriers`` and the number of ``all_rows``, even if that is 0."""
-    nobody = sets.sparkSession.range(1, numPartitions=1).select(label_array(), F.lit(0))
-    return _carriers(sets.select("labels", "row_count").union(nobody), labels)
+def carriers(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``label`` of the vocabulary with its ``carriers`` and ``all_rows``, even if those are 0.
+
+    The vocabulary holds every label of the sets, and may be of any size.
+    """
+    sets = materialize(sets.select("labels", "row_count"))
+    carried = sets.select(F.explode("labels").alias("label"), "row_count")
+    by_label = carried.union(vocabulary.select("label", F.lit(0))).groupBy("label")
+    counts = by_label.agg(F.sum("row_count").alias("carriers"))
+    return counts.withColumn("all_rows", F.coalesce(_all_rows(sets), F.lit(0)))
 
 
-def percentages(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
+def percentages(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The percentage of messages that carry each label, with the largest label marked."""
-    rank = F.row_number().over(Window.orderBy(F.desc("carriers"), "label"))
-    return carriers(sets, labels).select(
+    counts = materialize(carriers(sets, vocabulary))
+    largest = counts.agg(F.min_by("label", F.struct(-F.col("carriers"), "label"))).scalar()
+    return counts.select(
         "label",
         "carriers",
         (F.bround(F.try_divide("carriers", "all_rows"), 4) * 100).alias("percentage"),
-        (rank == 1).alias("largest"),
+        (F.col("label") == largest).alias("largest"),
     )
 
 
 def shares_by_genre(sets: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each label's share of each genre's messages; ``sets`` must be counted by genre."""
-    return _carriers(sets.where(F.col("genre").isNotNull()), labels, "genre").select(
-        "genre",
-        "label",
-        F.col("all_rows").alias("genre_rows"),
-        "carriers",
-        (F.col("carriers") / F.col("all_rows")).alias("share"),
+    cells = per_label(sets.where(F.col("genre").isNotNull()), labels).groupBy("genre", "label")
+    counts = cells.agg(
+        F.sum("row_count").alias("genre_rows"), _rows_where(F.col("y") == 1).alias("carriers")
     )
+    return counts.withColumn("share", F.col("carriers") / F.col("genre_rows"))
 
 
 def coverage(sets: DataFrame) -> DataFrame:
@@ -115,14 +120,14 @@ def label_count_histogram(sets: DataFrame) -> DataFrame:
     return by_size.agg(F.sum("row_count").alias("row_count"))
 
 
-def overview_series(sets: DataFrame, labels: Sequence[str]) -> dict[str, DataFrame]:
+def overview_series(sets: DataFrame, vocabulary: DataFrame) -> dict[str, DataFrame]:
     """The ``(bucket, amount)`` series of each overview chart, in display order.
 
     ``sets`` must be counted by genre.
     """
     sets = materialize(sets)
     genres = sets.where(F.col("genre").isNotNull()).groupBy("genre").sum("row_count")
-    shares = percentages(sets, labels).dropna()
+    shares = percentages(sets, vocabulary).dropna()
     shares = shares.select(F.concat(F.lit(COLUMN_PREFIX), "label").alias("name"), "percentage")
     ordered = {
         "genre": genres.orderBy("genre"),
@@ -133,14 +138,6 @@ def overview_series(sets: DataFrame, labels: Sequence[str]) -> dict[str, DataFra
     return {chart: rows.toDF("bucket", "amount").select(*typed) for chart, rows in ordered.items()}
 
 
-def _carriers(sets: DataFrame, labels: Sequence[str], *by: str) -> DataFrame:
-    return (
-        per_label(sets, labels)
-        .groupBy(*by, "label")
-        .agg(_rows_where(F.col("y") == 1).alias("carriers"), F.sum("row_count").alias("all_rows"))
-    )
-
-
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))
 

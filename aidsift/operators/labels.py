@@ -11,19 +11,32 @@ from aidsift.functions.label_sets import COLUMN_PREFIX, column_name, exact_label
 from aidsift.operators.joins import keep_matching
 from aidsift.operators.ordering import number_by_name
 
-# Each label becomes a column and a model of its own, so there cannot be very many.
+# Where each label becomes a column, a model or a cell of every row, there cannot be very many.
 MAX_LABELS = 10_000
 
 
+def label_table(categories: DataFrame) -> DataFrame:
+    """The label vocabulary as a table of any size, with one row per ``label``."""
+    item = F.col("item")
+    return (
+        categories.select("categories")
+        .distinct()
+        .select(F.explode(label_sets.items("categories")).alias("item"))
+        .where(label_sets.is_valid_item(item))
+        .select(label_sets.item_name(item).alias("label"))
+        .distinct()
+    )
+
+
 def label_names(categories: DataFrame) -> list[str]:
     """The label vocabulary in code point order, which is the order of every label list."""
-    found = collect_bounded(_distinct_names(categories), MAX_LABELS, "label names")
+    found = collect_bounded(label_table(categories), MAX_LABELS, "label names")
     return sorted(row.label for row in found)
 
 
 def describe_vocabulary(categories: DataFrame) -> DataFrame:
     """Each label name with its column name, its index and the number of labels."""
-    numbered, total = number_by_name(_distinct_names(categories), "label")
+    numbered, total = number_by_name(label_table(categories), "label")
     return numbered.select(
         "label",
         F.concat(F.lit(COLUMN_PREFIX), "label").alias("column_name"),
@@ -157,18 +170,6 @@ def conflicts(categories: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_names(categories: DataFrame) -> DataFrame:
-    item = F.col("item")
-    return (
-        categories.select("categories")
-        .distinct()
-        .select(F.explode(label_sets.items("categories")).alias("item"))
-        .where(label_sets.is_valid_item(item))
-        .select(label_sets.item_name(item).alias("label"))
-        .distinct()
-    )
-
-
 def _distinct_strings(categories: DataFrame) -> DataFrame:
     """Most rows repeat a few strings, which are cheaper to count than to parse."""
     return categories.groupBy("categories").agg(

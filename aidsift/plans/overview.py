@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidsift.operators.label_statistics import count_label_sets, overview_series
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import label_table
 
 
 def refresh_charts(messages: DataFrame, categories: DataFrame, folder: str) -> DataFrame:
@@ -16,7 +16,7 @@ def refresh_charts(messages: DataFrame, categories: DataFrame, folder: str) -> D
     """
     sets = count_label_sets(messages, categories, "genre")
     scans = []
-    for chart, series in overview_series(sets, label_names(categories)).items():
+    for chart, series in overview_series(sets, label_table(categories)).items():
         series.write.mode("overwrite").json(f"{folder}/{chart}")
         scan = messages.sparkSession.read.schema(series.schema).json(f"{folder}/{chart}")
         scans.append(scan.select(F.lit(chart).alias("chart"), "*"))

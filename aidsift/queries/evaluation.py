@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidsift.cluster import materialize, output_folder
 from aidsift.operators import evaluation, label_statistics, prediction_log
 from aidsift.operators.joins import hot_keys
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import label_names, label_table
 from aidsift.sources.tables import Tables
 
 
@@ -31,7 +31,7 @@ class _LoggedCalls:
 
     def carriers(self) -> DataFrame:
         sets = label_statistics.count_label_sets(self.tables.messages, self.tables.categories)
-        return label_statistics.carriers(sets, self.labels)
+        return label_statistics.carriers(sets, label_table(self.tables.categories))
 
 
 def prediction_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from aidsift.functions.label_sets import column_name, exact_labels, loose_labels
 from aidsift.operators import label_statistics as statistics
 from aidsift.operators import labels as label_file
 from aidsift.operators.consolidation import label_messages
-from aidsift.operators.labels import label_names, widen
+from aidsift.operators.labels import label_names, label_table, widen
 from aidsift.plans.overview import refresh_charts
 from aidsift.sources.store import replace_table
 from aidsift.sources.tables import Tables
@@ -65,7 +65,7 @@ def labels_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of messages that carry each label, with the largest label marked."""
     tables = Tables(spark, data_dir)
-    return statistics.percentages(_label_sets(tables), label_names(tables.categories))
+    return statistics.percentages(_label_sets(tables), label_table(tables.categories))
 
 
 def label_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
