@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidsift.cluster import materialize
 from aidsift.functions import tokens
 from aidsift.functions.expressions import constant_lookup
 from aidsift.functions.label_sets import label_array
 from aidsift.functions.stemming import stem_words
 from aidsift.functions.term_counts import term_counts
+from aidsift.operators.joins import lookup_join, shuffled
 from aidsift.operators.ordering import top_per_group
 
 WORD_CLOUD_SIZE = 200
@@ -47,14 +49,39 @@ def tag_sentences(
 ) -> DataFrame:
     """One row per sentence of ``cleaned_message``, with its first token and that token's class."""
     lemma_of, tag_of = constant_lookup(lemmas, "string"), constant_lookup(tags, "string")
-    numbered = F.posexplode(tokens.sentences(F.col("cleaned_message"))).alias("at", "sentence")
-    opener = tokens.first_token(F.col("sentence"))
     return (
-        rows.select(key, numbered)
-        .select(key, (F.col("at") + 1).alias("sentence_no"), "sentence")
-        .withColumn("first_token", F.coalesce(lemma_of(opener), opener))
+        _sentences(rows, key)
+        .withColumn("first_token", F.coalesce(lemma_of(F.col("word")), "word"))
         .withColumn("tag", tag_of(F.col("first_token")))
+        .drop("word")
+    )
+
+
+def tag_sentences_by_join(
+    rows: DataFrame, key: str, lemmas: DataFrame, tags: DataFrame
+) -> DataFrame:
+    """As ``tag_sentences``, for dictionary tables of any size."""
+    sentences = materialize(_sentences(rows, key))
+    opened = lookup_join(sentences, lemmas, "word", salt_by=key)
+    opened = materialize(opened.withColumn("word", F.coalesce("lemma", "word")))
+    tagged = lookup_join(opened, tags, "word", salt_by=key)
+    return tagged.selectExpr(key, "sentence_no", "sentence", "word AS first_token", "tag")
+
+
+def tokenize_by_join(rows: DataFrame, key: str, lemmas: DataFrame) -> DataFrame:
+    """Add the ``tokens`` of ``cleaned_message`` in their form in a dictionary table of any size.
+
+    Only a message's distinct tokens are looked up, and only the listed ones travel back to it.
+    """
+    rows = materialize(rows.withColumn("tokens", tokens.raw_tokens(F.col("cleaned_message"))))
+    used = rows.select(key, F.explode(F.array_distinct("tokens")).alias("word"))
+    listed = (
+        lookup_join(used, lemmas, "word", salt_by=key, how="inner")
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(word, lemma))) AS lemma_of"))
     )
+    replaced = F.transform("tokens", lambda token: F.coalesce(F.col("lemma_of")[token], token))
+    return rows.join(shuffled(listed), key, "left").withColumn("tokens", replaced).drop("lemma_of")
 
 
 def count_terms(rows: DataFrame, *key: str, max_ngram: int = 2) -> DataFrame:
@@ -124,6 +151,14 @@ def distinct_terms(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     return sketches.select("scope", F.explode(estimates).alias("max_ngram", "distinct_terms"))
 
 
+def _sentences(rows: DataFrame, key: str) -> DataFrame:
+    """One numbered row per sentence, with the raw token that it begins with as ``word``."""
+    numbered = F.posexplode(tokens.sentences(F.col("cleaned_message"))).alias("at", "sentence")
+    opener = tokens.first_token(F.col("sentence")).alias("word")
+    sentences = rows.select(key, numbered)
+    return sentences.select(key, (F.col("at") + 1).alias("sentence_no"), "sentence", opener)
+
+
 def _occurrences(rows: DataFrame) -> DataFrame:
     """One row per ``token``, with the ``pair`` it begins; nulls stand in where there is none."""
     numbered = rows.selectExpr("*", "posexplode_outer(tokens) AS (place, token)")

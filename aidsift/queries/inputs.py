@@ -10,8 +10,15 @@ from aidsift.models.stages import LemmaTokenizer, TextStages
 from aidsift.models.training_data import TrainingData
 from aidsift.operators import consolidation
 from aidsift.operators.labels import label_names
+from aidsift.operators.words import tokenize_by_join
 from aidsift.plans.load import build_store, load_csv_records
-from aidsift.sources.dictionaries import load_lemmas, load_lexicon, load_stop_words
+from aidsift.sources.dictionaries import (
+    can_load,
+    lemma_table,
+    load_lemmas,
+    load_lexicon,
+    load_stop_words,
+)
 from aidsift.sources.tables import Tables
 from aidsift.sources.uploads import split_uploads
 
@@ -28,7 +35,14 @@ def cleaned(tables: Tables) -> DataFrame:
 
 def tokenized(tables: Tables) -> DataFrame:
     """The ``cleaned`` texts with their ``tokens``."""
-    return LemmaTokenizer(load_lemmas(tables)).transform(cleaned(tables))
+    return with_tokens(tables, cleaned(tables))
+
+
+def with_tokens(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Add ``tokens`` to cleaned messages. A dictionary too large to load is joined."""
+    if can_load(tables, "lemmas"):
+        return LemmaTokenizer(load_lemmas(tables)).transform(rows)
+    return tokenize_by_join(rows, "msg_seq", lemma_table(tables))
 
 
 def fit_vocabulary(rows: DataFrame) -> tuple[DataFrame, Vocabulary]:

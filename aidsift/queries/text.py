@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from aidsift.functions import tokens
 from aidsift.functions.cleaning import normalize_text
-from aidsift.models.stages import LemmaTokenizer, TextStages
+from aidsift.models.stages import TextStages
 from aidsift.operators import words
+from aidsift.operators.joins import shuffled
 from aidsift.operators.labels import label_names
 from aidsift.operators.translation import translate_foreign
 from aidsift.queries import inputs
-from aidsift.sources.dictionaries import load_lemmas, load_lexicon, load_stop_words, load_word_tags
+from aidsift.sources.dictionaries import (
+    VERB_TAGS,
+    can_load,
+    lemma_table,
+    load_lemmas,
+    load_lexicon,
+    load_stop_words,
+    load_word_tags,
+)
 from aidsift.sources.tables import Tables
 
 
@@ -43,14 +52,21 @@ def lemma_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_first_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence of each cleaned message, with the word class of its first token."""
     tables = Tables(spark, data_dir)
-    lemmas, tags = load_lemmas(tables), load_word_tags(tables)
-    return words.tag_sentences(inputs.cleaned(tables), "msg_seq", lemmas, tags)
+    rows, key = inputs.cleaned(tables), "msg_seq"
+    if can_load(tables, "lemmas", "word_tags"):
+        return words.tag_sentences(rows, key, load_lemmas(tables), load_word_tags(tables))
+    return words.tag_sentences_by_join(rows, key, lemma_table(tables), tables.read("word_tags"))
 
 
 def starting_verb_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether some sentence of each message starts with a verb, as a flag and as a number."""
     tables = Tables(spark, data_dir)
-    rows = TextStages.of(load_lexicon(tables)).prepare(inputs.texts(tables))
+    if can_load(tables, "lemmas", "word_tags"):
+        rows = TextStages.of(load_lexicon(tables)).prepare(inputs.texts(tables))
+    else:
+        verbs = sentence_first_tags(spark, data_dir).where(F.col("tag").isin(*VERB_TAGS))
+        flags = verbs.select("msg_seq", F.lit(1.0).alias("verb_flag")).distinct()
+        rows = inputs.texts(tables).join(shuffled(flags), "msg_seq", "left").fillna(0, "verb_flag")
     return rows.selectExpr("msg_seq", "verb_flag = 1 AS starting_verb", "verb_flag AS feature")
 
 
@@ -84,8 +100,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large an uncapped vocabulary would be, overall ("*") and per label."""
     tables = Tables(spark, data_dir)
     rows = inputs.cleaned_with_labels(tables, load_stop_words(tables))
-    tokenized = LemmaTokenizer(load_lemmas(tables)).transform(rows)
-    return words.distinct_terms(tokenized, label_names(tables.categories))
+    return words.distinct_terms(inputs.with_tokens(tables, rows), label_names(tables.categories))
 
 
 def translate_foreign_messages(spark: SparkSession, data_dir: str) -> DataFrame:

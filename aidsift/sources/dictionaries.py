@@ -1,11 +1,14 @@
 """The word lists that text preparation needs.
 
 They describe a language and do not grow with the messages, so they are loaded whole, behind
-a check of their size, and become constants of the query plan.
+a check of their size, and become constants of the query plan. Larger ones stay tables, to be joined.
 """
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from aidsift.cluster import collect_bounded
 from aidsift.sources.tables import Tables
 
@@ -24,6 +27,17 @@ class Lexicon:
     verbs: list[str]
 
 
+def can_load(tables: Tables, *names: str) -> bool:
+    """Whether all the named dictionaries are small enough to be loaded."""
+    return all(tables.read(name).count() <= MAX_DICTIONARY_WORDS for name in names)
+
+
+def lemma_table(tables: Tables) -> DataFrame:
+    """Each inflected ``word`` with its ``lemma``, lower-cased and trimmed."""
+    lemma = F.regexp_replace(F.lower("lemma"), r"(?U)\A\s+|\s+\z", "")
+    return tables.read("lemmas").select("word", lemma.alias("lemma"))
+
+
 def load_stop_words(tables: Tables) -> list[str]:
     """The function words that cleaning drops."""
     return sorted(row.word for row in _entries(tables, "stop_words"))

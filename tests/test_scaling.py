@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from aidsift import cluster
 from aidsift.functions.expressions import constant_lookup, uniform, utc_date, utc_hour
 from aidsift.operators.joins import MAX_BROADCAST_BYTES, hot_keys, lookup_join
+from aidsift.operators.labels import MAX_LABELS
 from aidsift.operators.ordering import number_rows, range_cuts, running_totals
-from aidsift.queries import evaluation, features, labels, text
-from tests.support import physical_plan, session_settings
+from aidsift.queries import evaluation, features, labels, sampling, text
+from aidsift.sources import dictionaries
+from tests.support import physical_plan, session_settings, write_tables
 
 
 @pytest.fixture
@@ -137,10 +139,38 @@ def test_text_is_cleaned_and_stemmed_once(spark, small_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [labels.label_percentage, labels.labels_long, evaluation.quality_by_genre]
+    "query",
+    [
+        labels.label_percentage,
+        labels.label_share_by_genre,
+        labels.labels_long,
+        evaluation.quality_by_genre,
+    ],
 )
 def test_growing_tables_are_neither_broadcast_nor_read_in_full_width(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
     assert "Broadcast" not in plan
     assert "Cartesian" not in plan
     assert "original" not in plan
+
+
+def test_reports_with_a_row_per_label_take_any_number_of_labels(spark, tmp_path):
+    names = [f"topic_{number}" for number in range(MAX_LABELS + 1)]
+    packed = ";".join(f"{name}-{int(name == 'topic_7')}" for name in names)
+    messages = [(seq, seq, "water", None, "news") for seq in (1, 2)]
+    folder = write_tables(tmp_path, messages=messages, message_categories=[(1, 1, packed)])
+    shares = {row.label: row[1:] for row in labels.label_percentage(spark, folder).collect()}
+    assert shares == dict.fromkeys(names, (0, 0.0, False)) | {"topic_7": (1, 50.0, True)}
+    assert sampling.class_weights(spark, folder).count() == len(names)
+
+
+@pytest.mark.parametrize(
+    "query", [text.lemma_tokens, text.sentence_first_tags, text.starting_verb_feature]
+)
+def test_dictionaries_too_large_to_load_are_joined(spark, small_dir, monkeypatch, query):
+    loaded = query(spark, small_dir)
+    monkeypatch.setattr(dictionaries, "MAX_DICTIONARY_WORDS", 1000)
+    joined = query(spark, small_dir)
+    assert "Join" in physical_plan(joined) and "Join" not in physical_plan(loaded)
+    assert joined.dtypes == loaded.dtypes
+    assert sorted(joined.collect()) == sorted(loaded.collect())
