@@ -36,18 +36,44 @@ def remove_repeated_lines(
     lines = materialize(_hashed_lines(docs, min_chars))
     with SortedRuns(docs.sparkSession, "line_hash", fan_in) as claimed:
         for batch in _highest_ids_first(lines, batches):
-            claimed.add_unseen(batch.groupBy("line_hash").agg(F.max("doc_id").alias("keeper")))
-        claims = claimed.rows().withColumnRenamed("line_hash", "claim")
-        is_claim = [F.col("line_hash") == F.col("claim"), F.expr("doc_id <=> keeper")]
-        repeats = materialize(lines.join(shuffled(claims), is_claim, "anti"))
+            claimed.add_unseen(_claims(batch))
+        repeats = _repeats(lines, claimed.rows())
 
     holders = repeats.select("line_hash", "doc_id").distinct().groupBy("line_hash").count()
     common = holders.where(F.col("count") + 1 >= min_documents).select("line_hash")
-    dropped = (
-        lookup_join(repeats, common, "line_hash", salt_by="doc_id", how="semi")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+    return _cut(docs, lookup_join(repeats, common, "line_hash", salt_by="doc_id", how="semi"))
+
+
+def remove_seen_lines(
+    batch: DataFrame, index: str, min_chars: int = 20, fan_in: int = 4
+) -> DataFrame:
+    """As ``remove_repeated_lines``, for one batch of a corpus that arrives over days or months.
+
+    The sorted runs last in the folder ``index``, and earlier texts are never read again. Since
+    earlier results cannot be changed either, a line stays in the first batch that brings it, in
+    the document with the highest id there, and goes from every other document. Ids must be
+    unique across batches. A batch that is given again, as after a crash, gets the same result,
+    so this may be called from a stream's ``foreachBatch``. An empty batch gives no rows.
+    """
+    lines = materialize(_hashed_lines(batch, min_chars))
+    with SortedRuns(batch.sparkSession, "line_hash", fan_in, index) as claimed:
+        claimed.add_unseen(_claims(lines))
+        return _cut(batch, _repeats(lines, claimed.matching(_claims(lines))))
+
+
+def _claims(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("line_hash").agg(F.max("doc_id").alias("keeper"))
+
+
+def _repeats(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """The lines outside their keeper. The id is in the join key, so a common line is spread."""
+    claims = claims.withColumnRenamed("line_hash", "claim")
+    is_claim = [F.col("line_hash") == F.col("claim"), F.expr("doc_id <=> keeper")]
+    return materialize(lines.join(shuffled(claims), is_claim, "anti"))
+
+
+def _cut(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    dropped = lines.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
     marked = attach(docs, dropped, "n_dropped", doc_id=F.col("doc_id"), text_hash=_text_hash())
     return _without_lines(marked, F.col("n_dropped.line_nos"))
 

@@ -1,6 +1,7 @@
 """A growing set of keyed rows, kept as levelled sorted runs."""
 
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,64 +13,95 @@ _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 class SortedRuns:
-    """Rows with distinct keys, added batch by batch.
+    """Rows with distinct keys, added batch by batch. Use it in a ``with`` block.
 
-    Each run is a Parquet table in the shared folder, bucketed and sorted by the key, so a merge
-    join shuffles only the new batch and never a run. When a level has ``fan_in`` runs they are
-    compacted into one run of the next level, which keeps their number logarithmic. Use it in a
-    ``with`` block: on leaving, the runs that it wrote are dropped.
+    Each run is a Parquet table, bucketed and sorted by the key, so a merge join shuffles only the
+    new batch and never a run. When a level has ``fan_in`` runs they are compacted into one run of
+    the next level, which keeps their number logarithmic.
+
+    By default the runs lie in the shared folder and end with the block. In a ``folder`` of their
+    own they last: a manifest lists them after each batch, and any later session goes on from the
+    newest whole one, so a batch that stops halfway leaves no trace. Such a folder takes one writer
+    at a time. Nothing in it is deleted; runs that the newest manifest omits are no longer needed.
     """
 
-    def __init__(self, spark: SparkSession, key: str, fan_in: int = 2):
+    def __init__(self, spark: SparkSession, key: str, fan_in: int = 2, folder: str | None = None):
         if fan_in < 2:
             raise ValueError("A compaction must merge at least two runs.")
         self._spark, self._key, self._fan_in = spark, key, fan_in
+        self._is_lasting = folder is not None
+        self._folder = folders.qualified(spark, folder or scratch_folder(spark, "sorted-runs"))
         self._buckets = min(task_count(spark), int(spark.conf.get(_MAX_BUCKETS)))
-        self._folders: dict[str, str] = {}
         self.levels: list[list[str]] = []
 
     def __enter__(self) -> "SortedRuns":
+        if manifest := folders.read_manifest(self._spark, self._folder):
+            self._buckets, self.levels = manifest["buckets"], manifest["levels"]
+            for name in self._names():
+                self._register(name, manifest["columns"])
         return self
 
     def __exit__(self, *_: object) -> None:
         for level in self.levels:
-            self._drop(level)
+            self._release(level)
 
     def add_unseen(self, batch: DataFrame) -> None:
         """Store, as a new run, the rows of ``batch`` (one per key) whose keys no run holds."""
         self._compact()
-        unseen = batch.repartition(self._buckets, self._key)
+        unseen = self._in_buckets(batch)
         for run in self._runs():
-            unseen = unseen.join(self._spark.table(run).hint("merge"), self._key, "anti")
+            unseen = unseen.join(run.hint("merge"), self._key, "anti")
         self._write(unseen, 0)
+        if self._is_lasting:
+            layout = {"columns": unseen.schema.toDDL(), "buckets": self._buckets}
+            folders.add_manifest(self._spark, self._folder, layout | {"levels": self.levels})
 
     def rows(self) -> DataFrame:
         """Everything stored so far, after at least one batch."""
-        return self._read(self._runs())
+        return reduce(DataFrame.unionByName, self._runs())
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The stored rows whose keys ``batch`` holds, after at least one batch."""
+        keys = self._in_buckets(batch.select(self._key)).hint("merge")
+        found = (run.join(keys, self._key, "semi") for run in self._runs())
+        return reduce(DataFrame.unionByName, found)
 
-    def _runs(self) -> list[str]:
-        return [run for level in self.levels for run in level]
+    def _names(self) -> list[str]:
+        return [name for level in self.levels for name in level]
 
-    def _read(self, runs: list[str]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(self._spark.table, runs))
+    def _runs(self) -> Iterator[DataFrame]:
+        return map(self._spark.table, self._names())
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, self._key)
 
     def _compact(self) -> None:
         for depth, level in enumerate(self.levels):
             if len(level) >= self._fan_in:
-                self._write(self._read(level).repartition(self._buckets, self._key), depth + 1)
-                self._drop(level)
+                merged = reduce(DataFrame.unionByName, map(self._spark.table, level))
+                self._write(self._in_buckets(merged), depth + 1)
+                self._release(level)
 
     def _write(self, rows: DataFrame, depth: int) -> None:
         name = f"sorted_run_{uuid.uuid4().hex}"
         writer = rows.write.bucketBy(self._buckets, self._key).sortBy(self._key)
-        self._folders[name] = scratch_folder(self._spark, "sorted-run")
-        writer.saveAsTable(name, "parquet", path=self._folders[name])
+        writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
         if depth == len(self.levels):
             self.levels.append([])
         self.levels[depth].append(name)
 
-    def _drop(self, level: list[str]) -> None:
+    def _register(self, name: str, columns: str) -> None:
+        """Tell the catalog how an earlier run is bucketed and sorted; its files do not say."""
+        location = f"{self._folder}/{name}".replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+            f" CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {self._buckets} BUCKETS"
+            f" LOCATION '{location}'"
+        )
+
+    def _release(self, level: list[str]) -> None:
         while level:
             name = level.pop()
             self._spark.sql(f"DROP TABLE {name}")
-            folders.delete(self._spark, self._folders.pop(name))
+            if not self._is_lasting:
+                folders.delete(self._spark, f"{self._folder}/{name}")

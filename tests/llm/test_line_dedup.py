@@ -7,10 +7,10 @@ from collections import defaultdict
 import pytest
 
 from aidsift.llm import queries, queries_sql
-from aidsift.llm.line_dedup import remove_repeated_lines
+from aidsift.llm.line_dedup import remove_repeated_lines, remove_seen_lines
 from aidsift.llm.sorted_runs import SortedRuns
 from tests.llm.support import documents, lower, prose, run_sql, unordered
-from tests.support import assert_same_table, physical_plan
+from tests.support import assert_same_table, physical_plan, session_settings
 
 NOTICE = "All rights reserved by the owner"
 
@@ -65,3 +65,31 @@ def test_runs_keep_first_arrivals_and_are_compacted_by_level(spark):
         assert [len(level) for level in runs.levels] == [1, 0, 1]
         assert sorted(runs.rows().collect()) == [(n, n // 3) for n in range(15)]
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("sorted_run")]
+
+
+def test_arriving_batches_lose_the_lines_of_earlier_ones_also_when_replayed(spark, tmp_path):
+    index, menu = tmp_path / "the crawl's index", prose(1, 6)
+
+    def cleaned(*rows):
+        result = remove_seen_lines(documents(spark, rows), str(index), fan_in=2)
+        return unordered(result.select("doc_id", "text").collect())
+
+    first = [(5, f"a\n{NOTICE}"), (6, NOTICE), (6, NOTICE), (7, None)]
+    expected = [(5, "a"), (6, NOTICE), (6, NOTICE), (7, "")]
+    assert cleaned(*first) == expected
+    assert cleaned() == []
+    # A made-up manifest, cut off as if its writer had been stopped.
+    (index / "manifest-3.json").write_text('{"levels": [["sorted_')
+    assert cleaned((9, f"{NOTICE.upper()}\n{menu}"), (None, menu)) == [(9, menu), (None, "")]
+    assert cleaned(*first) == expected
+
+
+def test_lasting_runs_are_reopened_in_their_own_buckets_and_never_shuffled(spark, tmp_path):
+    with SortedRuns(spark, "id", folder=str(tmp_path)) as runs:
+        runs.add_unseen(spark.range(50))
+    more_tasks = session_settings(spark, {"spark.sql.shuffle.partitions": "67"})
+    with more_tasks, SortedRuns(spark, "id", folder=str(tmp_path)) as runs:
+        runs.add_unseen(spark.range(40, 60))
+        found = runs.matching(spark.range(45, 70))
+        assert physical_plan(found).count("Bucketed: true") == 2
+        assert sorted(row.id for row in found.collect()) == list(range(45, 60))
