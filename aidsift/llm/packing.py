@@ -12,10 +12,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize, task_count
+from aidsift.llm.corpus import attach
 
 _PIECE_KEY = ("doc_id", "n_tokens", "copy", "start")
 
@@ -65,6 +66,39 @@ def pack_documents(
     return sharded.groupBy("shard").applyInArrow(pack, ", ".join(f"{c} bigint" for c in columns))
 
 
+def build_sequences(
+    docs: DataFrame, pad_id: int, costs: Mapping[int, float] | None = None
+) -> DataFrame:
+    """Pack documents, given by ``doc_id`` and ``token_ids``, into the rows that a trainer reads.
+
+    Returns per sequence: ``bin_id``, its ``token_ids``, padded to its ``capacity``, and its
+    ``pieces`` in order (``doc_id``, ``start``, ``length``), which tell where attention must stop.
+    Tokens travel piece by piece, so no task gathers more than whole sequences.
+
+    Every row's tokens are placed once, also for repeated rows and null ids. Null and empty lists
+    give nothing, as does an empty table. Pieces of equal length go in the order of the input.
+    Other columns are ignored.
+    """
+    costs = costs or training_costs()
+    longest, rows = max(costs), docs.select("doc_id", "token_ids").where("size(token_ids) > 0")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    places = pack_documents(rows.selectExpr("row AS doc_id", "size(token_ids) AS n_tokens"), costs)
+
+    def cut(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("token_ids", start + 1, longest).alias("ids"))
+
+    starts = F.sequence(F.lit(0), F.size("token_ids") - 1, F.lit(longest))
+    pieces = rows.select("row", "doc_id", F.inline(F.transform(starts, cut)))
+    placed = attach(pieces, places, "place", doc_id=F.col("row"), start=F.col("start"))
+    part = F.struct("place.bin_offset", F.expr("struct(doc_id, start, place.length) piece"), "ids")
+    bins = placed.groupBy("place.bin_id", "place.capacity").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"), F.sum("place.length").alias("filled")
+    )
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(capacity - filled)"))
+    token_ids = F.concat(F.flatten("parts.ids"), padding).alias("token_ids")
+    return bins.select("bin_id", "capacity", token_ids, F.col("parts.piece").alias("pieces"))
+
+
 def best_fit(
     sizes: list[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

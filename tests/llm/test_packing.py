@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 
 from aidsift.llm import queries
-from aidsift.llm.packing import best_fit, pack_documents, training_costs
+from aidsift.llm.packing import best_fit, build_sequences, pack_documents, training_costs
 from tests.llm.support import table, unordered
 
 COSTS = {10: 14.0, 20: 22.0, 40: 50.0}
@@ -62,3 +62,24 @@ def test_tightest_bin_cheapest_opening_and_downsizing():
     assert offsets.tolist() == [0, 0, 25, 0, 17, 8]
     assert capacities.tolist() == [40, 20, 10]
     assert best_fit([16, 16, 16, 9, 4, 4, 4], COSTS)[2].tolist() == [20, 20, 20, 10]
+
+
+def test_sequences_hold_every_token_once_and_then_padding(spark):
+    draw, schema = random.Random(3), "doc_id bigint, token_ids array<int>"
+    rows = [(n, draw.choices(range(99), k=draw.randrange(1, 60))) for n in range(40)]
+    rows += [rows[0], (0, [1, 2]), (None, [3]), (50, None), (51, []), (52, list(range(4001)))]
+    expected = [
+        (doc_id, start, ids[start : start + 40])
+        for doc_id, ids in rows
+        for start in range(0, len(ids or ()), 40)
+    ]
+    found = []
+    for sequence in build_sequences(table(spark, rows, schema), -1, COSTS).collect():
+        rest = sequence.token_ids
+        assert len(rest) == sequence.capacity and sequence.capacity in COSTS
+        for doc_id, start, length in sequence.pieces:
+            found.append((doc_id, start, rest[:length]))
+            rest = rest[length:]
+        assert set(rest) <= {-1}
+    assert unordered(found) == unordered(expected)
+    assert build_sequences(table(spark, [], schema), -1).collect() == []
