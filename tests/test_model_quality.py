@@ -7,11 +7,12 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from aidsift.models.classifier import Classifier, read_manifest
+from aidsift.models.classifier import Classifier
 from aidsift.plans import translate
 from aidsift.plans.train import REPORT_FILE
 from aidsift.queries import inputs, sampling, scoring, streams, training
 from aidsift.queries.shared_sql import statement
+from aidsift.sources.folders import read_manifest
 from tests.support import exhaustive, labelled_rows, micro_f1, read_rows, run_sql
 
 # Jobs that fit every label several times run on a few of the labels, and on all when asked.
@@ -139,7 +140,6 @@ def test_a_grid_has_one_good_best_row_and_refits_it(spark, request, tmp_path, qu
     assert all(settings[name] == value for name, value in best.asDict().items() if name in settings)
 
 
-@pytest.mark.exhaustive
 def test_the_wide_grid_has_one_best_row(spark, odd_dir):
     rows = training.grid_search_features(spark, odd_dir).collect()
     assert len({row[:6] for row in rows}) == len(rows) == 216
