@@ -1,7 +1,7 @@
 """The word lists that text preparation needs.
 
 They describe a language and do not grow with the messages, so they are loaded whole, behind
-a check of their size, and become constants of the query plan. Larger ones stay tables, to be joined.
+a check of their size, and become constants of the query plan. Larger ones are joined as tables.
 """
 
 from dataclasses import dataclass
