@@ -146,3 +146,22 @@ def test_linear_models_learn_linear_rules_and_one_class(train, held_out):
     rows = models.predict(held_out).collect()
     assert all("always" in row.predicted and "never" not in row.predicted for row in rows)
     assert micro_f1([(set(row.labels) & set(labels), row.predicted) for row in rows]) > 0.98
+
+
+def test_all_forests_are_applied_by_one_pass_over_each_batch(model, held_out, capsys):
+    model.predict(held_out).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+def test_negative_values_and_empty_rows_score_exactly_as_in_mllib(spark):
+    def row(key):
+        draw = random.Random(key)
+        vector = {at: draw.choice([-2.0, -0.5, 0.0, 1.5]) for at in range(6) if draw.random() < 0.4}
+        return key, ["low"] * (sum(vector.values()) + draw.random() < 0), list(vector.items())
+
+    rows = spark.createDataFrame(map(row, range(300)), SCHEMA)
+    forests = fit(rows, labels=["low"], size=6)
+    for key, _, scores in forests.score(rows.where("key < 80")).collect():
+        vector = SparseVector(6, row(key)[2])
+        assert scores == [forests.forests["low"].predictProbability(vector)[1]]
