@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -104,3 +105,15 @@ def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-14)
     return found == wanted
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

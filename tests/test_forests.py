@@ -12,7 +12,7 @@ from aidsift.models.features import VECTOR_TYPE
 from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.models.linear import LinearModels
 from aidsift.operators.balancing import ClassCounts, draw_per_label
-from tests.support import micro_f1
+from tests.support import counting_jobs, micro_f1
 
 LABELS = ["absent", "always", "both", "large", "never", "noisy"]
 FEATURES = 30
@@ -165,3 +165,17 @@ def test_negative_values_and_empty_rows_score_exactly_as_in_mllib(spark):
     for key, _, scores in forests.score(rows.where("key < 80")).collect():
         vector = SparseVector(6, row(key)[2])
         assert scores == [forests.forests["low"].predictProbability(vector)[1]]
+
+
+def test_saved_forests_are_read_by_one_scan_and_can_be_saved_again(
+    spark, model, held_out, tmp_path
+):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    description = model.save(spark, first)
+    with counting_jobs(spark) as jobs:
+        loaded = LabelForests.load(spark, first, description)
+    assert len(jobs) < len(model.forests)
+    again = LabelForests.load(spark, second, loaded.save(spark, second))
+    expected = model.score(held_out).collect()
+    assert loaded.score(held_out).collect() == again.score(held_out).collect() == expected
+    assert trees_of(again) == trees_of(model)
