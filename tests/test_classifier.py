@@ -10,6 +10,7 @@ from aidsift.models import search
 from aidsift.models.classifier import Classifier, IncompleteModelError, Recipe
 from aidsift.models.features import FeatureSettings, Vocabulary
 from aidsift.models.forests import ForestSettings, LabelForests
+from aidsift.models.training_data import TrainingData
 from aidsift.operators.balancing import ClassCounts
 from aidsift.operators.splits import assign_folds
 from aidsift.plans import classify
@@ -154,3 +155,34 @@ def test_routing_resumes_after_a_stop_and_repeats_no_message(spark, odd_dir, tmp
     expected = [(label, row.inbox_id, row.message) for row in results for label in row.flagged]
     assert expected
     assert sorted(run.routes().select("label", "inbox_id", "message").collect()) == sorted(expected)
+
+
+@pytest.fixture
+def vectorized(monkeypatch):
+    """The tables that are given feature vectors during a test."""
+    tables, vectorize = [], Vocabulary.vectorize
+
+    def noting(vocabulary, rows, *arguments):
+        tables.append(rows)
+        return vectorize(vocabulary, rows, *arguments)
+
+    monkeypatch.setattr(Vocabulary, "vectorize", noting)
+    return tables
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    """Training data made up for the tests, in which one token gives the label away."""
+    rows = spark.range(2000, numPartitions=2).selectExpr(
+        "id AS msg_seq",
+        "if(id % 2 = 1, array('odd'), array()) AS labels",
+        "array(concat('a', id % 2), concat('b', id % 7)) AS tokens",
+        "0d AS verb_flag",
+        "'train' AS split",
+    )
+    return TrainingData(rows, ["odd"], None)
+
+
+def test_a_fit_makes_vectors_only_for_the_rows_that_it_learns_from(made_up, vectorized):
+    fitted = made_up.fit(Recipe(forest=replace(SMALL_FOREST, max_class_rows=50)))
+    assert [rows.count() for rows in vectorized] == [sum(fitted.forests.class_rows["odd"])]
