@@ -186,3 +186,10 @@ def made_up(spark):
 def test_a_fit_makes_vectors_only_for_the_rows_that_it_learns_from(made_up, vectorized):
     fitted = made_up.fit(Recipe(forest=replace(SMALL_FOREST, max_class_rows=50)))
     assert [rows.count() for rows in vectorized] == [sum(fitted.forests.class_rows["odd"])]
+
+
+def test_forest_settings_share_the_vectors_of_each_fold(made_up, vectorized):
+    forests = SMALL_FOREST, replace(SMALL_FOREST, trees=9), replace(SMALL_FOREST, min_split=9000)
+    trials = search.cross_validate(made_up, [Recipe(forest=forest) for forest in forests])
+    assert [trial.fold_scores for trial in trials] == [(1, 1), (1, 1), (0.5, 0.5)]
+    assert len(vectorized) == 2 * len(search.FOLDS)
