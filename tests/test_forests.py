@@ -179,3 +179,19 @@ def test_saved_forests_are_read_by_one_scan_and_can_be_saved_again(
     expected = model.score(held_out).collect()
     assert loaded.score(held_out).collect() == again.score(held_out).collect() == expected
     assert trees_of(again) == trees_of(model)
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_a_fit_pays_only_for_features_that_its_examples_have(
+    spark, train, held_out, tmp_path, chained
+):
+    scattered = F.expr("transform(features, f -> struct(f.index * 1000 AS index, f.value AS value))")
+    rows, tested = (part.withColumn("features", scattered) for part in (train, held_out))
+    labels = ["absent", "both", "large"]
+    wide = fit(rows, labels=labels, size=1000 * FEATURES, chained=chained)
+    widths = [forest.numFeatures for forest in wide.forests.values()]
+    assert widths == [FEATURES + earlier * chained for earlier in range(3)]
+    loaded = LabelForests.load(spark, str(tmp_path), wide.save(spark, str(tmp_path)))
+    assert loaded.score(tested).collect() == wide.score(tested).collect()
+    for row in loaded.predict(tested).collect():
+        assert row.predicted == [label for label in labels if label in row.labels]
