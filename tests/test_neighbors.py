@@ -120,3 +120,28 @@ def test_synthetic_vectors_lie_between_base_and_neighbor(spark):
         base, found = vectors[row.base_seq], np.zeros(61)
         found[row.indices] = row["values"]
         assert np.allclose(found, base + row.gap * (vectors[row.neighbor_seq] - base), atol=1e-6)
+
+
+def rare_rows(spark, count: int):
+    """Packed random vectors, of which a third carry one label and a tenth another."""
+    third, tenth = "if(msg_seq % 3 = 1, 'third', NULL)", "if(msg_seq % 10 = 0, 'tenth', NULL)"
+    labels = F.expr(f"array_compact(array('all', {tenth}, {third})) AS labels")
+    vectors = as_table(spark, random_vectors(count, seed=4))
+    rows = vectors.select("msg_seq", labels, pack("features").alias("vector")).cache()
+    return rows, ClassCounts.of(rows, ["all", "tenth", "third"])
+
+
+def test_wanted_synthetic_rows_are_those_of_the_whole_draw_and_need_no_tiles(spark, monkeypatch):
+    rows, counts = rare_rows(spark, 900)
+    wanted = F.col("synthetic_no") % 7 == 0
+    expected = sorted(oversampling.draw_synthetic_rows(rows, counts).where(wanted).collect())
+    monkeypatch.delattr("aidsift.operators.neighbors._assign_cells")
+    drawn = oversampling.draw_synthetic_rows(rows, counts, wanted=wanted)
+    assert sorted(drawn.collect()) == expected and len(expected) == 300 // 7 + 720 // 7
+
+
+def test_few_queries_get_their_true_neighbors_among_many_tiles(spark):
+    offered, asked = random_vectors(5000, seed=1), random_vectors(60, seed=2)
+    labelled = as_table(spark, offered).coalesce(1).withColumn("labels", F.lit(["a"]))
+    rows = vote_by_neighbors(labelled, "msg_seq", as_table(spark, asked), "msg_seq").collect()
+    assert len(rows) == 60 and share_within_fifth(rows, asked, offered) == 1
