@@ -1,16 +1,19 @@
 """Neighbour search, voting and oversampling, against distances between all pairs."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aidsift.cluster import shared_folder
 from aidsift.functions.packed_vectors import pack
 from aidsift.models.features import VECTOR_TYPE
 from aidsift.operators import oversampling
 from aidsift.operators.balancing import ClassCounts
-from aidsift.operators.neighbors import SearchSettings
+from aidsift.operators.neighbors import SearchSettings, nearest_neighbors
 from aidsift.operators.voting import vote_by_neighbors
 from aidsift.queries import features_sql, sampling, scoring
 from tests.support import labelled_rows, run_sql
@@ -145,3 +148,16 @@ def test_few_queries_get_their_true_neighbors_among_many_tiles(spark):
     labelled = as_table(spark, offered).coalesce(1).withColumn("labels", F.lit(["a"]))
     rows = vote_by_neighbors(labelled, "msg_seq", as_table(spark, asked), "msg_seq").collect()
     assert len(rows) == 60 and share_within_fifth(rows, asked, offered) == 1
+
+
+def test_a_search_in_passes_finds_the_same_and_keeps_only_its_results(spark, monkeypatch):
+    rows, _ = rare_rows(spark, 600)
+    candidates = rows.selectExpr("'' AS scope", "msg_seq AS key", "vector")
+    settings = SearchSettings(recall=0, audited_points=5, orderings_per_step=2, first_tile=64)
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    at_once = nearest_neighbors(candidates, None, 3, settings)
+    assert len(set(shared.iterdir()) - before) <= 2
+    monkeypatch.setattr("aidsift.operators.neighbors._VECTORS_PER_PASS", 1)
+    in_passes = nearest_neighbors(candidates, None, 3, settings)
+    assert sorted(in_passes.collect()) == sorted(at_once.collect())
