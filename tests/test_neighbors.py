@@ -161,3 +161,18 @@ def test_a_search_in_passes_finds_the_same_and_keeps_only_its_results(spark, mon
     monkeypatch.setattr("aidsift.operators.neighbors._VECTORS_PER_PASS", 1)
     in_passes = nearest_neighbors(candidates, None, 3, settings)
     assert sorted(in_passes.collect()) == sorted(at_once.collect())
+
+
+def test_vectors_written_label_by_label_are_all_there(spark, tmp_path, monkeypatch):
+    rows, counts = rare_rows(spark, 300)
+    draws, path = oversampling.draw_synthetic_rows(rows, counts), str(tmp_path / "synthetic")
+    expected = oversampling.synthetic_vectors(draws, rows)
+    for module in ("joins", "oversampling"):
+        monkeypatch.setattr(f"aidsift.operators.{module}.MAX_BROADCAST_BYTES", 5000)
+    monkeypatch.setattr(oversampling, "_ROWS_PER_JOB", 100)
+    oversampling.write_synthetic_vectors(draws, rows, oversampling.shortfalls(counts), path)
+    written = spark.read.parquet(path).select(expected.columns).collect()
+    assert sorted(written) == sorted(expected.collect()) and len(written) == 240 + 100
+    assert (tmp_path / "synthetic/_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        oversampling.write_synthetic_vectors(draws, rows, {}, path)
