@@ -195,3 +195,13 @@ def test_a_fit_pays_only_for_features_that_its_examples_have(
     assert loaded.score(tested).collect() == wide.score(tested).collect()
     for row in loaded.predict(tested).collect():
         assert row.predicted == [label for label in labels if label in row.labels]
+
+
+def test_linear_models_predict_as_mllib_does_in_one_pass(train, held_out, capsys):
+    models = LinearModels.fit(train, "key", ClassCounts.of(train, ["both", "noisy"]), FEATURES)
+    predicted = models.predict(held_out.where("key < 1060"))
+    predicted.explain()
+    assert "UDF(" not in capsys.readouterr().out
+    for row in predicted.collect():
+        vector = SparseVector(FEATURES, made_up_row(row.key)[2])
+        assert row.predicted == [n for n, model in models.models.items() if model.predict(vector)]
