@@ -185,7 +185,7 @@ def test_saved_forests_are_read_by_one_scan_and_can_be_saved_again(
 def test_a_fit_pays_only_for_features_that_its_examples_have(
     spark, train, held_out, tmp_path, chained
 ):
-    scattered = F.expr("transform(features, f -> struct(f.index * 1000 AS index, f.value AS value))")
+    scattered = F.expr("transform(features, f -> (f.index * 1000 AS index, f.value AS value))")
     rows, tested = (part.withColumn("features", scattered) for part in (train, held_out))
     labels = ["absent", "both", "large"]
     wide = fit(rows, labels=labels, size=1000 * FEATURES, chained=chained)
