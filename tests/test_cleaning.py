@@ -1,12 +1,19 @@
 """Text normalisation and stemming. All texts, the corrupted ones too, are made up."""
 
+import random
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from aidsift.functions import cleaning, stemming
 from aidsift.functions.cleaning import clean_message, normalize_text
 from aidsift.functions.stemming import stem
+from aidsift.queries.text import clean_text
+from aidsift.queries.text_sql import NORMALIZED_TEXT
+from tests.support import assert_same_table, run_sql, write_tables
 
 NORMALIZED = {
     "food\nwater": "food + water",
@@ -95,3 +102,36 @@ def test_cleaning_keeps_word_order_repeats_and_whole_long_texts(spark):
         long_text: "flood " * 50_000 + "suppli",
         None: "",
     }
+
+
+def test_a_word_is_rewritten_once_however_often_a_batch_holds_it(monkeypatch):
+    sizes, rewrite = set(), cleaning._rewrite
+
+    def noting(words, rule):
+        sizes.add(len(words))
+        return rewrite(words, rule)
+
+    monkeypatch.setattr(cleaning, "_rewrite", noting)
+    texts = pa.array(["the town's 10k", "10k the 10k", "the"] * 500)
+    kept = cleaning._content_words(texts, pa.array(["the"]))
+    assert kept.to_pylist() == ["town  10000", "10000 10000", ""] * 500
+    assert sizes == {3}
+
+
+def test_a_worker_keeps_its_stems_from_task_to_task(monkeypatch):
+    def task():
+        return next(stemming._stem_batches(iter([pa.array(["flooded roads"])]))).to_pylist()
+
+    assert task() == ["flood road"]
+    monkeypatch.setattr(stemming, "_singular", lambda word: pytest.fail(f"{word} stemmed again"))
+    assert task() == ["flood road"]
+
+
+def test_rules_that_meet_within_and_across_words_agree_with_sql(spark, tmp_path):
+    draw = random.Random(4)
+    parts = [old for old, _ in cleaning.REWRITES] + [*"egbusjk91 \n\x00\x85\xa0\u2028\u200bé😢#"]
+    parts += ["the", "THE", "mail", "11", "   "]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    messages = [(seq, seq, text, None, None) for seq, text in enumerate(texts)]
+    folder = write_tables(tmp_path, messages=messages, stop_words=[("the",)])
+    assert_same_table(clean_text(spark, folder), run_sql(NORMALIZED_TEXT, folder))
