@@ -1,6 +1,7 @@
 """The building blocks that keep jobs balanced, bounded and safe from lost executors."""
 
 import random
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from aidsift import cluster
 from aidsift.functions.expressions import constant_lookup, uniform, utc_date, utc_hour
 from aidsift.operators.joins import MAX_BROADCAST_BYTES, hot_keys, lookup_join
-from aidsift.operators.labels import MAX_LABELS
+from aidsift.operators.labels import MAX_LABELS, current_labels
 from aidsift.operators.ordering import number_rows, range_cuts, running_totals
 from aidsift.queries import evaluation, features, labels, sampling, text
-from aidsift.sources import dictionaries
+from aidsift.sources import dictionaries, schemas
 from tests.support import physical_plan, session_settings, write_tables
 
 
@@ -174,3 +175,12 @@ def test_dictionaries_too_large_to_load_are_joined(spark, small_dir, monkeypatch
     assert "Join" in physical_plan(joined) and "Join" not in physical_plan(loaded)
     assert joined.dtypes == loaded.dtypes
     assert sorted(joined.collect()) == sorted(loaded.collect())
+
+
+def test_current_labels_are_found_without_sorting_or_sending_the_packed_strings(spark):
+    rows = [(1, 7, "water-1;meals-0"), (2, 7, "water-0;meals-1"), (3, 7, None)]
+    rows += [(4, 8, "water-1"), (5, 8, "water-0"), (6, None, "water-1")]
+    current = current_labels(spark.createDataFrame(rows, schemas.CATEGORIES))
+    moved = re.findall(r"\) (?:Exchange|Sort)\n(Input .*)", physical_plan(current))
+    assert moved and not any("categories" in columns for columns in moved)
+    assert sorted(current.collect()) == [(7, 2, ["meals"]), (8, 5, [])]
