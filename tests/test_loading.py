@@ -8,6 +8,7 @@ import random
 import pytest
 
 from aidsift import cli
+from aidsift.functions.label_sets import VALID_ITEM
 from aidsift.plans import load
 from aidsift.plans.overview import refresh_charts
 from aidsift.plans.train import read_training_set
@@ -15,7 +16,7 @@ from aidsift.sources import csv_files, folders, store, uploads
 from aidsift.sources.schemas import SchemaError
 from aidsift.sources.tables import Tables
 from tests import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import physical_plan, session_settings, write_tables
 
 AWKWARD = ['"', '"', "\\", ",", "\n", "\r\n", "\r", "\x00", " ", "a", "#", "\ufeff", "é", "😢"]
 
@@ -173,3 +174,18 @@ def test_overview_series_are_replaced_and_in_display_order(spark, odd_dir, small
     amounts = series("label_count", "amount")
     assert amounts == sorted(amounts, reverse=True)
     assert sum(amounts) == tables.messages.where("message IS NOT NULL").count()
+
+
+def test_loading_checks_single_items_only_if_their_count_is_read(spark, tmp_path, monkeypatch):
+    plans, materialize = [], load.materialize
+
+    def noting(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(load, "materialize", noting)
+    rows = [(1, 1, "5,water-1;Meals-1;"), (1, 2, "x,water-1"), (1, 3, "6,NA")]
+    records = spark.createDataFrame(rows, "upload_id bigint, record_no bigint, record string")
+    accepted = load.accept_categories(records, str(tmp_path / "bad"))
+    assert plans and not any(VALID_ITEM in plan for plan in plans)
+    assert [row.invalid_items for row in sorted(accepted.collect())] == [2, None, None]
