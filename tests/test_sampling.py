@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from aidsift.operators.balancing import ClassCounts
 from aidsift.operators.splits import stratify
 from aidsift.queries import sampling
-from tests.support import labelled_rows
+from tests.support import labelled_rows, physical_plan
 
 
 def deviations(labels: dict[int, list[str]], split: dict[int, str]) -> list[tuple[float, int]]:
@@ -58,3 +59,18 @@ def test_undersampling_keeps_the_smaller_class_and_as_many_others(spark, request
         smaller, y = min((carriers, 1), (len(labels) - carriers, 0))
         assert kept[label, y] == smaller
         assert abs(kept[label, 1 - y] - smaller) <= 5 * math.sqrt(smaller)
+
+
+def test_classes_are_counted_by_combination_before_labels_are_listed(spark, monkeypatch):
+    sets = [["meals", "water"]] * 3 + [["water", "water", "unlisted"], []]
+    rows = spark.createDataFrame(zip(sets), "labels array<string>")
+    plans, collect = [], type(rows).collect
+
+    def noting(table):
+        plans.append(physical_plan(table))
+        return collect(table)
+
+    monkeypatch.setattr(type(rows), "collect", noting)
+    counts = ClassCounts.of(rows, ["cash", "meals", "water"])
+    assert counts == ClassCounts(5, {"cash": 0, "meals": 3, "water": 4})
+    assert plans[0].index(") HashAggregate") < plans[0].index(") Generate")
