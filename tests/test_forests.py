@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Observation
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from aidsift.models.features import VECTOR_TYPE
 from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.models.linear import LinearModels
+from aidsift.models.tree_votes import Tree, probabilities
 from aidsift.operators.balancing import ClassCounts, draw_per_label
 from tests.support import counting_jobs, micro_f1
 
@@ -205,3 +207,15 @@ def test_linear_models_predict_as_mllib_does_in_one_pass(train, held_out, capsys
     for row in predicted.collect():
         vector = SparseVector(FEATURES, made_up_row(row.key)[2])
         assert row.predicted == [n for n, model in models.models.items() if model.predict(vector)]
+
+
+def test_trees_that_ask_the_same_question_share_the_answer():
+    asked, shares = [], np.array([[1.0, 0.0], [0.0, 1.0]])
+
+    def column(feature):
+        asked.append(feature)
+        return np.array([0, 2]), np.array([0.3, 0.9])
+
+    trees = [Tree([(4, threshold, 0, 1)], shares) for threshold in (0.1, 0.5, 0.5, 0.5)]
+    assert probabilities(trees, column, 3).tolist() == [0.25, 0.0, 1.0]
+    assert asked == [4, 4]
