@@ -6,12 +6,13 @@ import pytest
 
 from aidsift.models.stages import TextStages
 from aidsift.models.training_data import TrainingData
-from aidsift.operators.translation import translate_foreign
+from aidsift.operators import translation
+from aidsift.operators.translation import translate_foreign, with_english
 from aidsift.plans import classify
 from aidsift.queries import text
 from aidsift.sources import schemas
 from aidsift.sources.dictionaries import Lexicon
-from tests.support import write_rows
+from tests.support import physical_plan, write_rows
 
 WORDS = """we need water food tents doctors please send help the bridge road is gone flooded our
 village children are sick cold hungry after storm fire quake bring blankets rice fuel today
@@ -83,3 +84,18 @@ def test_a_foreign_message_gets_the_labels_of_its_english_form(spark, sentences,
 def test_every_message_with_text_has_one_row(spark, odd_dir, empty_dir):
     assert len(text.translate_foreign_messages(spark, odd_dir).collect()) == 19
     assert text.translate_foreign_messages(spark, empty_dir).collect() == []
+
+
+def test_few_known_words_are_looked_up_in_place_and_many_are_joined(spark, sentences, monkeypatch):
+    rows = [(foreign(sentence), sentence) for sentence in sentences[:600]]
+    pairs = spark.createDataFrame(rows, "original string, translation string")
+    texts = [*map(foreign, sentences[590:]), *sentences[:5], "вода 12", "RETÂWU x", "?!", "", None]
+    messages = spark.createDataFrame(list(enumerate(texts)), "key bigint, message string")
+    in_place = with_english(messages, "key", pairs)
+    assert "posexplode" not in physical_plan(in_place)
+    monkeypatch.setattr(translation, "MAX_BROADCAST_WORDS", 10)
+    joined = with_english(messages, "key", pairs)
+    assert "posexplode" in physical_plan(joined)
+    found = sorted(in_place.collect())
+    assert found == sorted(joined.collect())
+    assert {row.method for row in found} == {"none", "memory", "glossary", "untranslated"}
