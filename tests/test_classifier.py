@@ -6,16 +6,17 @@ from dataclasses import replace
 import pytest
 
 from aidsift import cli
-from aidsift.models import search
+from aidsift.models import search, training_data
 from aidsift.models.classifier import Classifier, IncompleteModelError, Recipe
 from aidsift.models.features import FeatureSettings, Vocabulary
 from aidsift.models.forests import ForestSettings, LabelForests
 from aidsift.models.training_data import TrainingData
 from aidsift.operators.balancing import ClassCounts
-from aidsift.operators.splits import assign_folds
+from aidsift.operators.splits import assign_folds, stratify
 from aidsift.plans import classify
 from aidsift.plans.route import RoutingRun
 from aidsift.queries import inputs
+from aidsift.sources.dictionaries import Lexicon
 from aidsift.sources.tables import Tables
 from aidsift.streaming.inbox import ClassifyInbox
 from tests.support import read_rows, write_rows
@@ -193,3 +194,26 @@ def test_forest_settings_share_the_vectors_of_each_fold(made_up, vectorized):
     trials = search.cross_validate(made_up, [Recipe(forest=forest) for forest in forests])
     assert [trial.fold_scores for trial in trials] == [(1, 1), (1, 1), (0.5, 0.5)]
     assert len(vectorized) == 2 * len(search.FOLDS)
+
+
+def test_a_stratified_split_stores_the_tokens_once(spark, monkeypatch):
+    stored, materialize = [], training_data.materialize
+
+    def noting(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(training_data, "materialize", noting)
+    # The messages are made up for the test.
+    rows = spark.range(100).selectExpr(
+        "id AS msg_seq",
+        "array(if(id < 20, 'rare', 'common')) AS labels",
+        "concat('need ', id) AS cleaned_message",
+    )
+    labels = ["common", "rare"]
+    data = TrainingData.prepare(rows, labels, Lexicon([], {}, ["need"]), stratified=True)
+    assert sum("tokens" in columns for columns in stored) == 1
+    splits = dict(stratify(rows, "msg_seq", labels).collect())
+    assert sorted(data.rows.drop("labels").collect()) == [
+        (seq, ["need", str(seq)], 1.0, splits[seq]) for seq in range(100)
+    ]
