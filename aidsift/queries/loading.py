@@ -47,7 +47,9 @@ def build_message_store(spark: SparkSession, data_dir: str, output: str | None =
 def export_store_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the store's rows as CSV with a row index, and return what the files hold."""
     tables = Tables(spark, data_dir)
-    rows = consolidation.consolidate(tables.messages, tables.categories, load_stop_words(tables))
+    rows = consolidation.consolidate(
+        tables.messages, tables.categories, load_stop_words(tables), numbered=True
+    )
     wide = widen(rows, label_names(tables.categories))
     exported = load.export_csv(wide, tables.messages, output_folder(spark, "export", output))
     return exported.select("row_index", *(name for name in _CONTENT if name != "labels"))

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from aidsift.functions.label_sets import VALID_ITEM
 from aidsift.plans import load
 from aidsift.plans.overview import refresh_charts
 from aidsift.plans.train import read_training_set
+from aidsift.queries import inputs, loading
 from aidsift.sources import csv_files, folders, store, uploads
 from aidsift.sources.schemas import SchemaError
 from aidsift.sources.tables import Tables
@@ -79,6 +81,30 @@ def test_export_survives_the_trip_through_spark_and_another_reader(spark, tmp_pa
     assert sorted((int(r["n"]), r["a"], r["b"]) for r in records) == rows
 
 
+def exported_records(folder) -> list[list[tuple[str, str]]]:
+    files = (io.StringIO(p.read_bytes().decode(), newline="") for p in folder.glob("*.csv"))
+    return sorted(list(record.items()) for file in files for record in csv.DictReader(file))
+
+
+def test_export_writes_from_one_scan_of_the_messages_and_one_join(spark, odd_dir, monkeypatch):
+    write_csv = Mock(wraps=store.write_csv)
+    monkeypatch.setattr(store, "write_csv", write_csv)
+    loading.export_store_csv(spark, odd_dir)
+    plan = physical_plan(write_csv.call_args.args[0])
+    assert plan.count("ReadSchema: struct<msg_seq") == 1
+    assert plan.count(") SortMergeJoin") == 1
+
+
+def test_export_of_odd_rows_is_the_same_from_the_inputs_as_from_a_store(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    stored = spark.read.parquet(inputs.written_store(tables))
+    load.export_csv(stored, tables.messages, str(tmp_path / "from_store"))
+    loading.export_store_csv(spark, odd_dir, str(tmp_path / "from_inputs"))
+    records = exported_records(tmp_path / "from_inputs")
+    assert len(records) == sum(text is not None for text in odd_tables.TEXTS)
+    assert records == exported_records(tmp_path / "from_store")
+
+
 def test_csv_command_stores_copies_and_quarantines(spark, odd_dir, tmp_path):
     _, message_text, label_text = odd_tables.ROWS["csv_uploads"][0]
     (tmp_path / "m.csv").write_bytes(message_text.encode())

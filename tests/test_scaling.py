@@ -65,6 +65,15 @@ def test_row_numbers_follow_the_order_despite_outliers(spark):
     assert "SinglePartition" not in physical_plan(numbered)
 
 
+def test_rows_numbered_evenly_fill_all_tasks_alike_in_one_shuffle(spark):
+    numbered, _ = number_rows(spark.range(0, 120_000, 3), "id", evenly=True)
+    assert physical_plan(numbered).count(") Exchange") == 1
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.id == 3 * row.row_index for row in rows)
+    fair_share = len(rows) / cluster.task_count(spark)
+    assert max(Counter(row.task for row in rows).values()) < 1.5 * fair_share
+
+
 @pytest.mark.parametrize("splits", [1, 100])
 def test_range_cuts_are_few_and_even_however_the_rows_are_split(spark, splits):
     cuts = range_cuts(spark.range(0, 1_000_000, 1, splits), "id")
