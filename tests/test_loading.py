@@ -10,6 +10,7 @@ import pytest
 
 from aidsift import cli
 from aidsift.functions.label_sets import VALID_ITEM
+from aidsift.operators.consolidation import consolidate
 from aidsift.plans import load
 from aidsift.plans.overview import refresh_charts
 from aidsift.plans.train import read_training_set
@@ -95,6 +96,19 @@ def test_export_writes_from_one_scan_of_the_messages_and_one_join(spark, odd_dir
     assert plan.count(") SortMergeJoin") == 1
 
 
+def test_numbered_rows_take_three_passes_over_the_messages(spark, odd_dir):
+    tables, rows_read = Tables(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    messages = tables.messages.mapInArrow(counted, tables.messages.schema)
+    consolidate(messages, tables.categories, ["the"], numbered=True).collect()
+    assert rows_read.value == 3 * len(odd_tables.TEXTS)
+
+
 def test_export_of_odd_rows_is_the_same_from_the_inputs_as_from_a_store(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     stored = spark.read.parquet(inputs.written_store(tables))

@@ -66,12 +66,21 @@ def test_row_numbers_follow_the_order_despite_outliers(spark):
 
 
 def test_rows_numbered_evenly_fill_all_tasks_alike_in_one_shuffle(spark):
-    numbered, _ = number_rows(spark.range(0, 120_000, 3), "id", evenly=True)
+    tasks = cluster.task_count(spark)
+    keys = spark.range(0, 3 * 640 * tasks, 3)
+    numbered, _ = number_rows(keys, "id", evenly=True, sample=keys.where("id % 30 = 0"))
     assert physical_plan(numbered).count(") Exchange") == 1
     rows = numbered.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.id == 3 * row.row_index for row in rows)
-    fair_share = len(rows) / cluster.task_count(spark)
-    assert max(Counter(row.task for row in rows).values()) < 1.5 * fair_share
+    assert Counter(row.task for row in rows) == dict.fromkeys(range(tasks), 640)
+
+
+@pytest.mark.parametrize("sampled", ["false", "id > 400"], ids=["empty", "lopsided"])
+def test_row_numbers_do_not_depend_on_the_sample(spark, sampled):
+    rows = spark.range(600, 0, -2)
+    numbered, count = number_rows(rows, "id", evenly=True, sample=rows.where(sampled))
+    assert count == 300
+    assert dict(numbered.collect()) == {key: key // 2 - 1 for key in range(600, 0, -2)}
 
 
 @pytest.mark.parametrize("splits", [1, 100])
