top_terms_by_label: send a word once with a count per label

Symptom: Every task shuffled each word again for each label it met, and split each text once per label.
Evidence: On 750,000 messages (54 MB) the counting stage wrote 2,934,495 rows, 68 of the query's 164 MB of shuffle, and took 20 s of JVM CPU.
Fix: Words are summed with one column per label and unpivoted after the shuffle. Where labels are many or sparse, so that columns would take more memory than rows, they are counted by label and word as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 775 -> 695 s, shuffle 1.81 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 134 -> 104 MB; at 6 GB of input CPU 3211 -> 2140 s, shuffle 8.69 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.12 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 742 -> 715 s, shuffle 1.81 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 134 -> 104 MB.

@@ -14,6 +14,11 @@ from aidsift.operators.ordering import number_by_name
 # Where each label becomes a column, a model or a cell of every row, there cannot be very many.
 MAX_LABELS = 10_000
 
+# Spark compiles a stage only if its rows have at most 100 columns, and others come with the labels.
+_MAX_DENSE_LABELS = 90
+# In an aggregation a row with its key takes about as much memory as this many count columns.
+_COLUMNS_PER_ROW = 10
+
 
 def label_table(categories: DataFrame) -> DataFrame:
     """The label vocabulary as a table of any size, with one row per ``label``."""
@@ -34,6 +39,25 @@ def label_names(categories: DataFrame) -> list[str]:
     return sorted(row.label for row in found)
 
 
+def dense_label_names(categories: DataFrame) -> list[str] | None:
+    """All labels that some row sets, if a column for each is smaller than a row per set label.
+
+    It is ``None`` where the labels are many, or where a row sets only a small share of them.
+    """
+    strings = _distinct_strings(usable_label_rows(categories))
+    carried = F.posexplode(exact_labels(F.col("categories"))).alias("place", "label")
+    found = (
+        strings.select("copies", carried)
+        .groupBy("label")
+        .agg(F.sum("copies").alias("carriers"), _copies_where(F.col("place") == 0).alias("first"))
+        .take(_MAX_DENSE_LABELS + 1)
+    )
+    labelled_rows, set_labels = sum(r.first for r in found), sum(r.carriers for r in found)
+    if len(found) > _MAX_DENSE_LABELS or labelled_rows * len(found) > set_labels * _COLUMNS_PER_ROW:
+        return None
+    return sorted(row.label for row in found)
+
+
 def describe_vocabulary(categories: DataFrame) -> DataFrame:
     """Each label name with its column name, its index and the number of labels."""
     numbered, total = number_by_name(label_table(categories), "label")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from aidsift.cluster import materialize
 from aidsift.functions import tokens
 from aidsift.functions.expressions import constant_lookup
-from aidsift.functions.label_sets import label_array
+from aidsift.functions.label_sets import column_name, label_array
 from aidsift.functions.stemming import stem_words
 from aidsift.functions.term_counts import term_counts
 from aidsift.operators.joins import lookup_join, shuffled
+from aidsift.operators.labels import widen
 from aidsift.operators.ordering import top_per_group
 
 WORD_CLOUD_SIZE = 200
@@ -23,10 +24,36 @@ _DISTINCT_SKETCH_BITS = 14
 _SKETCHES_PER_MERGE = 256
 
 
-def count_words(rows: DataFrame, text: Column | str, *by: str) -> DataFrame:
-    """The ``occurrences`` of each space-separated ``word`` of ``text``."""
-    exploded = rows.select(*by, F.explode(tokens.words(text)).alias("word"))
-    return exploded.groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
+def count_words(
+    rows: DataFrame, text: Column | str, *by: str, flags: Sequence[str] = ()
+) -> DataFrame:
+    """The ``occurrences`` of each space-separated ``word`` of ``text``.
+
+    Each 0/1 column named in ``flags`` becomes the occurrences in the rows where it is set.
+    """
+    exploded = rows.select(*by, *flags, F.explode(tokens.words(text)).alias("word"))
+    flagged = (F.sum(flag).alias(flag) for flag in flags)
+    return exploded.groupBy(*by, "word").agg(F.count("*").alias("occurrences"), *flagged)
+
+
+def count_words_by_label(
+    rows: DataFrame, text: Column | str, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``occurrences`` of each ``word`` among the rows that carry a ``label``.
+
+    Given the names of all carried ``labels``, each task sends a word once, with a count per
+    label, rather than once for each label. See ``dense_label_names`` for when that pays.
+    """
+    if not labels:
+        return count_words(rows.withColumn("label", F.explode("labels")), text, "label")
+    wide = widen(rows.where(F.size("labels") > 0), labels)
+    counts = count_words(wide, text, flags=[column_name(label) for label in labels])
+    per_label = [F.col(column_name(label)).alias(label) for label in labels]
+    return (
+        counts.unpivot("word", per_label, "label", "occurrences")
+        .where("occurrences > 0")
+        .select("label", "word", "occurrences")
+    )
 
 
 def with_letters(counts: DataFrame) -> DataFrame:

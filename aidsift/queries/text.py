@@ -8,7 +8,7 @@ from aidsift.functions.cleaning import normalize_text
 from aidsift.models.stages import TextStages
 from aidsift.operators import words
 from aidsift.operators.joins import shuffled
-from aidsift.operators.labels import label_names
+from aidsift.operators.labels import dense_label_names, label_names
 from aidsift.operators.translation import translate_foreign
 from aidsift.queries import inputs
 from aidsift.sources.dictionaries import (
@@ -86,8 +86,8 @@ def top_terms_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent stemmed words among the messages of each label."""
     tables = Tables(spark, data_dir)
     rows = inputs.cleaned_with_labels(tables, load_stop_words(tables))
-    per_label = rows.withColumn("label", F.explode("labels"))
-    counts = words.count_words(per_label, "cleaned_message", "label")
+    labels = dense_label_names(tables.categories)
+    counts = words.count_words_by_label(rows, "cleaned_message", labels)
     return words.top_words(words.with_letters(counts), "label")
 
 
