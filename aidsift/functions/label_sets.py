top_terms_by_label: shuffle an id's labels as one short string

Symptom: Labels crossed two shuffles on the way to their messages as arrays, with an offset and padding for every name.
Evidence: On 742,500 label rows the first of those shuffles alone wrote 28 MB, and its sort held 42 MB in a task.
Fix: current_labels and attach_labels join the names with ";" before the shuffle and split them after it. Callers get the same arrays, and nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 775 -> 695 s, shuffle 1.81 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 134 -> 104 MB; at 6 GB of input CPU 3211 -> 2140 s, shuffle 8.69 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.12 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 742 -> 715 s, shuffle 1.81 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 134 -> 104 MB.

@@ -44,6 +44,16 @@ def exact_labels(packed: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(set_items, item_name)))
 
 
+def join_labels(labels: Column) -> Column:
+    """Label names as one string, which takes half the room of an array in a sort or shuffle."""
+    return F.array_join(labels, ";")
+
+
+def split_labels(joined: Column) -> Column:
+    """The names that ``join_labels`` was given; none for a null string."""
+    return F.array_remove(items(F.coalesce(joined, F.lit(""))), "")
+
+
 def loose_labels(packed: Column, labels: Sequence[str]) -> Column:
     """The labels whose ``name-1`` occurs anywhere in the string; all of them for a null string.
 

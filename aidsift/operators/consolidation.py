@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from aidsift.cluster import materialize, spread
 from aidsift.functions.cleaning import clean_message, normalize_text
-from aidsift.functions.label_sets import exact_labels, label_array, loose_labels
+from aidsift.functions.label_sets import (
+    exact_labels,
+    join_labels,
+    label_array,
+    loose_labels,
+    split_labels,
+)
 from aidsift.operators.joins import HotKeys, hot_keys, lookup_join, sample_keys, shuffled
 from aidsift.operators.labels import current_labels, latest_categories
 from aidsift.operators.ordering import number_rows
@@ -30,8 +36,9 @@ def add_cleaned_message(messages: DataFrame, stop_words: Collection[str]) -> Dat
 
 def attach_labels(messages: DataFrame, current: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``labels`` from a table with one row per id; messages without a match get none."""
-    joined = lookup_join(messages, current.select("id", "labels"), "id", salt_by="msg_seq", hot=hot)
-    return joined.withColumn("labels", F.coalesce("labels", label_array()))
+    lookup = current.select("id", join_labels(F.col("labels")).alias("labels"))
+    joined = lookup_join(messages, lookup, "id", salt_by="msg_seq", hot=hot)
+    return joined.withColumn("labels", split_labels(F.col("labels")))
 
 
 def label_messages(messages: DataFrame, categories: DataFrame) -> DataFrame:

@@ -84,8 +84,9 @@ def current_labels(categories: DataFrame) -> DataFrame:
 
     A string also names every label that is not set, so it is read before rows are sorted and sent.
     """
-    labels = exact_labels(F.col("categories")).alias("labels")
-    return _latest(usable_label_rows(categories).select("id", "cat_seq", labels), "labels")
+    labels = label_sets.join_labels(exact_labels(F.col("categories"))).alias("labels")
+    latest = _latest(usable_label_rows(categories).select("id", "cat_seq", labels), "labels")
+    return latest.withColumn("labels", label_sets.split_labels(F.col("labels")))
 
 
 def per_label(rows: DataFrame, labels: Sequence[str], carried: str = "labels") -> DataFrame:

@@ -74,6 +74,17 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_types(rows: DataFrame) -> set[str]:
+    """The types of all columns that a DataFrame's plan sends through a shuffle."""
+    types, nodes = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            types |= {field.dataType().simpleString() for field in node.schema().fields()}
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return types
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

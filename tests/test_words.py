@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from aidsift.operators.labels import MAX_LABELS, dense_label_names
+from aidsift.operators.consolidation import attach_labels
+from aidsift.operators.labels import MAX_LABELS, current_labels, dense_label_names
 from aidsift.operators.words import count_words_by_label
 from aidsift.queries import text
 from aidsift.sources import schemas
-from tests.support import physical_plan, write_tables
+from tests.support import physical_plan, shuffled_types, write_tables
 
 
 def test_a_word_is_shuffled_once_for_all_its_labels(spark, small_dir):
@@ -18,6 +19,19 @@ def test_a_word_is_shuffled_once_for_all_its_labels(spark, small_dir):
     assert "Broadcast" not in plan
 
 
+def test_labels_reach_their_messages_without_sorting_or_sending_arrays(spark):
+    rows = [(1, 7, "water-1"), (2, 7, "water-1;meals-1;meals-1"), (3, 7, None), (4, 8, "water-1")]
+    rows += [(5, 8, "water-0"), (6, None, "water-1"), (7, 9, ""), (8, 10, ";-1;_-1;a b-1")]
+    ids = [7, 7, 8, None, 9, 10, 11]
+    messages = spark.createDataFrame(enumerate(ids), "msg_seq bigint, id bigint")
+    current = current_labels(spark.createDataFrame(rows, schemas.CATEGORIES))
+    labelled = attach_labels(messages, current, hot={7: 0.3})
+    assert shuffled_types(labelled) == {"bigint", "int", "string"}
+    both = ["meals", "water"]
+    found = [row.labels for row in labelled.orderBy("msg_seq").collect()]
+    assert found == [both, both, [], [], [], ["_"], []]
+
+
 @pytest.mark.parametrize("labels", [None, ["7", "silent", "word"]], ids=["rows", "columns"])
 def test_odd_rows_are_counted_alike_in_either_layout(spark, labels):
     rows = [
