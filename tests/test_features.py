@@ -1,6 +1,7 @@
 """The vocabulary, the vectors, the feature stages and the approximate term counts."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -61,6 +62,55 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(analyzed, us
     assert_same_table(large.term_weights(analyzed, "key", use_idf), weights)
 
 
+def token_rows(spark, lists):
+    return spark.createDataFrame(zip(lists), "tokens array<string>")
+
+
+def assert_fit_equals_a_full_count(rows, settings):
+    statistics = term_statistics(rows, settings.max_ngram)
+    expected = Vocabulary.of(choose_terms(statistics, rows.count(), settings))
+    assert Vocabulary.fit(rows, settings).local_copy.to_pylist() == expected.local_copy.to_pylist()
+
+
+def test_terms_with_a_rare_token_are_not_gathered(spark, monkeypatch):
+    gathered = []
+
+    def recorded(*arguments):
+        gathered.append(term_statistics(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr("aidsift.models.features.term_statistics", recorded)
+    rows = token_rows(spark, [["need", "water", f"town{n}", "need"] for n in range(50)])
+    Vocabulary.fit(rows, FeatureSettings(max_terms=2))
+    expected = [("need", 100, 50), ("need water", 50, 50), ("water", 50, 50)]
+    assert [sorted(statistics.collect()) for statistics in gathered] == [expected]
+
+
+@pytest.mark.parametrize(
+    "lists",
+    [
+        [["a", "z"], ["a", "z"], ["b"], ["b"], ["c"], [], None],
+        [["hand soap"], ["hand", "soap"]] * 2 + [["a"], ["b"]] * 3,
+        [["a b", "c"], ["a", "b c"]] * 2 + [["x"], ["y"]] * 3,
+        [["a", "a", "a"], []],
+        [[], None],
+        [],
+    ],
+    ids=["ties", "lemma_like_a_pair", "equal_pairs", "few_tokens", "no_tokens", "no_rows"],
+)
+def test_skipping_rare_tokens_keeps_the_vocabulary_of_odd_rows(spark, lists):
+    assert_fit_equals_a_full_count(token_rows(spark, lists), FeatureSettings(max_terms=2))
+
+
+@pytest.mark.parametrize(("percent", "most_sent"), [(100, 1000), (100, 5), (10, 1000)])
+def test_skipping_rare_tokens_keeps_the_vocabulary(spark, monkeypatch, percent, most_sent):
+    monkeypatch.setattr("aidsift.models.features.MAX_BROADCAST_TERMS", most_sent)
+    draw = random.Random(4)
+    lists = [[f"w{int(draw.paretovariate(0.5))}" for _ in range(n % 12)] for n in range(600)]
+    settings = FeatureSettings(max_terms=40, max_df_percent=percent)
+    assert_fit_equals_a_full_count(token_rows(spark, lists), settings)
+
+
 def test_block_weights_are_parameters(spark, odd_dir):
     squares = defaultdict(float)
     for row in features.weighted_features(spark, odd_dir, text_weight=3, verb_weight=4).collect():
